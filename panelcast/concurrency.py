@@ -1,11 +1,30 @@
-"""Submit independent Spark actions side by side, so that one fills the other's idle cores."""
+"""Keeping all cores busy: independent actions run side by side, and small inputs are spread."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark does not cut a file into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
+# Less input than this is not worth a task of its own.
+LEAST_BYTES_PER_TASK = 128 * 1024
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a small input among the cores ahead of costly row-by-row work.
+
+    A few compressed megabytes can hold a million rows and still be read by one task. An input
+    large enough for its scan to occupy half of the cores is left alone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    n_tasks = min(cores, size // LEAST_BYTES_PER_TASK)
+    if n_tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES / 2:
+        return rows
+    return rows.repartition(n_tasks, *rows.columns)
 
 
 def run_together(spark: SparkSession, *actions: Callable, at_once: int | None = None) -> list:

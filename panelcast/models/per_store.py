@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.numeric import clamp
 from panelcast.operators.joins import lookup
 from panelcast.schemas import CALENDAR_FEATURES, COVARIATES, FEATURES
-from panelcast.sources.workspace import checkpoint, stage
+from panelcast.sources.workspace import stage
 
 VARYING_FEATURES = (*CALENDAR_FEATURES, *COVARIATES)
 _SERIES = ("store_code", "dept_code")
@@ -80,8 +80,8 @@ def predict_per_store(training: DataFrame, scoring: DataFrame, penalty: float =
     A missing feature has no effect, and none reaches further than the store saw it go. A
     department that is new to a store gets the store's mean sales.
     """
-    examples = stage(training.select(*_SERIES, "weekly_sales", *VARYING_FEATURES).hint("rebalance"))
-    series = checkpoint(
+    examples = stage(training.select(*_SERIES, "weekly_sales", *VARYING_FEATURES))
+    series = stage(
         examples.groupBy(*_SERIES).agg(
             F.avg("weekly_sales").alias("level"),
             *(F.avg(name).alias(f"mean_{name}") for name in VARYING_FEATURES),

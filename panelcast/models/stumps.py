@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import INFINITY
+from panelcast.operators.matrix import feature_cells
 from panelcast.operators.ordering import totals_over_ranges, with_ranges
 from panelcast.schemas import FEATURES
 from panelcast.sources.tables import small_table
@@ -36,13 +37,9 @@ class Stump:
     right_value: float
 
 
-def _cells(rows: DataFrame, *columns: Column) -> DataFrame:
+def _cells(rows: DataFrame, residual: Column) -> DataFrame:
     """One row per row and feature. Null counts as infinity, which sends it to the right."""
-    values = (F.coalesce(F.col(name).cast("double"), F.lit(INFINITY)) for name in FEATURES)
-    named = [value.alias(str(number)) for number, value in enumerate(values)]
-    wide = rows.select(*columns, *named)
-    cells = wide.unpivot(wide.columns[: len(columns)], None, "feature", "value")
-    return cells.withColumn("feature", F.col("feature").cast("int"))
+    return feature_cells(rows, residual.alias("residual")).fillna(INFINITY, "value")
 
 
 def _best_split(histogram: DataFrame) -> Row | None:
@@ -77,7 +74,7 @@ def _after_stump(histogram: DataFrame, rows: DataFrame, n_rows: int, stump: Stum
     else:
         side = feature.isNull() | (feature > stump.threshold)
         own, common = stump.right_value, stump.left_value
-    corrections = _cells(rows.where(side), F.lit(common - own).alias("residual"))
+    corrections = _cells(rows.where(side), F.lit(common - own))
     return checkpoint(
         histogram.withColumn("residual", F.col("residual") - common * F.col("n"))
         .unionByName(corrections, allowMissingColumns=True)
@@ -92,11 +89,11 @@ def _after_stump(histogram: DataFrame, rows: DataFrame, n_rows: int, stump: Stum
 
 def fit_stumps(features: DataFrame, n_stumps: int = 10, learning_rate: float = 0.1) -> DataFrame:
     """Boost stumps from the mean of ``weekly_sales``; one readable rule per row of the result."""
-    rows = stage(features.select("weekly_sales", *FEATURES).hint("rebalance"))
+    rows = stage(features.select("weekly_sales", *FEATURES))
     target = F.col("weekly_sales")
     n_rows, mean, variance = rows.agg(F.count("*"), F.avg(target), F.var_pop(target)).first()
     histogram = with_ranges(
-        _cells(rows, (target - F.lit(mean)).alias("residual"))
+        _cells(rows, target - F.lit(mean))
         .groupBy("feature", "value")
         .agg(F.count("*").alias("n"), F.sum("residual").alias("residual")),
         ["feature", "value"],

@@ -14,9 +14,9 @@ from panelcast.operators.matrix import MatrixLayout
 from panelcast.schemas import REQUEST_COLUMNS
 from panelcast.sources.workspace import stage
 
-# Trees make one pass per level, so tasks should be neither tiny nor too large to keep in memory.
-FEWEST_ROWS_PER_TASK = 25_000
-MOST_ROWS_PER_TASK = 2_000_000
+# Trees make one pass per level, so files should be neither tiny nor too large to sort quickly.
+FEWEST_ROWS_PER_FILE = 25_000
+MOST_ROWS_PER_FILE = 2_000_000
 
 
 def stage_examples(rows: DataFrame, covariates: DataFrame, encoding: Encoding) -> DataFrame:
@@ -27,15 +27,15 @@ def stage_examples(rows: DataFrame, covariates: DataFrame, encoding: Encoding) -
     the same rows and seed give the same model however the input was stored.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
+    n_files = max(
         1,
-        min(cores, encoding.n_rows // FEWEST_ROWS_PER_TASK),
-        ceil(encoding.n_rows / MOST_ROWS_PER_TASK),
+        min(cores, encoding.n_rows // FEWEST_ROWS_PER_FILE),
+        ceil(encoding.n_rows / MOST_ROWS_PER_FILE),
     )
     weighted = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
     return stage(
         build_features(weighted, covariates, encoding)
-        .repartition(n_tasks, *rows.columns)
+        .repartition(n_files, *rows.columns)
         .sortWithinPartitions(*rows.columns)
         .drop(*REQUEST_COLUMNS)
     )
@@ -56,14 +56,15 @@ class TrainingSet:
         """Describe the examples in one pass."""
         target, weight = F.col("weekly_sales"), F.col("weight")
         features, n_rows, mean, spread = examples.agg(
-            MatrixLayout.statistics(examples, weight),
+            MatrixLayout.statistics(weight),
             F.sum(weight),
             metrics.weighted_mean(target, weight),
             metrics.weighted_spread(target, weight),
         ).first()
         if not n_rows:
             raise TooFewRowsError("there are no usable sales to train on")
-        return cls(examples, MatrixLayout.of(features), n_rows, mean, (spread / n_rows) ** 0.5)
+        layout = MatrixLayout.of(examples, features)
+        return cls(examples, layout, n_rows, mean, (spread / n_rows) ** 0.5)
 
     def vectors(self) -> DataFrame:
         """The examples with their MLlib ``features`` vector."""

@@ -41,6 +41,12 @@ def _count_labels(rows: DataFrame, ids: list[str]) -> DataFrame:
     )
 
 
+def _store_profiles(coded_stores: DataFrame, types: DataFrame, divisor: int | None) -> DataFrame:
+    scaled = F.try_divide("store_size", F.lit(divisor).cast("double")).alias("size_normalized")
+    typed = lookup(coded_stores, types.select("store_type", "type_code"), ["store_type"])
+    return typed.select("store_id", "store_code", "n_rows", "type_code", scaled)
+
+
 @dataclass(frozen=True)
 class Encoding:
     """Dictionaries by label column, the largest store size and the holidays of ``n_rows`` rows.
@@ -71,22 +77,22 @@ class Encoding:
             F.collect_set("holiday").alias("holidays"),
         ).first()
 
-        def ranked(label: str, *attributes: str) -> DataFrame:
-            seen = labels.where(F.col("level") == label).select(label, "n_rows", *attributes)
-            return _with_codes(seen, label, summary[label])
-
         n_stores, divisor = summary["store_id"], summary["largest_size"]
+        tables = {
+            label: _with_codes(labels.where(F.col("level") == label), label, summary[label])
+            for label in ids
+        }
         seen_types = labels.where(F.col("level") == "store_id").groupBy("store_type")
         types = _with_codes(seen_types.agg(F.sum("n_rows").alias("n_rows")), "store_type", n_stores)
-        profiles = lookup(
-            ranked("store_id", "store_type", "store_size"), types.drop("n_rows"), ["store_type"]
-        ).withColumn("size_normalized", F.try_divide("store_size", F.lit(divisor).cast("double")))
+        tables["store_id"] = _store_profiles(tables["store_id"], types, divisor)
+        if "dept_id" in tables:
+            tables["dept_id"] = tables["dept_id"].select("dept_id", "dept_code", "n_rows")
+
+        stored = map_together(rows.sparkSession, checkpoint, tables.values())
         dictionaries = {
-            "store_id": SizedLookup(profiles, "store_id", n_stores),
-            "store_type": SizedLookup(types, "store_type", n_stores),
+            label: SizedLookup(table, label, summary[label]) for label, table in zip(tables, stored)
         }
-        if "dept_id" in ids:
-            dictionaries["dept_id"] = SizedLookup(ranked("dept_id"), "dept_id", summary["dept_id"])
+        dictionaries["store_type"] = SizedLookup(types, "store_type", n_stores)
         calendar = HolidayCalendar.of(summary["holidays"])
         return cls(dictionaries, divisor, calendar, summary["n_rows"] or 0)
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.concurrency import run_together
+from panelcast.concurrency import run_together, spread
 from panelcast.functions.dates import calendar_parts
 from panelcast.functions.numeric import all_present
 from panelcast.operators.encoding import Encoding, is_unseen, require_seen
@@ -54,7 +54,7 @@ def training_table(
     """The usable sales with their features, and the encoding that was fitted on them."""
     usable = usable_sales(sales)
     encoding = Encoding.fit(usable, stores)
-    return build_features(usable, covariates, encoding), encoding
+    return build_features(spread(usable), covariates, encoding), encoding
 
 
 def store_totals(sales: DataFrame) -> DataFrame:

@@ -2,69 +2,71 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import weighted_mean
-from panelcast.schemas import FEATURES
+from panelcast.schemas import COVARIATES, FEATURES
+
+# The features that come from left joins. The others have a value in every usable row.
+NULLABLE_FEATURES = ("size_normalized", *COVARIATES)
+
+
+def feature_cells(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """One row per row and feature: its ``feature`` number in the models' order, and its ``value``."""
+    values = F.array(*FEATURES).cast("array<double>")
+    return rows.select(*columns, F.posexplode(values).alias("feature", "value"))
 
 
 @dataclass(frozen=True)
 class MatrixLayout:
-    """Each feature's fill value, in matrix order, and the features that get a gap indicator."""
+    """The features in matrix order, their fill values, and those that get a gap indicator."""
 
+    features: list[str]
     fill_values: dict[str, float]
     with_gaps: list[str]
 
     @staticmethod
-    def statistics(training: DataFrame, weight: Column) -> Column:
+    def statistics(weight: Column) -> Column:
         """The aggregate behind :meth:`of`, for callers that make a pass over the rows anyway."""
         return F.struct(
             *(
-                F.struct(
-                    F.coalesce(weighted_mean(F.col(name).cast("double"), weight), F.lit(0.0)),
-                    F.count(name) < F.count("*"),
-                ).alias(name)
-                for name in FEATURES
-                if name in training.columns
+                F.struct(weighted_mean(F.col(name), weight), F.bool_or(F.isnull(name))).alias(name)
+                for name in NULLABLE_FEATURES
             )
         )
 
     @classmethod
-    def of(cls, statistics: Row) -> "MatrixLayout":
-        """The layout for a result of :meth:`statistics`."""
-        features = statistics.asDict()
+    def of(cls, training: DataFrame, statistics: Row) -> "MatrixLayout":
+        """The layout for training rows whose :meth:`statistics` are known."""
+        found = statistics.asDict()
         return cls(
-            {name: mean for name, (mean, _) in features.items()},
-            [name for name, (_, has_gaps) in features.items() if has_gaps],
+            [name for name in FEATURES if name in training.columns],
+            {name: mean or 0.0 for name, (mean, _) in found.items()},
+            [name for name, (_, has_gaps) in found.items() if has_gaps],
         )
 
     @classmethod
     def fit(cls, training: DataFrame) -> "MatrixLayout":
         """Fill with the training mean, or with 0 for a feature that never has a value."""
-        return cls.of(training.agg(cls.statistics(training, F.lit(1))).first()[0])
+        return cls.of(training, training.agg(cls.statistics(F.lit(1))).first()[0])
 
     @property
     def sources(self) -> list[str]:
         """The feature behind each matrix column."""
-        return [*self.fill_values, *self.with_gaps]
+        return [*self.features, *self.with_gaps]
 
     @property
     def names(self) -> list[str]:
         """The name of each matrix column."""
-        return [*self.fill_values, *(f"{name}_missing" for name in self.with_gaps)]
+        return [*self.features, *(f"{name}_missing" for name in self.with_gaps)]
 
-    def columns(self) -> list[Column]:
-        """The matrix columns: filled features, then 0/1 gap indicators."""
-        filled = [
-            F.coalesce(F.col(name).cast("double"), F.lit(value))
-            for name, value in self.fill_values.items()
-        ]
-        return [*filled, *(F.col(name).isNull().cast("double") for name in self.with_gaps)]
+    def array(self) -> Column:
+        """A row of the matrix: the filled features, then the 0/1 gap indicators."""
+        filled = (F.coalesce(name, F.lit(self.fill_values.get(name, 0.0))) for name in self.features)
+        return F.array(*filled, *(F.isnull(name).cast("double") for name in self.with_gaps))
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the matrix row as the MLlib vector ``features``."""
-        inputs = {f"_{name}": column for name, column in zip(self.names, self.columns())}
-        assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-        return assembler.transform(rows.withColumns(inputs)).drop(*inputs)
+        return rows.withColumn("features", array_to_vector(self.array()))

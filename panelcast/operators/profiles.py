@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import all_present
 from panelcast.operators.accuracy import QUANTILE_ACCURACY
-from panelcast.operators.joins import join_covariate_means
+from panelcast.operators.joins import SizedLookup, join_covariate_means
+from panelcast.operators.matrix import feature_cells
 from panelcast.operators.screening import usable_sales
 from panelcast.schemas import COVARIATES, FEATURES, SALES_KEY, SERIES_KEY
+from panelcast.sources.tables import small_table
+from panelcast.sources.workspace import checkpoint
 
 # Distinct counts use 2**14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -17,38 +20,48 @@ SKETCH_PRECISION = 14
 LEAST_VARIANCE = 1e-9
 
 
-def _null_share(name: str) -> Column:
-    return F.try_divide(F.count("*") - F.count(name), F.count("*"))
-
-
 def feature_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
     """Per feature, gaps and means on both sides, and scoring values outside the trained range."""
-    summaries = (
-        F.struct(
-            _null_share(name).alias("null_share"),
-            F.avg(name).alias("mean"),
-            F.min(name).alias("min"),
-            F.max(name).alias("max"),
-            F.stddev_pop(name).alias("std"),
-        ).alias(name)
-        for name in FEATURES
+    value = F.col("value")
+    null_share = F.avg(value.isNull().cast("int"))
+    trained = checkpoint(
+        feature_cells(training)
+        .groupBy("feature")
+        .agg(
+            null_share.alias("train_null_share"),
+            F.avg(value).alias("train_mean"),
+            F.min(value).alias("train_min"),
+            F.max(value).alias("train_max"),
+            F.stddev_pop(value).alias("train_std"),
+        )
     )
-    trained = training.agg(*summaries).first()
-
-    def compared(name: str) -> Column:
-        known = {key: F.lit(value).cast("double") for key, value in trained[name].asDict().items()}
-        return F.struct(
-            F.lit(name).alias("feature_name"),
-            known["null_share"].alias("train_null_share"),
-            _null_share(name).alias("score_null_share"),
-            known["mean"].alias("train_mean"),
-            F.avg(name).alias("score_mean"),
-            *(known[key].alias(f"train_{key}") for key in ("min", "max", "std")),
-            F.count_if(~F.col(name).between(known["min"], known["max"])).alias("n_outside"),
+    scored = (
+        SizedLookup(trained, "feature", len(FEATURES))
+        .attach(feature_cells(scoring), "train_min", "train_max")
+        .groupBy("feature")
+        .agg(
+            null_share.alias("score_null_share"),
+            F.avg(value).alias("score_mean"),
+            F.count_if(~value.between(F.col("train_min"), F.col("train_max"))).alias("n_outside"),
         )
-
-    features = F.array(*map(compared, FEATURES)).alias("features")
-    return scoring.agg(features).select(F.inline("features"))
+    )
+    names = small_table(
+        training.sparkSession,
+        ({"feature": number, "feature_name": name} for number, name in enumerate(FEATURES)),
+        "feature INT, feature_name STRING",
+    )
+    compared = names.join(trained, "feature", "left").join(scored, "feature", "left")
+    return compared.fillna(0, "n_outside").select(
+        "feature_name",
+        "train_null_share",
+        "score_null_share",
+        "train_mean",
+        "score_mean",
+        "train_min",
+        "train_max",
+        "train_std",
+        "n_outside",
+    )
 
 
 def column_quantiles(

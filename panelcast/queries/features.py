@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.concurrency import run_together
+from panelcast.concurrency import run_together, spread
 from panelcast.operators import features, holidays, planning
 from panelcast.operators.encoding import Encoding, encode_reports
 from panelcast.operators.matrix import MatrixLayout
@@ -42,7 +42,7 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: Encoding.fit(usable, stores).save(f"{folder}/encoding"),
         lambda: quarantine(unusable_sales(sales), folder, "sales"),
     )
-    return features.build_features(usable, covariates, encoding).drop("is_holiday")
+    return features.build_features(spread(usable), covariates, encoding).drop("is_holiday")
 
 
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +88,7 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         batch.withColumn("row_role", F.lit("score")), allowMissingColumns=True
     )
     label = F.col("weekly_sales").alias("label")
-    return rows.select("row_role", *SALES_KEY, label, F.array(*layout.columns()).alias("features"))
+    return rows.select("row_role", *SALES_KEY, label, layout.array().alias("features"))
 
 
 def label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import spread
 from panelcast.functions import csv_fields
 from panelcast.operators.joins import lookup
 from panelcast.sources import files
@@ -44,7 +45,7 @@ EXPECTED_HEADERS = {
 TYPED_COLUMNS = tuple(column for column, _ in CSV_COLUMNS.values())
 REJECT_SCHEMA = "file_id BIGINT, file_kind STRING, file_path STRING, line STRING, reason STRING"
 
-_FILE_NAME = r"(?s)\A(?:(-?[0-9]+)-)?(.*)\.csv\z"
+_FILE_NAME = r"(?:((?:\A-)?[0-9]+)-)?([^-]*)\.csv\z"
 _QUARANTINE = "quarantine"
 
 
@@ -68,8 +69,9 @@ def lay_out_files(deliveries: DataFrame, folder: str) -> None:
                 system.move(draft, f"{root}/{name.as_py()}")
             yield batch.select(["name"])
 
-    deliveries.select(
-        F.format_string("%d-%s.csv", "file_id", F.url_encode("file_kind")).alias("name"),
+    escaped_kind = F.replace(F.url_encode("file_kind"), F.lit("-"), F.lit("%2D"))
+    spread(deliveries).select(
+        F.format_string("%d-%s.csv", "file_id", escaped_kind).alias("name"),
         F.coalesce("csv_text", F.lit("")).cast("binary").alias("content"),
     ).mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
 
@@ -119,9 +121,10 @@ def data_lines_of_files(raw_lines: DataFrame) -> DataFrame:
             csv_fields.header_names(F.col("first.line")).alias("header"),
         )
     )
+    # A null-safe filter keeps this a left join, in which only the headers can be broadcast.
     return (
         lookup(placed, headers, ["file_path"])
-        .where(F.col("place") != F.col("header_place"))
+        .where(~F.col("place").eqNullSafe(F.col("header_place")))
         .select("file_id", "file_kind", "file_path", "header", "line")
     )
 

@@ -41,6 +41,12 @@ def awkward_dir(tmp_path_factory) -> str:
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory) -> str:
+    """Sales that follow a known rule."""
+    return samples.write_tables(tmp_path_factory.mktemp("planted"), **samples.planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     """Every table without rows."""

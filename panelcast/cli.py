@@ -1,6 +1,7 @@
 """Command line: ``python -m panelcast <command>``, or ``spark-submit panelcast/__main__.py``."""
 
 import argparse
+import inspect
 import json
 import logging
 import sys
@@ -9,7 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.errors import PanelcastError
+from panelcast.errors import InvalidSettingError, PanelcastError
 from panelcast.models.parameters import Range
 from panelcast.models.search import SearchSettings
 from panelcast.plans.forecast import ForecastSettings, forecast, forecast_files
@@ -60,7 +61,12 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = ready_made_jobs()[options.job](spark, options.input)
+    job = ready_made_jobs()[options.job]
+    takes = inspect.signature(job).parameters
+    if options.strict and "strict" not in takes:
+        raise InvalidSettingError(f"{options.job} has no strict setting")
+    offered = {"job_folder": options.output, "strict": options.strict}
+    result = job(spark, options.input, **{name: offered[name] for name in offered if name in takes})
     write_table(result, options.output, options.job).show(truncate=False)
 
 
@@ -112,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     command("forecast-tables", _forecast_tables, [search], "the same from Parquet tables")
     score = command("score", _score, [folders, strictness], "score requests with saved models")
     score.add_argument("--forecaster", required=True, help="folder of the saved forecaster")
-    run = command("run", _run, [folders], "run a ready-made job on Parquet tables")
+    run = command("run", _run, [folders, strictness], "run a ready-made job on Parquet tables")
     jobs = sorted(ready_made_jobs())
     run.add_argument("--job", required=True, choices=jobs, metavar="JOB", help=", ".join(jobs))
     return parser

@@ -22,7 +22,7 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
 
 
-def date_of(day_number: int) -> Column:
+def date_of(day_number: int | None) -> Column:
     """The date literal for a day number."""
     return F.date_from_unix_date(F.lit(day_number))
 

@@ -20,6 +20,13 @@ FEWEST_ROWS_PER_LEAF = {DEPTHWISE: 1, LEAF_BUDGET: 20}
 TREES_PER_CHECKPOINT = 25
 
 
+def _blank_example(training: TrainingSet) -> DataFrame:
+    """MLlib cannot fit an empty table, but one all-zero row gives a model without splits."""
+    zeros = dict.fromkeys(["weekly_sales", *training.layout.features], F.lit(0.0))
+    row = training.examples.sparkSession.range(1).withColumns({**zeros, "weight": F.lit(1)})
+    return training.layout.with_vector(row)
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """A fitted model. It writes its predictions to ``pred_<family>``."""
@@ -48,7 +55,8 @@ class BoostedTrees:
             checkpointInterval=TREES_PER_CHECKPOINT,
             seed=seed,
         )
-        return cls(parameters, regressor.fit(training.vectors()))
+        vectors = training.vectors() if training.n_rows else _blank_example(training)
+        return cls(parameters, regressor.fit(vectors))
 
     @property
     def column(self) -> str:

@@ -1,12 +1,12 @@
 """Training rows, prepared once and then read by any number of fits."""
 
+import logging
 from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.errors import TooFewRowsError
 from panelcast.functions import metrics
 from panelcast.operators.encoding import Encoding
 from panelcast.operators.features import build_features
@@ -14,6 +14,8 @@ from panelcast.operators.matrix import MatrixLayout
 from panelcast.schemas import REQUEST_COLUMNS
 from panelcast.sources.workspace import stage
 
+log = logging.getLogger(__name__)
+
 # Trees make one pass per level, so files should be neither tiny nor too large to sort quickly.
 FEWEST_ROWS_PER_FILE = 25_000
 MOST_ROWS_PER_FILE = 2_000_000
@@ -48,23 +50,22 @@ class TrainingSet:
     examples: DataFrame
     layout: MatrixLayout
     n_rows: int
-    target_mean: float
-    target_std: float
+    target_mean: float | None
+    target_std: float | None
 
     @classmethod
     def of(cls, examples: DataFrame) -> "TrainingSet":
         """Describe the examples in one pass."""
         target, weight = F.col("weekly_sales"), F.col("weight")
-        features, n_rows, mean, spread = examples.agg(
+        features, n_rows, mean, std = examples.agg(
             MatrixLayout.statistics(weight),
             F.sum(weight),
             metrics.weighted_mean(target, weight),
-            metrics.weighted_spread(target, weight),
+            F.sqrt(metrics.weighted_spread(target, weight) / F.sum(weight)),
         ).first()
         if not n_rows:
-            raise TooFewRowsError("there are no usable sales to train on")
-        layout = MatrixLayout.of(examples, features)
-        return cls(examples, layout, n_rows, mean, (spread / n_rows) ** 0.5)
+            log.warning("there are no usable sales; models trained on them refuse every request")
+        return cls(examples, MatrixLayout.of(examples, features), n_rows or 0, mean, std)
 
     def vectors(self) -> DataFrame:
         """The examples with their MLlib ``features`` vector."""

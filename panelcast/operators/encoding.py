@@ -17,6 +17,7 @@ from panelcast.operators.joins import SizedLookup, join_stores, lookup
 from panelcast.operators.ordering import with_positions
 from panelcast.schemas import SERIES_KEY, TABLE_SCHEMAS
 from panelcast.sources import files
+from panelcast.sources.outputs import replacing
 from panelcast.sources.tables import small_table
 from panelcast.sources.workspace import checkpoint
 
@@ -127,14 +128,9 @@ class Encoding:
         )
         return reduce(DataFrame.union, tables)
 
-    def save(self, folder: str) -> "Encoding":
-        """Write to a new folder, ``encoding.json`` last, and return the encoding as saved."""
+    def save(self, parent: str, name: str = "encoding") -> str:
+        """Store everything as the folder ``parent/name``, complete or not at all; return its path."""
         spark = self.dictionaries["store_id"].table.sparkSession
-        map_together(
-            spark,
-            lambda dictionary: dictionary.table.write.parquet(f"{folder}/{dictionary.key}"),
-            self.dictionaries.values(),
-        )
         record = {
             "dictionaries": {
                 label: {"schema": dictionary.table.schema.toDDL(), "max_rows": dictionary.max_rows}
@@ -144,8 +140,14 @@ class Encoding:
             "holiday_day_numbers": self.calendar.days,
             "n_rows": self.n_rows,
         }
-        files.write_record(spark, f"{folder}/encoding.json", record)
-        return self.load(spark, folder)
+        with replacing(spark, parent, name) as draft:
+            map_together(
+                spark,
+                lambda dictionary: dictionary.table.write.parquet(f"{draft}/{dictionary.key}"),
+                self.dictionaries.values(),
+            )
+            files.write_record(spark, f"{draft}/encoding.json", record)
+        return f"{parent}/{name}"
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Encoding":

@@ -1,13 +1,14 @@
 """The dense design matrix. MLlib's trees take no nulls, so gaps are filled and then flagged."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.metrics import weighted_mean
 from panelcast.schemas import COVARIATES, FEATURES
+from panelcast.sources import files
 
 # The features that come from left joins. The others have a value in every usable row.
 NULLABLE_FEATURES = ("size_normalized", *COVARIATES)
@@ -70,3 +71,13 @@ class MatrixLayout:
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the matrix row as the MLlib vector ``features``."""
         return rows.withColumn("features", array_to_vector(self.array()))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write ``layout.json`` into the folder."""
+        files.write_record(spark, f"{folder}/layout.json", {**asdict(self), "names": self.names})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "MatrixLayout":
+        """Read what :meth:`save` wrote."""
+        record = files.read_record(spark, f"{folder}/layout.json")
+        return cls(record["features"], record["fill_values"], record["with_gaps"])

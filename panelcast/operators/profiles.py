@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import all_present
-from panelcast.operators.accuracy import QUANTILE_ACCURACY
 from panelcast.operators.joins import SizedLookup, join_covariate_means
 from panelcast.operators.matrix import feature_cells
 from panelcast.operators.screening import usable_sales
@@ -16,6 +15,9 @@ from panelcast.sources.workspace import checkpoint
 
 # Distinct counts use 2**14 registers, for a standard error of 0.8%.
 SKETCH_PRECISION = 14
+# Quantile sketches of this size are off by about 0.02% in rank at the 99% level.
+QUANTILE_SKETCH_SIZE = 16_384
+PARTITIONS_PER_MERGE = 512
 # A variance below this is taken for no variation at all.
 LEAST_VARIANCE = 1e-9
 
@@ -64,25 +66,36 @@ def feature_drift(training: DataFrame, scoring: DataFrame) -> DataFrame:
     )
 
 
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Group the input partitions, so that no task has to merge the sketches of all of them."""
+    return rows.withColumn("merge_group", F.floor(F.spark_partition_id() / PARTITIONS_PER_MERGE))
+
+
 def column_quantiles(
     rows: DataFrame,
     columns: Sequence[str],
     percent_points: Sequence[int] = (1, 5, 25, 50, 75, 95, 99),
 ) -> DataFrame:
     """Quantiles of each column's non-null values, from mergeable sketches built in one pass."""
-    shares = [point / 100 for point in percent_points]
     sketches = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            F.percentile_approx(F.col(name).cast("double"), shares, QUANTILE_ACCURACY).alias("cuts"),
+            F.kll_sketch_agg_double(F.col(name).cast("double"), QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
         for name in columns
     )
+    shares = F.lit([point / 100 for point in percent_points])
+    quantiles = F.posexplode(F.kll_sketch_get_quantile_double("sketch", shares))
     return (
-        rows.agg(F.array(*sketches).alias("columns"))
+        _with_merge_group(rows)
+        .groupBy("merge_group")
+        .agg(F.array(*sketches).alias("columns"))
         .select(F.inline("columns"))
-        .select("column_name", "n_values", F.posexplode("cuts").alias("index", "quantile_value"))
+        .groupBy("column_name")
+        .agg(F.kll_merge_agg_double("sketch").alias("sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("n_values") > 0)
+        .select("column_name", "n_values", quantiles.alias("index", "quantile_value"))
         .withColumn("percent_point", F.get(F.lit(list(percent_points)), "index"))
         .select("column_name", "percent_point", "n_values", "quantile_value")
     )
@@ -99,8 +112,8 @@ def panel_counts(sales: DataFrame) -> DataFrame:
         "approx_series": F.xxhash64(*SERIES_KEY),
     }
     months = (
-        sales.where(all_present(*SALES_KEY))
-        .groupBy(F.trunc("week_date", "month").alias("month"))
+        _with_merge_group(sales.where(all_present(*SALES_KEY)))
+        .groupBy("merge_group", F.trunc("week_date", "month").alias("month"))
         .agg(
             F.count("*").alias("n_rows"),
             *(F.hll_sketch_agg(ids, SKETCH_PRECISION).alias(name) for name, ids in counted.items()),

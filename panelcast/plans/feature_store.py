@@ -106,5 +106,5 @@ class FeatureStore:
 
     def _save(self, encoding: Encoding) -> str:
         name = f"encodings/{uuid4().hex}"
-        encoding.save(f"{self.table.folder}/{name}")
+        encoding.save(self.table.folder, name)
         return name

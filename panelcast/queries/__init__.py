@@ -1,6 +1,7 @@
 """Ready-made jobs on a folder of input tables: each takes ``(spark, data_dir)``.
 
-A job that stores anything does so in a new folder inside the cluster's shared folder. Beside each
-module, a ``*_sql`` module states the same results in DuckDB SQL wherever SQL can; the tests compare
-the two.
+A job that stores anything also takes a ``job_folder``. Given the folder of an earlier run, it
+resumes or replaces that run; given none, it makes one inside the cluster's shared folder. Beside a
+module, a ``*_sql`` module states the same results in DuckDB SQL wherever SQL can, and the tests
+compare the two.
 """

@@ -5,15 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators import audits, validation
 from panelcast.sources.outputs import write_table
 from panelcast.sources.tables import read_table, read_tables
-from panelcast.sources.workspace import new_folder
+from panelcast.sources.workspace import folder_for
 
 _BATCHES = ("sales_history", "forecast_requests")
 
 
-def validate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """Count each input's faults, and store the faulty rows with the checks they fail."""
     tables = {name: read_table(spark, data_dir, name) for name in validation.TABLE_KEYS}
-    folder = new_folder(spark, "validation")
+    folder = folder_for(spark, "validation", job_folder)
     faults = write_table(validation.faulty_rows(tables), folder, "faulty_rows")
     return validation.fault_summary(tables, faults)
 

@@ -6,14 +6,14 @@ from panelcast.operators import deliveries
 from panelcast.operators.pairing import with_ensemble
 from panelcast.sources import csv_inputs, csv_outputs
 from panelcast.sources.tables import read_table
-from panelcast.sources.workspace import new_folder
+from panelcast.sources.workspace import folder_for, new_folder
 
 
-def csv_load_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_inputs(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """Load the delivered files into one typed table per kind; return all accepted lines."""
-    folder = new_folder(spark, "csv-load")
-    csv_inputs.lay_out_files(read_table(spark, data_dir, "csv_files"), f"{folder}/delivery")
-    return csv_inputs.load_inputs(spark, f"{folder}/delivery", folder).accepted()
+    delivery, folder = new_folder(spark, "delivery"), folder_for(spark, "csv-load", job_folder)
+    csv_inputs.lay_out_files(read_table(spark, data_dir, "csv_files"), delivery)
+    return csv_inputs.load_inputs(spark, delivery, folder).accepted()
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,13 +21,15 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.audit_files(read_table(spark, data_dir, "csv_files"))
 
 
-def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_dates(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Every spelling of a date in the delivered files: parsed, missing or invalid."""
-    return deliveries.date_spellings(read_table(spark, data_dir, "csv_files"))
+    return deliveries.date_spellings(read_table(spark, data_dir, "csv_files"), strict)
 
 
-def csv_write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_write_predictions(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """Publish each run's averaged predictions as CSV; return what the folders read back as."""
-    folder = new_folder(spark, "csv-predictions")
+    folder = folder_for(spark, "csv-predictions", job_folder)
     csv_outputs.write_runs(with_ensemble(read_table(spark, data_dir, "issued_forecasts")), folder)
     return csv_outputs.read_runs(spark, folder)

@@ -1,11 +1,9 @@
 """Jobs that join the inputs and prepare features."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.concurrency import run_together, spread
+from panelcast.concurrency import run_together
 from panelcast.operators import features, holidays, planning
 from panelcast.operators.encoding import Encoding, encode_reports
 from panelcast.operators.matrix import MatrixLayout
@@ -13,10 +11,9 @@ from panelcast.operators.screening import unusable_sales, usable_sales
 from panelcast.plans import scoring
 from panelcast.queries.presets import TRAINING_TABLES
 from panelcast.schemas import REQUEST_COLUMNS, SALES_KEY
-from panelcast.sources import files
-from panelcast.sources.outputs import quarantine
+from panelcast.sources.outputs import quarantine, replacing
 from panelcast.sources.tables import read_table, read_tables
-from panelcast.sources.workspace import new_folder
+from panelcast.sources.workspace import folder_for
 
 
 def merge_training_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,47 +22,56 @@ def merge_training_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.merge_sources(sales.select(*REQUEST_COLUMNS, "weekly_sales"), covariates, stores)
 
 
-def merge_scoring_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_scoring_sources(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None, strict: bool = False
+) -> DataFrame:
     """The raw requests joined likewise, with the department codes of the raw history."""
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
     requests = read_table(spark, data_dir, "forecast_requests")
-    trained = Encoding.fit(sales)
-    return scoring.merge_requests(requests, covariates, stores, trained, new_folder(spark, "merge"))
+    folder = folder_for(spark, "merge", job_folder)
+    return scoring.merge_requests(requests, covariates, stores, Encoding.fit(sales), folder, strict)
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_features(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """The training table. Unusable sales are quarantined and the codes saved for scoring."""
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
-    usable, folder = usable_sales(sales), new_folder(spark, "features")
-    encoding, _ = run_together(
+    folder = folder_for(spark, "features", job_folder)
+    (training, encoding), _ = run_together(
         spark,
-        lambda: Encoding.fit(usable, stores).save(f"{folder}/encoding"),
+        lambda: features.training_table(sales, covariates, stores),
         lambda: quarantine(unusable_sales(sales), folder, "sales"),
     )
-    return features.build_features(spread(usable), covariates, encoding).drop("is_holiday")
+    encoding.save(folder)
+    return training.drop("is_holiday")
 
 
-def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_features(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None, strict: bool = False
+) -> DataFrame:
     """The requests' features, with type codes, size divisor and holidays from the batch itself."""
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
     requests = read_table(spark, data_dir, "forecast_requests")
-    screened = features.screen_requests(requests, Encoding.fit(usable_sales(sales)))
+    folder = folder_for(spark, "features", job_folder)
+    screened = features.screen_requests(requests, Encoding.fit(usable_sales(sales)), strict)
     prepared, _ = run_together(
         spark,
         lambda: features.with_batch_features(screened.accepted, covariates, stores),
-        lambda: quarantine(screened.refused, new_folder(spark, "features"), "requests"),
+        lambda: quarantine(screened.refused, folder, "requests"),
     )
     return prepared.drop("is_holiday")
 
 
-def scoring_features_frozen(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoring_features_frozen(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None, strict: bool = False
+) -> DataFrame:
     """The requests' features from saved training state, so that batching cannot change them."""
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
     requests = read_table(spark, data_dir, "forecast_requests")
-    folder = new_folder(spark, "features")
+    folder = folder_for(spark, "features", job_folder)
     _, encoding = features.fit_encodings(usable_sales(sales), covariates, stores)
-    encoding.save(f"{folder}/encoding")
-    prepared = scoring.prepare_requests(f"{folder}/encoding", requests, covariates, folder)
+    prepared = scoring.prepare_requests(encoding.save(folder), requests, covariates, folder, strict)
     return prepared.drop("is_holiday")
 
 
@@ -77,13 +83,13 @@ def store_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_features(totals, covariates, encoding).drop("is_holiday")
 
 
-def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """Training and scoring rows as dense arrays, with gaps filled from training and flagged."""
     tables = read_tables(spark, data_dir, "forecast_requests", *TRAINING_TABLES)
     training, batch = features.training_and_batch_features(*tables)
     layout = MatrixLayout.fit(training)
-    record = {"names": layout.names, **asdict(layout)}
-    files.write_record(spark, f"{new_folder(spark, 'matrix')}/layout.json", record)
+    with replacing(spark, folder_for(spark, "matrix", job_folder), "matrix") as draft:
+        layout.save(spark, draft)
     rows = training.withColumn("row_role", F.lit("train")).unionByName(
         batch.withColumn("row_role", F.lit("score")), allowMissingColumns=True
     )
@@ -91,16 +97,19 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("row_role", *SALES_KEY, label, layout.array().alias("features"))
 
 
-def label_dictionaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_dictionaries(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """Fit and save the codes of stores, departments and store types, and list them."""
     sales, stores = read_tables(spark, data_dir, "sales_history", "stores")
-    return Encoding.fit(usable_sales(sales), stores).save(new_folder(spark, "encoding")).entries()
+    folder = folder_for(spark, "encoding", job_folder)
+    return Encoding.load(spark, Encoding.fit(usable_sales(sales), stores).save(folder)).entries()
 
 
-def encode_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_apply(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Give newly reported rows the training codes, singling out ids that have none."""
     sales, reports = read_tables(spark, data_dir, "sales_history", "sales_reports")
-    return encode_reports(reports, Encoding.fit(usable_sales(sales)))
+    return encode_reports(reports, Encoding.fit(usable_sales(sales)), strict)
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Model settings of the ready-made jobs, sized to finish in seconds on one machine."""
 
+from dataclasses import replace
+
 from panelcast.models.parameters import Range, SearchSpace, TreeParameters
 from panelcast.models.search import SearchSettings
 from panelcast.schemas import DEPTHWISE, LEAF_BUDGET
@@ -7,6 +9,8 @@ from panelcast.schemas import DEPTHWISE, LEAF_BUDGET
 SMALL_DEPTHWISE = TreeParameters(DEPTHWISE, max_depth=5, n_estimators=10)
 SMALL_LEAF_BUDGET = TreeParameters(LEAF_BUDGET, max_depth=8, n_estimators=10, num_leaves=20)
 SMALL_ENSEMBLE = (SMALL_DEPTHWISE, SMALL_LEAF_BUDGET)
+SAMPLING_DEPTHWISE = replace(SMALL_DEPTHWISE, subsample=0.8, colsample_bytree=0.8)
+SAMPLING_LEAF_BUDGET = replace(SMALL_LEAF_BUDGET, subsample=0.8, colsample_bytree=0.8)
 
 QUICK_SPACE = SearchSpace(max_depth=Range(4, 6), n_estimators=Range(3, 5))
 QUICK_SEARCH = SearchSettings(n_trials=2, space=QUICK_SPACE)

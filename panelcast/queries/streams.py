@@ -7,50 +7,66 @@ from panelcast.operators.screening import usable_sales
 from panelcast.queries.presets import SMALL_ENSEMBLE, TRAINING_TABLES
 from panelcast.sources.csv_inputs import lay_out_files
 from panelcast.sources.tables import read_table, read_tables, stream_table
-from panelcast.sources.workspace import new_folder
+from panelcast.sources.workspace import folder_for
 from panelcast.streaming import reports
 from panelcast.streaming.requests import score_request_stream
 from panelcast.streaming.sales_files import ingest_sales_files
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """The current figure per store, department and week from sales files in a landing folder."""
-    folder = new_folder(spark, "csv-ingest")
+    folder = folder_for(spark, "csv-ingest", job_folder)
     deliveries = read_table(spark, data_dir, "csv_files").where("file_kind = 'train'")
     lay_out_files(deliveries, f"{folder}/landing")
     return ingest_sales_files(spark, f"{folder}/landing", folder).catch_up()
 
 
-def stream_weekly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_totals(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """Each store's weekly total, kept current as reports and corrections arrive."""
     feed = stream_table(spark, data_dir, "sales_reports")
-    return reports.weekly_totals(feed, new_folder(spark, "weekly-totals")).catch_up()
+    folder = folder_for(spark, "weekly-totals", job_folder)
+    return reports.weekly_totals(feed, folder).catch_up()
 
 
-def stream_enrich_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_reports(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """Each report once, with its covariates and store attributes."""
     feed = stream_table(spark, data_dir, "sales_reports")
     tables = read_tables(spark, data_dir, "store_covariates", "stores")
-    return reports.enrich_reports(feed, *tables, new_folder(spark, "enrichment")).catch_up()
+    folder = folder_for(spark, "enrichment", job_folder)
+    return reports.enrich_reports(feed, *tables, folder).catch_up()
 
 
-def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_accuracy(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """Each store's forecast accuracy, kept current as actual sales and corrections arrive."""
     feed = stream_table(spark, data_dir, "sales_reports")
     forecasts = read_table(spark, data_dir, "issued_forecasts")
-    return reports.forecast_accuracy(feed, forecasts, new_folder(spark, "accuracy")).catch_up()
+    folder = folder_for(spark, "accuracy", job_folder)
+    return reports.forecast_accuracy(feed, forecasts, folder).catch_up()
 
 
-def stream_report_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_report_delays(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """Volume, lateness and unusable reports per day, to judge when retraining can start."""
     feed = stream_table(spark, data_dir, "sales_reports")
-    return reports.report_delays(feed, new_folder(spark, "report-delays")).catch_up()
+    folder = folder_for(spark, "report-delays", job_folder)
+    return reports.report_delays(feed, folder).catch_up()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """Train and save both models, then forecast the requests as a stream."""
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
-    folder = new_folder(spark, "stream-scoring")
+    folder = folder_for(spark, "stream-scoring", job_folder)
     forecaster = Forecaster.train(usable_sales(sales), covariates, stores, SMALL_ENSEMBLE)
     feed = stream_table(spark, data_dir, "forecast_requests")
     return score_request_stream(feed, covariates, forecaster.save(spark, folder), folder).catch_up()

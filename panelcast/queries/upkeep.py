@@ -7,25 +7,33 @@ from panelcast.plans.history import merge_reports
 from panelcast.plans.publishing import publish_runs
 from panelcast.queries.presets import TRAINING_TABLES
 from panelcast.sources.tables import read_table, read_tables
-from panelcast.sources.workspace import new_folder
+from panelcast.sources.workspace import folder_for
 
 
-def upsert_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_sales_reports(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """The stored history after new, late and corrected reports have been merged into it."""
     tables = read_tables(spark, data_dir, "sales_history", "sales_reports")
-    return merge_reports(*tables, new_folder(spark, "history")).drop("reported_at")
+    folder = folder_for(spark, "history", job_folder)
+    return merge_reports(*tables, folder).drop("reported_at")
 
 
-def upsert_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_latest_forecasts(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """The newest forecast per figure, and its revision, after merging the runs one by one."""
     forecasts = read_table(spark, data_dir, "issued_forecasts")
-    return publish_runs(forecasts, new_folder(spark, "publishing"))
+    return publish_runs(forecasts, folder_for(spark, "publishing", job_folder))
 
 
-def refresh_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_training_features(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
     """The stored training table of the history, after the reports have been applied to it."""
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
-    store = FeatureStore.at(spark, new_folder(spark, "feature-store"))
-    store.build(sales, covariates, stores)
+    store = FeatureStore.at(spark, folder_for(spark, "feature-store", job_folder))
+    if not store.table.exists():
+        store.build(sales, covariates, stores)
     store.refresh(read_table(spark, data_dir, "sales_reports"), covariates, stores)
     return store.features()

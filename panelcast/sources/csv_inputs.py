@@ -2,7 +2,7 @@
 
 A delivery folder holds files named ``<kind>.csv`` or ``<file id>-<kind>.csv``, where the kind is
 ``train``, ``test``, ``features`` or ``stores``. Files are read as splittable text, so a large one
-is shared among tasks. *Data lines* carry their file's ``header`` names and their own ``line``.
+is shared among tasks. *Data lines* carry their own ``line`` and their file's ``layout``.
 """
 
 from dataclasses import dataclass
@@ -102,6 +102,13 @@ def _name_part(path: Column, group: int) -> Column:
     return F.regexp_extract(name, _FILE_NAME, group)
 
 
+def _layout(header: Column) -> Column:
+    """How many columns a header has, and where each known name first stands, or -1."""
+    names = F.lit(list(CSV_COLUMNS))
+    places = F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
+    return F.struct(F.size(header).alias("width"), places.alias("places"))
+
+
 def data_lines_of_files(raw_lines: DataFrame) -> DataFrame:
     """Take each file's first non-empty line as its header and attach it to the lines after it."""
     placed = raw_lines.where(F.col("line") != "").select(
@@ -120,12 +127,13 @@ def data_lines_of_files(raw_lines: DataFrame) -> DataFrame:
             F.col("first.place").alias("header_place"),
             csv_fields.header_names(F.col("first.line")).alias("header"),
         )
+        .withColumn("layout", _layout(F.col("header")))
     )
     # A null-safe filter keeps this a left join, in which only the headers can be broadcast.
     return (
         lookup(placed, headers, ["file_path"])
         .where(~F.col("place").eqNullSafe(F.col("header_place")))
-        .select("file_id", "file_kind", "file_path", "header", "line")
+        .select("file_id", "file_kind", "file_path", "layout", "line")
     )
 
 
@@ -143,36 +151,43 @@ def split_texts(deliveries: DataFrame) -> DataFrame:
 
 def data_lines_of_texts(deliveries: DataFrame) -> DataFrame:
     """The data lines of files held in a table, spread evenly however large one file is."""
-    lines = F.explode_outer("lines").alias("line")
-    exploded = split_texts(deliveries).select("file_id", "file_kind", "header", lines)
-    return exploded.where(F.col("line").isNotNull()).hint("rebalance")
+    return (
+        split_texts(deliveries)
+        .withColumn("layout", _layout(F.col("header")))
+        .select("file_id", "file_kind", "layout", F.explode_outer("lines").alias("line"))
+        .where(F.col("line").isNotNull())
+        .hint("rebalance")
+    )
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add each data line's raw ``fields``, null where its quoting is broken."""
+    """Add each data line's ``fields``, null where its quoting is broken."""
     return lines.withColumn("fields", csv_fields.split_line(F.col("line")))
 
 
 def text_under(name: str) -> Column:
     """The text of the field under the first header called ``name``; null if there is none."""
-    position = F.array_position("header", name).cast("int")
-    return csv_fields.field_text(F.get("fields", position - 1))
+    return F.get("fields", F.col("layout.places")[list(CSV_COLUMNS).index(name)])
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed columns to data lines, and a ``reason`` to those that must be rejected."""
-    texts = {f"{column}_text": text_under(name) for name, (column, _) in CSV_COLUMNS.items()}
-    values = {}
-    reason = F.when(F.col("fields").isNull(), "broken_quoting").when(
-        F.size("fields") > F.size("header"), "too_many_fields"
-    )
-    for column, sql_type in CSV_COLUMNS.values():
-        text = F.col(f"{column}_text")
-        given = ~csv_fields.is_missing(text)
-        values[column] = F.when(given, csv_fields.typed_value(text, sql_type))
-        reason = reason.when(given & F.col(column).isNull(), f"unreadable_{column}")
+    texts, values = {}, {}
+    faults = [
+        F.when(F.isnull("fields"), "broken_quoting"),
+        F.when(F.size("fields") > F.col("layout.width"), "too_many_fields"),
+    ]
+    for name, (column, sql_type) in CSV_COLUMNS.items():
+        text, given = text_under(name), f"{column}_text"
+        texts[given] = F.when(~csv_fields.is_missing(text), text)
+        values[column] = csv_fields.typed_value(F.col(given), sql_type)
+        unreadable = F.isnotnull(given) & ~csv_fields.is_readable(F.col(column), sql_type)
+        faults.append(F.when(unreadable, f"unreadable_{column}"))
+    # A CASE would be fused with the typing into one generated method, too long for the JVM to
+    # compile. The array function makes this step a separate one.
+    reason = F.get(F.array_compact(F.array(*faults)), 0)
     parsed = with_fields(lines).withColumns(texts).withColumns(values).withColumn("reason", reason)
-    return parsed.drop("header", "fields", *texts)
+    return parsed.drop("layout", "fields", *texts)
 
 
 @dataclass(frozen=True)

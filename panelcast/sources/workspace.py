@@ -35,6 +35,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def folder_for(spark: SparkSession, purpose: str, job_folder: str | None) -> str:
+    """The folder that the caller chose for a job, or else a new one."""
+    return job_folder or new_folder(spark, purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. The cheaper choice for aggregates."""
     shared_folder(rows.sparkSession)

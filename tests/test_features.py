@@ -71,7 +71,7 @@ def test_batch_statistics_move_while_frozen_ones_stay(spark, stores, encoding, n
 
 def test_refused_requests_are_quarantined_with_a_reason(spark, encoding, no_covariates, tmp_path):
     rows = [(1, 2, DAY, False), (3, 3, DAY, False), (1, 3, DAY, False), (3, 1, None, False)]
-    encoding.save(f"{tmp_path}/encoding")
+    encoding.save(str(tmp_path))
     requests = table(spark, "forecast_requests", rows)
     prepared = scoring.prepare_requests(f"{tmp_path}/encoding", requests, no_covariates, tmp_path)
     assert_same_rows(prepared.select("store_id", "dept_id"), [(1, 2)])
@@ -163,7 +163,7 @@ def test_frozen_features_do_not_depend_on_batching(spark, awkward_dir, tmp_path)
     names = ("sales_history", "store_covariates", "stores", "forecast_requests")
     sales, covariates, stores, requests = read_tables(spark, awkward_dir, *names)
     _, encoding = features.fit_encodings(usable_sales(sales), covariates, stores)
-    encoding.save(f"{tmp_path}/encoding")
+    encoding.save(str(tmp_path))
 
     def prepared(batch):
         return scoring.prepare_requests(f"{tmp_path}/encoding", batch, covariates, tmp_path)

@@ -2,10 +2,9 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from panelcast import Forecaster, TreeParameters
-from panelcast.errors import InvalidSettingError, TooFewRowsError
+from panelcast.errors import InvalidSettingError
 from panelcast.queries import forecasting, training
 from panelcast.queries.features_sql import TRAINING_FEATURES_SQL
 from panelcast.queries.presets import TRAINING_TABLES
@@ -61,11 +60,10 @@ def test_later_trees_move_by_the_learning_rate(spark):
     assert train(spark, sales, parameters) == pytest.approx([5 - 1, 5 + 1, 105 - 1, 105 + 1])
 
 
-def test_a_single_row_can_be_learned_but_no_rows_cannot(spark):
+def test_a_single_row_and_no_rows_can_be_trained_on(spark):
     parameters = TreeParameters(LEAF_BUDGET, n_estimators=2)
     assert train(spark, [(1, 1, friday(0), 7.0, False)], parameters) == [7.0]
-    with pytest.raises(TooFewRowsError):
-        train(spark, [], parameters)
+    assert train(spark, [], parameters) == []
 
 
 def test_sampling_very_few_rows_still_gives_finite_predictions(spark):

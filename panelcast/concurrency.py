@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Spark does not cut a file into pieces smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024**2
 # Less input than this is not worth a task of its own.
-LEAST_BYTES_PER_TASK = 128 * 1024
+LEAST_BYTES_PER_TASK = 16 * 1024
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions import metrics
@@ -87,3 +87,13 @@ class BoostedTrees:
     def rmse_by_tree_count(self, vectors: DataFrame) -> list[float]:
         """:meth:`rmse` of the first tree, the first two trees and so on, from one pass."""
         return [error**0.5 for error in self.model.evaluateEachIteration(vectors, "squared")]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the trees into the folder, under the family's name."""
+        self.model.write().session(spark).save(f"{folder}/{self.parameters.model_family}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, parameters: TreeParameters) -> "BoostedTrees":
+        """Read the trees that were fitted with ``parameters`` and saved in the folder."""
+        reader = GBTRegressionModel.read().session(spark)
+        return cls(parameters, reader.load(f"{folder}/{parameters.model_family}"))

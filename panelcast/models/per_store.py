@@ -91,7 +91,8 @@ def predict_per_store(training: DataFrame, scoring: DataFrame, penalty: float =
 
     reach, slopes = F.col("reach"), F.col("slopes")
     effects = (
-        slopes[i] * clamp(deviation, -reach[i], reach[i]) for i, deviation in enumerate(_deviations())
+        slopes[i] * clamp(deviation, -reach[i], reach[i])
+        for i, deviation in enumerate(_deviations())
     )
     prediction = F.coalesce("level", "store_level") * (1 + reduce(add, effects))
     kept = [name for name in scoring.columns if name not in FEATURES]

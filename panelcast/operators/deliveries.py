@@ -54,7 +54,7 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
 
 
 def date_spellings(deliveries: DataFrame, strict: bool = False) -> DataFrame:
-    """Every distinct text under a ``Date`` header and how it parses; ``strict`` fails if invalid."""
+    """Each distinct text under ``Date`` and how it parses; ``strict`` fails on an invalid one."""
     text, parsed = F.col("date_text"), parse_date(F.col("date_text"))
     outcome = F.when(is_missing(text), "missing").when(parsed.isNull(), "invalid")
     spellings = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.concurrency import map_together
 from panelcast.errors import UnseenLabelError
+from panelcast.functions.numeric import all_present
 from panelcast.operators.holidays import HolidayCalendar
 from panelcast.operators.joins import SizedLookup, join_stores, lookup
 from panelcast.operators.ordering import with_positions
@@ -22,6 +23,7 @@ from panelcast.sources.tables import small_table
 from panelcast.sources.workspace import checkpoint
 
 CODE_COLUMNS = {"store_id": "store_code", "dept_id": "dept_code", "store_type": "type_code"}
+UNSEEN_REASONS = {"store_id": "unseen_store", "dept_id": "unseen_dept"}
 STORE_STATISTICS = ("type_code", "size_normalized")
 
 
@@ -129,7 +131,7 @@ class Encoding:
         return reduce(DataFrame.union, tables)
 
     def save(self, parent: str, name: str = "encoding") -> str:
-        """Store everything as the folder ``parent/name``, complete or not at all; return its path."""
+        """Store as the folder ``parent/name``, complete or not at all, and return its path."""
         spark = self.dictionaries["store_id"].table.sparkSession
         record = {
             "dictionaries": {
@@ -179,16 +181,24 @@ def require_seen(encoded: DataFrame, label: str) -> None:
         raise UnseenLabelError(f"{label} {value} does not occur in the training rows")
 
 
+def require_seen_ids(encoded: DataFrame) -> None:
+    """:func:`require_seen` for stores and departments. A null id is missing, not unseen."""
+    for label in UNSEEN_REASONS:
+        if label in encoded.columns:
+            require_seen(encoded.where(F.col(label).isNotNull()), label)
+
+
+def unseen_reason(encoded: DataFrame) -> Column:
+    """Names the first of an encoded row's ids that has no code; null if all have one."""
+    labels = [label for label in UNSEEN_REASONS if label in encoded.columns]
+    return F.coalesce(*(F.when(is_unseen(label), UNSEEN_REASONS[label]) for label in labels))
+
+
 def encode_reports(reports: DataFrame, encoding: Encoding, strict: bool = False) -> DataFrame:
     """Code each distinct report and state the ``outcome``; ``strict`` fails on an unseen id."""
     encoded = encoding.encode(reports.select("report_id", *SERIES_KEY).distinct())
     if strict:
-        for label in SERIES_KEY:
-            require_seen(encoded.where(F.col(label).isNotNull()), label)
-    outcome = (
-        F.when(F.col("store_id").isNull() | F.col("dept_id").isNull(), "missing_id")
-        .when(is_unseen("store_id"), "unseen_store")
-        .when(is_unseen("dept_id"), "unseen_dept")
-        .otherwise("encoded")
-    )
+        require_seen_ids(encoded)
+    missing = F.when(~all_present(*SERIES_KEY), "missing_id")
+    outcome = F.coalesce(missing, unseen_reason(encoded), F.lit("encoded"))
     return encoded.drop(*STORE_STATISTICS).withColumn("outcome", outcome)

@@ -2,17 +2,17 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_together, spread
 from panelcast.functions.dates import calendar_parts
 from panelcast.functions.numeric import all_present
-from panelcast.operators.encoding import Encoding, is_unseen, require_seen
+from panelcast.operators.encoding import Encoding, require_seen_ids, unseen_reason
 from panelcast.operators.holidays import HolidayCalendar
 from panelcast.operators.joins import join_covariate_means, join_covariates, join_stores
 from panelcast.operators.screening import usable_sales
-from panelcast.schemas import FEATURES, REQUEST_COLUMNS, SERIES_KEY
+from panelcast.schemas import FEATURES, REQUEST_COLUMNS
 
 
 def with_features(encoded: DataFrame, covariates: DataFrame, encoding: Encoding) -> DataFrame:
@@ -57,15 +57,25 @@ def training_table(
     return build_features(spread(usable), covariates, encoding), encoding
 
 
+def _any_holiday() -> Column:
+    return F.bool_or("is_holiday").alias("is_holiday")
+
+
 def store_totals(sales: DataFrame) -> DataFrame:
     """The usable sales summed per store and date; a holiday if any department says so."""
     return (
         usable_sales(sales)
         .groupBy("store_id", "week_date")
-        .agg(F.sum("weekly_sales").alias("weekly_sales"), F.bool_or("is_holiday").alias("is_holiday"))
+        .agg(F.sum("weekly_sales").alias("weekly_sales"), _any_holiday())
     )
 
 
+def store_requests(requests: DataFrame) -> DataFrame:
+    """One request per store and date that has a complete request, flagged as totals are."""
+    complete = requests.where(all_present(*REQUEST_COLUMNS))
+    return complete.groupBy("store_id", "week_date").agg(_any_holiday())
+
+
 @dataclass(frozen=True)
 class ScreenedRequests:
     """Requests that can be scored, already encoded, and the others with their ``reason``."""
@@ -80,17 +90,13 @@ def screen_requests(
     """Refuse requests with a null or an unseen id; with ``strict``, an unseen id is an error."""
     encoded = encoding.encode(requests)
     if strict:
-        for label in SERIES_KEY:
-            require_seen(encoded.where(F.col(label).isNotNull()), label)
-    complete = all_present(*REQUEST_COLUMNS)
-    acceptable = complete & ~is_unseen("store_id") & ~is_unseen("dept_id")
-    reason = (
-        F.when(~complete, "missing_value")
-        .when(is_unseen("store_id"), "unseen_store")
-        .otherwise("unseen_dept")
+        require_seen_ids(encoded)
+    complete = all_present(*(name for name in REQUEST_COLUMNS if name in requests.columns))
+    reason = F.when(complete, unseen_reason(encoded)).otherwise("missing_value")
+    return ScreenedRequests(
+        encoding.encode(spread(requests.where(complete))).where(reason.isNull()),
+        encoded.where(reason.isNotNull()).select(*requests.columns, reason.alias("reason")),
     )
-    refused = encoded.where(~acceptable).select(*requests.columns, reason.alias("reason"))
-    return ScreenedRequests(encoded.where(acceptable), refused)
 
 
 def with_batch_features(encoded: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ NULLABLE_FEATURES = ("size_normalized", *COVARIATES)
 
 
 def feature_cells(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per row and feature: its ``feature`` number in the models' order, and its ``value``."""
+    """One row per row and feature, with the ``feature``'s position and its ``value``."""
     values = F.array(*FEATURES).cast("array<double>")
     return rows.select(*columns, F.posexplode(values).alias("feature", "value"))
 
@@ -65,7 +65,8 @@ class MatrixLayout:
 
     def array(self) -> Column:
         """A row of the matrix: the filled features, then the 0/1 gap indicators."""
-        filled = (F.coalesce(name, F.lit(self.fill_values.get(name, 0.0))) for name in self.features)
+        fills = self.fill_values
+        filled = (F.coalesce(name, F.lit(fills.get(name, 0.0))) for name in self.features)
         return F.array(*filled, *(F.isnull(name).cast("double") for name in self.with_gaps))
 
     def with_vector(self, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Descriptive statistics of the history and its features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import all_present
@@ -14,9 +14,9 @@ from panelcast.sources.tables import small_table
 from panelcast.sources.workspace import checkpoint
 
 # Distinct counts use 2**14 registers, for a standard error of 0.8%.
-SKETCH_PRECISION = 14
+HLL_PRECISION = 14
 # Quantile sketches of this size are off by about 0.02% in rank at the 99% level.
-QUANTILE_SKETCH_SIZE = 16_384
+KLL_SIZE = 16_384
 PARTITIONS_PER_MERGE = 512
 # A variance below this is taken for no variation at all.
 LEAST_VARIANCE = 1e-9
@@ -80,7 +80,7 @@ def column_quantiles(
     sketches = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.kll_sketch_agg_double(F.col(name).cast("double"), QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.kll_sketch_agg_double(F.col(name).cast("double"), KLL_SIZE).alias("sketch"),
         )
         for name in columns
     )
@@ -116,10 +116,10 @@ def panel_counts(sales: DataFrame) -> DataFrame:
         .groupBy("merge_group", F.trunc("week_date", "month").alias("month"))
         .agg(
             F.count("*").alias("n_rows"),
-            *(F.hll_sketch_agg(ids, SKETCH_PRECISION).alias(name) for name, ids in counted.items()),
+            *(F.hll_sketch_agg(ids, HLL_PRECISION).alias(name) for name, ids in counted.items()),
         )
     )
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    periods = F.array(*(F.date_format("month", form) for form in ("yyyy-MM", "yyyy")), F.lit("all"))
     return (
         months.withColumn("period_name", F.explode(periods))
         .groupBy("period_name")
@@ -136,7 +136,10 @@ def holiday_lift(sales: DataFrame) -> DataFrame:
     return (
         usable_sales(sales)
         .groupBy(*SERIES_KEY)
-        .agg(F.avg(F.when(flag, amount)).alias("holiday"), F.avg(F.when(~flag, amount)).alias("other"))
+        .agg(
+            F.avg(F.when(flag, amount)).alias("holiday"),
+            F.avg(F.when(~flag, amount)).alias("other"),
+        )
         .where(all_present("holiday", "other"))
         .groupBy("dept_id")
         .agg(
@@ -148,33 +151,42 @@ def holiday_lift(sales: DataFrame) -> DataFrame:
     )
 
 
-def covariate_correlation(sales: DataFrame, covariates: DataFrame) -> DataFrame:
-    """Per department and covariate, the slope and correlation of sales within stores.
+def within_correlation(
+    rows: DataFrame, unit: Sequence[str], group: str, inputs: Mapping[str, Column], outcome: Column
+) -> DataFrame:
+    """Per ``group`` and input, the slope and correlation of ``outcome``, net of each unit's means.
 
-    Each series yields its centred sums of squares in one pass, and a department adds them up.
+    Each unit yields its centred sums of squares in one pass, and a group adds up its units'.
     """
     moments = (
         F.struct(
-            F.lit(name).alias("covariate"),
-            F.count(name).alias("n_rows"),
-            F.regr_sxx("weekly_sales", name).alias("xx"),
-            F.regr_syy("weekly_sales", name).alias("yy"),
-            F.regr_sxy("weekly_sales", name).alias("xy"),
+            F.lit(name).alias("input"),
+            F.count(value).alias("n_rows"),
+            F.regr_sxx(outcome, value).alias("xx"),
+            F.regr_syy(outcome, value).alias("yy"),
+            F.regr_sxy(outcome, value).alias("xy"),
         )
-        for name in COVARIATES
+        for name, value in inputs.items()
     )
     n_rows, xx, yy, xy = (F.sum(name) for name in ("n_rows", "xx", "yy", "xy"))
     varies = F.least(xx, yy) / n_rows >= LEAST_VARIANCE
     return (
-        join_covariate_means(usable_sales(sales), covariates)
-        .groupBy(*SERIES_KEY)
+        rows.groupBy(*unit)
         .agg(F.array(*moments).alias("moments"))
-        .select("dept_id", F.inline("moments"))
+        .select(group, F.inline("moments"))
         .where(F.col("n_rows") > 0)
-        .groupBy("dept_id", "covariate")
+        .groupBy(group, "input")
         .agg(
             n_rows.alias("n_rows"),
             F.when(varies, F.try_divide(xy, xx)).alias("slope"),
             F.when(varies, F.try_divide(xy, F.sqrt(xx * yy))).alias("correlation"),
         )
     )
+
+
+def covariate_correlation(sales: DataFrame, covariates: DataFrame) -> DataFrame:
+    """Per department and covariate, the slope and correlation of sales within stores."""
+    joined = join_covariate_means(usable_sales(sales), covariates)
+    inputs = {name: F.col(name) for name in COVARIATES}
+    related = within_correlation(joined, SERIES_KEY, "dept_id", inputs, F.col("weekly_sales"))
+    return related.withColumnRenamed("input", "covariate")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import is_finite
+from panelcast.operators.profiles import within_correlation
 from panelcast.schemas import FAMILIES, PARAMETERS, SEARCH_KEY
 
 TRIALS_PER_BLOCK = 16_384
@@ -75,3 +76,17 @@ def owed_trials(trials: DataFrame, n_trials: int) -> DataFrame:
         .agg(F.collect_set(F.when(done, F.col("trial_no"))).alias("finished"))
         .select(*SEARCH_KEY, F.explode(owed).alias("trial_no"))
     )
+
+
+def parameter_sensitivity(trials: DataFrame) -> DataFrame:
+    """Per family and parameter, how the finished trials' scores move with it within a search.
+
+    Scores and learning rates are taken in logarithms, so that searches on data of any size add
+    up. A negative ``correlation`` means that greater values scored better.
+    """
+    score = F.log("score")
+    settings = {name: F.col(name) for name in PARAMETERS}
+    settings["learning_rate"] = F.log("learning_rate")
+    finished = trials.where(is_finite("score") & (F.col("score") > 0)).distinct()
+    related = within_correlation(finished, SEARCH_KEY, "model_family", settings, score)
+    return related.toDF("model_family", "parameter_name", "n_trials", "slope", "correlation")

@@ -56,7 +56,8 @@ class FeatureStore:
     def at(cls, spark: SparkSession, job_folder: str) -> "FeatureStore":
         """The store in a job's folder."""
         folder = f"{job_folder}/training_features"
-        return cls(StoredTable(spark, folder, FEATURE_TABLE_SCHEMA, period_days=HISTORY_PERIOD_DAYS))
+        table = StoredTable(spark, folder, FEATURE_TABLE_SCHEMA, period_days=HISTORY_PERIOD_DAYS)
+        return cls(table)
 
     def features(self) -> DataFrame:
         """The current training table."""
@@ -64,7 +65,8 @@ class FeatureStore:
 
     def encoding(self) -> Encoding:
         """The encoding of the current training table."""
-        return Encoding.load(self.table.spark, f"{self.table.folder}/{self.table.notes()['encoding']}")
+        name = self.table.notes()["encoding"]
+        return Encoding.load(self.table.spark, f"{self.table.folder}/{name}")
 
     def build(self, sales: DataFrame, covariates: DataFrame, stores: DataFrame) -> None:
         """Store the features of a whole history."""

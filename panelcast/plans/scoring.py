@@ -41,7 +41,7 @@ def prepare_requests(
     job_folder: str,
     strict: bool = False,
 ) -> DataFrame:
-    """The requests' features by a saved encoding. They do not depend on how requests are batched."""
+    """The requests' features by a saved encoding, the same however requests are batched."""
     encoding = Encoding.load(requests.sparkSession, encoding_folder)
     screened = screen_requests(requests, encoding, strict)
     quarantine(screened.refused, job_folder, "requests")

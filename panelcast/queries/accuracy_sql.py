@@ -9,7 +9,11 @@ PAIRS = f"""{USABLE_FORECASTS}, pairs AS (
     WHERE isfinite(s.weekly_sales)
 )"""
 
-_MODELS = {"depthwise": "pred_depthwise", "leaf_budget": "pred_leaf_budget", "ensemble": "prediction"}
+_MODELS = {
+    "depthwise": "pred_depthwise",
+    "leaf_budget": "pred_leaf_budget",
+    "ensemble": "prediction",
+}
 
 EVALUATE_FORECASTS_SQL = f"WITH {PAIRS}" + " UNION ALL ".join(
     f"""

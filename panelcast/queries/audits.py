@@ -37,3 +37,8 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_statistic_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stores whose type code or scaled size moves when it is recomputed on the requests."""
     return audits.batch_statistic_skew(*read_tables(spark, data_dir, *_BATCHES, "stores"))
+
+
+def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts six deviations or more off their series, which would dominate a squared error."""
+    return audits.sales_outliers(read_table(spark, data_dir, "sales_history"))

@@ -104,3 +104,16 @@ FROM scoring s
 JOIN (SELECT DISTINCT store_id, type_code, size_normalized FROM training) t USING (store_id)
 GROUP BY ALL
 """
+
+SALES_OUTLIERS_SQL = f"""
+WITH {USABLE}
+SELECT *, count(*) OVER other_sales AS n_others, avg(weekly_sales) OVER other_sales AS others_mean,
+       (weekly_sales - others_mean) / nullif(stddev_pop(weekly_sales) OVER other_sales, 0)
+           AS z_score
+FROM usable
+WINDOW other_sales AS (
+    PARTITION BY store_id, dept_id, is_holiday
+    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+QUALIFY n_others >= 8
+    AND abs(weekly_sales - others_mean) > 6 * stddev_pop(weekly_sales) OVER other_sales
+"""

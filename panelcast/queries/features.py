@@ -19,7 +19,8 @@ from panelcast.sources.workspace import folder_for
 def merge_training_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw history joined to covariates and stores, with type and department codes."""
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
-    return features.merge_sources(sales.select(*REQUEST_COLUMNS, "weekly_sales"), covariates, stores)
+    history = sales.select(*REQUEST_COLUMNS, "weekly_sales")
+    return features.merge_sources(history, covariates, stores)
 
 
 def merge_scoring_sources(

@@ -93,3 +93,24 @@ SELECT *, best_trial_no IS NOT DISTINCT FROM trial_no AS improved,
        best_so_far - min(best_so_far) OVER (PARTITION BY run_id, model_family) AS remaining_gain
 FROM reached
 """
+
+PARAMETER_SENSITIVITY_SQL = """
+WITH finished AS (
+    SELECT DISTINCT * REPLACE (ln(nullif(greatest(learning_rate, 0), 0)) AS learning_rate)
+    FROM tuning_trials WHERE isfinite(score) AND score > 0
+), cells AS (
+    UNPIVOT finished
+    ON max_depth, learning_rate, n_estimators, num_leaves, subsample, colsample_bytree
+    INTO NAME parameter_name VALUE setting
+), centred AS (
+    SELECT model_family, parameter_name, setting - avg(setting) OVER one_search AS x,
+           ln(score) - avg(ln(score)) OVER one_search AS y
+    FROM cells WINDOW one_search AS (PARTITION BY run_id, model_family, parameter_name)
+), sums AS (
+    SELECT model_family, parameter_name, count(*) AS n_trials, sum(x * x) AS xx, sum(y * y) AS yy,
+           CASE WHEN least(avg(x * x), avg(y * y)) >= 1e-9 THEN sum(x * y) END AS xy
+    FROM centred GROUP BY model_family, parameter_name
+)
+SELECT model_family, parameter_name, n_trials, xy / xx AS slope, xy / sqrt(xx * yy) AS correlation
+FROM sums
+"""

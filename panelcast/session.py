@@ -1,4 +1,4 @@
-"""The Spark session of the command line. Library calls use the caller's and never reconfigure it."""
+"""The command line's Spark session. Library calls use the caller's session as it is."""
 
 from collections.abc import Mapping
 
@@ -9,6 +9,7 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "128",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

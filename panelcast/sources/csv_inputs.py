@@ -18,6 +18,7 @@ from panelcast.operators.joins import lookup
 from panelcast.sources import files
 from panelcast.sources.outputs import replacing
 from panelcast.sources.tables import DEFAULT_BATCH_BYTES, follow_files
+from panelcast.sources.workspace import checkpoint
 
 # Header names, with the column that each fills and its type.
 CSV_COLUMNS = {
@@ -45,6 +46,9 @@ EXPECTED_HEADERS = {
 TYPED_COLUMNS = tuple(column for column, _ in CSV_COLUMNS.values())
 REJECT_SCHEMA = "file_id BIGINT, file_kind STRING, file_path STRING, line STRING, reason STRING"
 
+# A path and a layout take a few hundred bytes, so this many files fit in a broadcast.
+BROADCAST_FILE_LIMIT = 200_000
+
 _FILE_NAME = r"(?:((?:\A-)?[0-9]+)-)?([^-]*)\.csv\z"
 _QUARANTINE = "quarantine"
 
@@ -117,7 +121,7 @@ def data_lines_of_files(raw_lines: DataFrame) -> DataFrame:
         F.struct("block_start", F.monotonically_increasing_id().alias("serial")).alias("place"),
     )
     path = F.col("file_path")
-    headers = (
+    headers = checkpoint(
         placed.groupBy("file_path")
         .agg(F.min(F.struct("place", "line")).alias("first"))
         .select(
@@ -128,7 +132,10 @@ def data_lines_of_files(raw_lines: DataFrame) -> DataFrame:
             csv_fields.header_names(F.col("first.line")).alias("header"),
         )
         .withColumn("layout", _layout(F.col("header")))
+        .drop("header")
     )
+    if headers.count() <= BROADCAST_FILE_LIMIT:
+        headers = F.broadcast(headers)
     # A null-safe filter keeps this a left join, in which only the headers can be broadcast.
     return (
         lookup(placed, headers, ["file_path"])
@@ -173,19 +180,14 @@ def text_under(name: str) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the typed columns to data lines, and a ``reason`` to those that must be rejected."""
     texts, values = {}, {}
-    faults = [
-        F.when(F.isnull("fields"), "broken_quoting"),
-        F.when(F.size("fields") > F.col("layout.width"), "too_many_fields"),
-    ]
+    reason = F.when(F.isnull("fields"), "broken_quoting")
+    reason = reason.when(F.size("fields") > F.col("layout.width"), "too_many_fields")
     for name, (column, sql_type) in CSV_COLUMNS.items():
-        text, given = text_under(name), f"{column}_text"
-        texts[given] = F.when(~csv_fields.is_missing(text), text)
-        values[column] = csv_fields.typed_value(F.col(given), sql_type)
-        unreadable = F.isnotnull(given) & ~csv_fields.is_readable(F.col(column), sql_type)
-        faults.append(F.when(unreadable, f"unreadable_{column}"))
-    # A CASE would be fused with the typing into one generated method, too long for the JVM to
-    # compile. The array function makes this step a separate one.
-    reason = F.get(F.array_compact(F.array(*faults)), 0)
+        texts[f"{column}_text"] = text_under(name)
+        text = F.col(f"{column}_text")
+        values[column] = csv_fields.typed_value(text, sql_type)
+        unreadable = ~csv_fields.is_readable(F.col(column), sql_type) & ~csv_fields.is_missing(text)
+        reason = reason.when(unreadable, f"unreadable_{column}")
     parsed = with_fields(lines).withColumns(texts).withColumns(values).withColumn("reason", reason)
     return parsed.drop("layout", "fields", *texts)
 

@@ -69,9 +69,10 @@ def enrich_reports(
 
 
 def _store_totals(distinct_reports: DataFrame) -> DataFrame:
+    current = F.max(F.struct(*REPORT_ORDER, "weekly_sales"))
     return (
         distinct_reports.groupBy(*SALES_KEY)
-        .agg(F.max(F.struct(*REPORT_ORDER, "weekly_sales")).alias("current"), F.count("*").alias("n"))
+        .agg(current.alias("current"), F.count("*").alias("n"))
         .groupBy("store_id", "week_date")
         .agg(
             F.count("*").alias("n_depts"),
@@ -150,7 +151,7 @@ def report_delays(reports: DataFrame, job_folder: str, late_after_days: int = 7)
         "report_id BIGINT, report_day DATE, delay INT, usable BOOLEAN",
         date_column="report_day",
     )
-    days = StoredTable(spark, f"{job_folder}/daily_windows", DELAYS_SCHEMA, date_column="report_day")
+    days = StoredTable(spark, f"{job_folder}/daily_windows", DELAYS_SCHEMA, "report_day")
     arrivals = reports.select(
         "report_id",
         utc_day("reported_at").alias("report_day"),

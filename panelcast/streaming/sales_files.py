@@ -28,9 +28,12 @@ def _keep_latest(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def ingest_sales_files(
-    spark: SparkSession, landing_folder: str, job_folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession,
+    landing_folder: str,
+    job_folder: str,
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> StreamJob:
-    """Keep one figure per store, department and week: that of the ``train`` file with the top id."""
+    """Keep one figure per store, department and week, from the latest ``train`` file by id."""
     figures = StoredTable(spark, f"{job_folder}/figures", FIGURES_SCHEMA, period_days=28)
     rejects = quarantined_lines(spark, job_folder)
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -44,9 +45,11 @@ def _close(left, right) -> bool:
 
 
 def sorted_rows(result) -> list[tuple]:
-    """A DataFrame, an Arrow table or a list of tuples, as tuples in a fixed order."""
+    """A Spark, pandas or Arrow table, or a list of tuples, as tuples in a fixed order."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
+    if isinstance(result, pd.DataFrame):
+        result = result.itertuples(index=False)
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns))
     return sorted((tuple(map(_plain, row)) for row in result), key=_sort_key)

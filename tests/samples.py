@@ -27,7 +27,7 @@ _ARROW_TYPES = {
 # Deliberately corrupted deliveries, made up for the tests.
 AWKWARD_FILES = [
     (1, "train", "Store,Dept,Date,Weekly_Sales,IsHoliday\r1,2,2021-01-01,10.5,TRUE\r1,2,,NA,false"),
-    (2, "train", "﻿\r\n\r\nIsHoliday,Date,Weekly_Sales,Dept,Store\r\ntrue,2021-01-01,-3,2,1\r\n"),
+    (2, "train", "\ufeff\r\n\r\nIsHoliday,Date,Weekly_Sales,Dept,Store\r\ntrue,2021-01-01,-3,2,1\r\n"),
     (
         3,
         "train",
@@ -52,7 +52,7 @@ AWKWARD_FILES = [
     (10, "features", ""),
     (11, "features", ""),
     (12, "test", "Store,Dept,Date,IsHoliday"),
-    (13, "test", "﻿"),
+    (13, "test", "\ufeff"),
     (14, "Train", "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,2,2021-01-01,99,true"),
     (15, "9-train", "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,2,2021-01-01,98,true"),
     (16, "", "Store\n5"),
@@ -108,7 +108,13 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
 
     new_stores, new_depts = [*stores[1:], 77], [*depts, 5]
     return {
-        "stores": [(2, "A+", 900), (10, "a", 300), (BIG_ID, "Ｂ", None), (-5, "", 0), (77, "0", 999)],
+        "stores": [
+            (2, "A+", 900),
+            (10, "a", 300),
+            (BIG_ID, "Ｂ", None),
+            (-5, "", 0),
+            (77, "0", 999),
+        ],
         "sales_history": with_copies(
             [(*figure(stores, depts, past), pick(amounts), pick(flags)) for _ in range(220)]
         ),
@@ -169,7 +175,7 @@ def _is_holiday(day: date) -> bool:
 
 
 def planted_tables(n_weeks: int = 104) -> dict[str, list[tuple]]:
-    """Six stores with four departments whose sales follow a known rule, and 26 weeks to forecast."""
+    """Six stores of four departments that sell by a known rule, and 26 weeks to forecast."""
     days = [friday(week) for week in range(n_weeks + 26)]
     series = [(store, dept) for store in range(1, 7) for dept in range(1, 5)]
     return {
@@ -183,7 +189,7 @@ def planted_tables(n_weeks: int = 104) -> dict[str, list[tuple]]:
             (store, dept, day, _is_holiday(day)) for store, dept in series for day in days[n_weeks:]
         ],
         "store_covariates": [
-            (store, day, 40.0 + day.month, 3.0, None if week % 9 == 0 else 200.0, None, _is_holiday(day))
+            (store, day, 40.0 + day.month, 3.0, 200.0 if week % 9 else None, None, _is_holiday(day))
             for store in range(1, 7)
             for week, day in enumerate(days)
         ],

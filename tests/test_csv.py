@@ -23,8 +23,9 @@ def load(spark, folder: Path, **texts: str) -> csv_inputs.LoadedInputs:
 
 @pytest.mark.parametrize("ending", ["\r", "\n", "\r\n"])
 def test_any_line_ending_and_column_order_loads(spark, tmp_path, ending):
-    text = ending.join(["﻿Size,Note,Type,Store", '10,"x, y",A,1', "", "NA,, B ,2"])
-    assert_same_rows(load(spark, tmp_path, stores=text).table("stores"), [(1, "A", 10), (2, "B", None)])
+    text = ending.join(["\ufeffSize,Note,Type,Store", '10,"x, y",A,1', "", "NA,, B ,2"])
+    loaded = load(spark, tmp_path, stores=text)
+    assert_same_rows(loaded.table("stores"), [(1, "A", 10), (2, "B", None)])
 
 
 def test_rejected_lines_keep_their_text_and_reason(spark, tmp_path):
@@ -54,11 +55,11 @@ def test_loading_again_replaces_the_tables(spark, tmp_path):
 
 
 def test_files_are_laid_out_byte_for_byte(spark, tmp_path):
-    deliveries = table(spark, "csv_files", [(1, "train", "﻿é\r"), (2, "a/b", None)])
+    deliveries = table(spark, "csv_files", [(1, "train", "\ufeffé\r"), (2, "a/b", None)])
     folder = tmp_path / "100% new"
     csv_inputs.lay_out_files(deliveries, str(folder))
     written = {path.name: path.read_bytes() for path in folder.iterdir()}
-    assert written == {"1-train.csv": "﻿é\r".encode(), "2-a%2Fb.csv": b""}
+    assert written == {"1-train.csv": "\ufeffé\r".encode(), "2-a%2Fb.csv": b""}
 
 
 def test_strict_date_parsing_names_the_text(spark):

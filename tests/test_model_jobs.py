@@ -12,6 +12,7 @@ from panelcast.queries.tuning_sql import EXPANDING_FOLDS_SQL
 from panelcast.queries.upkeep_sql import REFRESH_TRAINING_FEATURES_SQL
 from panelcast.schemas import COVARIATES, FEATURES, IDENTITY_FEATURES, REQUEST_COLUMNS, SALES_KEY
 from tests.comparing import assert_same_rows, run_sql
+from tests.samples import planted_amount
 
 SERIES = ["store_id", "dept_id"]
 SALE = [*SALES_KEY, "weekly_sales"]
@@ -46,7 +47,7 @@ def seen_in(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         (forecasting.forecast_per_store, 0.7),
     ],
 )
-def test_every_acceptable_request_gets_a_sound_forecast(spark, chain_dir, history, job, least_correlation):
+def test_each_acceptable_request_is_forecast(spark, chain_dir, history, job, least_correlation):
     result = job(spark, chain_dir)
     acceptable = run_sql(f"WITH {USABLE}, {BATCH} SELECT * FROM batch", chain_dir)
     assert_same_rows(result.select(*REQUEST_COLUMNS), acceptable)
@@ -70,10 +71,12 @@ def test_awkward_rows_get_finite_forecasts(spark, awkward_dir, job):
     assert np.isfinite(result.toPandas().prediction).all()
 
 
-@pytest.mark.parametrize(("job", "depth"), [(training.fit_depthwise, 5), (training.fit_leaf_budget, 8)])
+@pytest.mark.parametrize(
+    ("job", "depth"), [(training.fit_depthwise, 5), (training.fit_leaf_budget, 8)]
+)
 def test_fitted_values_cover_the_history(spark, chain_dir, history, job, depth):
     rows = job(spark, chain_dir).toPandas()
-    assert_same_rows(rows[SALE].itertuples(index=False), history[SALE].itertuples(index=False))
+    assert_same_rows(rows[SALE], history[SALE])
     assert rmse(rows.prediction - rows.weekly_sales) < 0.8 * history.weekly_sales.std()
     assert set(rows.n_trees) == {10}
     assert rows.deepest_tree.max() <= depth
@@ -90,7 +93,9 @@ def test_cross_validation_beats_the_training_mean(spark, chain_dir, history, job
         assert row.cv_score == pytest.approx(np.mean([fold.rmse for fold in rows]))
 
 
-@pytest.mark.parametrize(("job", "n_trials"), [(tuning.tune_model_families, 2), (tuning.adaptive_search, 4)])
+@pytest.mark.parametrize(
+    ("job", "n_trials"), [(tuning.tune_model_families, 2), (tuning.adaptive_search, 4)]
+)
 def test_searches_mark_one_winner_per_family(spark, chain_dir, history, job, n_trials):
     trials = job(spark, chain_dir).toPandas()
     assert trials.score.max() < np.mean([mean_baseline(history, fold)[2] for fold in range(3)])
@@ -106,8 +111,9 @@ def test_the_boosting_curve_starts_at_the_mean_and_falls(spark, chain_dir, histo
     curve = training.boosting_curve(spark, chain_dir).orderBy("round_no").toPandas()
     start = curve.iloc[0]
     assert list(curve.round_no) == list(range(21))
-    assert (start.n_train, start.n_valid, start.valid_rmse) == pytest.approx(mean_baseline(history, 2))
-    assert start.train_rmse == pytest.approx(history.weekly_sales[history.valid_fold < 2].std(ddof=0))
+    baseline, learned = mean_baseline(history, 2), history.weekly_sales[history.valid_fold < 2]
+    assert (start.n_train, start.n_valid, start.valid_rmse) == pytest.approx(baseline)
+    assert start.train_rmse == pytest.approx(learned.std(ddof=0))
     assert curve.train_rmse.is_monotonic_decreasing
     assert curve.valid_rmse.iloc[-1] < 0.9 * start.valid_rmse
     assert list(curve.round_no[curve.is_best]) == [curve.valid_rmse.idxmin()]
@@ -142,8 +148,9 @@ def test_the_backtest_beats_each_origins_mean(spark, chain_dir, history):
     assert set(rows.origin_date) == {history.week_date.max() - n * quarter for n in (1, 2)}
     for origin, replayed in rows.groupby("origin_date"):
         known = history[history.week_date <= origin]
-        later = seen_in(history[history.week_date.between(origin, origin + quarter, "right")], known)
-        assert_same_rows(replayed[SALE].itertuples(index=False), later[SALE].itertuples(index=False))
+        ahead = history.week_date.between(origin, origin + quarter, inclusive="right")
+        later = seen_in(history[ahead], known)
+        assert_same_rows(replayed[SALE], later[SALE])
         baseline = rmse(later.weekly_sales - known.weekly_sales.mean())
         assert rmse(replayed.prediction - replayed.weekly_sales) < 0.9 * baseline
 
@@ -159,3 +166,13 @@ def test_retraining_compares_both_models_on_the_latest_weeks(spark, chain_dir, h
     assert new[:4] == ("challenger", cutoff, (merged.week_date <= cutoff).sum(), len(holdout))
     assert max(old.rmse, new.rmse) < holdout.weekly_sales.std(ddof=0)
     assert (new.is_serving, old.is_serving) == (new.rmse < old.rmse, new.rmse >= old.rmse)
+
+
+def test_store_totals_are_forecast_without_departments(spark, planted_dir):
+    rows = forecasting.forecast_store_totals(spark, planted_dir).collect()
+    truth = [
+        sum(planted_amount(row.store_id, dept, row.week_date) for dept in range(1, 5))
+        for row in rows
+    ]
+    assert len({(row.store_id, row.week_date) for row in rows}) == len(rows) == 6 * 26
+    assert rmse(np.subtract([row.prediction for row in rows], truth)) < 0.3 * np.std(truth)

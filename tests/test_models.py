@@ -127,7 +127,8 @@ def test_stumps_equal_a_brute_force_search(spark, request, tables):
 
 def test_rows_that_no_feature_separates_give_no_stumps(spark, tmp_path):
     sales = [(1, 1, friday(0), amount, False) for amount in (1.0, 2.0)]
-    assert training.boosted_stumps(spark, samples.write_tables(tmp_path, sales_history=sales)).isEmpty()
+    folder = samples.write_tables(tmp_path, sales_history=sales)
+    assert training.boosted_stumps(spark, folder).isEmpty()
 
 
 def test_store_models_are_accurate_independent_and_cope_with_one_row(spark, tmp_path):
@@ -136,11 +137,13 @@ def test_store_models_are_accurate_independent_and_cope_with_one_row(spark, tmp_
     tables["forecast_requests"] += [(50, dept, friday(110), False) for dept in (1, 2)]
     before = forecasting.forecast_per_store(spark, samples.write_tables(tmp_path / "a", **tables))
 
-    assert_same_rows(before.where("store_id = 50").select("n_train", "prediction"), [(1, 123.0)] * 2)
+    single_row_store = before.where("store_id = 50").select("n_train", "prediction")
+    assert_same_rows(single_row_store, [(1, 123.0)] * 2)
     rows = before.where("store_id < 50").toPandas()
     rows["truth"] = [samples.planted_amount(*row[:3]) for row in rows.itertuples(index=False)]
     series_mean = rows.groupby(["store_id", "dept_id"]).truth.transform("mean")
-    assert ((rows.prediction - rows.truth) ** 2).mean() < 0.2 * ((series_mean - rows.truth) ** 2).mean()
+    without_slopes = ((series_mean - rows.truth) ** 2).mean()
+    assert ((rows.prediction - rows.truth) ** 2).mean() < 0.2 * without_slopes
 
     tables["sales_history"] = [
         (store, dept, day, -amount if store == 3 else amount, flag)

@@ -64,7 +64,8 @@ def test_the_command_line_forecasts_from_csv_and_a_rerun_replaces_it(spark, tmp_
     assert "store_id 99" in capsys.readouterr().err
     assert len(written()) == n_requests
 
-    write_delivery(tmp_path / "in", {**tables, "forecast_requests": tables["forecast_requests"][:5]})
+    del tables["forecast_requests"][5:]
+    write_delivery(tmp_path / "in", tables)
     assert cli.main([*command, "--batch-statistics"]) == 0
     assert len(written()) == 5
     assert len(list(output.glob("trials/*/*.json"))) == 2
@@ -94,7 +95,7 @@ def test_delivered_files_are_forecast(spark, chain_dir):
     test = test[test.store_id.isin(train.store_id) & test.dept_id.isin(train.dept_id)]
 
     result = forecasting.forecast_from_csv_files(spark, chain_dir)
-    assert_same_rows(result.drop("prediction"), test.itertuples(index=False))
+    assert_same_rows(result.drop("prediction"), test)
     means = train.groupby(["store_id", "dept_id"], as_index=False).weekly_sales.mean()
     beside = result.toPandas().merge(means)
     assert beside.prediction.corr(beside.weekly_sales) > 0.4

@@ -59,7 +59,7 @@ def test_small_lookups_are_attached_without_shuffling_the_sales(spark, chain_dir
 
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
-    rows = spark.range(0, 90_000, numPartitions=16).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    rows = spark.range(0, 90_000, 1, 16).select(key.alias("key"), F.xxhash64("id").alias("x"))
     counts = spark.range(-1, 1000).groupBy(F.col("id").alias("key")).count()
     low_thresholds = {
         "spark.sql.shuffle.partitions": "64",

@@ -83,7 +83,8 @@ def test_a_stop_between_two_tables_is_repaired(spark, awkward_dir, tmp_path, mon
 
 def test_a_running_job_picks_up_new_files(spark, awkward_dir, tmp_path):
     deliver(tmp_path, "sales_reports", 0)
-    job = reports.report_delays(stream_table(spark, str(tmp_path), "sales_reports"), f"{tmp_path}/job")
+    feed = stream_table(spark, str(tmp_path), "sales_reports")
+    job = reports.report_delays(feed, f"{tmp_path}/job")
     query = job.start(interval="1 second")
     try:
         query.processAllAvailable()

@@ -34,7 +34,7 @@ def in_batches(reports):
     return [reports.where("report_id >= 70"), reports.where("report_id < 80")]
 
 
-def test_reports_merge_alike_in_any_batches_and_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+def test_merging_survives_any_batches_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     sales, reports = read_tables(spark, awkward_dir, "sales_history", "sales_reports")
     first, second = in_batches(reports)
     halfway = sorted_rows(merge_reports(sales, first, str(tmp_path)))
@@ -50,16 +50,19 @@ def test_reports_merge_alike_in_any_batches_and_after_a_stop(spark, awkward_dir,
 def test_a_merge_rewrites_only_the_periods_it_touches(spark, planted_dir, tmp_path):
     sales = read_table(spark, planted_dir, "sales_history")
     before = merge_reports(sales, table(spark, "sales_reports"), str(tmp_path)).inputFiles()
-    rows = [(1, 1, 1, friday(50), 5.0, False, instant(0)), (2, 1, 1, friday(9), NAN, False, instant(0))]
+    rows = [
+        (1, 1, 1, friday(50), 5.0, False, instant(0)),
+        (2, 1, 1, friday(9), NAN, False, instant(0)),
+    ]
     after = merge_reports(sales, table(spark, "sales_reports", rows), str(tmp_path)).inputFiles()
     assert len({Path(path).parent.name for path in set(before) ^ set(after)}) == 1
     refused = spark.read.parquet(f"{tmp_path}/quarantine/reports")
     assert_same_rows(refused.select("report_id", "reason"), [(2, "non_finite_amount")])
 
 
-def test_runs_publish_alike_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+def test_publishing_survives_any_order_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     forecasts, folder = read_table(spark, awkward_dir, "issued_forecasts"), str(tmp_path)
-    part_of_the_newest = forecasts.where((F.col("issued_on") > friday(0)) & (F.col("store_id") == 10))
+    part_of_the_newest = forecasts.where(F.col("issued_on") > friday(0)).where("store_id = 10")
     halfway = sorted_rows(publish_runs(part_of_the_newest, folder))
     with stopped_before_publishing(monkeypatch):
         publish_runs(forecasts, folder)
@@ -70,7 +73,7 @@ def test_runs_publish_alike_in_any_order_and_after_a_stop(spark, awkward_dir, tm
     assert set(publish_runs(forecasts, folder).inputFiles()) == set(published.inputFiles())
 
 
-def test_features_refresh_alike_in_any_batches_and_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+def test_refreshing_survives_any_batches_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     sales, covariates, stores = read_tables(spark, awkward_dir, *TRAINING_TABLES)
     reports = read_table(spark, awkward_dir, "sales_reports")
     store = FeatureStore.at(spark, str(tmp_path))
@@ -116,7 +119,8 @@ def test_a_failed_write_leaves_the_earlier_output_and_its_neighbours(spark, tmp_
     (tmp_path / "notes.txt").write_text("kept")
     write_table(spark.range(3), str(tmp_path), "result")
     with pytest.raises(Exception, match="stopped"):
-        write_table(spark.range(3).select(F.raise_error("stopped").cast("int")), str(tmp_path), "result")
+        failing = spark.range(3).select(F.raise_error("stopped").cast("int"))
+        write_table(failing, str(tmp_path), "result")
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
     assert (tmp_path / "notes.txt").read_text() == "kept"
 

@@ -43,7 +43,8 @@ def _print_best(best_trials: DataFrame) -> None:
 
 
 def _forecast_files(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = forecast_files(spark, options.input, options.output, _settings(options))
+    settings = _settings(options)
+    result = forecast_files(spark, options.input, options.output, settings, options.date_format)
     _print_best(result.best_trials)
 
 
@@ -67,7 +68,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         raise InvalidSettingError(f"{options.job} has no strict setting")
     offered = {"job_folder": options.output, "strict": options.strict}
     result = job(spark, options.input, **{name: offered[name] for name in offered if name in takes})
-    write_table(result, options.output, options.job).show(truncate=False)
+    write_table(result, options.output, "result").show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -114,7 +115,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("forecast", _forecast_files, [search], "tune, refit and forecast from CSV files")
+    csv = command("forecast", _forecast_files, [search], "tune, refit and forecast from CSV files")
+    csv.add_argument("--date-format", help="Spark pattern of the dates, such as dd/MM/yyyy (ISO)")
     command("forecast-tables", _forecast_tables, [search], "the same from Parquet tables")
     score = command("score", _score, [folders, strictness], "score requests with saved models")
     score.add_argument("--forecaster", required=True, help="folder of the saved forecaster")

@@ -17,8 +17,13 @@ FIRST_MONDAY = 4
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T]|\z)"
 
 
-def parse_date(text: Column) -> Column:
-    """The real ``yyyy-MM-dd`` day that the text starts with, ignoring a time of day; else null."""
+def parse_date(text: Column, date_format: str | None = None) -> Column:
+    """The real calendar day in the text, or null.
+
+    Unless a Spark date pattern is given, the day is ``yyyy-MM-dd`` and a time of day is ignored.
+    """
+    if date_format:
+        return F.try_to_date(text, date_format)
     return F.when(text.rlike(_ISO_DAY), F.substring(text, 1, 10).try_cast("date"))
 
 

@@ -2,7 +2,7 @@
 
 The search works on a histogram with one row per feature and value, which holds the row count and
 the summed residual. A stump shifts all residuals of one side alike, so keeping the histogram
-current takes a scan of the smaller side only.
+current takes one count of the smaller side for each distinct split.
 """
 
 from dataclasses import asdict, dataclass
@@ -20,6 +20,8 @@ from panelcast.sources.workspace import checkpoint, stage
 # Gains this close to the best, relatively, count as equal; the earlier feature and value wins.
 TIE_TOLERANCE = 1e-9
 
+_CELL = ["feature", "value"]
+
 STUMP_SCHEMA = (
     "round_no INT, feature_name STRING, threshold DOUBLE, n_left BIGINT, left_value DOUBLE, "
     "right_value DOUBLE, train_rmse DOUBLE"
@@ -36,10 +38,15 @@ class Stump:
     left_value: float
     right_value: float
 
+    @property
+    def count_column(self) -> str:
+        """A column name that all stumps with this split share."""
+        return f"left_{self.n_left}_by_{self.feature_name}"
+
 
-def _cells(rows: DataFrame, residual: Column) -> DataFrame:
+def _cells(rows: DataFrame, *columns: Column) -> DataFrame:
     """One row per row and feature. Null counts as infinity, which sends it to the right."""
-    return feature_cells(rows, residual.alias("residual")).fillna(INFINITY, "value")
+    return feature_cells(rows, *columns).fillna(INFINITY, "value")
 
 
 def _best_split(histogram: DataFrame) -> Row | None:
@@ -66,25 +73,24 @@ def _best_split(histogram: DataFrame) -> Row | None:
     return min(tied, key=lambda row: (row.feature, row.value), default=None)
 
 
-def _after_stump(histogram: DataFrame, rows: DataFrame, n_rows: int, stump: Stump) -> DataFrame:
-    """Shift all residuals by the larger side's value, then correct the rows of the smaller."""
-    feature = F.col(stump.feature_name)
+def _count_left(histogram: DataFrame, rows: DataFrame, n_rows: int, stump: Stump) -> DataFrame:
+    """Add how many of each cell's rows go left, counting the stump's smaller side only."""
+    feature, name = F.col(stump.feature_name), stump.count_column
     if 2 * stump.n_left <= n_rows:
-        side, own, common = feature <= stump.threshold, stump.left_value, stump.right_value
+        smaller, left = feature <= stump.threshold, F.col(name)
     else:
-        side = feature.isNull() | (feature > stump.threshold)
-        own, common = stump.right_value, stump.left_value
-    corrections = _cells(rows.where(side), F.lit(common - own))
-    return checkpoint(
-        histogram.withColumn("residual", F.col("residual") - common * F.col("n"))
-        .unionByName(corrections, allowMissingColumns=True)
-        .groupBy("feature", "value")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("residual").alias("residual"),
-            F.max("range_no").alias("range_no"),
-        )
-    )
+        smaller, left = feature.isNull() | (feature > stump.threshold), F.col("n") - F.col(name)
+    counts = _cells(rows.where(smaller)).groupBy(*_CELL).agg(F.count("*").alias(name))
+    return checkpoint(histogram.join(counts, _CELL, "left").fillna(0, name).withColumn(name, left))
+
+
+def _after_stump(histogram: DataFrame, rows: DataFrame, n_rows: int, stump: Stump) -> DataFrame:
+    """Take the stump's values off the residuals. A split that was used before needs no scan."""
+    if stump.count_column not in histogram.columns:
+        histogram = _count_left(histogram, rows, n_rows, stump)
+    n_left = F.col(stump.count_column)
+    predicted = stump.left_value * n_left + stump.right_value * (F.col("n") - n_left)
+    return histogram.withColumn("residual", F.col("residual") - predicted)
 
 
 def fit_stumps(features: DataFrame, n_stumps: int = 10, learning_rate: float = 0.1) -> DataFrame:
@@ -93,10 +99,10 @@ def fit_stumps(features: DataFrame, n_stumps: int = 10, learning_rate: float = 0
     target = F.col("weekly_sales")
     n_rows, mean, variance = rows.agg(F.count("*"), F.avg(target), F.var_pop(target)).first()
     histogram = with_ranges(
-        _cells(rows, target - F.lit(mean))
-        .groupBy("feature", "value")
-        .agg(F.count("*").alias("n"), F.sum("residual").alias("residual")),
-        ["feature", "value"],
+        _cells(rows, target)
+        .groupBy(*_CELL)
+        .agg(F.count("*").alias("n"), F.sum(target - F.lit(mean)).alias("residual")),
+        _CELL,
     )
 
     records = []

@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import spread
 from panelcast.functions import metrics
 from panelcast.operators.encoding import Encoding
 from panelcast.operators.features import build_features
@@ -34,7 +35,7 @@ def stage_examples(rows: DataFrame, covariates: DataFrame, encoding: Encoding) -
         min(cores, encoding.n_rows // FEWEST_ROWS_PER_FILE),
         ceil(encoding.n_rows / MOST_ROWS_PER_FILE),
     )
-    weighted = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
+    weighted = spread(rows).groupBy(*rows.columns).agg(F.count("*").alias("weight"))
     return stage(
         build_features(weighted, covariates, encoding)
         .repartition(n_files, *rows.columns)

@@ -80,11 +80,10 @@ class FeatureStore:
         or holds one whose features change.
         """
         table = self.table
-        current = checkpoint(current_reports(reports))
-        reported = table.periods_of(current)
+        reported = table.periods_of(reports)
         added = checkpoint(
             join_covariate_means(
-                newer_reports(table.read(reported), current),
+                newer_reports(table.read(reported), current_reports(reports)),
                 covariates.where(table.falls_in(reported)),
             )
         )

@@ -9,7 +9,7 @@ from panelcast.sources.csv_inputs import lay_out_files
 from panelcast.sources.tables import read_table, read_tables, stream_table
 from panelcast.sources.workspace import folder_for
 from panelcast.streaming import reports
-from panelcast.streaming.requests import score_request_stream
+from panelcast.streaming.requests import has_forecaster, score_request_stream
 from panelcast.streaming.sales_files import ingest_sales_files
 
 
@@ -64,9 +64,11 @@ def stream_report_delays(
 def stream_score_requests(
     spark: SparkSession, data_dir: str, job_folder: str | None = None
 ) -> DataFrame:
-    """Train and save both models, then forecast the requests as a stream."""
+    """Train and save both models, unless resuming, then forecast the requests as a stream."""
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
     folder = folder_for(spark, "stream-scoring", job_folder)
-    forecaster = Forecaster.train(usable_sales(sales), covariates, stores, SMALL_ENSEMBLE)
+    if not has_forecaster(spark, folder):
+        trained = Forecaster.train(usable_sales(sales), covariates, stores, SMALL_ENSEMBLE)
+        trained.save(spark, folder)
     feed = stream_table(spark, data_dir, "forecast_requests")
-    return score_request_stream(feed, covariates, forecaster.save(spark, folder), folder).catch_up()
+    return score_request_stream(feed, covariates, f"{folder}/forecaster", folder).catch_up()

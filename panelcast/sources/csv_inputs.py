@@ -7,6 +7,7 @@ is shared among tasks. *Data lines* carry their own ``line`` and their file's ``
 
 from dataclasses import dataclass
 from urllib.parse import quote
+from uuid import uuid4
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,7 +50,7 @@ REJECT_SCHEMA = "file_id BIGINT, file_kind STRING, file_path STRING, line STRING
 # A path and a layout take a few hundred bytes, so this many files fit in a broadcast.
 BROADCAST_FILE_LIMIT = 200_000
 
-_FILE_NAME = r"(?:((?:\A-)?[0-9]+)-)?([^-]*)\.csv\z"
+_FILE_NAME = r"\A(?:(-?[0-9]+)-)?(.*)\.csv\z"
 _QUARANTINE = "quarantine"
 
 
@@ -67,7 +68,7 @@ def lay_out_files(deliveries: DataFrame, folder: str) -> None:
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
-                draft = f"{root}/_{name.as_py()}"
+                draft = f"{root}/_draft-{uuid4().hex}"
                 with system.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
                 system.move(draft, f"{root}/{name.as_py()}")
@@ -177,7 +178,7 @@ def text_under(name: str) -> Column:
     return F.get("fields", F.col("layout.places")[list(CSV_COLUMNS).index(name)])
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, date_format: str | None = None) -> DataFrame:
     """Add the typed columns to data lines, and a ``reason`` to those that must be rejected."""
     texts, values = {}, {}
     reason = F.when(F.isnull("fields"), "broken_quoting")
@@ -185,7 +186,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     for name, (column, sql_type) in CSV_COLUMNS.items():
         texts[f"{column}_text"] = text_under(name)
         text = F.col(f"{column}_text")
-        values[column] = csv_fields.typed_value(text, sql_type)
+        values[column] = csv_fields.typed_value(text, sql_type, date_format)
         unreadable = ~csv_fields.is_readable(F.col(column), sql_type) & ~csv_fields.is_missing(text)
         reason = reason.when(unreadable, f"unreadable_{column}")
     parsed = with_fields(lines).withColumns(texts).withColumns(values).withColumn("reason", reason)
@@ -214,14 +215,17 @@ class LoadedInputs:
         return self.stored.where(F.col("table") == kind).select(*columns)
 
 
-def load_inputs(spark: SparkSession, input_folder: str, job_folder: str) -> LoadedInputs:
+def load_inputs(
+    spark: SparkSession, input_folder: str, job_folder: str, date_format: str | None = None
+) -> LoadedInputs:
     """Load a delivery folder into ``inputs/table=<kind>`` and ``inputs/table=quarantine``.
 
     One write produces all tables, so lines are parsed once and a rerun replaces them together.
     """
     kind, rejected = F.col("file_kind"), F.col("reason").isNotNull()
     table = F.when(rejected, _QUARANTINE).when(kind.isin(*EXPECTED_HEADERS), kind)
-    routed = parse_lines(data_lines_of_files(read_raw_lines(spark, input_folder))).withColumns(
+    lines = data_lines_of_files(read_raw_lines(spark, input_folder))
+    routed = parse_lines(lines, date_format).withColumns(
         {"line": F.when(rejected, F.col("line")), "table": table.otherwise("other")}
     )
     with replacing(spark, job_folder, "inputs") as draft:

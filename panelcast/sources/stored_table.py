@@ -6,6 +6,7 @@ update, and the cost of an update does not depend on the untouched periods. Each
 writer at a time. Superseded folders stay in place for readers that are still using them.
 """
 
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
@@ -19,19 +20,33 @@ from panelcast.sources import files
 from panelcast.sources.tables import small_table
 
 UNDATED = "undated"
+MOST_PARTS_PER_PERIOD = 64
+
+
+def _record_path(folder: str, version: int) -> str:
+    return f"{folder}/versions/{version:010d}.json"
 
 
 def newest_record(spark: SparkSession, folder: str) -> dict:
-    """The record last published in the folder; empty if there is none."""
-    names = files.list_names(spark, f"{folder}/versions")
-    return files.read_record(spark, f"{folder}/versions/{names[-1]}") if names else {}
+    """The record last published in the folder; empty if there is none.
+
+    Versions count up from 1 without gaps, so a few probes find it among any number of them.
+    """
+
+    def unpublished(version: int) -> bool:
+        return not files.exists(spark, _record_path(folder, version))
+
+    beyond = 1
+    while not unpublished(beyond):
+        beyond *= 2
+    newest = bisect_left(range(beyond), True, beyond // 2 + 1, key=unpublished) - 1
+    return files.read_record(spark, _record_path(folder, newest)) if newest else {}
 
 
 def publish_record(spark: SparkSession, folder: str, record: Mapping, follows: Mapping) -> None:
     """Publish ``record`` as the successor of ``follows``; fails if that one already has one."""
     version = follows.get("version", 0) + 1
-    path = f"{folder}/versions/{version:010d}.json"
-    files.write_record(spark, path, {**record, "version": version})
+    files.write_record(spark, _record_path(folder, version), {**record, "version": version})
 
 
 @dataclass(frozen=True)
@@ -58,7 +73,7 @@ class StoredTable:
 
     def periods(self) -> set[str]:
         """The periods that hold rows."""
-        return set(newest_record(self.spark, self.folder).get("periods", {}))
+        return set(self._parts())
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that the rows fall in. The calendar bounds their number."""
@@ -77,7 +92,7 @@ class StoredTable:
         """The current rows, of all periods or only of those given."""
         paths = [
             f"{self.folder}/{part}/period={period}"
-            for period, parts in newest_record(self.spark, self.folder).get("periods", {}).items()
+            for period, parts in self._parts().items()
             if periods is None or period in periods
             for part in parts
         ]
@@ -100,8 +115,14 @@ class StoredTable:
         publish_record(self.spark, self.folder, record, follows=current)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows without rewriting any."""
-        self.replace(rows, periods=(), **notes)
+        """Add rows. Only a period that many appends have left in pieces is rewritten."""
+        scattered = {
+            period for period, parts in self._parts().items() if len(parts) >= MOST_PARTS_PER_PERIOD
+        }
+        if scattered:
+            stored = self.read(scattered)
+            rows = stored.union(rows.select(*stored.columns))
+        self.replace(rows, scattered, **notes)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch, unless it is being replayed and was added before."""
@@ -115,6 +136,9 @@ class StoredTable:
         periods = self.periods_of(changes)
         self.replace(combine(self.read(periods), changes), periods, **notes)
 
+    def _parts(self) -> dict[str, list[str]]:
+        return newest_record(self.spark, self.folder).get("periods", {})
+
     def _period(self) -> Column:
         if self.date_column is None:
             return F.lit(UNDATED)

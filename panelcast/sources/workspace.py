@@ -7,6 +7,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.errors import InvalidSettingError
+from panelcast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -21,12 +22,15 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     with _setup:
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured and not (current or "").startswith(files.qualified(spark, configured)):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise InvalidSettingError(
                     f"set {SHARED_FOLDER_SETTING} to a folder that all executors share"
                 )
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="panelcast-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="panelcast-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
 
 

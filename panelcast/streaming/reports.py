@@ -15,7 +15,6 @@ from panelcast.operators.revisions import REPORT_ORDER, current_reports
 from panelcast.operators.screening import is_usable, usable_sales
 from panelcast.schemas import COVARIATE_KEY, SALES_KEY, TABLE_SCHEMAS
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.workspace import checkpoint
 from panelcast.streaming.runner import StreamJob
 
 REPORT_SCHEMA = TABLE_SCHEMAS["sales_reports"]
@@ -33,6 +32,7 @@ ERROR_SUMS_SCHEMA = (
 ACCURACY_SCHEMA = (
     "store_id BIGINT, n_pairs BIGINT, rmse DOUBLE, mae DOUBLE, bias DOUBLE, last_week DATE"
 )
+ARRIVALS_SCHEMA = "report_id BIGINT, report_day DATE, delay INT, usable BOOLEAN"
 DELAYS_SCHEMA = (
     "report_day DATE, n_reports BIGINT, n_unusable BIGINT, n_late BIGINT, mean_delay DOUBLE, "
     "max_delay INT"
@@ -41,14 +41,13 @@ DELAYS_SCHEMA = (
 
 def _not_yet_in(table: StoredTable, batch: DataFrame) -> tuple[DataFrame, set[str]]:
     """The batch's distinct reports that the table lacks, and all periods the batch touches."""
-    reports = checkpoint(batch.distinct())
-    periods = table.periods_of(reports)
-    return reports.join(table.read(periods), "report_id", "anti"), periods
+    periods = table.periods_of(batch)
+    return batch.distinct().join(table.read(periods), "report_id", "anti"), periods
 
 
 def _record(received: StoredTable, batch: DataFrame) -> set[str]:
-    """Add the batch's new usable reports to ``received`` and name the periods to recompute."""
-    new, periods = _not_yet_in(received, usable_sales(batch))
+    """Add the batch's new reports to ``received`` and name the periods to recompute."""
+    new, periods = _not_yet_in(received, batch)
     received.append(new)
     return periods
 
@@ -65,7 +64,7 @@ def enrich_reports(
         joined = lookup(new, means.withColumn("has_covariates", F.lit(True)), COVARIATE_KEY)
         enriched.append(join_stores(joined.fillna(False, "has_covariates"), stores))
 
-    return StreamJob(reports, apply_batch, job_folder, enriched)
+    return StreamJob(reports, apply_batch, enriched)
 
 
 def _store_totals(distinct_reports: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def weekly_totals(reports: DataFrame, job_folder: str) -> StreamJob:
         periods = _record(received, batch)
         totals.replace(_store_totals(received.read(periods)), periods)
 
-    return StreamJob(reports, apply_batch, job_folder, totals)
+    return StreamJob(usable_sales(reports), apply_batch, totals)
 
 
 def _error_sums(current: DataFrame, forecasts: DataFrame) -> DataFrame:
@@ -139,18 +138,23 @@ def forecast_accuracy(reports: DataFrame, forecasts: DataFrame, job_folder: str)
         sums.replace(_error_sums(current, forecasts.where(sums.falls_in(periods))), periods)
         accuracy.replace(_store_accuracy(sums.read()))
 
-    return StreamJob(reports, apply_batch, job_folder, accuracy)
+    return StreamJob(usable_sales(reports), apply_batch, accuracy)
+
+
+def _daily_windows(arrivals: DataFrame, late_after_days: int) -> DataFrame:
+    return arrivals.groupBy("report_day").agg(
+        F.count("*").alias("n_reports"),
+        F.count_if(~F.col("usable")).alias("n_unusable"),
+        F.count_if(F.col("delay") > late_after_days).alias("n_late"),
+        F.avg("delay").alias("mean_delay"),
+        F.max("delay").alias("max_delay"),
+    )
 
 
 def report_delays(reports: DataFrame, job_folder: str, late_after_days: int = 7) -> StreamJob:
     """Keep volume, lateness and unusable reports per UTC day on which they were sent."""
     spark = reports.sparkSession
-    received = StoredTable(
-        spark,
-        f"{job_folder}/received_reports",
-        "report_id BIGINT, report_day DATE, delay INT, usable BOOLEAN",
-        date_column="report_day",
-    )
+    received = StoredTable(spark, f"{job_folder}/arrivals", ARRIVALS_SCHEMA, "report_day")
     days = StoredTable(spark, f"{job_folder}/daily_windows", DELAYS_SCHEMA, "report_day")
     arrivals = reports.select(
         "report_id",
@@ -160,18 +164,7 @@ def report_delays(reports: DataFrame, job_folder: str, late_after_days: int = 7)
     )
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        new, periods = _not_yet_in(received, batch)
-        received.append(new)
-        windows = received.read(periods).groupBy("report_day")
-        days.replace(
-            windows.agg(
-                F.count("*").alias("n_reports"),
-                F.count_if(~F.col("usable")).alias("n_unusable"),
-                F.count_if(F.col("delay") > late_after_days).alias("n_late"),
-                F.avg("delay").alias("mean_delay"),
-                F.max("delay").alias("max_delay"),
-            ),
-            periods,
-        )
+        periods = _record(received, batch)
+        days.replace(_daily_windows(received.read(periods), late_after_days), periods)
 
-    return StreamJob(arrivals, apply_batch, job_folder, days)
+    return StreamJob(arrivals, apply_batch, days)

@@ -19,9 +19,14 @@ def quarantined_requests(spark: SparkSession, job_folder: str) -> StoredTable:
     return StoredTable(spark, folder, f"{REQUEST_SCHEMA}, reason STRING", date_column=None)
 
 
+def has_forecaster(spark: SparkSession, job_folder: str) -> bool:
+    """Whether the job's folder already holds the models that its stream scores with."""
+    return files.exists(spark, f"{job_folder}/forecaster")
+
+
 def _pinned_forecaster(spark: SparkSession, forecaster_folder: str, job_folder: str) -> Forecaster:
     """The job's own copy of the forecaster, taken when the job was first set up."""
-    if not files.exists(spark, f"{job_folder}/forecaster"):
+    if not has_forecaster(spark, job_folder):
         Forecaster.load(spark, forecaster_folder).save(spark, job_folder)
     return Forecaster.load(spark, f"{job_folder}/forecaster")
 
@@ -50,4 +55,4 @@ def score_request_stream(
             lambda: refusals.append_batch(refused, batch_id),
         )
 
-    return StreamJob(requests, apply_batch, job_folder, predictions)
+    return StreamJob(requests, apply_batch, predictions)

@@ -19,15 +19,14 @@ class StreamJob:
 
     stream: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
-    job_folder: str
     result: StoredTable
 
     def start(self, interval: str | None = None) -> StreamingQuery:
-        """Resume from the job's folder: every ``interval``, or else until the input is used up."""
+        """Go on from the last run: every ``interval``, or else until the input is used up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.stream.writeStream.foreachBatch(self.apply_batch)
-            .option("checkpointLocation", f"{self.job_folder}/progress")
+            .option("checkpointLocation", f"{self.result.folder}/progress")
             .trigger(**trigger)
             .start()
         )

@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.concurrency import run_together
 from panelcast.operators.revisions import greatest_per_figure
 from panelcast.operators.screening import is_usable
 from panelcast.schemas import SALES_COLUMNS, TABLE_SCHEMAS
 from panelcast.sources import csv_inputs
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import DEFAULT_BATCH_BYTES
-from panelcast.sources.workspace import stage
 from panelcast.streaming.runner import StreamJob
 
 FIGURES_SCHEMA = f"{TABLE_SCHEMAS['sales_history']}, file_id BIGINT"
@@ -23,6 +21,17 @@ def quarantined_lines(spark: SparkSession, job_folder: str) -> StoredTable:
     return StoredTable(spark, folder, csv_inputs.REJECT_SCHEMA, date_column=None)
 
 
+def _judged_lines(raw_lines: DataFrame) -> DataFrame:
+    """Typed sales lines. The rejected and incomplete ones keep their text and have a ``reason``."""
+    lines = csv_inputs.data_lines_of_files(raw_lines).where(F.col("file_kind") == "train")
+    return (
+        csv_inputs.parse_lines(lines)
+        .withColumn("reason", F.coalesce("reason", F.when(~is_usable(), "missing_value")))
+        .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+        .select("file_id", "file_kind", "file_path", "line", "reason", *SALES_COLUMNS)
+    )
+
+
 def _keep_latest(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return greatest_per_figure(stored.unionByName(lines.select(*stored.columns)), LINE_ORDER)
 
@@ -39,17 +48,12 @@ def ingest_sales_files(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         refused = F.col("reason").isNotNull()
-        lines = stage(
-            csv_inputs.parse_lines(csv_inputs.data_lines_of_files(batch))
-            .withColumn("reason", F.coalesce("reason", F.when(~is_usable(), "missing_value")))
-            .withColumn("line", F.when(refused, F.col("line")))
-            .select("file_id", "file_kind", "file_path", "line", "reason", *SALES_COLUMNS)
-        )
-        run_together(
-            spark,
-            lambda: rejects.append_batch(lines.where(refused), batch_id),
-            lambda: figures.merge(lines.where(~refused), _keep_latest),
-        )
+        lines = _judged_lines(batch).persist()
+        try:
+            figures.merge(lines.where(~refused), _keep_latest)
+            rejects.append_batch(lines.where(refused), batch_id)
+        finally:
+            lines.unpersist()
 
     stream = csv_inputs.stream_raw_lines(spark, landing_folder, "train", batch_bytes)
-    return StreamJob(stream, apply_batch, job_folder, figures)
+    return StreamJob(stream, apply_batch, figures)

@@ -27,7 +27,7 @@ _ARROW_TYPES = {
 # Deliberately corrupted deliveries, made up for the tests.
 AWKWARD_FILES = [
     (1, "train", "Store,Dept,Date,Weekly_Sales,IsHoliday\r1,2,2021-01-01,10.5,TRUE\r1,2,,NA,false"),
-    (2, "train", "\ufeff\r\n\r\nIsHoliday,Date,Weekly_Sales,Dept,Store\r\ntrue,2021-01-01,-3,2,1\r\n"),
+    (2, "train", "\ufeff\n\rIsHoliday,Date,Weekly_Sales,Dept,Store\r\ntrue,2021-01-01,-3,2,1\r\n"),
     (
         3,
         "train",

@@ -13,12 +13,12 @@ from tests.comparing import assert_same_rows, session_settings
 from tests.samples import NAN, friday, table
 
 
-def load(spark, folder: Path, **texts: str) -> csv_inputs.LoadedInputs:
+def load(spark, folder: Path, date_format=None, **texts: str) -> csv_inputs.LoadedInputs:
     delivery = folder / "a delivery"
     delivery.mkdir(exist_ok=True)
     for kind, text in texts.items():
         (delivery / f"{kind}.csv").write_bytes(text.encode())
-    return csv_inputs.load_inputs(spark, str(delivery), str(folder))
+    return csv_inputs.load_inputs(spark, str(delivery), str(folder), date_format)
 
 
 @pytest.mark.parametrize("ending", ["\r", "\n", "\r\n"])
@@ -49,6 +49,12 @@ def test_a_file_read_in_many_splits_has_one_header(spark, tmp_path):
     assert loaded.rejected().isEmpty()
 
 
+def test_dates_can_have_another_pattern(spark, tmp_path):
+    loaded = load(spark, tmp_path, "dd/MM/yyyy", test="Date\n05/02/2010\n30/02/2010\nNA")
+    assert_same_rows(loaded.table("test").select("week_date"), [(date(2010, 2, 5),), (None,)])
+    assert_same_rows(loaded.rejected().select("line"), [("30/02/2010",)])
+
+
 def test_loading_again_replaces_the_tables(spark, tmp_path):
     load(spark, tmp_path, stores="Store\n1\n2")
     assert_same_rows(load(spark, tmp_path, stores="Store\n3").table("stores"), [(3, None, None)])

@@ -85,7 +85,7 @@ def test_scoring_from_saved_models_needs_no_history(spark, planted_dir, tmp_path
 
 def test_the_command_line_runs_a_ready_made_job(spark, planted_dir, tmp_path):
     assert cli.main(["run", planted_dir, str(tmp_path), "--job", "holiday_lift"]) == 0
-    assert spark.read.parquet(f"{tmp_path}/holiday_lift").where("lift > 1").count() == 4
+    assert spark.read.parquet(f"{tmp_path}/result").where("lift > 1").count() == 4
 
 
 def test_delivered_files_are_forecast(spark, chain_dir):

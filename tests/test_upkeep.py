@@ -115,6 +115,22 @@ def test_two_writers_cannot_both_follow_one_version(spark, tmp_path):
     assert stored_table.newest_record(spark, str(tmp_path))["by"] == "first"
 
 
+def test_the_newest_of_many_records_is_found(spark, tmp_path):
+    for count in range(20):
+        newest = stored_table.newest_record(spark, str(tmp_path))
+        assert newest.get("version", 0) == count
+        stored_table.publish_record(spark, str(tmp_path), {}, follows=newest)
+
+
+def test_many_appends_are_gathered_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_PARTS_PER_PERIOD", 2)
+    stored = stored_table.StoredTable(spark, str(tmp_path), "id BIGINT", date_column=None)
+    for batch_id in (0, 1, 1, 2):
+        stored.append_batch(spark.range(batch_id, batch_id + 1), batch_id)
+    assert_same_rows(stored.read(), [(0,), (1,), (2,)])
+    assert len(stored.read().inputFiles()) == 1
+
+
 def test_a_failed_write_leaves_the_earlier_output_and_its_neighbours(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("kept")
     write_table(spark.range(3), str(tmp_path), "result")

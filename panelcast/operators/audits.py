@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import period_number
-from panelcast.functions.numeric import all_present
 from panelcast.operators.encoding import Encoding
 from panelcast.operators.features import screen_requests
 from panelcast.operators.joins import lookup
-from panelcast.operators.screening import usable_sales
-from panelcast.schemas import COVARIATE_KEY, REQUEST_COLUMNS, SERIES_KEY
+from panelcast.operators.screening import is_complete, usable_sales
+from panelcast.schemas import COVARIATE_KEY, SERIES_KEY
 from panelcast.sources.workspace import stage
 
 
@@ -77,7 +76,7 @@ def series_coverage(sales: DataFrame, requests: DataFrame) -> DataFrame:
     A series is reduced to its sets of week numbers, which the calendar bounds.
     """
     sold = usable_sales(sales).select(*SERIES_KEY, F.col("week_date").alias("sold_on"))
-    asked = requests.where(all_present(*REQUEST_COLUMNS))
+    asked = requests.where(is_complete(requests))
     asked = asked.select(*SERIES_KEY, F.col("week_date").alias("asked_for"))
     series = (
         sold.unionByName(asked, allowMissingColumns=True)

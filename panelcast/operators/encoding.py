@@ -5,12 +5,13 @@ by code point, with null last. Models read codes as plain numbers.
 """
 
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.concurrency import map_together
+from panelcast.concurrency import map_together, run_together
 from panelcast.errors import UnseenLabelError
 from panelcast.functions.numeric import all_present
 from panelcast.operators.holidays import HolidayCalendar
@@ -44,10 +45,20 @@ def _count_labels(rows: DataFrame, ids: list[str]) -> DataFrame:
     )
 
 
-def _store_profiles(coded_stores: DataFrame, types: DataFrame, divisor: int | None) -> DataFrame:
+def _store_dictionaries(labels: DataFrame, n_stores: int, divisor: int | None) -> list[SizedLookup]:
+    """The dictionaries of stores and of their types."""
+    seen = labels.where(F.col("level") == "store_id")
+    seen_types = seen.groupBy("store_type").agg(F.sum("n_rows").alias("n_rows"))
+    types = _with_codes(seen_types, "store_type", n_stores)
+    typed = lookup(_with_codes(seen, "store_id", n_stores), types.drop("n_rows"), ["store_type"])
     scaled = F.try_divide("store_size", F.lit(divisor).cast("double")).alias("size_normalized")
-    typed = lookup(coded_stores, types.select("store_type", "type_code"), ["store_type"])
-    return typed.select("store_id", "store_code", "n_rows", "type_code", scaled)
+    profiles = checkpoint(typed.select("store_id", "store_code", "n_rows", "type_code", scaled))
+    return [SizedLookup(profiles, "store_id", n_stores), SizedLookup(types, "store_type", n_stores)]
+
+
+def _dept_dictionaries(labels: DataFrame, n_depts: int) -> list[SizedLookup]:
+    seen = labels.where(F.col("level") == "dept_id").select("dept_id", "n_rows")
+    return [SizedLookup(checkpoint(_with_codes(seen, "dept_id", n_depts)), "dept_id", n_depts)]
 
 
 @dataclass(frozen=True)
@@ -80,22 +91,12 @@ class Encoding:
             F.collect_set("holiday").alias("holidays"),
         ).first()
 
-        n_stores, divisor = summary["store_id"], summary["largest_size"]
-        tables = {
-            label: _with_codes(labels.where(F.col("level") == label), label, summary[label])
-            for label in ids
-        }
-        seen_types = labels.where(F.col("level") == "store_id").groupBy("store_type")
-        types = _with_codes(seen_types.agg(F.sum("n_rows").alias("n_rows")), "store_type", n_stores)
-        tables["store_id"] = _store_profiles(tables["store_id"], types, divisor)
-        if "dept_id" in tables:
-            tables["dept_id"] = tables["dept_id"].select("dept_id", "dept_code", "n_rows")
-
-        stored = map_together(rows.sparkSession, checkpoint, tables.values())
-        dictionaries = {
-            label: SizedLookup(table, label, summary[label]) for label, table in zip(tables, stored)
-        }
-        dictionaries["store_type"] = SizedLookup(types, "store_type", n_stores)
+        divisor = summary["largest_size"]
+        builders = [partial(_store_dictionaries, labels, summary["store_id"], divisor)]
+        if "dept_id" in ids:
+            builders.append(partial(_dept_dictionaries, labels, summary["dept_id"]))
+        built = chain.from_iterable(run_together(rows.sparkSession, *builders))
+        dictionaries = {dictionary.key: dictionary for dictionary in built}
         calendar = HolidayCalendar.of(summary["holidays"])
         return cls(dictionaries, divisor, calendar, summary["n_rows"] or 0)
 

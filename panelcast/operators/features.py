@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_together, spread
 from panelcast.functions.dates import calendar_parts
-from panelcast.functions.numeric import all_present
 from panelcast.operators.encoding import Encoding, require_seen_ids, unseen_reason
 from panelcast.operators.holidays import HolidayCalendar
 from panelcast.operators.joins import join_covariate_means, join_covariates, join_stores
-from panelcast.operators.screening import usable_sales
-from panelcast.schemas import FEATURES, REQUEST_COLUMNS
+from panelcast.operators.screening import is_complete, usable_sales
+from panelcast.schemas import FEATURES
 
 
 def with_features(encoded: DataFrame, covariates: DataFrame, encoding: Encoding) -> DataFrame:
@@ -72,7 +71,7 @@ def store_totals(sales: DataFrame) -> DataFrame:
 
 def store_requests(requests: DataFrame) -> DataFrame:
     """One request per store and date that has a complete request, flagged as totals are."""
-    complete = requests.where(all_present(*REQUEST_COLUMNS))
+    complete = requests.where(is_complete(requests))
     return complete.groupBy("store_id", "week_date").agg(_any_holiday())
 
 
@@ -91,7 +90,7 @@ def screen_requests(
     encoded = encoding.encode(requests)
     if strict:
         require_seen_ids(encoded)
-    complete = all_present(*(name for name in REQUEST_COLUMNS if name in requests.columns))
+    complete = is_complete(requests)
     reason = F.when(complete, unseen_reason(encoded)).otherwise("missing_value")
     return ScreenedRequests(
         encoding.encode(spread(requests.where(complete))).where(reason.isNull()),

@@ -18,7 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
     This form is also the one that survives a hot key. A null-safe join never inherits the
     partitioning of an aggregate below it, so each side gets a shuffle of its own, and only then
-    can adaptive execution split an oversized partition over many tasks.
+    can adaptive execution split an oversized partition over many tasks. Two lookups in a row on the
+    same keys would share a shuffle, so stage the rows between them.
     """
     renamed = {key: f"_{key}_looked_up" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

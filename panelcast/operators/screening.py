@@ -7,14 +7,19 @@ from panelcast.functions.numeric import all_present, is_finite
 from panelcast.schemas import REQUEST_COLUMNS, SALES_COLUMNS
 
 
-def is_usable() -> Column:
-    """True for a history row or report with no null and a finite amount."""
-    return all_present(*REQUEST_COLUMNS) & is_finite("weekly_sales")
+def is_complete(rows: DataFrame) -> Column:
+    """True where store, date, holiday flag and, if the rows have one, department are all given."""
+    return all_present(*(name for name in REQUEST_COLUMNS if name in rows.columns))
+
+
+def is_usable(sales: DataFrame) -> Column:
+    """True for a complete history row or report with a finite amount."""
+    return is_complete(sales) & is_finite("weekly_sales")
 
 
 def usable_sales(sales: DataFrame) -> DataFrame:
     """The usable history rows or reports; repeats are kept."""
-    return sales.where(is_usable())
+    return sales.where(is_usable(sales))
 
 
 def unusable_sales(sales: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from panelcast.operators.revisions import (
 from panelcast.plans.history import HISTORY_PERIOD_DAYS
 from panelcast.schemas import FEATURES, IDENTITY_FEATURES, SALES_KEY
 from panelcast.sources.stored_table import StoredTable
-from panelcast.sources.workspace import checkpoint
+from panelcast.sources.workspace import stage
 
 FEATURE_TABLE_SCHEMA = (
     "store_id BIGINT, dept_id BIGINT, week_date DATE, weekly_sales DOUBLE, is_holiday BOOLEAN, "
@@ -81,7 +81,7 @@ class FeatureStore:
         """
         table = self.table
         reported = table.periods_of(reports)
-        added = checkpoint(
+        added = stage(
             join_covariate_means(
                 newer_reports(table.read(reported), current_reports(reports)),
                 covariates.where(table.falls_in(reported)),

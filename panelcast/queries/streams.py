@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models.forecaster import Forecaster
-from panelcast.operators.screening import usable_sales
 from panelcast.queries.presets import SMALL_ENSEMBLE, TRAINING_TABLES
 from panelcast.sources.csv_inputs import lay_out_files
 from panelcast.sources.tables import read_table, read_tables, stream_table
@@ -68,7 +67,7 @@ def stream_score_requests(
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
     folder = folder_for(spark, "stream-scoring", job_folder)
     if not has_forecaster(spark, folder):
-        trained = Forecaster.train(usable_sales(sales), covariates, stores, SMALL_ENSEMBLE)
+        trained = Forecaster.train(sales, covariates, stores, SMALL_ENSEMBLE)
         trained.save(spark, folder)
     feed = stream_table(spark, data_dir, "forecast_requests")
     return score_request_stream(feed, covariates, f"{folder}/forecaster", folder).catch_up()

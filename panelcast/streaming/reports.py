@@ -160,7 +160,7 @@ def report_delays(reports: DataFrame, job_folder: str, late_after_days: int = 7)
         "report_id",
         utc_day("reported_at").alias("report_day"),
         F.datediff(utc_day("reported_at"), "week_date").alias("delay"),
-        is_usable().alias("usable"),
+        is_usable(reports).alias("usable"),
     )
 
     def apply_batch(batch: DataFrame, _: int) -> None:

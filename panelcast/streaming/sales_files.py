@@ -24,9 +24,10 @@ def quarantined_lines(spark: SparkSession, job_folder: str) -> StoredTable:
 def _judged_lines(raw_lines: DataFrame) -> DataFrame:
     """Typed sales lines. The rejected and incomplete ones keep their text and have a ``reason``."""
     lines = csv_inputs.data_lines_of_files(raw_lines).where(F.col("file_kind") == "train")
+    parsed = csv_inputs.parse_lines(lines)
+    reason = F.coalesce("reason", F.when(~is_usable(parsed), "missing_value"))
     return (
-        csv_inputs.parse_lines(lines)
-        .withColumn("reason", F.coalesce("reason", F.when(~is_usable(), "missing_value")))
+        parsed.withColumn("reason", reason)
         .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
         .select("file_id", "file_kind", "file_path", "line", "reason", *SALES_COLUMNS)
     )

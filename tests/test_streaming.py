@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelcast import Forecaster, TreeParameters
-from panelcast.operators.screening import usable_sales
 from panelcast.queries import streams_sql
 from panelcast.queries.deliveries_sql import PARSED_LINES
 from panelcast.queries.presets import TRAINING_TABLES
@@ -115,7 +114,7 @@ def test_streamed_requests_keep_their_models_and_match_batch_scoring(spark, awkw
     sales, covariates, stores = read_tables(spark, awkward_dir, *TRAINING_TABLES)
     requests, folder = read_table(spark, awkward_dir, "forecast_requests"), f"{tmp_path}/job"
     first, retrained = (
-        Forecaster.train(usable_sales(sales), covariates, stores, [parameters])
+        Forecaster.train(sales, covariates, stores, [parameters])
         for parameters in (TreeParameters(DEPTHWISE, depth, n_estimators=2) for depth in (3, 1))
     )
     deliver(tmp_path, "forecast_requests", 0, 1)

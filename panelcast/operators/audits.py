@@ -133,27 +133,19 @@ def sales_outliers(sales: DataFrame, deviations: float = 6.0, fewest_others: int
     """The usable sales that lie far from the other sales of their series and holiday flag.
 
     A sale is measured against the mean and standard deviation of the others, so that an outsized
-    amount cannot hide by inflating them. Where the others do not vary, ``z_score`` is null.
+    amount cannot hide by inflating them. ``excess`` is the amount less the others' mean.
     """
     usable, group = usable_sales(sales), [*SERIES_KEY, "is_holiday"]
     amount, n_others = F.col("weekly_sales"), F.col("n_others")
     moments = usable.groupBy(*group).agg(
         (F.count("*") - 1).alias("n_others"),
         F.avg(amount).alias("mean"),
-        F.when(F.min(amount) < F.max(amount), F.regr_sxx(amount, amount)).alias("spread"),
-    )
-    gap = F.try_divide((amount - F.col("mean")) * (n_others + 1), n_others)
-    rest = F.col("spread") - gap * (amount - F.col("mean"))
-    # What remains when the others are all equal is floating-point residue.
-    rest = F.when(rest < 1e-12 * F.col("spread"), 0.0).otherwise(rest)
-    others_std = F.sqrt(F.try_divide(rest, n_others))
-    return (
-        lookup(usable, stage(moments.where(n_others >= fewest_others)), group)
-        .where(F.abs(gap) > deviations * others_std)
-        .select(
-            *usable.columns,
-            n_others,
-            (amount - gap).alias("others_mean"),
-            F.try_divide(gap, others_std).alias("z_score"),
-        )
+        F.regr_sxx(amount, amount).alias("spread"),
+        (F.min(amount) < F.max(amount)).alias("varies"),
     )
+    testable = stage(moments.where(F.col("varies") & (n_others >= fewest_others)))
+    deviation = amount - F.col("mean")
+    excess = deviation * (n_others + 1) / n_others
+    others_variance = (F.col("spread") - excess * deviation) / n_others
+    outliers = lookup(usable, testable, group).where(excess**2 > deviations**2 * others_variance)
+    return outliers.select(*usable.columns, n_others, excess.alias("excess"))

@@ -40,5 +40,5 @@ def batch_statistic_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts six deviations or more off their series, which would dominate a squared error."""
+    """Amounts over six deviations off their series, which would dominate a squared error."""
     return audits.sales_outliers(read_table(spark, data_dir, "sales_history"))

@@ -107,13 +107,12 @@ GROUP BY ALL
 
 SALES_OUTLIERS_SQL = f"""
 WITH {USABLE}
-SELECT *, count(*) OVER other_sales AS n_others, avg(weekly_sales) OVER other_sales AS others_mean,
-       (weekly_sales - others_mean) / nullif(stddev_pop(weekly_sales) OVER other_sales, 0)
-           AS z_score
+SELECT *, count(*) OVER other_sales AS n_others,
+       weekly_sales - avg(weekly_sales) OVER other_sales AS excess
 FROM usable
 WINDOW other_sales AS (
     PARTITION BY store_id, dept_id, is_holiday
     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
-QUALIFY n_others >= 8
-    AND abs(weekly_sales - others_mean) > 6 * stddev_pop(weekly_sales) OVER other_sales
+QUALIFY n_others >= 8 AND abs(excess) > 6 * stddev_pop(weekly_sales) OVER other_sales
+    AND count(DISTINCT weekly_sales) OVER (PARTITION BY store_id, dept_id, is_holiday) > 1
 """

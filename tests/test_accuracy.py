@@ -11,7 +11,7 @@ from panelcast.queries import accuracy, accuracy_sql, insights
 from panelcast.queries.features_sql import TRAINING_FEATURES_SQL
 from panelcast.schemas import FEATURES
 from panelcast.sources.tables import read_tables
-from tests.comparing import assert_matches_sql, run_sql, sorted_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql, sorted_rows
 from tests.samples import INF, NAN, friday, write_tables
 
 EXACT_REPORTS = [
@@ -76,6 +76,17 @@ def test_crowded_keys_give_exact_results(spark, crowded_dir, name):
     assert_matches_sql(getattr(accuracy, name)(spark, crowded_dir), statement, crowded_dir)
 
 
+def test_blending_stays_precise_beside_a_wild_forecast(spark, tmp_path):
+    outputs = {1: [(1e9, 12.0), (9.0, 14.0)], 2: [(7.0, 19.0)], 3: [(4.0, 4.0)]}
+    forecasts = [
+        (1, dept, friday(0), False, friday(-1), *pair) for dept in outputs for pair in outputs[dept]
+    ]
+    sales = [(1, dept, friday(0), 10.0, False) for dept in outputs]
+    folder = write_tables(tmp_path, sales_history=sales, issued_forecasts=forecasts)
+    blends = accuracy.blend_weight(spark, folder).select("dept_id", "best_weight", "rmse_best")
+    assert_same_rows(blends, [(1, 0.0, 10**0.5), (2, 0.75, 0.0), (3, 0.5, 6.0)])
+
+
 def assert_is_quantile(value: float, percent_point: int, ascending: list[float]) -> None:
     below, at_or_below = bisect_left(ascending, value), bisect_right(ascending, value)
     share, n_values = percent_point / 100, len(ascending)

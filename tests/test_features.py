@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import InvalidSettingError, UnseenLabelError
 from panelcast.functions.dates import calendar_parts
-from panelcast.operators import features, joins, planning
+from panelcast.operators import audits, features, joins, planning
 from panelcast.operators.encoding import Encoding, encode_reports
 from panelcast.operators.holidays import HolidayCalendar
 from panelcast.operators.matrix import MatrixLayout
@@ -106,6 +106,13 @@ def test_every_sale_is_either_usable_or_explained(spark):
     assert_same_rows(reasons, [("missing_value", 1), ("non_finite_amount", 2)])
 
 
+def test_an_outsized_amount_cannot_hide_behind_its_own_variance(spark):
+    amounts = {1: [*[10.0, 12.0] * 4, 1e9], 2: [0.1] * 9, 3: [1.0, 1e9]}
+    rows = [(1, dept, DAY, amount, False) for dept in amounts for amount in amounts[dept]]
+    outliers = audits.sales_outliers(table(spark, "sales_history", rows))
+    assert_same_rows(outliers, [(1, 1, DAY, 1e9, False, 8, 1e9 - 11)])
+
+
 def test_covariate_join_on_flags_nulls_and_repeats(spark):
     rows = table(spark, "forecast_requests", [(s, 1, DAY, False) for s in (1, 2, None)])
     covariates = table(

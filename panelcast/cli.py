@@ -86,7 +86,7 @@ def _parser() -> argparse.ArgumentParser:
         ("--trials", defaults.n_trials, "trials per model family"),
         ("--folds", defaults.n_folds, "expanding-window folds"),
         ("--seed", defaults.seed, "seed of the search and the models"),
-        ("--trials-at-once", defaults.trials_at_once, "trials that share the cluster"),
+        ("--trials-at-once", defaults.trials_at_once, "most trials to run side by side"),
     ):
         search.add_argument(flag, type=int, default=default, help=f"{meaning} ({default})")
     for flag, limits, meaning in (

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import spread
@@ -20,6 +20,13 @@ log = logging.getLogger(__name__)
 # Trees make one pass per level, so files should be neither tiny nor too large to sort quickly.
 FEWEST_ROWS_PER_FILE = 25_000
 MOST_ROWS_PER_FILE = 2_000_000
+# Every running fit caches its own copy of the examples, at about 300 bytes each.
+CACHED_ROWS_PER_CORE = 2_500_000
+
+
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """How many fits on ``n_rows`` rows may run side by side. A large one runs alone."""
+    return max(1, spark.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE // max(n_rows, 1))
 
 
 def stage_examples(rows: DataFrame, covariates: DataFrame, encoding: Encoding) -> DataFrame:

@@ -136,6 +136,16 @@ class StoredTable:
         periods = self.periods_of(changes)
         self.replace(combine(self.read(periods), changes), periods, **notes)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that the current rows do not use: safe to remove while no job is running."""
+        current = self._parts()
+        return [
+            f"{self.folder}/data/{part}/{name}"
+            for part in files.list_names(self.spark, f"{self.folder}/data")
+            for name in files.list_names(self.spark, f"{self.folder}/data/{part}")
+            if f"data/{part}" not in current.get(name.removeprefix("period="), [])
+        ]
+
     def _parts(self) -> dict[str, list[str]]:
         return newest_record(self.spark, self.folder).get("periods", {})
 

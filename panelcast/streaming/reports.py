@@ -5,6 +5,8 @@ remembered. The jobs that need earlier reports keep them in a stored table rathe
 state. A report's copies and corrections share its week, so a batch reads only the weeks it touches.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from panelcast.schemas import COVARIATE_KEY, SALES_KEY, TABLE_SCHEMAS
 from panelcast.sources.stored_table import StoredTable
 from panelcast.streaming.runner import StreamJob
 
+STORE_WEEK = ("store_id", "week_date")
+
 REPORT_SCHEMA = TABLE_SCHEMAS["sales_reports"]
 ENRICHED_SCHEMA = (
     f"{REPORT_SCHEMA}, temperature DOUBLE, fuel_price DOUBLE, cpi DOUBLE, unemployment DOUBLE, "
@@ -40,9 +44,13 @@ DELAYS_SCHEMA = (
 
 
 def _not_yet_in(table: StoredTable, batch: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The batch's distinct reports that the table lacks, and all periods the batch touches."""
-    periods = table.periods_of(batch)
-    return batch.distinct().join(table.read(periods), "report_id", "anti"), periods
+    """The batch's distinct reports that the table lacks, and all periods the batch touches.
+
+    The stored ids are first cut down to the batch's, so a small batch shuffles none of them.
+    """
+    periods, reports = table.periods_of(batch), batch.distinct()
+    known = table.read(periods).join(reports, "report_id", "semi")
+    return reports.join(known, "report_id", "anti"), periods
 
 
 def _record(received: StoredTable, batch: DataFrame) -> set[str]:
@@ -52,6 +60,20 @@ def _record(received: StoredTable, batch: DataFrame) -> set[str]:
     return periods
 
 
+def _refresh_store_weeks(
+    summary: StoredTable,
+    received: StoredTable,
+    batch: DataFrame,
+    summarise: Callable[[DataFrame, set[str]], DataFrame],
+) -> None:
+    """Record the batch, then summarise anew just the stores and weeks that it reports on."""
+    periods = _record(received, batch)
+    touched = batch.select(*STORE_WEEK).distinct()
+    fresh = summarise(lookup(received.read(periods), touched, STORE_WEEK, "semi"), periods)
+    kept = lookup(summary.read(periods), touched, STORE_WEEK, "anti")
+    summary.replace(kept.unionByName(fresh), periods)
+
+
 def enrich_reports(
     reports: DataFrame, covariates: DataFrame, stores: DataFrame, job_folder: str
 ) -> StreamJob:
@@ -72,7 +94,7 @@ def _store_totals(distinct_reports: DataFrame) -> DataFrame:
     return (
         distinct_reports.groupBy(*SALES_KEY)
         .agg(current.alias("current"), F.count("*").alias("n"))
-        .groupBy("store_id", "week_date")
+        .groupBy(*STORE_WEEK)
         .agg(
             F.count("*").alias("n_depts"),
             F.sum("current.weekly_sales").alias("total_sales"),
@@ -89,8 +111,7 @@ def weekly_totals(reports: DataFrame, job_folder: str) -> StreamJob:
     totals = StoredTable(spark, f"{job_folder}/weekly_totals", TOTALS_SCHEMA)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        periods = _record(received, batch)
-        totals.replace(_store_totals(received.read(periods)), periods)
+        _refresh_store_weeks(totals, received, batch, lambda rows, _: _store_totals(rows))
 
     return StreamJob(usable_sales(reports), apply_batch, totals)
 
@@ -100,7 +121,7 @@ def _error_sums(current: DataFrame, forecasts: DataFrame) -> DataFrame:
     actuals = current.select(*SALES_KEY, "weekly_sales")
     return (
         lookup(usable_forecasts(forecasts), actuals, SALES_KEY, "inner")
-        .groupBy("store_id", "week_date")
+        .groupBy(*STORE_WEEK)
         .agg(
             F.count("*").alias("n_pairs"),
             F.sum(error).alias("error"),
@@ -132,10 +153,11 @@ def forecast_accuracy(reports: DataFrame, forecasts: DataFrame, job_folder: str)
     sums = StoredTable(spark, f"{job_folder}/error_sums", ERROR_SUMS_SCHEMA)
     accuracy = StoredTable(spark, f"{job_folder}/accuracy", ACCURACY_SCHEMA, date_column=None)
 
+    def summarise(rows: DataFrame, periods: set[str]) -> DataFrame:
+        return _error_sums(current_reports(rows), forecasts.where(sums.falls_in(periods)))
+
     def apply_batch(batch: DataFrame, _: int) -> None:
-        periods = _record(received, batch)
-        current = current_reports(received.read(periods))
-        sums.replace(_error_sums(current, forecasts.where(sums.falls_in(periods))), periods)
+        _refresh_store_weeks(sums, received, batch, summarise)
         accuracy.replace(_store_accuracy(sums.read()))
 
     return StreamJob(usable_sales(reports), apply_batch, accuracy)

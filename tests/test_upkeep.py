@@ -56,6 +56,8 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, planted_dir, tmp_pa
     ]
     after = merge_reports(sales, table(spark, "sales_reports", rows), str(tmp_path)).inputFiles()
     assert len({Path(path).parent.name for path in set(before) ^ set(after)}) == 1
+    (superseded,) = stored_history(spark, str(tmp_path)).superseded_folders()
+    assert {path for path in before if superseded in path} == set(before) - set(after)
     refused = spark.read.parquet(f"{tmp_path}/quarantine/reports")
     assert_same_rows(refused.select("report_id", "reason"), [(2, "non_finite_amount")])
 

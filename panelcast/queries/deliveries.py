@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import deliveries
 from panelcast.operators.pairing import with_ensemble
-from panelcast.sources import csv_inputs, csv_outputs
+from panelcast.sources import csv_inputs, csv_outputs, landing
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import folder_for, new_folder
 
@@ -12,7 +12,7 @@ from panelcast.sources.workspace import folder_for, new_folder
 def csv_load_inputs(spark: SparkSession, data_dir: str, job_folder: str | None = None) -> DataFrame:
     """Load the delivered files into one typed table per kind; return all accepted lines."""
     delivery, folder = new_folder(spark, "delivery"), folder_for(spark, "csv-load", job_folder)
-    csv_inputs.lay_out_files(read_table(spark, data_dir, "csv_files"), delivery)
+    landing.lay_out_files(read_table(spark, data_dir, "csv_files"), delivery)
     return csv_inputs.load_inputs(spark, delivery, folder).accepted()
 
 

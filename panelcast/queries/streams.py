@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models.forecaster import Forecaster
 from panelcast.queries.presets import SMALL_ENSEMBLE, TRAINING_TABLES
-from panelcast.sources.csv_inputs import lay_out_files
+from panelcast.sources.landing import lay_out_files
 from panelcast.sources.tables import read_table, read_tables, stream_table
 from panelcast.sources.workspace import folder_for
 from panelcast.streaming import reports

@@ -6,17 +6,12 @@ is shared among tasks. *Data lines* carry their own ``line`` and their file's ``
 """
 
 from dataclasses import dataclass
-from urllib.parse import quote
-from uuid import uuid4
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.concurrency import spread
 from panelcast.functions import csv_fields
 from panelcast.operators.joins import lookup
-from panelcast.sources import files
 from panelcast.sources.outputs import replacing
 from panelcast.sources.tables import DEFAULT_BATCH_BYTES, follow_files
 from panelcast.sources.workspace import checkpoint
@@ -54,33 +49,6 @@ _FILE_NAME = r"\A(?:(-?[0-9]+)-)?(.*)\.csv\z"
 _QUARANTINE = "quarantine"
 
 
-def lay_out_files(deliveries: DataFrame, folder: str) -> None:
-    """Write each ``csv_text`` byte for byte to its own file in a delivery folder.
-
-    The executors write, and a retried task writes the same names again. Spark's own writer could
-    name files only by giving each a folder, which makes writing and listing many times slower.
-    """
-    spark = deliveries.sparkSession
-    files.make_folder(spark, folder)
-    uri = quote(files.qualified(spark, folder).replace("s3a://", "s3://", 1), safe=":/@")
-
-    def write_files(batches):
-        system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for name, content in zip(batch["name"], batch["content"]):
-                draft = f"{root}/_draft-{uuid4().hex}"
-                with system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                system.move(draft, f"{root}/{name.as_py()}")
-            yield batch.select(["name"])
-
-    escaped_kind = F.replace(F.url_encode("file_kind"), F.lit("-"), F.lit("%2D"))
-    spread(deliveries).select(
-        F.format_string("%d-%s.csv", "file_id", escaped_kind).alias("name"),
-        F.coalesce("csv_text", F.lit("")).cast("binary").alias("content"),
-    ).mapInArrow(write_files, "name STRING").write.format("noop").mode("append").save()
-
-
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),

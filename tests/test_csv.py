@@ -8,8 +8,10 @@ import pytest
 from panelcast.errors import InvalidDateError
 from panelcast.operators.deliveries import date_spellings
 from panelcast.operators.pairing import with_ensemble
-from panelcast.sources import csv_inputs, csv_outputs
-from tests.comparing import assert_same_rows, session_settings
+from panelcast.queries.deliveries_sql import CSV_LOAD_INPUTS_SQL
+from panelcast.sources import csv_inputs, csv_outputs, landing
+from panelcast.sources.tables import read_table
+from tests.comparing import assert_matches_sql, assert_same_rows, session_settings
 from tests.samples import NAN, friday, table
 
 
@@ -63,11 +65,20 @@ def test_loading_again_replaces_the_tables(spark, tmp_path):
 def test_files_are_laid_out_byte_for_byte(spark, tmp_path):
     deliveries = table(spark, "csv_files", [(1, "train", "\ufeffé\r"), (2, "a/b", None)])
     folder = tmp_path / "100% new"
-    csv_inputs.lay_out_files(deliveries, str(folder))
+    landing.lay_out_files(deliveries, str(folder))
     written = {path.name: path.read_bytes() for path in folder.iterdir()}
     assert written == {"1-train.csv": "\ufeffé\r".encode(), "2-a%2Fb.csv": b""}
 
 
+def test_deliveries_load_on_a_file_system_that_only_hadoop_knows(spark, awkward_dir, tmp_path):
+    mount = "fs.viewfs.mounttable.deliveries.link./mounted"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    folder = "viewfs://deliveries/mounted"
+    landing.lay_out_files(read_table(spark, awkward_dir, "csv_files"), f"{folder}/delivery")
+    loaded = csv_inputs.load_inputs(spark, f"{folder}/delivery", folder)
+    assert_matches_sql(loaded.accepted(), CSV_LOAD_INPUTS_SQL, awkward_dir)
+
+
 def test_strict_date_parsing_names_the_text(spark):
     deliveries = table(spark, "csv_files", [(1, "test", "Date\nNA\n2021-02-28\n2021-02-30")])
     with pytest.raises(InvalidDateError, match="2021-02-30"):

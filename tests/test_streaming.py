@@ -13,7 +13,7 @@ from panelcast.queries import streams_sql
 from panelcast.queries.deliveries_sql import PARSED_LINES
 from panelcast.queries.presets import TRAINING_TABLES
 from panelcast.schemas import DEPTHWISE
-from panelcast.sources.csv_inputs import lay_out_files
+from panelcast.sources.landing import lay_out_files
 from panelcast.sources.stored_table import StoredTable
 from panelcast.sources.tables import read_table, read_tables, stream_table
 from panelcast.streaming import reports

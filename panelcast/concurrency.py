@@ -5,26 +5,30 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark does not cut a file into pieces smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024**2
+# Spark cuts files into pieces of at least 4 MB, so an input below this size gets very few tasks.
+SMALL_INPUT_BYTES = 16 * 1024**2
 # Less input than this is not worth a task of its own.
 LEAST_BYTES_PER_TASK = 16 * 1024
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a small input among the cores ahead of costly row-by-row work.
+    """Share a small input evenly among the cores, ahead of costly row-by-row work.
 
-    A few compressed megabytes can hold a million rows and still be read by one task. An input
-    large enough for its scan to occupy half of the cores is left alone.
+    A few compressed megabytes can hold a million rows and still be read by one task. Larger inputs
+    are left alone. Parquet rows are dealt out by their place in the file, which splits copies and
+    is safe to retry, without the sort that Spark's own even repartitioning needs.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    n_tasks = min(cores, size // LEAST_BYTES_PER_TASK)
-    if n_tasks < 2 or size >= cores * SMALLEST_SPLIT_BYTES / 2:
+    n_tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // LEAST_BYTES_PER_TASK)
+    if n_tasks < 2 or size >= SMALL_INPUT_BYTES:
         return rows
-    return rows.repartition(n_tasks, *rows.columns)
+    try:
+        return rows.repartition(n_tasks, rows.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return rows.repartition(n_tasks)
 
 
 def run_together(spark: SparkSession, *actions: Callable, at_once: int | None = None) -> list:

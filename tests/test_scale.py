@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import spread
 from panelcast.errors import InvalidSettingError
 from panelcast.operators import joins, ordering
 from panelcast.queries import accuracy, features, features_sql, tuning, tuning_sql
@@ -80,6 +81,15 @@ def test_copies_of_one_row_are_numbered_by_several_tasks(spark, as_if_large):
     assert_same_rows(positions, [(7, position) for position in range(4000)])
 
 
+@pytest.mark.parametrize("store", [workspace.stage, workspace.checkpoint])
+def test_spreading_a_small_input_splits_its_copies(spark, store):
+    value = F.when(F.col("id") % 10 == 0, F.xxhash64("id")).otherwise(7).alias("value")
+    rows = store(spark.range(0, 400_000, 1, 1).select(value))
+    sizes = [size for _, size in spread(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= min(spark.sparkContext.defaultParallelism, 8)
+    assert sum(sizes) == 400_000 and max(sizes) < 1.2 * min(sizes)
+
+
 def test_running_totals_carry_over_ranges_within_their_group(spark, as_if_large):
     rows = spark.range(900).select((F.col("id") >= 800).alias("group"), "id", F.lit(2).alias("n"))
     totals = ordering.running_totals(rows, ["group"], "id", ["n"])

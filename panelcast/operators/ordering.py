@@ -17,7 +17,7 @@ from panelcast.sources.workspace import stage
 SINGLE_SORT_ROW_LIMIT = 250_000
 
 
-def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Sort the rows into ranges numbered by ``range_no``; the caller must store the result.
 
     Equal rows are told apart by the partition they came from. That splits a large group of copies
@@ -39,7 +39,7 @@ def with_positions(
     if max_rows <= SINGLE_SORT_ROW_LIMIT:
         return rows.repartition(1).sortWithinPartitions(*order_by).withColumn(name, serial)
 
-    ranged = stage(_in_ranges(rows, order_by).withColumn(name, serial))
+    ranged = stage(in_ranges(rows, order_by).withColumn(name, serial))
     ranges = sorted(ranged.groupBy("range_no").agg(F.min(name), F.count("*")).collect())
     starts = accumulate((size for _, _, size in ranges), initial=0)
     shifts = small_table(
@@ -53,7 +53,7 @@ def with_positions(
 
 def with_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     """Add a fixed ``range_no`` that never falls along ``order_by``."""
-    return stage(_in_ranges(rows, order_by))
+    return stage(in_ranges(rows, order_by))
 
 
 def totals_over_ranges(

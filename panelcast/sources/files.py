@@ -6,32 +6,33 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and its form of that path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with the scheme of the file system that holds it."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     system.mkdirs(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without those that Spark treats as hidden."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -40,29 +41,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source`` to ``target``, which must not exist yet."""
-    system, destination = _resolve(spark, target)
+    system, destination = resolve(spark, target)
     if system.exists(destination):
         raise FileExistsError(f"{target} already exists; is another writer running?")
     system.mkdirs(destination.getParent())
-    if not system.rename(_resolve(spark, source)[1], destination):
+    if not system.rename(resolve(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_record(spark: SparkSession, path: str, record: dict) -> None:
-    """Create a one-line JSON file that appears complete or not at all."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears complete or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
-    system, location = _resolve(spark, draft)
+    system, location = resolve(spark, draft)
     stream = system.create(location, False)
     try:
-        stream.write(json.dumps(record).encode() + b"\n")
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_record(spark: SparkSession, path: str, record: dict) -> None:
+    """Create a one-line JSON file that appears complete or not at all."""
+    write_bytes(spark, path, json.dumps(record).encode() + b"\n")
+
+
 def read_record(spark: SparkSession, path: str) -> dict:
     """Read a file made by :func:`write_record`."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.open(location)
     try:
         return json.loads(bytes(stream.readAllBytes()))

@@ -39,6 +39,15 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's distinct values in ascending order, and their bounds."""
+    values = values.copy()
+    for low, high in pairwise(bounds.tolist()):
+        values[low:high].sort()
+    firsts = run_bounds(values, rows_of(bounds))[:-1]
+    return values[firsts], np.searchsorted(firsts, bounds)
+
+
 def merge_ranges(
     starts: np.ndarray, ends: np.ndarray, touching: bool = True
 ) -> tuple[np.ndarray, np.ndarray]:

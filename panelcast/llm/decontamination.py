@@ -21,13 +21,12 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import InvalidSettingError
 from panelcast.llm.arrays import expand, list_column, merge_ranges, run_bounds
-from panelcast.llm.documents import bytes_outside, like_input
+from panelcast.llm.documents import SPANS, bytes_outside, like_input
 from panelcast.llm.scratch import keep
 from panelcast.llm.tasks import Columns, annotate
 from panelcast.llm.words import NON_ALPHANUMERIC, ODD_MULTIPLIER, Words, window_hashes
 
-_SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
-_HIT_SCHEMA = f"n_words BIGINT, n_hit BIGINT, hit_spans {_SPANS}, item_ids ARRAY<BIGINT>"
+_HIT_SCHEMA = f"n_words BIGINT, n_hit BIGINT, hit_spans {SPANS}, item_ids ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -156,7 +155,7 @@ def find_contamination(
     table gives an empty result.
     """
     marked = docs.withColumns(
-        {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("ARRAY<BIGINT>")}
+        {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("ARRAY<BIGINT>")}
     )
     for part, index in enumerate(_broadcast_parts(benchmark, overlap)):
         so_far = keep(marked) if part else marked

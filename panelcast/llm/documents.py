@@ -14,6 +14,9 @@ TABLE_SCHEMAS = {
     "benchmark": "item_id BIGINT, text STRING",
 }
 
+# Half-open ranges of a text's UTF-8 bytes.
+SPANS = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one corpus table with its declared schema, shared among the cores if it is small."""

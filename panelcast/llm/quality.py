@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.documents import let, like_input
 from panelcast.llm.tasks import with_fields
+from panelcast.llm.words import WORD
 
-WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
 # A mark that ends a sentence or leads into a list, in Latin, Indic, Arabic and East Asian scripts.

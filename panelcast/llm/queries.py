@@ -1,13 +1,18 @@
 """Ready-made corpus jobs. Each reads whole tables from ``data_dir`` and reports on every row."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontamination import find_contamination
 from panelcast.llm.documents import read_corpus_table
+from panelcast.llm.extraction import extract_main_text
+from panelcast.llm.jaccard import Similarity, similarity_groups
 from panelcast.llm.licences import scan_licences
 from panelcast.llm.packing import pack_pieces
+from panelcast.llm.pii import find_personal_data
+from panelcast.llm.pii_patterns import BASE_KINDS
 from panelcast.llm.quality import LINE_RULES, judge_quality
+from panelcast.llm.repeats import RepeatSearch, remove_repeats
 from panelcast.llm.token_counts import count_tokens
 from panelcast.llm.token_files import write_token_files
 from panelcast.llm.tokenizing import tokenizer_path
@@ -39,6 +44,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under a Jaccard index of 0.85 or more on four-word shingles."""
+    return similarity_groups(_documents(spark, data_dir), Similarity(shingle_words=4, percent=85))
+
+
 def token_file_index(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +66,17 @@ def token_file_index(
     return written.documents().select("doc_id", "start", "n_tokens", checksum)
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to 50-byte strings of earlier ones, and a digest of what is left."""
+    return remove_repeats(_documents(spark, data_dir), RepeatSearch(min_bytes=50)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of the benchmark, and whose."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
@@ -80,6 +101,31 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def _listed(spans: Column) -> Column:
+    described = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+    return F.array_join(described, ",")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and digest of pattern matches, and all its spans of personal data."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("pii_spans", lambda span: span["kind"].isin(*kinds))
+
+    return find_personal_data(_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(_listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        _listed(F.col("pii_spans")).alias("spans"),
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the site's furniture."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", "n_chars")
+
+
 def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document is, or states in one of its lines."""
     return scan_licences(_documents(spark, data_dir))

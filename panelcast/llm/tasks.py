@@ -115,7 +115,11 @@ def map_groups(
 ) -> DataFrame:
     """Pass each group to ``function`` whole. The caller must have bounded the groups' sizes."""
     build = _batch_builder(rows.sparkSession, schema)
-    return rows.groupBy(key).applyInArrow(lambda group: _table(build, function(group)), schema)
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(build, function(pa.Table.from_batches(batches)))
+
+    return rows.groupBy(key).applyInArrow(whole, schema)
 
 
 def map_cogroups(
@@ -127,10 +131,9 @@ def map_cogroups(
 ) -> DataFrame:
     """:func:`map_groups` for the rows of two tables that share a key."""
     build = _batch_builder(left.sparkSession, schema)
-    groups = left.groupBy(key).cogroup(right.groupBy(key))
-    return groups.applyInArrow(lambda one, other: _table(build, function(one, other)), schema)
 
+    def paired(one: pa.Table, other: pa.Table) -> pa.Table:
+        batches = [build(part) for part in function(one, other)]
+        return pa.Table.from_batches(batches) if batches else pa.table({})
 
-def _table(build: Callable[[Columns], pa.RecordBatch], parts: Iterable[Columns]) -> pa.Table:
-    batches = [build(part) for part in parts]
-    return pa.Table.from_batches(batches) if batches else pa.table({})
+    return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(paired, schema)

@@ -14,6 +14,9 @@ from panelcast.llm.arrays import binary_column, bounds_of, flat_values
 WHITE_SPACE = b"\t\n\v\f\r "
 NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+# What lies between WHITE_SPACE, as a regular expression for Spark.
+WORD = r"[^\x20\x09-\x0D]+"
+
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 

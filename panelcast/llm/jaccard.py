@@ -185,9 +185,9 @@ def _components(profiles: DataFrame, similarity: Similarity, scratch: Scratch) -
     """The components of all links, found without listing the pairs inside any component.
 
     In each bucket of texts that share a prefix shingle, the outsiders are compared first with the
-    centre and then, in growing waves, with all other members. Most near copies link at once and
-    cease to be outsiders. Of two texts that end up apart, one has been an outsider throughout, so
-    the two have been compared and no link is lost.
+    centre and then, in waves, with more and more members. Most near copies link at once and cease to
+    be outsiders. A bucket's last wave takes in all its members, and of any two that are still apart
+    one is an outsider, so no link is lost.
     """
     labels = small_table(profiles.sparkSession, [], "node BIGINT, component BIGINT")
     turn = F.pmod(F.xxhash64("text_no"), F.lit(2**32)) / 2**32 * F.col("n_members")
@@ -201,7 +201,7 @@ def _components(profiles: DataFrame, similarity: Similarity, scratch: Scratch) -
         outsiders = members.where("is_outsider")
         if outsiders.isEmpty():
             return labels
-        is_due = ~is_centre & (turn >= done) & (turn < WAVE_GROWTH**wave) if wave else is_centre
+        is_due = turn < WAVE_GROWTH**wave if wave else is_centre
         pairs = scratch.store(_candidates(outsiders, members.where(is_due), apart, similarity))
         if not pairs.isEmpty():
             found.append(scratch.store(_links(pairs, profiles, similarity).select("left", "right")))

@@ -70,6 +70,11 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(actual, expected)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 @contextmanager
 def session_settings(spark, settings: dict[str, str]):
     """Change settings of the shared session for the length of a block."""

@@ -1,8 +1,11 @@
 """The published table of the newest forecast per store, department and week."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.errors import PanelcastError
 from panelcast.operators.pairing import usable_forecasts
 from panelcast.operators.revisions import apply_run
 from panelcast.sources.stored_table import StoredTable
@@ -18,20 +21,42 @@ def published_forecasts(spark: SparkSession, job_folder: str) -> StoredTable:
     return StoredTable(spark, f"{job_folder}/latest_forecasts", PUBLISHED_SCHEMA)
 
 
+def _run(usable: DataFrame, issued_on: str) -> DataFrame:
+    return usable.where(F.col("issued_on") == F.lit(issued_on).cast("date"))
+
+
+def _rebuild(table: StoredTable, usable: DataFrame, digests: dict, merged: dict) -> None:
+    """Make the periods of the corrected runs anew, in one step, from all runs merged into them."""
+    periods = set()
+    for issued_on, note in merged.items():
+        if note["digest"] != digests.get(issued_on, note["digest"]):
+            now = table.periods_of(_run(usable, issued_on))
+            periods.update(note["periods"], now)
+            note.update(digest=digests[issued_on], periods=sorted(now))
+    needed = [issued_on for issued_on, note in merged.items() if periods & set(note["periods"])]
+    if missing := sorted(set(needed) - set(digests)):
+        raise PanelcastError(f"correcting a run needs the runs it overlaps: {', '.join(missing)}")
+    if periods:
+        runs = (_run(usable, issued_on) for issued_on in needed)
+        table.replace(reduce(apply_run, runs, table.read(())), periods, runs=merged)
+
+
 def publish_runs(forecasts: DataFrame, job_folder: str) -> DataFrame:
     """Merge the runs one by one and return the published table.
 
-    A run becomes visible together with a note of its content's hash. A rerun skips the runs that
-    were merged as they now are, and merges again one whose rows have changed since.
+    A run becomes visible together with a note of its content's hash, and a rerun skips the runs
+    that were merged as they now are. A run whose rows have changed takes the place of its earlier
+    form. The runs that it overlaps must then be given too, or the correction is refused.
     """
     table = published_forecasts(forecasts.sparkSession, job_folder)
     usable = usable_forecasts(forecasts)
-    content = F.sum(F.xxhash64(*usable.columns).cast("decimal(38, 0)")).cast("string")
-    runs = usable.groupBy(F.col("issued_on").cast("string")).agg(content)
-    merged = table.notes().get("merged_runs", {})
-    for issued_on, digest in sorted(runs.collect()):
-        if merged.get(issued_on) != digest:
-            merged[issued_on] = digest
-            run = usable.where(F.col("issued_on") == F.lit(issued_on).cast("date"))
-            table.merge(run, apply_run, merged_runs=merged)
+    content = F.sum(F.xxhash64(*forecasts.columns).cast("decimal(38, 0)")).cast("string")
+    digests = dict(forecasts.groupBy(F.col("issued_on").cast("string")).agg(content).collect())
+    merged = table.notes().get("runs", {})
+    _rebuild(table, usable, digests, merged)
+    for issued_on in sorted(digests.keys() - merged.keys()):
+        run = _run(usable, issued_on)
+        periods = table.periods_of(run)
+        merged[issued_on] = {"digest": digests[issued_on], "periods": sorted(periods)}
+        table.replace(apply_run(table.read(periods), run), periods, runs=merged)
     return table.read()

@@ -20,7 +20,9 @@ from panelcast.sources import files
 from panelcast.sources.tables import small_table
 
 UNDATED = "undated"
+# When appends have left a period with this many small parts, these are gathered into one.
 MOST_PARTS_PER_PERIOD = 64
+GATHERED = "data/gathered-"
 
 
 def _record_path(folder: str, version: int) -> str:
@@ -90,15 +92,17 @@ class StoredTable:
 
     def read(self, periods: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all periods or only of those given."""
-        paths = [
-            f"{self.folder}/{part}/period={period}"
-            for period, parts in self._parts().items()
-            if periods is None or period in periods
-            for part in parts
-        ]
-        if not paths:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        parts = self._parts()
+        return self._read(parts if periods is None else {p: parts.get(p, []) for p in periods})
+
+    def absent(self, rows: DataFrame, id_column: str, periods: Collection[str]) -> DataFrame:
+        """The distinct rows whose id is not in the given periods yet.
+
+        The stored ids are first cut down to those of the rows, so a few rows shuffle none of them.
+        """
+        distinct = rows.distinct()
+        known = self.read(periods).join(distinct, id_column, "semi")
+        return distinct.join(known, id_column, "anti")
 
     def replace(self, rows: DataFrame, periods: Collection[str] | None = None, **notes) -> None:
         """Put ``rows`` in the place of the given periods, or of the whole table."""
@@ -108,21 +112,20 @@ class StoredTable:
             for period, parts in current.get("periods", {}).items()
             if periods is not None and period not in periods
         }
-        part = f"data/{uuid4().hex}"
-        for period in self._write(rows, f"{self.folder}/{part}"):
-            listing[period] = [*listing.get(period, []), part]
-        record = {"periods": listing, "notes": {**current.get("notes", {}), **notes}}
-        publish_record(self.spark, self.folder, record, follows=current)
+        self._publish(self._with_part(listing, rows), notes, current)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows. Only a period that many appends have left in pieces is rewritten."""
-        scattered = {
-            period for period, parts in self._parts().items() if len(parts) >= MOST_PARTS_PER_PERIOD
-        }
+        """Add rows. Small parts are gathered now and then, which rewrites each row at most once."""
+        current = newest_record(self.spark, self.folder)
+        listing, scattered = dict(current.get("periods", {})), {}
+        for period, parts in listing.items():
+            small = [part for part in parts if not part.startswith(GATHERED)]
+            if len(small) >= MOST_PARTS_PER_PERIOD:
+                scattered[period] = small
+                listing[period] = [part for part in parts if part.startswith(GATHERED)]
         if scattered:
-            stored = self.read(scattered)
-            rows = stored.union(rows.select(*stored.columns))
-        self.replace(rows, scattered, **notes)
+            listing = self._with_part(listing, self._read(scattered), GATHERED)
+        self._publish(self._with_part(listing, rows), notes, current)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a stream's micro-batch, unless it is being replayed and was added before."""
@@ -155,9 +158,25 @@ class StoredTable:
         number = period_number(self.date_column, self.period_days)
         return F.coalesce(number.cast("string"), F.lit(UNDATED))
 
-    def _write(self, rows: DataFrame, path: str) -> list[str]:
-        """Write the rows and name their periods. Rebalancing splits a large period over tasks."""
-        columns = StructType.fromDDL(self.schema).names
+    def _read(self, listing: Mapping[str, list[str]]) -> DataFrame:
+        paths = [
+            f"{self.folder}/{part}/period={period}"
+            for period, parts in listing.items()
+            for part in parts
+        ]
+        if not paths:
+            return small_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _with_part(self, listing: dict, rows: DataFrame, prefix: str = "data/") -> dict:
+        """Write and list the rows as a new part. Rebalancing splits a large period over tasks."""
+        part, columns = f"{prefix}{uuid4().hex}", StructType.fromDDL(self.schema).names
         laid_out = rows.select(*columns, self._period().alias("period")).hint("rebalance", "period")
-        laid_out.write.partitionBy("period").parquet(path)
-        return [name.removeprefix("period=") for name in files.list_names(self.spark, path)]
+        laid_out.write.partitionBy("period").parquet(f"{self.folder}/{part}")
+        names = files.list_names(self.spark, f"{self.folder}/{part}")
+        periods = (name.removeprefix("period=") for name in names)
+        return listing | {period: [*listing.get(period, []), part] for period in periods}
+
+    def _publish(self, listing: dict, notes: dict, current: dict) -> None:
+        record = {"periods": listing, "notes": {**current.get("notes", {}), **notes}}
+        publish_record(self.spark, self.folder, record, follows=current)

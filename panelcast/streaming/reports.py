@@ -6,11 +6,12 @@ state. A report's copies and corrections share its week, so a batch reads only t
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.dates import utc_day
+from panelcast.functions.dates import period_number, utc_day
 from panelcast.operators.joins import covariate_means, join_stores, lookup
 from panelcast.operators.pairing import usable_forecasts
 from panelcast.operators.revisions import REPORT_ORDER, current_reports
@@ -20,6 +21,7 @@ from panelcast.sources.stored_table import StoredTable
 from panelcast.streaming.runner import StreamJob
 
 STORE_WEEK = ("store_id", "week_date")
+QUARTER_WEEKS = 13
 
 REPORT_SCHEMA = TABLE_SCHEMAS["sales_reports"]
 ENRICHED_SCHEMA = (
@@ -43,20 +45,10 @@ DELAYS_SCHEMA = (
 )
 
 
-def _not_yet_in(table: StoredTable, batch: DataFrame) -> tuple[DataFrame, set[str]]:
-    """The batch's distinct reports that the table lacks, and all periods the batch touches.
-
-    The stored ids are first cut down to the batch's, so a small batch shuffles none of them.
-    """
-    periods, reports = table.periods_of(batch), batch.distinct()
-    known = table.read(periods).join(reports, "report_id", "semi")
-    return reports.join(known, "report_id", "anti"), periods
-
-
 def _record(received: StoredTable, batch: DataFrame) -> set[str]:
     """Add the batch's new reports to ``received`` and name the periods to recompute."""
-    new, periods = _not_yet_in(received, batch)
-    received.append(new)
+    periods = received.periods_of(batch)
+    received.append(received.absent(batch, "report_id", periods))
     return periods
 
 
@@ -81,7 +73,8 @@ def enrich_reports(
     enriched = StoredTable(reports.sparkSession, f"{job_folder}/enriched_reports", ENRICHED_SCHEMA)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        new, periods = _not_yet_in(enriched, batch)
+        periods = enriched.periods_of(batch)
+        new = enriched.absent(batch, "report_id", periods)
         means = covariate_means(covariates.where(enriched.falls_in(periods)))
         joined = lookup(new, means.withColumn("has_covariates", F.lit(True)), COVARIATE_KEY)
         enriched.append(join_stores(joined.fillna(False, "has_covariates"), stores))
@@ -131,6 +124,14 @@ def _error_sums(current: DataFrame, forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _quarter_sums(error_sums: DataFrame) -> DataFrame:
+    """The sums per store and quarter, dated by their latest week."""
+    sums = (F.sum(name).alias(name) for name in error_sums.drop(*STORE_WEEK).columns)
+    quarter = period_number("week_date", 7 * QUARTER_WEEKS)
+    latest = F.max("week_date").alias("week_date")
+    return error_sums.groupBy("store_id", quarter).agg(latest, *sums).select(*error_sums.columns)
+
+
 def _store_accuracy(error_sums: DataFrame) -> DataFrame:
     n_pairs = F.sum("n_pairs")
     return error_sums.groupBy("store_id").agg(
@@ -142,15 +143,31 @@ def _store_accuracy(error_sums: DataFrame) -> DataFrame:
     )
 
 
+def _roll_up(
+    summary: StoredTable,
+    periods: set[str] | None,
+    stores: DataFrame,
+    finer: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Summarise some stores anew from ``finer`` sums, and keep the other stores' rows."""
+    fresh = summarise(finer.join(stores, "store_id", "semi"))
+    kept = summary.read(periods).join(stores, "store_id", "anti")
+    summary.replace(kept.unionByName(fresh), periods)
+
+
 def forecast_accuracy(reports: DataFrame, forecasts: DataFrame, job_folder: str) -> StreamJob:
     """Keep each store's forecast accuracy against its current reports.
 
     Errors are kept as sums per store and week. Recomputing a touched week's sums is what withdraws
-    the errors of a report that has been corrected.
+    the errors of a report that has been corrected. Sums per store and quarter stand between those
+    and the result, so a batch reads only the weeks of its own quarters and recomputes only its own
+    stores.
     """
     spark = reports.sparkSession
     received = StoredTable(spark, f"{job_folder}/received_reports", REPORT_SCHEMA)
     sums = StoredTable(spark, f"{job_folder}/error_sums", ERROR_SUMS_SCHEMA)
+    quarters = replace(sums, folder=f"{job_folder}/quarter_sums", period_days=7 * QUARTER_WEEKS)
     accuracy = StoredTable(spark, f"{job_folder}/accuracy", ACCURACY_SCHEMA, date_column=None)
 
     def summarise(rows: DataFrame, periods: set[str]) -> DataFrame:
@@ -158,7 +175,10 @@ def forecast_accuracy(reports: DataFrame, forecasts: DataFrame, job_folder: str)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         _refresh_store_weeks(sums, received, batch, summarise)
-        accuracy.replace(_store_accuracy(sums.read()))
+        stores, touched = batch.select("store_id").distinct(), quarters.periods_of(batch)
+        weeks = {week for week in sums.periods() if str(int(week) // QUARTER_WEEKS) in touched}
+        _roll_up(quarters, touched, stores, sums.read(weeks), _quarter_sums)
+        _roll_up(accuracy, None, stores, quarters.read(), _store_accuracy)
 
     return StreamJob(usable_sales(reports), apply_batch, accuracy)
 

@@ -21,10 +21,10 @@ def quarantined_lines(spark: SparkSession, job_folder: str) -> StoredTable:
     return StoredTable(spark, folder, csv_inputs.REJECT_SCHEMA, date_column=None)
 
 
-def _judged_lines(raw_lines: DataFrame) -> DataFrame:
+def _judged_lines(raw_lines: DataFrame, date_format: str | None) -> DataFrame:
     """Typed sales lines. The rejected and incomplete ones keep their text and have a ``reason``."""
     lines = csv_inputs.data_lines_of_files(raw_lines).where(F.col("file_kind") == "train")
-    parsed = csv_inputs.parse_lines(lines)
+    parsed = csv_inputs.parse_lines(lines, date_format)
     reason = F.coalesce("reason", F.when(~is_usable(parsed), "missing_value"))
     return (
         parsed.withColumn("reason", reason)
@@ -42,6 +42,7 @@ def ingest_sales_files(
     landing_folder: str,
     job_folder: str,
     batch_bytes: int = DEFAULT_BATCH_BYTES,
+    date_format: str | None = None,
 ) -> StreamJob:
     """Keep one figure per store, department and week, from the latest ``train`` file by id."""
     figures = StoredTable(spark, f"{job_folder}/figures", FIGURES_SCHEMA, period_days=28)
@@ -49,7 +50,7 @@ def ingest_sales_files(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         refused = F.col("reason").isNotNull()
-        lines = _judged_lines(batch).persist()
+        lines = _judged_lines(batch, date_format).persist()
         try:
             figures.merge(lines.where(~refused), _keep_latest)
             rejects.append_batch(lines.where(refused), batch_id)

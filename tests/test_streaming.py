@@ -80,6 +80,31 @@ def test_a_stop_between_two_tables_is_repaired(spark, awkward_dir, tmp_path, mon
     assert_matches_sql(job.catch_up(), streams_sql.STREAM_WEEKLY_TOTALS_SQL, awkward_dir)
 
 
+def test_one_report_reads_the_error_sums_of_its_own_quarter_only(spark, tmp_path, monkeypatch):
+    figures = [(store, 1, samples.friday(13 * quarter)) for store in (1, 2) for quarter in range(4)]
+    forecasts = [(*figure, False, samples.friday(-1), 10.0, 10.0) for figure in figures]
+    sent = [(n, *figure, 9.0, False, samples.instant(0)) for n, figure in enumerate(figures)]
+    batch = samples.table(spark, "sales_reports", sent)
+    job = reports.forecast_accuracy(
+        batch, samples.table(spark, "issued_forecasts", forecasts), str(tmp_path)
+    )
+    job.apply_batch(batch, 0)
+    paths, read = set(), StoredTable.read
+
+    def noting(*arguments):
+        rows = read(*arguments)
+        paths.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(StoredTable, "read", noting)
+    correction = (99, *figures[0], 5.0, False, samples.instant(1))
+    job.apply_batch(samples.table(spark, "sales_reports", [correction]), 1)
+    assert len({Path(path).parent.name for path in paths if "/error_sums/" in path}) == 1
+    assert_same_rows(
+        job.result.read().select("store_id", "n_pairs", "mae"), [(1, 4, 2.0), (2, 4, 1.0)]
+    )
+
+
 def test_a_running_job_picks_up_new_files(spark, awkward_dir, tmp_path):
     deliver(tmp_path, "sales_reports", 0)
     feed = stream_table(spark, str(tmp_path), "sales_reports")

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast.errors import PanelcastError
 from panelcast.operators import validation
 from panelcast.plans.feature_store import FeatureStore
-from panelcast.plans.history import merge_reports, stored_history
+from panelcast.plans.history import merge_reports, quarantined_reports, stored_history
 from panelcast.plans.publishing import publish_runs, published_forecasts
 from panelcast.queries import upkeep_sql
 from panelcast.queries.presets import TRAINING_TABLES
@@ -58,10 +59,35 @@ def test_a_merge_rewrites_only_the_periods_it_touches(spark, planted_dir, tmp_pa
     assert len({Path(path).parent.name for path in set(before) ^ set(after)}) == 1
     (superseded,) = stored_history(spark, str(tmp_path)).superseded_folders()
     assert {path for path in before if superseded in path} == set(before) - set(after)
-    refused = spark.read.parquet(f"{tmp_path}/quarantine/reports")
+    refused = quarantined_reports(spark, str(tmp_path)).read()
     assert_same_rows(refused.select("report_id", "reason"), [(2, "non_finite_amount")])
 
 
+def test_the_quarantine_holds_each_bad_report_of_every_batch_once(spark, tmp_path):
+    amounts = {1: (friday(0), NAN), 2: (friday(0), 5.0), 3: (None, 5.0)}
+    for ids in ([1, 1], [2], [1, 3], [3]):
+        batch = table(
+            spark, "sales_reports", [(n, 1, 1, *amounts[n], False, instant(0)) for n in ids]
+        )
+        merge_reports(table(spark, "sales_history"), batch, str(tmp_path))
+    refused = quarantined_reports(spark, str(tmp_path)).read().select("report_id", "reason")
+    assert_same_rows(refused, [(1, "non_finite_amount"), (3, "missing_value")])
+
+
+def test_a_corrected_run_replaces_its_earlier_form_or_is_refused(spark, tmp_path):
+    def publish(*outputs):
+        rows = [(1, 1, friday(week), False, friday(run), x, x) for run, week, x in outputs]
+        published = publish_runs(table(spark, "issued_forecasts", rows), str(tmp_path))
+        return published.select("week_date", "prediction", "previous_prediction")
+
+    older = (0, 5, 70.0)
+    publish(older, (1, 5, 100.0), (1, 9, 1.0))
+    with pytest.raises(PanelcastError, match=str(friday(0))):
+        publish((1, 5, 50.0))
+    assert_same_rows(publish(older, (1, 5, 50.0)), [(friday(5), 50.0, 70.0)])
+    assert_same_rows(publish(older, (1, 5, NAN)), [(friday(5), 70.0, None)])
+
+
 def test_publishing_survives_any_order_and_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
     forecasts, folder = read_table(spark, awkward_dir, "issued_forecasts"), str(tmp_path)
     part_of_the_newest = forecasts.where(F.col("issued_on") > friday(0)).where("store_id = 10")
@@ -124,13 +150,15 @@ def test_the_newest_of_many_records_is_found(spark, tmp_path):
         stored_table.publish_record(spark, str(tmp_path), {}, follows=newest)
 
 
-def test_many_appends_are_gathered_without_losing_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MOST_PARTS_PER_PERIOD", 2)
+def test_many_appends_are_gathered_once_without_losing_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_PARTS_PER_PERIOD", 4)
     stored = stored_table.StoredTable(spark, str(tmp_path), "id BIGINT", date_column=None)
-    for batch_id in (0, 1, 1, 2):
-        stored.append_batch(spark.range(batch_id, batch_id + 1), batch_id)
-    assert_same_rows(stored.read(), [(0,), (1,), (2,)])
-    assert len(stored.read().inputFiles()) == 1
+    for batch_id in (0, *range(21)):
+        stored.append_batch(spark.range(batch_id, batch_id + 1, numPartitions=1), batch_id)
+    assert_same_rows(stored.read(), [(n,) for n in range(21)])
+    assert len(stored.read().inputFiles()) == 5 + 1
+    ever_written = spark.read.parquet(f"{tmp_path}/data", recursiveFileLookup=True)
+    assert ever_written.count() == 21 + 20
 
 
 def test_a_failed_write_leaves_the_earlier_output_and_its_neighbours(spark, tmp_path):

@@ -12,7 +12,6 @@ from panelcast.operators.features import screen_requests
 from panelcast.operators.joins import lookup
 from panelcast.operators.screening import is_complete, usable_sales
 from panelcast.schemas import COVARIATE_KEY, SERIES_KEY
-from panelcast.sources.workspace import stage
 
 
 def covariate_matches(batches: Mapping[str, DataFrame], covariates: DataFrame) -> DataFrame:
@@ -127,25 +126,3 @@ def batch_statistic_skew(sales: DataFrame, requests: DataFrame, stores: DataFram
         "batch_size",
         (~(same_type & same_size)).alias("differs"),
     )
-
-
-def sales_outliers(sales: DataFrame, deviations: float = 6.0, fewest_others: int = 8) -> DataFrame:
-    """The usable sales that lie far from the other sales of their series and holiday flag.
-
-    A sale is measured against the mean and standard deviation of the others, so that an outsized
-    amount cannot hide by inflating them. ``excess`` is the amount less the others' mean.
-    """
-    usable, group = usable_sales(sales), [*SERIES_KEY, "is_holiday"]
-    amount, n_others = F.col("weekly_sales"), F.col("n_others")
-    moments = usable.groupBy(*group).agg(
-        (F.count("*") - 1).alias("n_others"),
-        F.avg(amount).alias("mean"),
-        F.regr_sxx(amount, amount).alias("spread"),
-        (F.min(amount) < F.max(amount)).alias("varies"),
-    )
-    testable = stage(moments.where(F.col("varies") & (n_others >= fewest_others)))
-    deviation = amount - F.col("mean")
-    excess = deviation * (n_others + 1) / n_others
-    others_variance = (F.col("spread") - excess * deviation) / n_others
-    outliers = lookup(usable, testable, group).where(excess**2 > deviations**2 * others_variance)
-    return outliers.select(*usable.columns, n_others, excess.alias("excess"))

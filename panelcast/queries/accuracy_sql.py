@@ -94,3 +94,44 @@ SELECT dept_id, count(*) AS n_pairs, w AS best_weight,
        sqrt(avg(error * error)) AS rmse_equal
 FROM pairs JOIN weights USING (dept_id) GROUP BY dept_id, w
 """
+
+APPROX_ERROR_QUANTILES_SQL = f"""
+WITH {PAIRS}, sorted AS (
+    SELECT dept_id, weeks_ahead, count(*) AS n_pairs, list_sort(list(y - prediction)) AS residuals
+    FROM pairs GROUP BY ALL
+)
+SELECT dept_id, weeks_ahead, percent_point, n_pairs,
+       residuals[(percent_point * n_pairs + 99) // 100] AS residual_quantile
+FROM (SELECT *, unnest([5, 50, 95]) AS percent_point FROM sorted)
+"""
+
+INTERVAL_COVERAGE_SQL = f"""
+WITH {USABLE_FORECASTS}, pairs AS (
+    SELECT issued_on, dept_id, week_date, ceil((week_date - issued_on) / 7)::INT AS weeks_ahead,
+           weekly_sales - forecast AS residual
+    FROM (SELECT issued_on, store_id, dept_id, week_date, max(prediction) AS forecast
+          FROM usable_forecasts GROUP BY ALL)
+    JOIN sales_history USING (store_id, dept_id, week_date)
+    WHERE isfinite(weekly_sales)
+), pools AS (
+    SELECT c.issued_on, c.dept_id, c.weeks_ahead,
+           list(e.residual) FILTER (e.dept_id = c.dept_id) AS own,
+           list(e.residual) FILTER (e.residual IS NOT NULL) AS everyone
+    FROM (SELECT DISTINCT issued_on, dept_id, weeks_ahead FROM pairs) c
+    LEFT JOIN pairs e
+        ON e.weeks_ahead = c.weeks_ahead AND greatest(e.issued_on, e.week_date) < c.issued_on
+    GROUP BY ALL
+), offsets AS (
+    SELECT issued_on, dept_id, weeks_ahead, if(len(own) >= 20, 'dept', 'all') AS basis,
+           list_sort(if(basis = 'dept', own, everyone)) AS earlier,
+           coalesce(len(earlier), 0) AS n_earlier,
+           earlier[(5 * n_earlier + 99) // 100] AS lower_offset,
+           earlier[(95 * n_earlier + 99) // 100] AS upper_offset
+    FROM pools
+)
+SELECT *, 1 - (n_below + n_above) / n_pairs AS coverage FROM (
+    SELECT issued_on, dept_id, weeks_ahead, count(*) AS n_pairs, basis, n_earlier, lower_offset,
+           upper_offset, sum((residual < lower_offset)::INT)::BIGINT AS n_below,
+           sum((residual > upper_offset)::INT)::BIGINT AS n_above
+    FROM pairs JOIN offsets USING (issued_on, dept_id, weeks_ahead) GROUP BY ALL)
+"""

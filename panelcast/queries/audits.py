@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import audits, validation
+from panelcast.operators import audits, outliers, validation
 from panelcast.sources.outputs import write_table
 from panelcast.sources.tables import read_table, read_tables
 from panelcast.sources.workspace import folder_for
@@ -40,5 +40,5 @@ def batch_statistic_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amounts over six deviations off their series, which would dominate a squared error."""
-    return audits.sales_outliers(read_table(spark, data_dir, "sales_history"))
+    """Amounts over six deviations off their peers, which would dominate a squared error."""
+    return outliers.sales_outliers(read_table(spark, data_dir, "sales_history"))

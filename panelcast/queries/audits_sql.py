@@ -106,13 +106,24 @@ GROUP BY ALL
 """
 
 SALES_OUTLIERS_SQL = f"""
-WITH {USABLE}
-SELECT *, count(*) OVER other_sales AS n_others,
-       weekly_sales - avg(weekly_sales) OVER other_sales AS excess
-FROM usable
-WINDOW other_sales AS (
-    PARTITION BY store_id, dept_id, is_holiday
-    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
-QUALIFY n_others >= 8 AND abs(excess) > 6 * stddev_pop(weekly_sales) OVER other_sales
-    AND count(DISTINCT weekly_sales) OVER (PARTITION BY store_id, dept_id, is_holiday) > 1
+WITH {USABLE}, memberships AS (
+    SELECT *, ['series_and_holiday', 'series', 'dept', 'chain'][width] AS basis,
+           [dept_id, store_id, is_holiday::BIGINT][:4 - width] AS peers
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS width FROM (SELECT DISTINCT * FROM usable))
+), centred AS (
+    SELECT *, weekly_sales - middle AS excess
+    FROM memberships JOIN (
+        SELECT peers, count(*) AS n_peers, quantile_disc(weekly_sales, 0.5) AS middle
+        FROM memberships GROUP BY peers) USING (peers)
+), judged AS (
+    SELECT * FROM centred JOIN (
+        SELECT peers, 1.4826 * quantile_disc(abs(excess), 0.5) AS deviation
+        FROM centred GROUP BY peers) USING (peers)
+    WHERE n_peers >= 9 OR basis = 'chain'
+    QUALIFY width = min(width) OVER (
+        PARTITION BY store_id, dept_id, week_date, weekly_sales, is_holiday)
+)
+SELECT usable.*, basis, n_peers, excess
+FROM usable JOIN judged USING (store_id, dept_id, week_date, weekly_sales, is_holiday)
+WHERE abs(excess) > 6 * greatest(deviation, 0.01 * abs(middle))
 """

@@ -5,7 +5,7 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from panelcast.operators import pairing
+from panelcast.operators import pairing, residuals
 from panelcast.operators.accuracy import evaluate_rows
 from panelcast.queries import accuracy, accuracy_sql, insights
 from panelcast.queries.features_sql import TRAINING_FEATURES_SQL
@@ -109,9 +109,27 @@ def test_residual_quantiles_are_within_their_rank_error(spark, request, tables):
     estimates = accuracy.approx_error_quantiles(spark, folder).collect()
     assert len(estimates) == 3 * len(groups)
     for row in estimates:
-        residuals = groups[row.dept_id, row.weeks_ahead]
-        assert row.n_pairs == len(residuals)
-        assert_is_quantile(row.residual_quantile, row.percent_point, residuals)
+        ascending = groups[row.dept_id, row.weeks_ahead]
+        assert row.n_pairs == len(ascending)
+        assert_is_quantile(row.residual_quantile, row.percent_point, ascending)
+
+
+def test_residual_quantiles_of_crowded_keys_cost_rows_not_pairs(spark, tmp_path, monkeypatch):
+    draw, keys = random.Random(2).gauss, [(store, store % 2) for store in range(3)] * 1200
+    sales = [(*key, friday(0), draw(100, 30), False) for key in [*keys, (9, 9)]]
+    forecasts = [(*key, friday(0), False, friday(-1), draw(90, 9), 0.0) for key in [*keys, (9, 9)]]
+    folder = write_tables(tmp_path, sales_history=sales, issued_forecasts=forecasts)
+    sorted_blocks, brackets = [], residuals._brackets
+
+    def counting(blocks, percent_points):
+        sorted_blocks.append(dict(blocks.groupBy("dept_id").count().collect()))
+        return brackets(blocks, percent_points)
+
+    monkeypatch.setattr(residuals, "_brackets", counting)
+    result = accuracy.approx_error_quantiles(spark, folder)
+    assert_matches_sql(result, accuracy_sql.APPROX_ERROR_QUANTILES_SQL, folder)
+    assert max(sum(blocks.values()) for blocks in sorted_blocks) < 20 * len(sales + forecasts)
+    assert [9 in blocks for blocks in sorted_blocks].count(True) == 1
 
 
 @pytest.mark.parametrize("tables", ["chain_dir", "awkward_dir", "planted_dir", "empty_dir"])

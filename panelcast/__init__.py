@@ -1,13 +1,16 @@
 """Weekly sales forecasts per store and department, on Spark."""
 
+from panelcast.models.explanation import explain
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.parameters import Range, SearchSpace, TreeParameters
 from panelcast.models.search import SearchSettings
 from panelcast.operators.accuracy import evaluate_rows
+from panelcast.plans.cycle import CycleSettings, run_cycle
 from panelcast.plans.forecast import ForecastResult, ForecastSettings, forecast, forecast_files
 from panelcast.plans.scoring import score_requests
 
 __all__ = [
+    "CycleSettings",
     "ForecastResult",
     "ForecastSettings",
     "Forecaster",
@@ -16,7 +19,9 @@ __all__ = [
     "SearchSpace",
     "TreeParameters",
     "evaluate_rows",
+    "explain",
     "forecast",
     "forecast_files",
+    "run_cycle",
     "score_requests",
 ]

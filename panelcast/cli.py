@@ -33,6 +33,7 @@ def _settings(options: argparse.Namespace) -> ForecastSettings:
         n_folds=options.folds,
         seed=options.seed,
         trials_at_once=options.trials_at_once,
+        fold_order=tuple(options.fold_order),
     )
     return ForecastSettings(search, options.strict, options.batch_statistics)
 
@@ -101,6 +102,13 @@ def _parser() -> argparse.ArgumentParser:
             default=(limits.low, limits.high),
             help=f"{meaning} ({limits.low} {limits.high})",
         )
+    search.add_argument(
+        "--fold-order",
+        nargs="+",
+        metavar="COLUMN",
+        default=defaults.fold_order,
+        help="columns that order the rows before they are cut into folds (by time)",
+    )
     search.add_argument(
         "--batch-statistics",
         action="store_true",

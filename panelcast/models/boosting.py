@@ -11,20 +11,17 @@ from panelcast.functions import metrics
 from panelcast.models.parameters import TreeParameters
 from panelcast.models.training_data import TrainingSet
 from panelcast.operators.matrix import MatrixLayout
-from panelcast.schemas import DEPTHWISE, LEAF_BUDGET
 
 DEFAULT_SEED = 42
 # Enough bins for every week of the year and every common department to have its own.
 HISTOGRAM_BINS = 256
-FEWEST_ROWS_PER_LEAF = {DEPTHWISE: 1, LEAF_BUDGET: 20}
 TREES_PER_CHECKPOINT = 25
 
 
 def _blank_example(training: TrainingSet) -> DataFrame:
     """MLlib cannot fit an empty table, but one all-zero row gives a model without splits."""
     zeros = dict.fromkeys(["weekly_sales", *training.layout.features], F.lit(0.0))
-    row = training.examples.sparkSession.range(1).withColumns({**zeros, "weight": F.lit(1)})
-    return training.layout.with_vector(row)
+    return training.layout.with_vector(training.examples.sparkSession.range(1).withColumns(zeros))
 
 
 @dataclass(frozen=True)
@@ -41,7 +38,6 @@ class BoostedTrees:
         """Fit all trees, without early stopping. The first tree is not shrunk."""
         regressor = GBTRegressor(
             labelCol="weekly_sales",
-            weightCol="weight",
             predictionCol=f"pred_{parameters.model_family}",
             lossType="squared",
             maxIter=parameters.n_estimators,
@@ -50,7 +46,6 @@ class BoostedTrees:
             stepSize=parameters.learning_rate / 2,
             subsamplingRate=parameters.subsample,
             featureSubsetStrategy=repr(float(parameters.colsample_bytree)),
-            minInstancesPerNode=FEWEST_ROWS_PER_LEAF[parameters.model_family],
             maxBins=HISTOGRAM_BINS,
             checkpointInterval=TREES_PER_CHECKPOINT,
             seed=seed,
@@ -63,6 +58,11 @@ class BoostedTrees:
         """The name of the prediction column."""
         return self.model.getPredictionCol()
 
+    @property
+    def n_trees(self) -> int:
+        """How many trees have been fitted."""
+        return self.model.getNumTrees
+
     def shape(self) -> dict[str, int]:
         """The number of trees, the depth of the deepest and the leaf count of the largest."""
         trees = self.model.trees
@@ -80,8 +80,8 @@ class BoostedTrees:
         return dict(shares)
 
     def rmse(self, vectors: DataFrame) -> float:
-        """The root mean squared error on weighted examples that have their ``features`` vector."""
-        terms = metrics.error_terms("weekly_sales", self.column, F.col("weight"))
+        """The root mean squared error on examples that have their ``features`` vector."""
+        terms = metrics.error_terms("weekly_sales", self.column)
         return self.model.transform(vectors).agg(metrics.rmse(terms)).first()[0]
 
     def rmse_by_tree_count(self, vectors: DataFrame) -> list[float]:

@@ -1,7 +1,7 @@
 """Parameters of the two tree families, and the ranges in which they are searched."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ class TreeParameters:
     def __post_init__(self) -> None:
         rules = {
             "model_family": (self.model_family in FAMILIES, f"one of {', '.join(FAMILIES)}"),
-            "max_depth": (self.max_depth >= 1, "at least 1"),
+            "max_depth": (1 <= self.max_depth <= DEPTH_CEILING, f"from 1 to {DEPTH_CEILING}"),
             "learning_rate": (0 < self.learning_rate <= 1, "above 0 and at most 1"),
             "n_estimators": (self.n_estimators >= 1, "at least 1"),
             "num_leaves": (self.leaf_limit is None or self.leaf_limit >= 2, "at least 2"),
@@ -61,8 +61,13 @@ class TreeParameters:
     @property
     def depth_limit(self) -> int:
         """The greatest depth at which even a full tree keeps within all limits."""
-        depth = min(self.max_depth, DEPTH_CEILING)
-        return depth if self.leaf_limit is None else min(depth, self.leaf_limit.bit_length() - 1)
+        if self.leaf_limit is None:
+            return self.max_depth
+        return min(self.max_depth, self.leaf_limit.bit_length() - 1)
+
+    def record(self) -> dict:
+        """The parameters as they were given, and the ``effective_depth`` that trees grow to."""
+        return {**asdict(self), "effective_depth": self.depth_limit}
 
 
 @dataclass(frozen=True)

@@ -1,58 +1,64 @@
 """Training rows, prepared once and then read by any number of fits."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions import metrics
 from panelcast.operators.encoding import Encoding
 from panelcast.operators.features import build_features
 from panelcast.operators.matrix import MatrixLayout
-from panelcast.schemas import REQUEST_COLUMNS
-from panelcast.sources.workspace import stage
+from panelcast.sources.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
-# Trees make one pass per level, so files should be neither tiny nor too large to sort quickly.
-FEWEST_ROWS_PER_FILE = 25_000
-MOST_ROWS_PER_FILE = 2_000_000
+# Trees make one pass per level, so partitions should be neither tiny nor too large to cache.
+FEWEST_ROWS_PER_PARTITION = 12_500
+MOST_ROWS_PER_PARTITION = 2_000_000
+# Copies of one row are dealt out to the partitions in lots of this many.
+COPIES_PER_LOT = 4096
 # Every running fit caches its own copy of the examples, at about 300 bytes each.
 CACHED_ROWS_PER_CORE = 2_500_000
 
 
-def fits_at_once(spark: SparkSession, n_rows: int) -> int:
-    """How many fits on ``n_rows`` rows may run side by side. A large one runs alone."""
-    return max(1, spark.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE // max(n_rows, 1))
+def fits_at_once(spark: SparkSession, n_rows: int, fits_each: int = 1) -> int:
+    """How many jobs of ``fits_each`` fits on ``n_rows`` rows may run side by side; at least one."""
+    room = spark.sparkContext.defaultParallelism * CACHED_ROWS_PER_CORE
+    return max(1, room // max(n_rows * fits_each, 1))
+
+
+def partition_count(n_rows: int) -> int:
+    """Partitions grow in number and size alike until they are full, whatever the cluster."""
+    growing = isqrt(n_rows // FEWEST_ROWS_PER_PARTITION)
+    return max(1, growing, ceil(n_rows / MOST_ROWS_PER_PARTITION))
 
 
 def stage_examples(rows: DataFrame, covariates: DataFrame, encoding: Encoding) -> DataFrame:
-    """Store the features and target of the rows that ``encoding`` was fitted on.
+    """Store the rows that ``encoding`` was fitted on, copies included, with their features.
 
-    Identical rows become one example with a ``weight``, so copies cannot overload a task. The
-    examples are placed by their content and sorted. Sampling inside a fit follows that layout, so
-    the same rows and seed give the same model however the input was stored.
+    Sampling inside a fit follows the partitions and the order within them. Both are made from the
+    rows' content alone, and a checkpoint, unlike a Parquet scan, hands them back unchanged. The
+    same rows and seed therefore give the same model on any cluster, however the input was stored.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_files = max(
-        1,
-        min(cores, encoding.n_rows // FEWEST_ROWS_PER_FILE),
-        ceil(encoding.n_rows / MOST_ROWS_PER_FILE),
-    )
-    weighted = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
-    return stage(
-        build_features(weighted, covariates, encoding)
-        .repartition(n_files, *rows.columns)
+    copies, lot = F.col("count"), F.col("lot")
+    each_lot = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_LOT)))
+    lots = rows.groupBy(*rows.columns).count().withColumn("lot", each_lot)
+    each_copy = F.explode(F.sequence(F.lit(1), F.least(copies - lot, F.lit(COPIES_PER_LOT))))
+    return checkpoint(
+        build_features(lots, covariates, encoding)
+        .repartition(partition_count(encoding.n_rows), *rows.columns, lot)
         .sortWithinPartitions(*rows.columns)
-        .drop(*REQUEST_COLUMNS)
+        .withColumn("copy", each_copy)
+        .drop("count", "lot", "copy")
     )
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Weighted examples, with the fill values and target statistics taken from them alone."""
+    """Examples, with the fill values and target statistics taken from them alone."""
 
     examples: DataFrame
     layout: MatrixLayout
@@ -60,19 +66,28 @@ class TrainingSet:
     target_mean: float | None
     target_std: float | None
 
+    @classmethod
+    def of_slices(cls, examples: DataFrame, slices: Sequence[Column]) -> list["TrainingSet"]:
+        """One training set per condition, all described in one pass."""
+
+        def summary(among: Column) -> Column:
+            target = F.when(among, F.col("weekly_sales"))
+            moments = F.count(target), F.avg(target), F.stddev_pop(target)
+            return F.struct(MatrixLayout.statistics(among), *moments)
+
+        summaries = examples.agg(F.array(*map(summary, slices))).first()[0]
+        return [
+            cls(examples.where(among), MatrixLayout.of(examples, features), *moments)
+            for among, (features, *moments) in zip(slices, summaries)
+        ]
+
     @classmethod
     def of(cls, examples: DataFrame) -> "TrainingSet":
-        """Describe the examples in one pass."""
-        target, weight = F.col("weekly_sales"), F.col("weight")
-        features, n_rows, mean, std = examples.agg(
-            MatrixLayout.statistics(weight),
-            F.sum(weight),
-            metrics.weighted_mean(target, weight),
-            F.sqrt(metrics.weighted_spread(target, weight) / F.sum(weight)),
-        ).first()
-        if not n_rows:
+        """Describe all the examples in one pass."""
+        (training,) = cls.of_slices(examples, [F.lit(True)])
+        if not training.n_rows:
             log.warning("there are no usable sales; models trained on them refuse every request")
-        return cls(examples, MatrixLayout.of(examples, features), n_rows or 0, mean, std)
+        return training
 
     def vectors(self) -> DataFrame:
         """The examples with their MLlib ``features`` vector."""

@@ -9,8 +9,13 @@ from panelcast.concurrency import run_together, spread
 from panelcast.functions.dates import calendar_parts
 from panelcast.operators.encoding import Encoding, require_seen_ids, unseen_reason
 from panelcast.operators.holidays import HolidayCalendar
-from panelcast.operators.joins import join_covariate_means, join_covariates, join_stores
-from panelcast.operators.screening import is_complete, usable_sales
+from panelcast.operators.joins import (
+    covariates_during,
+    join_covariate_means,
+    join_covariates,
+    join_stores,
+)
+from panelcast.operators.screening import is_complete, usable_sales, with_dates
 from panelcast.schemas import FEATURES
 
 
@@ -114,15 +119,18 @@ def training_and_batch_features(
     """The training table, and the acceptable requests with :func:`with_batch_features`."""
     training, encoding = training_table(sales, covariates, stores)
     accepted = screen_requests(requests, encoding).accepted
-    return training, with_batch_features(accepted, covariates, stores)
+    return training, with_batch_features(accepted, covariates_during(requests, covariates), stores)
 
 
-def merge_sources(rows: DataFrame, covariates: DataFrame, stores: DataFrame) -> DataFrame:
+def merge_sources(
+    rows: DataFrame, covariates: DataFrame, stores: DataFrame, date_format: str | None = None
+) -> DataFrame:
     """Join raw rows to every matching covariate row and to their store, without any cleaning.
 
     Type codes and the size divisor come from the rows themselves. So does ``dept_code``, unless
-    the rows already have one or have no department at all.
+    the rows already have one or have no department at all. Dates may be text.
     """
+    rows, covariates = with_dates(rows, date_format), with_dates(covariates, date_format)
     own = Encoding.fit(rows.drop("dept_id") if "dept_code" in rows.columns else rows, stores)
     merged = own.encode(join_stores(join_covariates(rows, covariates), stores)).drop("store_code")
     return merged.select(*sorted(merged.columns, key=lambda name: name == "dept_code"))

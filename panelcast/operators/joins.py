@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.dates import date_of
 from panelcast.functions.numeric import finite_or_null
 from panelcast.schemas import COVARIATE_KEY, COVARIATES
 
@@ -35,7 +36,7 @@ class SizedLookup:
     max_rows: int
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add or replace numeric columns: by broadcast if the table is small, else by shuffle."""
+        """Add or replace short columns: by broadcast if the table is small, else by shuffle."""
         table = self.table.select(self.key, *columns)
         if self.max_rows <= BROADCAST_ROW_LIMIT:
             table = F.broadcast(table)
@@ -47,9 +48,23 @@ def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
     return lookup(rows, stores.select("store_id", "store_type", "store_size"), ["store_id"])
 
 
+def covariates_during(rows: DataFrame, covariates: DataFrame) -> DataFrame:
+    """The covariates that the rows' dates can match, by a filter that reaches the scan."""
+    date, day = F.col("week_date"), F.unix_date("week_date")
+    first, last, any_undated = rows.agg(F.min(day), F.max(day), F.bool_or(date.isNull())).first()
+    in_range = date.between(date_of(first), date_of(last))
+    return covariates.where(in_range | date.isNull() if any_undated else in_range)
+
+
 def join_covariates(rows: DataFrame, covariates: DataFrame) -> DataFrame:
-    """Attach every covariate row of the same store, week and holiday flag; repeats multiply."""
-    return lookup(rows, covariates.select(*COVARIATE_KEY, *COVARIATES), COVARIATE_KEY)
+    """Attach every covariate row of the same store, week and holiday flag; repeats multiply.
+
+    Adaptive execution cannot split a hot key on the right of a left join. It can in an inner join,
+    so the rows without a match are added to one.
+    """
+    matched = lookup(rows, covariates.select(*COVARIATE_KEY, *COVARIATES), COVARIATE_KEY, "inner")
+    unmatched = lookup(rows, covariates.select(*COVARIATE_KEY).distinct(), COVARIATE_KEY, "anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def covariate_means(covariates: DataFrame) -> DataFrame:
@@ -60,7 +75,7 @@ def covariate_means(covariates: DataFrame) -> DataFrame:
 
 def join_covariate_means(rows: DataFrame, covariates: DataFrame) -> DataFrame:
     """Attach the covariates without ever dropping or repeating a row."""
-    return join_covariates(rows, covariate_means(covariates))
+    return lookup(rows, covariate_means(covariates), COVARIATE_KEY)
 
 
 def one_row_per_store(stores: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.metrics import weighted_mean
 from panelcast.schemas import COVARIATES, FEATURES
 from panelcast.sources import files
 
@@ -29,14 +28,14 @@ class MatrixLayout:
     with_gaps: list[str]
 
     @staticmethod
-    def statistics(weight: Column) -> Column:
+    def statistics(among: Column) -> Column:
         """The aggregate behind :meth:`of`, for callers that make a pass over the rows anyway."""
-        return F.struct(
-            *(
-                F.struct(weighted_mean(F.col(name), weight), F.bool_or(F.isnull(name))).alias(name)
-                for name in NULLABLE_FEATURES
-            )
-        )
+
+        def of_feature(name: str) -> Column:
+            mean, has_gaps = F.avg(F.when(among, F.col(name))), F.bool_or(among & F.isnull(name))
+            return F.struct(mean, has_gaps).alias(name)
+
+        return F.struct(*map(of_feature, NULLABLE_FEATURES))
 
     @classmethod
     def of(cls, training: DataFrame, statistics: Row) -> "MatrixLayout":
@@ -51,7 +50,7 @@ class MatrixLayout:
     @classmethod
     def fit(cls, training: DataFrame) -> "MatrixLayout":
         """Fill with the training mean, or with 0 for a feature that never has a value."""
-        return cls.of(training, training.agg(cls.statistics(F.lit(1))).first()[0])
+        return cls.of(training, training.agg(cls.statistics(F.lit(True))).first()[0])
 
     @property
     def sources(self) -> list[str]:

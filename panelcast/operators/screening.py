@@ -3,10 +3,25 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.errors import InvalidDateError
+from panelcast.functions.csv_fields import is_missing
+from panelcast.functions.dates import parse_date
 from panelcast.functions.numeric import all_present, is_finite
 from panelcast.schemas import REQUEST_COLUMNS, SALES_COLUMNS
 
 
+def with_dates(rows: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Parse ``week_date`` if it is text. An unreadable date is named in an error."""
+    if dict(rows.dtypes)["week_date"] != "string":
+        return rows
+    text = F.trim("week_date")
+    date = parse_date(text, date_format)
+    (unreadable,) = rows.where(date.isNull() & ~is_missing(text)).agg(F.min(text)).first()
+    if unreadable is not None:
+        raise InvalidDateError(f"week_date {unreadable!r} is not a date")
+    return rows.withColumn("week_date", date)
+
+
 def is_complete(rows: DataFrame) -> Column:
     """True where store, date, holiday flag and, if the rows have one, department are all given."""
     return all_present(*(name for name in REQUEST_COLUMNS if name in rows.columns))

@@ -11,6 +11,7 @@ from panelcast.concurrency import map_together
 from panelcast.functions.dates import date_of
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.parameters import TreeParameters
+from panelcast.models.training_data import fits_at_once
 from panelcast.operators.accuracy import evaluate_rows
 from panelcast.operators.screening import usable_sales
 from panelcast.sources.outputs import write_table
@@ -39,7 +40,8 @@ def backtest(
     An origin that precedes all sales has nothing to learn from and gives no rows.
     """
     spark, usable, date = sales.sparkSession, usable_sales(sales), F.col("week_date")
-    first, last = usable.agg(F.unix_date(F.min(date)), F.unix_date(F.max(date))).first()
+    day = F.unix_date(date)
+    first, last, n_rows = usable.agg(F.min(day), F.max(day), F.count("*")).first()
     origins = [last - days for days in days_back if last is not None and last - days >= first]
     outputs = "".join(f"pred_{candidate.model_family} DOUBLE, " for candidate in candidates)
     nothing = small_table(
@@ -55,7 +57,8 @@ def backtest(
         scored = Forecaster.train(known, covariates, stores, candidates).score(later, covariates)
         return scored.withColumn("origin_date", date_of(origin)).select(*nothing.columns)
 
-    replayed = reduce(DataFrame.union, map_together(spark, replay, origins), nothing)
+    at_once = fits_at_once(spark, n_rows, len(candidates))
+    replayed = reduce(DataFrame.union, map_together(spark, replay, origins, at_once), nothing)
     predictions = write_table(replayed, job_folder, "predictions")
     accuracy = write_table(evaluate_rows(predictions, ["origin_date"]), job_folder, "accuracy")
     return Backtest(predictions, accuracy)

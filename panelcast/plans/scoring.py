@@ -7,6 +7,7 @@ from panelcast.concurrency import run_together
 from panelcast.models.forecaster import Forecaster
 from panelcast.operators.encoding import Encoding, is_unseen, require_seen
 from panelcast.operators.features import merge_sources, screen_requests, with_features
+from panelcast.operators.joins import covariates_during
 from panelcast.sources.outputs import quarantine, write_table
 
 
@@ -26,9 +27,10 @@ def merge_requests(
     if strict:
         require_seen(coded, "dept_id")
     refused = coded.where(unseen).select(*requests.columns, F.lit("unseen_dept").alias("reason"))
+    relevant = covariates_during(requests, covariates)
     merged, _ = run_together(
         requests.sparkSession,
-        lambda: merge_sources(coded.where(~unseen), covariates, stores),
+        lambda: merge_sources(coded.where(~unseen), relevant, stores),
         lambda: quarantine(refused, job_folder, "requests"),
     )
     return merged
@@ -45,7 +47,7 @@ def prepare_requests(
     encoding = Encoding.load(requests.sparkSession, encoding_folder)
     screened = screen_requests(requests, encoding, strict)
     quarantine(screened.refused, job_folder, "requests")
-    return with_features(screened.accepted, covariates, encoding)
+    return with_features(screened.accepted, covariates_during(requests, covariates), encoding)
 
 
 def score_requests(

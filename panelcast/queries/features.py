@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.concurrency import run_together
 from panelcast.operators import features, holidays, planning
 from panelcast.operators.encoding import Encoding, encode_reports
+from panelcast.operators.joins import covariates_during
 from panelcast.operators.matrix import MatrixLayout
 from panelcast.operators.screening import unusable_sales, usable_sales
 from panelcast.plans import scoring
@@ -55,10 +56,15 @@ def scoring_features(
     sales, covariates, stores = read_tables(spark, data_dir, *TRAINING_TABLES)
     requests = read_table(spark, data_dir, "forecast_requests")
     folder = folder_for(spark, "features", job_folder)
-    screened = features.screen_requests(requests, Encoding.fit(usable_sales(sales)), strict)
+    encoding, relevant = run_together(
+        spark,
+        lambda: Encoding.fit(usable_sales(sales)),
+        lambda: covariates_during(requests, covariates),
+    )
+    screened = features.screen_requests(requests, encoding, strict)
     prepared, _ = run_together(
         spark,
-        lambda: features.with_batch_features(screened.accepted, covariates, stores),
+        lambda: features.with_batch_features(screened.accepted, relevant, stores),
         lambda: quarantine(screened.refused, folder, "requests"),
     )
     return prepared.drop("is_holiday")

@@ -6,8 +6,7 @@ from panelcast.concurrency import run_together
 from panelcast.models.forecaster import Forecaster
 from panelcast.operators.features import screen_requests
 from panelcast.schemas import TABLE_SCHEMAS
-from panelcast.sources import files
-from panelcast.sources.stored_table import StoredTable
+from panelcast.sources.stored_table import StoredTable, newest_record
 from panelcast.streaming.runner import StreamJob
 
 REQUEST_SCHEMA = TABLE_SCHEMAS["forecast_requests"]
@@ -21,7 +20,7 @@ def quarantined_requests(spark: SparkSession, job_folder: str) -> StoredTable:
 
 def has_forecaster(spark: SparkSession, job_folder: str) -> bool:
     """Whether the job's folder already holds the models that its stream scores with."""
-    return files.exists(spark, f"{job_folder}/forecaster")
+    return bool(newest_record(spark, f"{job_folder}/forecaster"))
 
 
 def _pinned_forecaster(spark: SparkSession, forecaster_folder: str, job_folder: str) -> Forecaster:

@@ -43,6 +43,7 @@ def seen_in(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
     [
         (forecasting.forecast_weekly_sales, 0.5),
         (forecasting.score_with_saved_models, 0.5),
+        (forecasting.explain_forecasts, 0.5),
         (streams.stream_score_requests, 0.5),
         (forecasting.forecast_per_store, 0.7),
     ],
@@ -61,6 +62,12 @@ def test_each_acceptable_request_is_forecast(spark, chain_dir, history, job, lea
         assert (rows.prediction == (rows.pred_depthwise + rows.pred_leaf_budget) / 2).all()
     if "prediction_before_save" in rows:
         assert (rows.prediction == rows.prediction_before_save).all()
+    if "contributions" in rows:
+        amounts = pd.DataFrame(list(rows.contributions), columns=FEATURES)
+        assert np.allclose(rows.base_value + amounts.sum(axis=1), rows.prediction)
+        assert np.allclose(rows.base_value, history.weekly_sales.mean())
+        dept_means = rows.dept_id.map(history.groupby("dept_id").weekly_sales.mean())
+        assert amounts.dept_code.corr(dept_means) > 0.5
 
 
 @pytest.mark.parametrize("job", [forecasting.forecast_weekly_sales, forecasting.forecast_per_store])

@@ -1,14 +1,21 @@
 """Boosted trees, stumps and per-store regressions."""
 
+import json
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pytest
 
-from panelcast import Forecaster, TreeParameters
+from panelcast import Forecaster, TreeParameters, explain
 from panelcast.errors import InvalidSettingError
+from panelcast.models.boosting import TREES_PER_CHECKPOINT
+from panelcast.models.forecaster import saved_files
 from panelcast.queries import forecasting, training
 from panelcast.queries.features_sql import TRAINING_FEATURES_SQL
 from panelcast.queries.presets import TRAINING_TABLES
-from panelcast.schemas import DEPTHWISE, FEATURES, LEAF_BUDGET
+from panelcast.schemas import DEPTHWISE, FAMILIES, FEATURES, LEAF_BUDGET
 from panelcast.sources.tables import read_table, read_tables
 from tests import samples
 from tests.comparing import assert_same_rows, run_sql, sorted_rows
@@ -35,6 +42,7 @@ def test_a_leaf_budget_limits_the_depth(max_depth, num_leaves, depth):
     [
         ("model_family", "linear"),
         ("max_depth", 0),
+        ("max_depth", 31),
         ("learning_rate", NAN),
         ("n_estimators", 0),
         ("num_leaves", 1),
@@ -54,6 +62,92 @@ def test_one_split_predicts_group_means_with_copies_counted(spark):
     assert fitted == pytest.approx([20, 20, 150, 150])
 
 
+@pytest.mark.parametrize("family", FAMILIES)
+def test_both_families_tell_two_groups_of_copies_apart(spark, family):
+    sales = [(1, 1, friday(0), 100.0, False), (1, 2, friday(0), 900.0, False)] * 500
+    assert train(spark, sales, TreeParameters(family, n_estimators=2)) == pytest.approx([100, 900])
+
+
+def test_copies_are_sampled_one_by_one(spark):
+    sales = [(1, 1, friday(0), amount, False) for amount in (0.0, 1000.0)] * 5000
+    mean, _ = train(spark, sales, TreeParameters(DEPTHWISE, n_estimators=1, subsample=0.5))
+    assert 470 < mean < 530 and mean != 500
+
+
+SCORES_ON_SOME_CORES = """
+import sys
+from panelcast import TreeParameters
+from panelcast.models import training_data
+from panelcast.queries.tuning import cv_depthwise
+from panelcast.session import build_session
+
+cores, data_dir, shared = sys.argv[1:]
+training_data.FEWEST_ROWS_PER_PARTITION = 200
+settings = {"spark.sql.shuffle.partitions": cores, "spark.checkpoint.dir": shared}
+sampling = TreeParameters("depthwise", 3, n_estimators=2, subsample=0.6, colsample_bytree=0.6)
+scores = cv_depthwise(build_session(f"local[{cores}]", settings), data_dir, sampling)
+print([row.rmse for row in scores.collect()])
+"""
+
+
+def test_scores_do_not_depend_on_the_number_of_cores(planted_dir, tmp_path):
+    def scores(cores: int) -> list[float]:
+        command = [
+            sys.executable, "-c", SCORES_ON_SOME_CORES, str(cores), planted_dir, str(tmp_path)
+        ]
+        output = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=600)
+        return json.loads(output.splitlines()[-1])
+
+    assert scores(2) == pytest.approx(scores(4), rel=1e-9)
+
+
+def test_a_long_fit_passes_a_checkpoint_and_follows_its_learning_rate(spark, planted_dir, tmp_path):
+    sales, covariates, stores = read_tables(spark, planted_dir, *TRAINING_TABLES)
+    n_trees = TREES_PER_CHECKPOINT + 5
+    slow = TreeParameters(DEPTHWISE, 2, 0.001, n_trees)
+    fast = TreeParameters(LEAF_BUDGET, 2, 0.1, n_trees)
+    saved = Forecaster.train(sales, covariates, stores, [slow, fast]).save(spark, str(tmp_path))
+    loaded = Forecaster.load(spark, saved)
+    assert [trees.n_trees for trees in loaded.models] == [n_trees, n_trees]
+    rows = loaded.score(sales, covariates).toPandas()
+    assert (rows.pred_leaf_budget - rows.weekly_sales).std() < 0.4 * (
+        rows.pred_depthwise - rows.weekly_sales
+    ).std()
+
+
+def test_a_stop_while_saving_leaves_the_earlier_forecaster(spark, tmp_path, monkeypatch):
+    tables = [table(spark, "sales_history", [(1, 1, friday(0), 7.0, False)])]
+    tables += [table(spark, name) for name in TRAINING_TABLES[1:]]
+    forecaster = Forecaster.train(*tables, [TreeParameters(LEAF_BUDGET, 9, 0.1, 1, num_leaves=20)])
+    folder = forecaster.save(spark, str(tmp_path), label="first")
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr("panelcast.models.forecaster.publish_record", stop)
+    with pytest.raises(InterruptedError):
+        forecaster.save(spark, str(tmp_path), label="second")
+    assert Forecaster.load(spark, folder).models
+    record = json.loads(Path(saved_files(spark, folder), "forecaster.json").read_text())
+    assert record["label"] == "first"
+    (model,) = record["models"]
+    assert (model["max_depth"], model["effective_depth"]) == (9, 4)
+
+
+def test_contributions_recover_an_additive_rule(spark, tmp_path):
+    cells = [(store, dept) for store in (0, 1) for dept in (0, 1)]
+    sales = table(
+        spark, "sales_history", [(s, d, friday(0), 100.0 * s + 10 * d, False) for s, d in cells]
+    )
+    covariates, one_tree = table(spark, "store_covariates"), TreeParameters(DEPTHWISE, 2, 0.1, 1)
+    fitted = Forecaster.train(sales, covariates, table(spark, "stores"), [one_tree])
+    explained = explain(fitted.save(spark, str(tmp_path)), sales, covariates)
+    assert_same_rows(
+        explained.select("store_id", "dept_id", "base_value", "contributions"),
+        [(s, d, 55.0, [100.0 * s - 50, 10.0 * d - 5, *[0.0] * 12]) for s, d in cells],
+    )
+
+
 def test_later_trees_move_by_the_learning_rate(spark):
     sales = [(s, d, friday(0), 100.0 * s + 10 * d, False) for s in (0, 1) for d in (0, 1)]
     parameters = TreeParameters(DEPTHWISE, max_depth=1, n_estimators=2, learning_rate=0.2)

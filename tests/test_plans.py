@@ -1,20 +1,27 @@
 """Whole runs: the command line, what they store, and what is left after a stop."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
+from threading import Lock
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast import Forecaster, TreeParameters, cli
-from panelcast.errors import InvalidSettingError
+from panelcast import CycleSettings, Forecaster, Range, SearchSpace, TreeParameters, cli, run_cycle
+from panelcast.errors import InvalidDateError, InvalidSettingError
+from panelcast.models import training_data
+from panelcast.models.boosting import BoostedTrees
+from panelcast.operators.trials import best_trials
 from panelcast.plans.backtest import backtest
+from panelcast.plans.cycle import published_cycle
 from panelcast.plans.refit import refit_winners
 from panelcast.plans.retraining import ModelRegistry, retrain
-from panelcast.queries import forecasting
+from panelcast.plans.trial_log import TrialLog
+from panelcast.queries import forecasting, tuning
 from panelcast.queries.deliveries_sql import CSV_LOAD_INPUTS_SQL
-from panelcast.queries.presets import TRAINING_TABLES
+from panelcast.queries.presets import QUICK_SEARCH_BY_SERIES, TRAINING_TABLES
 from panelcast.schemas import DEPTHWISE, FAMILIES, REQUEST_COLUMNS, SALES_COLUMNS
 from panelcast.sources.csv_inputs import EXPECTED_HEADERS
 from panelcast.sources.tables import read_tables
@@ -127,6 +134,8 @@ def test_refit_skips_failed_families_and_refuses_bad_parameters(spark, planted_d
     assert refit(failed).isEmpty()
     with pytest.raises(InvalidSettingError, match="learning_rate"):
         refit((1, "depthwise", 0, 2, -0.1, 2, None, 1.0, 1.0, 5.0))
+    with pytest.raises(InvalidSettingError, match="max_depth"):
+        refit((1, "depthwise", 0, 1000, 0.1, 2, None, 1.0, 1.0, 5.0))
     result = refit(failed, (1, "depthwise", 0, 3, 0.1, 2, None, 1.0, 1.0, 5.0))
     assert_same_rows(result.select("model_family", "n_trees"), [("depthwise", 2)])
     saved = Forecaster.load(spark, f"{tmp_path}/forecaster")
@@ -166,3 +175,78 @@ def test_only_a_better_challenger_serves_and_a_stop_leaves_a_model(
     assert Forecaster.load(spark, before).models
 
     assert serving_after(boom) == "challenger"
+
+
+def test_large_backtests_and_retrainings_fit_one_model_at_a_time(
+    spark, planted_dir, boom, tmp_path, monkeypatch
+):
+    training, train = Lock(), Forecaster.train
+
+    def alone(*arguments):
+        assert training.acquire(blocking=False), "two trainings ran at once"
+        try:
+            return train(*arguments)
+        finally:
+            training.release()
+
+    monkeypatch.setattr(training_data, "CACHED_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(Forecaster, "train", alone)
+    sales, covariates, stores = read_tables(spark, planted_dir, *TRAINING_TABLES)
+    backtest(sales, covariates, stores, [TWO_TREES], f"{tmp_path}/backtest")
+    retrain(sales, boom, covariates, stores, TWO_TREES, f"{tmp_path}/retraining")
+
+
+def test_a_search_joins_the_log_once_and_is_refitted_from_it(spark, tmp_path):
+    earlier = (7, "depthwise", 0, 2, 0.1, 9, None, 1.0, 1.0, 0.5)
+    tables = samples.planted_tables() | {"tuning_trials": [earlier, earlier]}
+    data_dir, folder = samples.write_tables(tmp_path, **tables), f"{tmp_path}/job"
+    space = SearchSpace(max_depth=Range(1, 2), n_estimators=Range(1, 2))
+    settings = replace(QUICK_SEARCH_BY_SERIES, space=space, n_folds=1)
+    tuning.search_log_refit(spark, data_dir, folder, replace(settings, n_trials=1))
+    run = tuning.search_log_refit(spark, data_dir, folder, settings)
+
+    sales = pd.DataFrame(tables["sales_history"], columns=SALES_COLUMNS)
+    first_stores, last_stores = (x.weekly_sales for _, x in sales.groupby(sales.store_id > 3))
+    baseline = ((last_stores - first_stores.mean()) ** 2).mean() ** 0.5
+    assert_same_rows(run.select("run_id", "n_logged", "baseline_score"), [(8, 5, baseline)] * 4)
+    winners = best_trials(TrialLog.at(spark, folder).run(8))
+    refitted = run.where("is_best AND n_trees = n_estimators")
+    assert_same_rows(*(rows.select("model_family", "trial_no") for rows in (refitted, winners)))
+    saved = Forecaster.load(spark, f"{folder}/forecaster").models
+    assert {trees.parameters for trees in saved} == set(map(TreeParameters.of, winners.collect()))
+
+
+def test_the_cycle_publishes_whole_forecasts_with_their_models(
+    spark, planted_dir, boom, tmp_path, monkeypatch
+):
+    sales, covariates, stores = read_tables(spark, planted_dir, *TRAINING_TABLES)
+    models = [replace(TWO_TREES, model_family=family) for family in FAMILIES]
+    settings, folder = CycleSettings(models, horizon_weeks=2), str(tmp_path)
+
+    def cycle(reports):
+        as_text = sales.withColumn("week_date", F.col("week_date").cast("string"))
+        return run_cycle(as_text, reports, covariates, stores, folder, settings)
+
+    def summary(rows):
+        return rows.groupBy("week_date", "weeks_ahead", "origin_date", "n_train", "n_trees").count()
+
+    first = cycle(boom.limit(0))
+    assert_same_rows(
+        summary(first), [(friday(103 + n), n, friday(103), 2496, 4, 24) for n in (1, 2)]
+    )
+    with pytest.raises(InvalidDateError, match="2021-02-30"):
+        cycle(boom.withColumn("week_date", F.lit("2021-02-30")))
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(BoostedTrees, "load", stop)
+        cycle(boom)
+    published = published_cycle(spark, folder)
+    rescored = Forecaster.load(spark, published.notes()["forecaster"]).score(
+        first.select(first.columns[:-3]), covariates
+    )
+    assert_same_rows(published.read(), rescored)
+    second = summary(cycle(boom))
+    assert_same_rows(second, [(friday(123 + n), n, friday(123), 2976, 4, 24) for n in (1, 2)])

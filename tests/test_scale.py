@@ -9,13 +9,23 @@ from pyspark.sql import functions as F
 
 from panelcast.concurrency import spread
 from panelcast.errors import InvalidSettingError
+from panelcast.models import training_data
+from panelcast.models.forecaster import prepare_training
 from panelcast.operators import joins, ordering
 from panelcast.queries import accuracy, features, features_sql, tuning, tuning_sql
+from panelcast.schemas import COVARIATES
 from panelcast.sources import workspace
 from tests.comparing import assert_matches_sql, assert_same_rows, session_settings
+from tests.samples import friday, table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+LOW_SKEW_THRESHOLDS = {
+    "spark.sql.shuffle.partitions": "64",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
 
 
 def final_plan(rows: DataFrame) -> str:
@@ -62,17 +72,44 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
     rows = spark.range(0, 90_000, 1, 16).select(key.alias("key"), F.xxhash64("id").alias("x"))
     counts = spark.range(-1, 1000).groupBy(F.col("id").alias("key")).count()
-    low_thresholds = {
-        "spark.sql.shuffle.partitions": "64",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-    }
-    with session_settings(spark, {**NO_BROADCAST, **low_thresholds}):
+    with session_settings(spark, {**NO_BROADCAST, **LOW_SKEW_THRESHOLDS}):
         joined = joins.lookup(rows, counts, ["key"])
         assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("x"), F.sum("count")))
 
 
+def test_a_hot_covariate_key_is_joined_by_several_tasks(spark):
+    week = {"week_date": F.lit(friday(0)), "is_holiday": F.lit(False)}
+    store = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    readings = dict.fromkeys(COVARIATES, F.sin("id"))
+    covariates = spark.range(0, 90_000, 1, 16).withColumns({"store_id": store, **week, **readings})
+    rows = spark.range(90_000).toDF("store_id").withColumns(week)
+    with session_settings(spark, {**NO_BROADCAST, **NO_COALESCING, **LOW_SKEW_THRESHOLDS}):
+        joined = joins.join_covariates(*map(workspace.checkpoint, (rows, covariates)))
+        tasks = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task
+    assert len(tasks) == 119_999
+    assert tasks.value_counts().max() < 6_000
+
+
+@pytest.mark.parametrize(
+    "job",
+    [features.scoring_features, features.scoring_features_frozen, features.merge_scoring_sources],
+)
+def test_scoring_reads_only_the_requested_weeks_of_the_covariates(spark, awkward_dir, job):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = final_plan(job(spark, awkward_dir))
+    scans = [line for line in plan.splitlines() if "store_covariates" in line]
+    assert scans and all("GreaterThanOrEqual(week_date" in scan for scan in scans)
+
+
+def test_copies_of_one_sale_are_trained_on_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(training_data, "FEWEST_ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(training_data, "COPIES_PER_LOT", 7)
+    sales = table(spark, "sales_history", [(1, 1, friday(0), 5.0, False)] * 1600)
+    examples, _ = prepare_training(sales, table(spark, "store_covariates"), table(spark, "stores"))
+    sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (4, 1600) and max(sizes) < 550
+
+
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark, as_if_large):
     copies = spark.range(0, 4000, numPartitions=16).select(F.lit(7).alias("value"))
     sizes = ordering.with_ranges(copies, ["value"]).groupBy("range_no").count()

@@ -63,7 +63,7 @@ def merge_ranges(
 def flat_values(
     column: pa.Array | pa.ChunkedArray, dtype: np.typing.DTypeLike = np.uint8
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of a string or binary column, read as ``dtype``, and their bounds. Null is empty."""
+    """A string or binary column's bytes, read as ``dtype``, and their bounds. Null is empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()

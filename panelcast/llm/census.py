@@ -1,12 +1,13 @@
 """Telling every text which of its fingerprints other texts have as well.
 
-A corpus has about as many fingerprints as words, too many to shuffle as a row each. So the texts are
-dealt into blocks, and the fingerprints into fragments by their value. A block sends each fragment
-one packed row with its distinct fingerprints, and the fragment answers with those that are shared.
-A fingerprint that every document has still arrives only once per block.
-
-Within its fragment a fingerprint keeps 32 bits. Now and then two are therefore counted as one, which
-can make a count too high but never too low. Callers use the counts only to narrow an exact search.
+A corpus has about as many fingerprints as words, too many to shuffle as a row each. So the texts
+are dealt into blocks, and the fingerprints into fragments by their value. A block sends each
+fragment one packed row with its distinct fingerprints, and the fragment answers with those that are
+shared. A fingerprint that every document has still arrives only once per block.
+
+Within its fragment a fingerprint keeps 32 bits. Now and then two are therefore counted as one,
+which can make a count too high but never too low. Callers use the counts only to narrow an exact
+search.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -64,7 +65,8 @@ def _slots(fingerprints: np.ndarray, n_fragments: int) -> np.ndarray:
 
 def _block_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from (batch[low:high] for low, high in pairwise(run_bounds(batch["block"].to_numpy())))
+        for low, high in pairwise(run_bounds(batch["block"].to_numpy())):
+            yield batch[low:high]
 
 
 def _ask(

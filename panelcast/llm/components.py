@@ -16,7 +16,7 @@ FINAL_EDGES = 250_000
 
 
 def relabel(rows: DataFrame, name: str, labels: DataFrame, into: str) -> DataFrame:
-    """Put the component of the node in column ``name`` ``into`` a column; an unlisted one is alone."""
+    """Write the component of the node in column ``name`` to ``into``; by default it is its own."""
     found = lookup(rows, labels.select(F.col("node").alias(name), "component"), [name])
     others = [other for other in rows.columns if other != into]
     return found.select(*others, F.coalesce("component", name).alias(into))
@@ -39,9 +39,8 @@ def _finish(edges: pa.Table) -> Iterator[Columns]:
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one within two steps that comes first in a seeded random order."""
     ends = [("left", "right"), ("right", "left"), ("left", "left"), ("right", "right")]
-    arcs = edges.select(
-        F.inline(F.array(*(F.struct(F.col(a).alias("node"), F.col(b).alias("via")) for a, b in ends)))
-    )
+    steps = (F.struct(F.col(node).alias("node"), F.col(via).alias("via")) for node, via in ends)
+    arcs = edges.select(F.inline(F.array(*steps)))
     rank = F.struct(F.xxhash64("via", F.lit(seed)).alias("draw"), F.col("via").alias("leader"))
     nearest = arcs.groupBy("node").agg(F.min(rank).alias("rank")).withColumnRenamed("node", "via")
     two_steps = lookup(arcs, nearest, ["via"], "inner")
@@ -51,7 +50,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def connected_components(
     edges: DataFrame, scratch: Scratch, final_edges: int = FINAL_EDGES, seed: int = 0
 ) -> DataFrame:
-    """(node, component) for the ends of stored (left, right) edges; a component is one of its nodes.
+    """(node, component) for stored (left, right) edges. One of its nodes names each component.
 
     Nodes with the same leader are merged, which shrinks a path by a constant factor and a star to a
     point. Leaders come from aggregates, so no node's neighbours are ever gathered.

@@ -8,7 +8,7 @@ Words are runs of letters, digits and non-ASCII characters, with A-Z in lower ca
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, pairwise
+from itertools import count
 from typing import Self
 
 import numpy as np
@@ -57,7 +57,7 @@ def _same_words(one: pa.Array, at: np.ndarray, other: pa.Array, other_at: np.nda
 
 @dataclass(frozen=True)
 class _WindowSet:
-    """The distinct benchmark windows of one size: their hashes, an example and the items of each."""
+    """The distinct benchmark windows of one size, each with its hash, an example and its items."""
 
     size: int
     multiplier: int

@@ -31,7 +31,8 @@ def like_input(docs: DataFrame, change: Callable[[DataFrame], DataFrame]) -> Dat
     text has changed.
     """
     others = [column(name) for name in docs.columns if name != "text"]
-    wrapped = docs.select("text", F.struct(*others, F.xxhash64("text").alias("text")).alias("others"))
+    text_before = F.xxhash64("text").alias("text")
+    wrapped = docs.select("text", F.struct(*others, text_before).alias("others"))
 
     def restored(name: str) -> Column:
         if name == "text":
@@ -56,7 +57,7 @@ def bytes_outside(text: Column, spans: Column) -> Column:
     ends = F.array_append(spans["start"], F.octet_length(text).cast("bigint"))
 
     def joined(data: Column) -> Column:
-        parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start))
+        parts = F.zip_with(starts, ends, lambda low, high: F.substring(data, low + 1, high - low))
         return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
     return F.when(text.isNotNull(), let(text.cast("binary"), joined))

@@ -46,7 +46,8 @@ def _fit(examples: Iterable[tuple[str, str]]) -> ChainCrf:
 def train_extractor(labelled: DataFrame, max_pages: int = 1_000) -> ChainCrf:
     """Fit a model on up to ``max_pages`` rows of (html, text), chosen by hash.
 
-    ``text`` is the page's main text with a blank line between blocks. Rows with a null are not used.
+    ``text`` is the page's main text with a blank line between blocks. Rows with a null are not
+    used.
     """
     usable = labelled.select("html", "text").dropna()
     return _fit(usable.orderBy(F.xxhash64("html", "text")).limit(max_pages).collect())
@@ -74,10 +75,10 @@ def main_texts(model: ChainCrf, markup: pa.Array) -> Columns:
 def extract_main_text(pages: DataFrame, model: ChainCrf | None = None) -> DataFrame:
     """Add the main ``text`` of each row's ``html`` and its ``n_chars``, without a shuffle.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    by a blank line. Null or empty HTML gives an empty text, and very long or deeply nested pages are
-    read whole. Where two labellings tie, blocks are left out. Each repeated row is extracted, other
-    columns may hold anything, and an empty table gives an empty result.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined by a blank line. Null or empty HTML gives an empty text, and very long or deeply nested
+    pages are read whole. Where two labellings tie, blocks are left out. Each repeated row is
+    extracted, other columns may hold anything, and an empty table gives an empty result.
     """
     extract = partial(main_texts, model or default_extractor())
     return annotate(pages, extract, "text STRING, n_chars BIGINT", "html")

@@ -69,7 +69,9 @@ class Block(NamedTuple):
 class Page:
     """A page's elements, parents first and with a root as number 0, and its blocks in order."""
 
-    elements: list[Element] = field(default_factory=lambda: [Element(0, "", "", 0, 0, False, False)])
+    elements: list[Element] = field(
+        default_factory=lambda: [Element(0, "", "", 0, 0, False, False)]
+    )
     blocks: list[Block] = field(default_factory=list)
 
     @classmethod

@@ -17,9 +17,9 @@ ROLES = {
     "article": ("article main", ""),
     "content": ("", "article body content entry main post prose story text"),
     "header": ("header", "banner branding hdr head header logo masthead topbar"),
-    "menu": ("menu nav", "breadcrumb breadcrumbs links menu nav navbar navigation pager pagination"),
+    "menu": ("menu nav", "breadcrumb breadcrumbs links menu nav navbar navigation pagination"),
     "footer": ("footer", "bottom colophon contentinfo copyright foot footer ftr legal"),
-    "sidebar": ("aside", "aside complementary popular rail recommended related side sidebar widget"),
+    "sidebar": ("aside", "aside complementary popular recommended related side sidebar widget"),
     "notice": ("dialog", "alert consent cookie cookies dialog gdpr modal notice overlay popup"),
     "advert": ("", "ad ads adsbygoogle adv advert advertisement adverts promo sponsor sponsored"),
     "form": ("form", "form login newsletter search signup subscribe"),
@@ -50,7 +50,7 @@ _APPENDIX_TITLE = re.compile(
     re.I,
 )
 
-_LEAF_KINDS = ("p", "h1", "h2 h3 h4 h5 h6", "li dd dt", "td th", "blockquote pre", "caption figcaption")
+_LEAF_KINDS = "p|h1|h2 h3 h4 h5 h6|li dd dt|td th|blockquote pre|caption figcaption".split("|")
 _LEAF_KIND = {tag: kind for kind, tags in enumerate(_LEAF_KINDS) for tag in tags.split()}
 _LENGTH_STEPS = (20, 60, 180)
 _LINK_STEPS = (0.001, 0.3, 0.7)
@@ -106,7 +106,7 @@ class _Outline:
         return found
 
     def _inherit_roles(self) -> tuple[list[int], list[int]]:
-        """An element that holds a title and most of the prose wraps the page, whatever it claims."""
+        """An element with a title and most of the prose wraps the page, whatever it claims."""
         elements, prose = self._elements, [0.0] * len(self._elements)
         for block in self._blocks:
             prose[block.element] += _prose(block)
@@ -158,7 +158,8 @@ def _describe(page: Page) -> tuple[list[list[int]], list[bool]]:
 
     rows, in_appendix = [], False
     for number, (block, leaf) in enumerate(zip(blocks, outline.leaves)):
-        text, roles, in_core = block.text, outline.roles[block.element], block.element in outline.in_core
+        text, roles = block.text, outline.roles[block.element]
+        in_core = block.element in outline.in_core
         is_short, is_usual = len(text) < _LENGTH_STEPS[-1], in_core and leaf.tag == usual_tag
         if leaf.tag in HEADINGS and is_short and block.element > outline.core:
             in_appendix |= bool(_APPENDIX_TITLE.fullmatch(text)) and not roles & _BIT["sidebar"]

@@ -9,7 +9,7 @@ from random import Random
 
 from panelcast.llm.html_features import ROLES
 
-_FILLER = "a about after all and city for from had in light more of over report that the to was".split()
+_FILLER = "a about all and city for from had in light more of over report that the to was".split()
 _NOTICES = ("We use cookies.", "Subscribe to our newsletter.", "Advertisement", "Sponsored")
 _APPENDIX_TITLES = ("Comments", "3 Comments", "Leave a reply", "Responses")
 
@@ -74,7 +74,8 @@ class _Composer:
 
     def _sidebar(self) -> str:
         title = self._sometimes(0.6, lambda: f"<h3>{self._words(1, 3)}</h3>")
-        inner = self._pick(self._links(9), self._several(1, 3, self._teaser), self._loose(self._prose()))
+        teasers = self._several(1, 3, self._teaser)
+        inner = self._pick(self._links(9), teasers, self._loose(self._prose()))
         return self._part("sidebar", title + inner)
 
     def _insert(self) -> str:
@@ -89,8 +90,8 @@ class _Composer:
         tag = self._pick("article", "div", "div", "li")
         text = self._loose(self._prose())
         text = self._pick(text, text, f'<div class="text">{text}</div>')
-        author = self._sometimes(0.6, lambda: f"<div>{self._pick(self._link(), self._words(1, 3))}</div>")
-        return f"<{tag}>{author}{text}</{tag}>"
+        author = self._pick("", self._link(), self._words(1, 3))
+        return f"<{tag}><div>{author}</div>{text}</{tag}>"
 
     def _comments(self) -> str:
         title = self._sometimes(0.6, lambda: f"<h3>{self._pick(*_APPENDIX_TITLES)}</h3>")
@@ -116,17 +117,27 @@ class _Composer:
             ("<table><tr>{}</tr></table>", "td", 4, 8),
             ("<figure><img>{}</figure>", "figcaption", 1, 12),
         )
-        return outer.format(self._several(1, most, lambda: self._kept(inner, self._words(1, words))))
+        return outer.format(
+            self._several(1, most, lambda: self._kept(inner, self._words(1, words)))
+        )
 
     def _passage(self) -> str:
         extras = self._sometimes(0.25, self._rich_block) + self._sometimes(0.12, self._insert)
         return extras + self._paragraph()
 
+    def _section(self) -> str:
+        return f"<section>{self._several(1, 4, self._passage)}</section>"
+
+    def _headline(self) -> str:
+        return self._kept(self._pick(*["h1"] * 6, "h2"), self._words(1, 12))
+
+    def _byline(self) -> str:
+        return self._part("extras", self._words(1, 4) + self._link())
+
     def _story(self) -> str:
-        title = self._sometimes(0.9, lambda: self._kept(self._pick(*["h1"] * 6, "h2"), self._words(1, 12)))
-        title += self._sometimes(0.3, lambda: self._part("extras", self._words(1, 4) + self._link()))
+        title = self._sometimes(0.9, self._headline) + self._sometimes(0.3, self._byline)
         if self._random.random() < 0.2:
-            body = self._several(2, 4, lambda: f"<section>{self._several(1, 4, self._passage)}</section>")
+            body = self._several(2, 4, self._section)
         else:
             body = self._several(1, self._pick(2, 6, 12), self._passage)
         body += self._sometimes(0.15, self._rich_block)
@@ -134,17 +145,19 @@ class _Composer:
         frame = self._part("article", "{}")
         if "x1" not in frame:
             title = self._pick(title, title, f"<header>{title}</header>")
-        closing = self._sometimes(0.3, self._pick(self._insert, self._footer, self._menu, self._comments))
-        return frame.format(title + body + closing)
+        closing = self._pick(self._insert, self._footer, self._menu, self._comments)
+        return frame.format(title + body + self._sometimes(0.3, closing))
 
     def page(self) -> str:
         """The whole page."""
         top = [self._sometimes(0.6, make) for make in (self._header, self._menu, self._insert)]
         main = self._sometimes(0.2, self._menu) + self._story()
         main += self._sometimes(0.2, self._insert) + self._sometimes(0.4, self._comments)
-        columns = [self._pick(main, main, self._part("article", main)), self._sometimes(0.6, self._sidebar)]
+        main = self._pick(main, main, self._part("article", main))
+        columns = [main, self._sometimes(0.6, self._sidebar)]
         self._random.shuffle(columns)
-        middle = self._pick("{}", "<div>{}</div>", self._part("content", "{}")).format("".join(columns))
+        frame = self._pick("{}", "<div>{}</div>", self._part("content", "{}"))
+        middle = frame.format("".join(columns))
         bottom = self._sometimes(0.9, self._footer) + self._sometimes(0.3, self._insert)
         return f"<html><body>{''.join(top)}{middle}{bottom}</body></html>"
 

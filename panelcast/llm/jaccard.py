@@ -1,13 +1,13 @@
 """An exact Jaccard self-join of word n-gram sets by vertical partitioning.
 
-The global order of the n-grams is cut into fragments, which cuts every set into segments. For a pair
-of texts, each fragment counts the overlap of its two segments on its own, and the partial counts are
-summed (Rong et al., ICDE 2017). N-grams are identified by 64-bit hashes.
+The global order of the n-grams is cut into fragments, which cuts every set into segments. For a
+pair of texts, each fragment counts the overlap of its two segments on its own, and the partial
+counts are summed (Rong et al., ICDE 2017). N-grams are identified by 64-bit hashes.
 
 Only pairs that pass three exact filters are counted. With each set ranked from its rarest n-gram to
-its commonest, the two must share one in their prefixes, and enough must remain after it (Xiao et al.,
-WWW 2008). And their parity bitmaps must not differ by more than the threshold allows (Sandes et al.,
-2017). A passage that many texts share ranks last, so it makes no candidates.
+its commonest, the two must share one in their prefixes, and enough must remain after it (Xiao et
+al., WWW 2008). And their parity bitmaps must not differ by more than the threshold allows (Sandes
+et al., 2017). A passage that many texts share ranks last, so it makes no candidates.
 """
 
 from collections.abc import Iterator
@@ -159,8 +159,8 @@ def _links(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -
 def _open_buckets(postings: DataFrame, n_compared: int, similarity: Similarity) -> DataFrame:
     """The postings of shingles that several components hold, in more than ``n_compared`` texts.
 
-    ``centre`` is the most typical member of the bucket's largest component. ``is_outsider`` marks the
-    members of other components that could still link to some member.
+    ``centre`` is the most typical member of the bucket's largest component. ``is_outsider`` marks
+    the members of other components that could still link to some member.
     """
     parts = postings.groupBy("shingle", "component").agg(
         F.count("*").alias("n_members"),
@@ -185,9 +185,9 @@ def _components(profiles: DataFrame, similarity: Similarity, scratch: Scratch) -
     """The components of all links, found without listing the pairs inside any component.
 
     In each bucket of texts that share a prefix shingle, the outsiders are compared first with the
-    centre and then, in waves, with more and more members. Most near copies link at once and cease to
-    be outsiders. A bucket's last wave takes in all its members, and of any two that are still apart
-    one is an outsider, so no link is lost.
+    centre and then, in waves, with more and more members. Most near copies link at once and cease
+    to be outsiders. A bucket's last wave takes in all its members, and of any two that are still
+    apart one is an outsider, so no link is lost.
     """
     labels = small_table(profiles.sparkSession, [], "node BIGINT, component BIGINT")
     turn = F.pmod(F.xxhash64("text_no"), F.lit(2**32)) / 2**32 * F.col("n_members")
@@ -223,12 +223,12 @@ def _grouped_texts(texts: DataFrame, similarity: Similarity, scratch: Scratch) -
 
 
 def similarity_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """For each row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id it is linked to.
+    """Per row ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links reach.
 
     A null or empty text has no shingles and is its own component. Very long texts are compared
-    whole, and a pair exactly on the threshold links. Each repeated row is reported, and rows with the
-    same id are separate documents. A null id links like any other but never names a component that
-    has a real one. Other columns are ignored, and an empty table gives an empty result.
+    whole, and a pair exactly on the threshold links. Each repeated row is reported, and rows with
+    the same id are separate documents. A null id links like any other but never names a component
+    that has a real one. Other columns are ignored, and an empty table gives an empty result.
     """
     with Scratch(docs.sparkSession) as scratch:
         grouped = _grouped_texts(scratch.store(distinct_texts(docs)), similarity, scratch)
@@ -258,7 +258,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 class SimilarPairs(NamedTuple):
-    """``links`` between distinct texts, and the ``members`` (doc_id, text_no) that have each text."""
+    """``links`` between distinct texts, and the ``members`` (doc_id, text_no) that have them."""
 
     links: DataFrame
     members: DataFrame
@@ -267,8 +267,9 @@ class SimilarPairs(NamedTuple):
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> SimilarPairs:
     """Every link between two different texts, as (left, right, overlap, jaccard) by ``text_no``.
 
-    Exact copies share a number instead of being paired. Near copies do have a link for each pair, so
-    use :func:`similarity_groups` unless the links themselves are wanted. Odd rows are treated alike.
+    Exact copies share a number instead of being paired. Near copies do have a link for each pair,
+    so use :func:`similarity_groups` unless the links themselves are wanted. Odd rows are treated
+    alike.
     """
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.store(distinct_texts(docs))

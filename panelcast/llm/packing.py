@@ -141,13 +141,13 @@ def pack_pieces(
     """Cut all documents, each closed by ``end_id``, into pieces and give each its place.
 
     A piece is ``length`` ids from ``start`` in its document, placed at ``offset`` in sequence
-    ``sequence_id``; ``ids`` holds them as little-endian uint32. Every sequence but the last is full.
-    The result does not depend on how the input is partitioned.
+    ``sequence_id``; ``ids`` holds them as little-endian uint32. Every sequence but the last is
+    full. The result does not depend on how the input is partitioned.
 
-    A null or empty text is the end id alone, and a very long one runs through many sequences. A null
-    source goes to the shared queue and a null id stays null. Every repeated row is packed; rows with
-    the same id are ordered by a hash of their texts. Other columns are ignored, and an empty table
-    gives no pieces.
+    A null or empty text is the end id alone, and a very long one runs through many sequences. A
+    null source goes to the shared queue and a null id stays null. Every repeated row is packed;
+    rows with the same id are ordered by a hash of their texts. Other columns are ignored, and an
+    empty table gives no pieces.
     """
     vocabulary = Vocabulary.load(tokenizer_file)
     vocabulary.require_id(end_id)

@@ -25,7 +25,9 @@ from panelcast.llm.scratch import Scratch
 from panelcast.llm.tasks import Columns, annotate, map_slices
 
 _EVIDENCE_SCHEMA = "votes ARRAY<INT>, traits ARRAY<INT>, n_spans BIGINT"
-_RESULT_SCHEMA = "pii_spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, masked_text STRING"
+_RESULT_SCHEMA = (
+    "pii_spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, masked_text STRING"
+)
 
 
 def _count_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -116,9 +118,9 @@ class SpanClassifier:
 def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None) -> DataFrame:
     """Add ``pii_spans`` (kind, start, end) in code points, by kind and start, and ``masked_text``.
 
-    Without a classifier, one is fitted on the documents themselves. A null or empty text has no spans
-    and stays as it is, and very long texts are searched whole. Each repeated row is searched and
-    votes. Other columns may hold anything, and an empty table gives an empty result.
+    Without a classifier, one is fitted on the documents themselves. A null or empty text has no
+    spans and stays as it is, and very long texts are searched whole. Each repeated row is searched
+    and votes. Other columns may hold anything, and an empty table gives an empty result.
     """
     found = annotate(docs, classifier or SpanClassifier.fit(docs), _RESULT_SCHEMA, "text")
     return found.withColumn("masked_text", F.coalesce("masked_text", "text"))

@@ -36,8 +36,9 @@ class Mention(NamedTuple):
     @classmethod
     def of(cls, text: str, span: Span) -> Self:
         """Cut a span and its context out of a text."""
-        own, before = text[span.start : span.end], text[max(span.start - CONTEXT_CHARS, 0) : span.start]
-        lead, after = _WORD.findall(before.lower())[-CONTEXT_WORDS:], text[span.end : span.end + 1]
+        own, after = text[span.start : span.end], text[span.end : span.end + 1]
+        before = text[max(span.start - CONTEXT_CHARS, 0) : span.start]
+        lead = _WORD.findall(before.lower())[-CONTEXT_WORDS:]
         return cls(span.kind, own, _WORD.findall(own.lower()), before, lead, after)
 
     @property

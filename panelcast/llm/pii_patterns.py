@@ -1,7 +1,7 @@
 """Where personal data certainly is, and where it may be. Positions count code points.
 
-Every pattern runs in time linear in the text. A cheap necessary condition is first tested on a whole
-column at once, so that most texts never reach Python's regular expressions.
+Every pattern runs in time linear in the text. A cheap necessary condition is first tested on a
+whole column at once, so that most texts never reach Python's regular expressions.
 """
 
 import re

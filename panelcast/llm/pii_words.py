@@ -4,20 +4,22 @@
 GIVEN_NAMES = frozenset(
     """
     alejandro alice amanda andreas andrew anthony antonio barbara carlos carmen catherine charles
-    christopher claudia daniel david dolores elizabeth emily emma francisco françois françoise george
-    hans isabel isabelle jacques james jane javier jennifer jessica john josé joseph juan julia jürgen
-    karen kevin klaus laura linda lisa lucía manuel margaret maria maría marie mary matthew michael
-    michel miguel monika nancy nathalie nicolas olivia patricia paul pedro peter philippe pierre
-    richard robert sabine sandra sarah sophie stefan steven susan thomas ursula william wolfgang
+    christopher claudia daniel david dolores elizabeth emily emma francisco françois françoise
+    george hans isabel isabelle jacques james jane javier jennifer jessica john josé joseph juan
+    julia jürgen karen kevin klaus laura linda lisa lucía manuel margaret maria maría marie mary
+    matthew michael michel miguel monika nancy nathalie nicolas olivia patricia paul pedro peter
+    philippe pierre richard robert sabine sandra sarah sophie stefan steven susan thomas ursula
+    william wolfgang
     """.split()
 )
 FAMILY_NAMES = frozenset(
     """
-    adams allen anderson baker becker bernard brown campbell clark davis díaz doe dubois dupont durand
-    evans fernández fischer garcia garcía gómez gonzalez gonzález harris hernandez hoffmann jackson
-    johnson jones laurent lee lefebvre leroy lewis lopez lópez martin martinez martínez meyer miller
-    mitchell moore moreau müller nelson nguyen patel pérez roberts robinson rodriguez rodríguez sánchez
-    schmidt schneider schulz scott smith taylor thompson wagner walker weber williams wilson wright
+    adams allen anderson baker becker bernard brown campbell clark davis díaz doe dubois dupont
+    durand evans fernández fischer garcia garcía gómez gonzalez gonzález harris hernandez hoffmann
+    jackson johnson jones laurent lee lefebvre leroy lewis lopez lópez martin martinez martínez
+    meyer miller mitchell moore moreau müller nelson nguyen patel pérez roberts robinson rodriguez
+    rodríguez sánchez schmidt schneider schulz scott smith taylor thompson wagner walker weber
+    williams wilson wright
     """.split()
 )
 TITLES = ("dr", "frau", "herr", "mme", "mr", "mrs", "ms", "prof", "sr", "sra")
@@ -34,7 +36,7 @@ STREET_TYPES = frozenset(
     "ave avenue blvd boulevard court drive lane place rd road square st street terrace way".split()
 )
 # How the access keys of widely used services begin.
-KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
+KEY_PREFIXES = tuple("AKIA ASIA AIza ghp_ gho_ glpat- sk- sk_live_ xoxb- xoxp-".split())
 
 # Words that announce each kind of personal data shortly before it.
 _MAIL = "contact e-mail email mail mailto write"
@@ -60,5 +62,5 @@ CUES = {
 }
 # Words that announce a number or a code that belongs to no person.
 COUNTER_CUES = frozenset(
-    "build checksum commit digest doi hash invoice isbn md order part serial sha sku version".split()
+    "build checksum commit digest doi hash invoice isbn md order serial sha sku version".split()
 )

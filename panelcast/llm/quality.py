@@ -159,12 +159,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     """Add each document's statistics, its ``clean_text`` and the verdict ``kept``.
 
     The statistics describe the text as it came: ``n_words``, ``word_chars``, ``n_symbols``,
-    ``n_dup_lines`` and ``n_repeat_words``. ``base_failed`` marks too few or too many repeated words.
-    ``n_<rule>_lines`` and ``n_lost_chars`` tell what cleaning removed.
+    ``n_dup_lines`` and ``n_repeat_words``. ``base_failed`` marks too few or too many repeated
+    words. ``n_<rule>_lines`` and ``n_lost_chars`` tell what cleaning removed.
 
-    A null text counts as empty and is rejected for its length. Very long texts are judged whole, and
-    a value exactly on a threshold passes. Each repeated row is judged alike, other columns may hold
-    anything, and an empty table gives an empty result.
+    A null text counts as empty and is rejected for its length. Very long texts are judged whole,
+    and a value exactly on a threshold passes. Each repeated row is judged alike, other columns may
+    hold anything, and an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     cleaning = let(F.split(text, "\n"), lambda lines: _cleaning(lines, rules))

@@ -55,7 +55,7 @@ def token_file_index(
     tokenizer_dir: str | None = None,
     job_folder: str | None = None,
 ) -> DataFrame:
-    """Write the corpus as bit-packed ids; return each document's place and checksum as read back."""
+    """Write the corpus as bit-packed ids; read back each document's place and checksum."""
     written = write_token_files(
         _documents(spark, data_dir),
         folder_for(spark, "tokens", job_folder),
@@ -91,7 +91,9 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of a document lies in 2,048-token windows that all mix the sources alike."""
     tokenizer = tokenizer_path(TRAINING_TOKENIZER, tokenizer_dir)
     return pack_pieces(_documents(spark, data_dir), tokenizer, END_ID).select(

@@ -3,14 +3,14 @@
 One suffix array over a corpus would be many times its size, so the search is divided without loss:
 
 1. Every window of the minimum length has an anchor: the smallest hash among its substrings of a
-   fixed, shorter length. Equal windows have equal anchors, so a window whose anchor no other text has
-   is not repeated.
+   fixed, shorter length. Equal windows have equal anchors, so a window whose anchor no other text
+   has is not repeated.
 2. All holders of a shared anchor agree on one owner among them. Consecutive windows with the same
    owner form an excerpt, and all occurrences of a window lie in the excerpts of one owner.
 3. Owners are dealt into shards of bounded size. In each, a stack scan over an enhanced suffix array
    gives the maximal repeats with all their occurrences.
-4. An owner with too many excerpts is split over several shards. The windows that come first in their
-   own shard are then compared across the shards.
+4. An owner with too many excerpts is split over several shards. The windows that come first in
+   their own shard are then compared across the shards.
 """
 
 from collections.abc import Callable, Iterator
@@ -124,11 +124,12 @@ def _excerpts(search: RepeatSearch, texts: pa.Table, census: Census) -> Iterator
     firsts, lasts = runs[:-1][is_shared], runs[1:][is_shared] - 1
     rows, starts = found.rows[firsts], found.starts[firsts]
     sizes = found.ends[lasts] - starts + search.min_bytes - 1
+    content = data[arrays.expand(starts, sizes)]
     yield {
         "owner": owners[firsts],
         **{name: texts[name].take(rows) for name in ("text_no", "doc_id")},
         "start": starts - bounds[rows],
-        "content": arrays.binary_column(data[arrays.expand(starts, sizes)], arrays.bounds_of(sizes)),
+        "content": arrays.binary_column(content, arrays.bounds_of(sizes)),
     }
 
 
@@ -185,7 +186,8 @@ class _Shard:
         """Every occurrence of every maximal repeat."""
         tree, maximal = self._tree, np.flatnonzero(self._tree.is_maximal)
         sizes = tree.highs - tree.lows
-        for low, high in pairwise(arrays.group_bounds(arrays.bounds_of(sizes[maximal]), OUTPUT_ROWS)):
+        batches = arrays.group_bounds(arrays.bounds_of(sizes[maximal]), OUTPUT_ROWS)
+        for low, high in pairwise(batches):
             lows, lengths, counts = (x[maximal[low:high]] for x in (tree.lows, tree.lengths, sizes))
             each = np.repeat(np.arange(high - low), counts)
             names = self._names(tree.positions[lows], lengths).take(each)
@@ -210,7 +212,7 @@ def _search(
     report: Callable[[_Shard], Iterator[Columns]],
     scratch: Scratch,
 ) -> tuple[DataFrame, DataFrame]:
-    """What the shards ``report``, and the windows that several share, with their ``first_doc_id``."""
+    """What the shards ``report``, and the windows that several share, with ``first_doc_id``."""
 
     def findings(excerpts: pa.Table) -> Iterator[Columns]:
         shard = _Shard(excerpts, search.min_bytes)
@@ -242,8 +244,8 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """Remove every byte inside a string of ``min_bytes`` that a smaller ``doc_id`` has too.
 
     Returns for each row ``doc_id``, ``n_bytes``, the ``removed_spans`` in bytes of UTF-8, the
-    ``kept_bytes``, and those as ``kept_text``, with U+FFFD where a character was cut in two. Strings
-    are judged on the input and never run from one document into the next.
+    ``kept_bytes``, and those as ``kept_text``, with U+FFFD where a character was cut in two.
+    Strings are judged on the input and never run from one document into the next.
 
     A null text counts as empty, and very long texts are searched whole. Rows with the same id, such
     as repeated rows, take nothing from each other. A row without an id neither loses nor takes any

@@ -1,8 +1,9 @@
 """Maximal repeats from an enhanced suffix array (Abouelhoda, Kurtz and Ohlebusch, 2004).
 
 The suffixes that start with a repeated string are an interval of the suffix array, and these
-intervals nest as a tree. Their strings cannot be extended to the right without losing an occurrence.
-One whose occurrences do not all follow the same symbol cannot be extended to the left either.
+intervals nest as a tree. Their strings cannot be extended to the right without losing an
+occurrence. One whose occurrences do not all follow the same symbol cannot be extended to the left
+either.
 """
 
 from dataclasses import dataclass
@@ -108,7 +109,8 @@ class RepeatTree:
         between = np.repeat(deepest, np.diff(steps))
         longest = np.where(common[:-1] >= common[1:], between[:-1], between[1:])
         changes = bounds_of(np.append(differs, False))
-        return cls(order, longest, lengths, lows, highs, parents, changes[highs] > changes[lows + 1])
+        is_maximal = changes[highs] > changes[lows + 1]
+        return cls(order, longest, lengths, lows, highs, parents, is_maximal)
 
     def shared_with_smaller(self, labels: np.ndarray) -> np.ndarray:
         """At each position, the length of the longest maximal repeat that a smaller label has too.
@@ -130,6 +132,7 @@ class RepeatTree:
         for repeat in top_down:
             parent = parents[repeat]
             to_later[repeat] = to_later[repeat] or to_later[parent]
-            to_first[repeat] = (to_later if smallest[parent] < smallest[repeat] else to_first)[parent]
+            is_later = smallest[parent] < smallest[repeat]
+            to_first[repeat] = to_later[parent] if is_later else to_first[parent]
         smallest, to_later, to_first = np.array([smallest, to_later, to_first])[:, self.longest]
         return np.where(labels > smallest, to_later, to_first)

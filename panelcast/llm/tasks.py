@@ -74,7 +74,8 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """
     fields = F.inline(F.array(record))
     names = rows.select(fields).columns
-    return rows.select(*(column(name) for name in rows.columns if name.lower() not in names), fields)
+    others = (column(name) for name in rows.columns if name.lower() not in names)
+    return rows.select(*others, fields)
 
 
 def annotate(

@@ -117,7 +117,8 @@ class TokenFiles:
             if low >= high:
                 continue
             offset = F.col("block_offset")
-            wanted = (F.col("shard") == shard) & (offset < high) & (offset + F.col("n_tokens") > low)
+            overlaps = (offset < high) & (offset + F.col("n_tokens") > low)
+            wanted = (F.col("shard") == shard) & overlaps
             blocks = self.blocks.where(wanted).select(offset, "n_tokens", "payload").collect()
             for at, size, payload in sorted(blocks):
                 first = max(low - at, 0)
@@ -130,10 +131,10 @@ def write_token_files(
 ) -> TokenFiles:
     """Encode every text, append ``end_id`` and write the stream to the new ``folder``.
 
-    The texts are shuffled once and encoded once. A null or empty text is stored as the end id alone,
-    and a very long one makes its block longer. Every repeated row is stored. Rows without an id come
-    first, and rows with the same id are ordered by a hash of their texts. Other columns are ignored.
-    An empty table gives an empty stream.
+    The texts are shuffled once and encoded once. A null or empty text is stored as the end id
+    alone, and a very long one makes its block longer. Every repeated row is stored. Rows without an
+    id come first, and rows with the same id are ordered by a hash of their texts. Other columns are
+    ignored. An empty table gives an empty stream.
     """
     vocabulary = Vocabulary.load(tokenizer_file)
     vocabulary.require_id(end_id)

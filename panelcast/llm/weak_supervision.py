@@ -29,7 +29,7 @@ def posteriors(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Expectation-maximisation: guess the labels from the votes, then rate labelers by the guess."""
+    """Expectation-maximisation: guess labels from the votes, then rate labelers by the guess."""
     reliabilities = prior
     n_votes = counts @ (votes != 0)
     for _ in range(MAX_STEPS):

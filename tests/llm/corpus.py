@@ -56,7 +56,8 @@ def odd_texts() -> list[str | None]:
         " ".join(f"{word}###" for word in prose(6, 80).split()),
         f"{prose(7, 60)} {prose(900, 14).upper().replace(' ', ' -- ')} zyx WVU {prose(901, 10)}",
         f"{prose(8, 60)} {prose(900, 25)}",
-        f"{prose(9, 70)} 🙂 kim.1@mail.example.org, 10.0.0.255 or +1 (202) 555-0147; 4111 1111 1111 1111",
+        f"{prose(9, 70)} 🙂 kim.1@mail.example.org, 10.0.0.255 or "
+        "+1 (202) 555-0147; 4111 1111 1111 1111",
         "It's 1,000.5 <|endoftext|> we'll<|endoftext|>\n\n  <|startoftext|>ΟΔΟΣ é, 語\xa0 x \ny ",
     ]
 
@@ -94,7 +95,9 @@ def read_rows(folder: str, name: str, *columns: str) -> list[tuple]:
 
 def texts_in(folder: str) -> list[tuple[int | None, str]]:
     """Each document's id and text, with null as the empty text."""
-    return [(doc_id, text or "") for doc_id, text in read_rows(folder, "documents", "doc_id", "text")]
+    return [
+        (doc_id, text or "") for doc_id, text in read_rows(folder, "documents", "doc_id", "text")
+    ]
 
 
 def documents(spark: SparkSession, texts: list[str | None], sources=("web",)) -> DataFrame:

@@ -36,18 +36,23 @@ LAYOUTS = [
     """<header><h1><a href=/>Site</a></h1><nav>{links}</nav></header><main><article>{title}{body}
     </article><section id=comments><article><p>{long}</p></article></section></main>
     <aside><p>{short}</p></aside><footer>{short}</footer>""",
-    """<body class="has-sidebar"><div id=cookieBar>{short}</div><div class="site content-with-sidebar">
-    <div class="post tag-social">{title}<div class=entry-content>{body}<div class=ad-slot>{short}</div>
-    </div></div><div class=comment-list><div class=content><p>{long}</p></div></div>
+    """<body class="has-sidebar"><div id=cookieBar>{short}</div>
+    <div class="site content-with-sidebar"><div class="post tag-social">{title}
+    <div class=entry-content>{body}<div class=ad-slot>{short}</div></div></div>
+    <div class=comment-list><div class=content><p>{long}</p></div></div>
     <div class=widget>{links}<p>{short}</p></div></div><div id=footer>{short}</div>""",
-    """<div class=a>{links}</div><div class=b><div class=c>{title}{body}</div><div class=d>{links}</div>
-    <div class=e><h3>2 Comments</h3><div><p>{short}</p></div><div><p>{long}</p></div></div></div>
-    <div class=f>&copy; 2020 Site</div>""",
-    """<table><tr><td colspan=2>{links}<tr><td>{links}<td>{title}{body}<tr><td>Copyright Site</table>""",
-    """<form id=page><div class=menu>{links}</div><div>{title}{divs}</div><div class=foot>{short}</div>""",
+    """<div class=a>{links}</div><div class=b><div class=c>{title}{body}</div>
+    <div class=d>{links}</div><div class=e><h3>2 Comments</h3><div><p>{short}</p></div>
+    <div><p>{long}</p></div></div></div><div class=f>&copy; 2020 Site</div>""",
+    """<table><tr><td colspan=2>{links}<tr><td>{links}<td>{title}{body}
+    <tr><td>Copyright Site</table>""",
+    """<form id=page><div class=menu>{links}</div><div>{title}{divs}</div>
+    <div class=foot>{short}</div>""",
     """<nav>{links}</nav><article><header>{title}<p class=byline>By N. N.</p></header>{body}
-    <aside>{short}</aside><form><p>{short}</p><button>Send</button></form><footer>{short}</footer>""",
-    """<div role=navigation>{links}</div><div role=main>{title}<div>{lines}</div></div><p hidden>x</p>""",
+    <aside>{short}</aside><form><p>{short}</p><button>Send</button></form>
+    <footer>{short}</footer>""",
+    """<div role=navigation>{links}</div><div role=main>{title}<div>{lines}</div></div>
+    <p hidden>x</p>""",
     "{title}{body}",
 ]
 
@@ -129,7 +134,9 @@ def test_a_model_learns_what_its_labelled_pages_call_main(spark):
         wanted = prose(seed, 15)
         return f"<article><p>{prose(seed + 500, 40)}</article><aside>{wanted}</aside>", wanted
 
-    labelled = spark.createDataFrame([*map(page, range(20)), (None, "x")], "html STRING, text STRING")
+    labelled = spark.createDataFrame(
+        [*map(page, range(20)), (None, "x")], "html STRING, text STRING"
+    )
     html, wanted = page(99)
     assert main_texts(train_extractor(labelled), pa.array([html]))["text"] == [wanted]
     with pytest.raises(TooFewRowsError):

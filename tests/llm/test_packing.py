@@ -79,7 +79,9 @@ def test_pieces_hold_every_id_once_and_fill_every_sequence(spark, corpus_dir):
         assert 0 < piece.length <= 2048 - piece.offset
         packed.update((piece.doc_id, place) for place in places)
         filled += piece.length
-    assert packed == Counter((doc_id, place) for doc_id, ids in encoded for place in range(len(ids)))
+    assert packed == Counter(
+        (doc_id, place) for doc_id, ids in encoded for place in range(len(ids))
+    )
 
 
 def shares_by_sequence(pieces) -> list[Counter]:

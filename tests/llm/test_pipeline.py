@@ -75,5 +75,7 @@ def test_a_stage_keeps_the_right_odd_rows_and_all_columns(spark, odd_corpus_dir,
 def test_packing_takes_all_odd_rows(spark, odd_corpus_dir):
     docs = with_clashes(read_corpus_table(spark, odd_corpus_dir, "documents"))
     packed = unpacked(corpus_pipeline.pack(spark, docs, odd_corpus_dir))
-    sizes = (len(brute_force.token_ids(x, TRAINING_TOKENIZER)) + 1 for _, x in texts_in(odd_corpus_dir))
+    sizes = (
+        len(brute_force.token_ids(x, TRAINING_TOKENIZER)) + 1 for _, x in texts_in(odd_corpus_dir)
+    )
     assert sum(map(len, packed.values())) == sum(sizes)

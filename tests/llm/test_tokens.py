@@ -48,7 +48,8 @@ def test_chunks_give_the_ids_and_counts_of_whole_texts(name, texts):
     counter, column = counter_for(name), pa.array(texts, pa.string())
     expected = [token_ids(text, name) for text in texts]
     assert counter.vocabulary.cuts_after_words
-    assert counter.vocabulary.encode(column, 1)[0].tolist() == [x for y in expected for x in [*y, 1]]
+    stream, _ = counter.vocabulary.encode(column, end_id=1)
+    assert stream.tolist() == [token for ids in expected for token in [*ids, 1]]
     assert counter(column)["n_tokens"].tolist() == list(map(len, expected))
 
 
@@ -63,7 +64,9 @@ def test_a_vocabulary_string_that_splits_takes_no_shortcut(spark, tmp_path, spli
     path = tiny_tokenizer(tmp_path, splitter)
     assert whole_tokens(Tokenizer.from_file(path)) == {"a", "b", "c", "bc", "ab", " "}
     counted = count_tokens(with_clashes(documents(spark, ["abc ab"])), path, limit=3)
-    assert_same_rows(counted.select("n_bytes", "n_tokens", "over_limit"), [(6, n_tokens, n_tokens > 3)])
+    assert_same_rows(
+        counted.select("n_bytes", "n_tokens", "over_limit"), [(6, n_tokens, n_tokens > 3)]
+    )
 
 
 @pytest.mark.parametrize("width", [1, 3, 8, 15, 16, 17, 31, 32])

@@ -1,9 +1,9 @@
 """From raw documents to training sequences: clean, deduplicate, decontaminate, mask and pack.
 
 Every stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of input tables. All but the
-last return the columns of ``docs``, extra ones included whatever their names, with ``n_chars`` counted
-anew where a text has changed. Nulls in other columns than the text pass through, texts of any length
-are worked on whole, and an empty table gives an empty result.
+last return the columns of ``docs``, extra ones included whatever their names, with ``n_chars``
+counted anew where a text has changed. Nulls in other columns than the text pass through, texts of
+any length are worked on whole, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags such as [EMAIL]. Every row stays, and a null text stays null."""
+    """Replace personal data by tags such as [EMAIL]. Every row stays, and null stays null."""
     return mask_personal_data(docs)
 
 

@@ -7,7 +7,7 @@ pre-token in the proven set counts as one without a merge; only the others are m
 
 import re
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +39,7 @@ class TokenCounter:
 
     def __call__(self, texts: pa.Array) -> Columns:
         chunks = Chunks.cut(texts, self.vocabulary.cuts_after_words)
-        counts = np.fromiter(map(_count_memo(self).__getitem__, chunks.distinct), np.int64)
+        counts = np.array(_count_memo(self).look_up(chunks.distinct), np.int64)
         return {
             "n_bytes": np.diff(flat_values(texts)[1]),
             "n_tokens": np.diff(bounds_of(counts[chunks.codes])[chunks.bounds]),
@@ -61,7 +61,7 @@ def _count_memo(counter: TokenCounter) -> ChunkMemo:
         pre_tokens = splitter.pre_tokenize_str(text)
         return sum(1 if piece in whole else len(model.tokenize(piece)) for piece, _ in pre_tokens)
 
-    return ChunkMemo(count)
+    return ChunkMemo(partial(map, count))
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> DataFrame:

@@ -1,14 +1,15 @@
 """Tokenising a corpus at the cost of its distinct words.
 
-Most tokenizers never join a word to the white space after it. Texts can then be cut there into
-chunks, and each distinct chunk needs to go through the tokenizer only once per Python worker.
+Most tokenizers never join a word to the white space or the punctuation after it. Texts can then be
+cut there into chunks, and a Python worker need not tokenise again a chunk that it has seen before.
 """
 
 import os
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cache, lru_cache
-from itertools import product
+from functools import cache, lru_cache, partial
+from itertools import batched, filterfalse, product
 from pathlib import Path
 from typing import Self
 
@@ -22,8 +23,9 @@ from panelcast.llm.arrays import binary_column, flat_values
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A worker forgets its chunks when they take this much memory; each costs a fixed amount on top.
-MEMO_BYTES = 96 * 1024**2
+MEMO_BYTES = 128 * 1024**2
 MEMO_ENTRY_BYTES = 130
+CHUNKS_PER_CALL = 256
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -53,12 +55,14 @@ class Chunks:
 
     @classmethod
     def cut(cls, texts: pa.Array, after_words: bool) -> Self:
-        """Cut wherever a space or a line feed follows a word, or else only between the texts."""
+        """Cut between the texts, and optionally before the blanks, commas and stops after words."""
         data, text_bounds = flat_values(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if after_words:
             blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
             is_cut[blanks] = ~_may_end_white_space()[data[blanks - 2], data[blanks - 1]]
+            marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+            is_cut[marks] = (data[marks - 1] | 0x20) - ord("a") < 26
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         encoded = binary_column(data, cuts).dictionary_encode()
@@ -66,21 +70,23 @@ class Chunks:
         return cls(distinct, encoded.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 
-class ChunkMemo(dict):
-    """What a function gave for the chunks seen so far, within a fixed amount of memory."""
+class ChunkMemo:
+    """What a function of many chunks gave for those seen so far, in bounded memory."""
 
-    def __init__(self, function: Callable[[str], object]):
-        super().__init__()
+    def __init__(self, function: Callable[[list[str]], Iterable]):
         self._function = function
+        self._known = {}
         self._n_bytes = 0
 
-    def __missing__(self, chunk: bytes):
+    def look_up(self, chunks: list[bytes]) -> list:
+        """The function's value for each chunk."""
         if self._n_bytes > MEMO_BYTES:
-            self.clear()
-            self._n_bytes = 0
-        self._n_bytes += MEMO_ENTRY_BYTES + 2 * len(chunk)
-        value = self[chunk] = self._function(chunk.decode(errors="replace"))
-        return value
+            self._known, self._n_bytes = {}, 0
+        for new in batched(filterfalse(self._known.__contains__, chunks), CHUNKS_PER_CALL):
+            self._n_bytes += MEMO_ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
+            texts = [chunk.decode(errors="replace") for chunk in new]
+            self._known.update(zip(new, self._function(texts), strict=True))
+        return list(map(self._known.__getitem__, chunks))
 
 
 @lru_cache(maxsize=2)
@@ -91,23 +97,42 @@ def _parse(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+def _encode(tokenizer: Tokenizer, text: str, id_type: np.dtype) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, id_type)
+
+
+def _encode_each(tokenizer: Tokenizer, id_type: np.dtype, texts: list[str]) -> list[bytes]:
+    return [_encode(tokenizer, text, id_type).tobytes() for text in texts]
+
+
+def _encode_together(tokenizer: Tokenizer, id_type: np.dtype, texts: list[str]) -> list[bytes]:
+    """:func:`_encode_each` in one call, with a special token that keeps the texts apart."""
+    for token_id, token in tokenizer.get_added_tokens_decoder().items():
+        if token.lstrip or token.content[0] in token.content[1:]:
+            continue
+        ids = _encode(tokenizer, token.content.join([*texts, ""]), id_type)
+        ends = np.flatnonzero(ids == token_id)
+        if len(ends) != len(texts):
+            break
+        bounds = np.append(0, ends - np.arange(len(ends)))
+        return binary_column(np.delete(ids, ends), bounds).to_numpy(zero_copy_only=False).tolist()
+    return _encode_each(tokenizer, id_type, texts)
 
 
 def _can_cut_after_words(tokenizer: Tokenizer) -> bool:
     """Whether cutting leaves the ids unchanged, for all kinds of words and of gaps between them."""
     added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.rstrip or token.content.split() != [token.content] for token in added):
+    if any(token.rstrip or re.search(r"[\s,.]", token.content) for token in added):
         return False
-    if not tokenizer.pre_tokenizer or len(tokenizer.pre_tokenizer.pre_tokenize_str("a b")) < 2:
+    if not tokenizer.pre_tokenizer or len(tokenizer.pre_tokenizer.pre_tokenize_str("a, b.")) < 4:
         return False
-    words = ("the", "It's", "12", "x.", "?!", "é", "語")
-    gaps = (" ", "   ", "\n", "\n\n", " \n ", "\r\n", "\t ", "  ")
-    sample = " ".join(map("".join, product(words, gaps, words)))
+    words = ("the", "It's", "1,2", "x.", "e.g.,", "?!", "é,", "語")
+    gaps = (" ", "   ", "\n", "\n\n", " \n ", "\r\n", "\t ", "\N{NO-BREAK SPACE} ")
+    sample, id_type = " ".join(map("".join, product(words, gaps, words))), np.dtype(np.uint32)
     chunks = Chunks.cut(pa.array([sample]), after_words=True)
-    pieces = [_encode(tokenizer, chunk.decode()) for chunk in chunks.distinct]
-    return [token for code in chunks.codes for token in pieces[code]] == _encode(tokenizer, sample)
+    pieces = _encode_together(tokenizer, id_type, [chunk.decode() for chunk in chunks.distinct])
+    whole = _encode(tokenizer, sample, id_type).tobytes()
+    return b"".join(pieces[code] for code in chunks.codes) == whole
 
 
 @dataclass(frozen=True)
@@ -149,7 +174,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their bounds. Null is empty."""
         chunks = Chunks.cut(texts, self.cuts_after_words)
-        known = pa.array(map(_id_memo(self).__getitem__, chunks.distinct), pa.large_binary())
+        known = pa.array(_id_memo(self).look_up(chunks.distinct), pa.large_binary())
         ids, chunk_bounds = flat_values(known.take(chunks.codes), self.id_type)
         bounds = chunk_bounds[chunks.bounds]
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -157,5 +182,5 @@ class Vocabulary:
 
 @lru_cache(maxsize=1)
 def _id_memo(vocabulary: Vocabulary) -> ChunkMemo:
-    tokenizer, id_type = vocabulary.tokenizer, vocabulary.id_type
-    return ChunkMemo(lambda chunk: np.array(_encode(tokenizer, chunk), id_type).tobytes())
+    encode = _encode_together if vocabulary.cuts_after_words else _encode_each
+    return ChunkMemo(partial(encode, vocabulary.tokenizer, vocabulary.id_type))

@@ -43,6 +43,9 @@ _MARKUP = re.compile(
     re.S | re.X,
 )
 
+# Eight digits are already beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*", re.ASCII)
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -107,7 +110,8 @@ class _Reader:
 
     def add_text(self, raw: str) -> None:
         if not self._stack[-1].is_mute:
-            self._runs.append((unescape(raw), self._stack[-1]))
+            text = unescape(_LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw
+            self._runs.append((text, self._stack[-1]))
             self._after_break &= raw.isspace()
 
     def end_block(self) -> None:

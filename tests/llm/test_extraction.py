@@ -120,6 +120,7 @@ def test_odd_pages_have_defined_texts(spark):
         (None, ""),
         ("", ""),
         ("<html><script>", ""),
+        (f"<article><p>&#{'0' * 5000}65;&#{'9' * 5000};", "A\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + f"<p>{blocks[0]}", blocks[0]),
         ("<article><p>" + "<p>".join(blocks), "\n\n".join(blocks)),
     ] * 2

@@ -5,12 +5,15 @@ from bisect import bisect
 from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import compress, count
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 
 from panelcast.llm.arrays import bounds_of
 from panelcast.llm.crf import Chains
-from panelcast.llm.html_blocks import HEADINGS, Block, Page
+from panelcast.llm.html_blocks import HEADINGS, Block, Element, Page
 
 # The parts that an element can play: the tags, and the words in class, id or role, that show each.
 ROLES = {
@@ -74,7 +77,11 @@ def _prose(block: Block) -> float:
 
 
 class _Outline:
-    """The roles above each element, the headline, and the core: the element with most prose."""
+    """The roles above each element, and where the article seems to be.
+
+    The core is the element with the most prose. The story widens it to its look-alike siblings and
+    to the headline. The article is the nearest ``article`` or ``main`` element around the core.
+    """
 
     def __init__(self, page: Page):
         self._elements, self._blocks = elements, blocks = page.elements, page.blocks
@@ -82,12 +89,16 @@ class _Outline:
         self.containers = [elements[leaf.parent].block for leaf in self.leaves]
         self.roles, self.nearest_roles = self._inherit_roles()
         self.is_plain = [not self.roles[block.element] & _FURNITURE for block in blocks]
-        self.headline = self._find_headline()
-        around_headline = self._ancestors(*(blocks[n].element for n in self.headline))
-        self.core = self._find_core()
+        titles = self._find_titles()
+        self.core = self._find_core(titles)
         self.in_core = self._descendants(self.core)
-        story = max(around_headline & self._ancestors(self.core), default=self.core)
-        self.in_story = self._descendants(story or self.core)
+        body = self._widened(self.core)
+        self.headline = self._find_headline(titles, self._descendants(body))
+        around_headline = self._ancestors(*(blocks[n].element for n in self.headline))
+        story = max(around_headline & self._ancestors(body), default=body)
+        self.in_story = self._descendants(story or body)
+        around = (n for n in self._ancestors(self.core) if elements[n].tag in ("article", "main"))
+        self.in_article = self._descendants(article) if (article := max(around, default=0)) else ()
 
     def _ancestors(self, *numbers: int) -> set[int]:
         found = set()
@@ -122,68 +133,118 @@ class _Outline:
             nearest.append(own or nearest[element.parent])
         return roles, nearest
 
-    def _find_headline(self) -> list[int]:
-        """The first ``h1`` that is not in the site's furniture, if there is one."""
-        for number, (block, leaf) in enumerate(zip(self._blocks, self.leaves)):
+    def _find_titles(self) -> list[int]:
+        """The ``h1`` and ``h2`` blocks that are not in the site's furniture."""
+
+        def is_title(block: Block, leaf: Element) -> bool:
             roles = self.roles[block.element]
-            allowed = _BIT["header"] if roles & _MAIN else 0
-            if leaf.tag == "h1" and not roles & _FURNITURE & ~allowed:
-                if roles & _MAIN or block.link_share < 1:
-                    return [number]
-        return []
-
-    def _find_core(self) -> int:
-        """Blocks count for their container, half for the next, and more so beside the headline."""
+            is_own = not roles & _FURNITURE & ~_BIT["header"] if roles & _MAIN else not roles
+            return leaf.tag in ("h1", "h2") and is_own and (roles & _MAIN or block.link_share < 1)
+
+        return list(compress(count(), map(is_title, self._blocks, self.leaves)))
+
+    def _find_core(self, titles: list[int]) -> int:
+        """Blocks count for their container, half for the next, and more so beside an ``h1``."""
         scores = Counter()
         for block, container, is_plain in zip(self._blocks, self.containers, self.is_plain):
             if is_plain:
                 score = _prose(block) * (3 if self.roles[block.element] & _MAIN else 1)
                 scores[container] += score
                 scores[self._elements[container].parent] += score / 2
-        for number in self.headline:
-            scores[self.containers[number]] *= 4
+        beside_title = {self.containers[n] for n in titles if self.leaves[n].tag == "h1"}
+        for number in scores:
+            if number in beside_title or self._elements[number].parent in beside_title:
+                scores[number] *= 5
         return max(scores, key=scores.get, default=0)
 
+    def _widened(self, number: int) -> int:
+        """An element's parent if it is one of several sections of the same kind, else itself."""
+        own, kind = self._elements[number], attrgetter("parent", "tag", "attributes")
+        for other in (self._elements[n] for n in compress(self.containers, self.is_plain)):
+            if kind(other) == kind(own) and other is not own and own.tag in ("div", "section"):
+                return own.parent
+        return number
+
+    def _find_headline(self, titles: list[int], body: set[int]) -> list[int]:
+        """The body's first ``h1``, or else the title that leads into it with no menu between."""
+        inside = [n for n, block in enumerate(self._blocks) if block.element in body]
+        if not inside:
+            return []
+        first, last = inside[0], inside[-1]
+        if own := [n for n in titles if first <= n <= last and self.leaves[n].tag == "h1"]:
+            return own[:1]
+        return [
+            title
+            for title in [n for n in titles if n <= first][-1:]
+            if all(block.link_share < 0.9 for block in self._blocks[title + 1 : first])
+        ]
+
+
+class _Traits(NamedTuple):
+    """A block as the model sees it: two sets of roles, three classes, and then flags."""
+
+    roles: int
+    nearest_roles: int
+    leaf_kind: int
+    length_class: int
+    link_class: int
+    ends_sentence: bool
+    has_notice_word: bool
+    is_plain: bool
+    outside_marked_content: bool
+    plain_in_article: bool
+    outside_article: bool
+    in_core: bool
+    child_of_core: bool
+    has_usual_tag: bool
+    in_story: bool
+    plain_in_story: bool
+    outside_titled_story: bool
+    is_headline: bool
+    before_headline: bool
+    in_appendix: bool
+
 
-def _describe(page: Page) -> tuple[list[list[int]], list[bool]]:
-    """Each block as small numbers, and whether it shares its container with the block before."""
+def _describe(page: Page) -> tuple[list[_Traits], list[bool]]:
+    """Each block's traits, and whether it shares its container with the block before."""
     outline, blocks = _Outline(page), page.blocks
-    plain = [n for n, is_plain in enumerate(outline.is_plain) if is_plain]
-    marked_roles, tag_prose = 0, Counter()
-    for number in plain:
-        marked_roles |= outline.roles[blocks[number].element]
-        if blocks[number].element in outline.in_core:
-            tag_prose[outline.leaves[number].tag] += _prose(blocks[number])
+    has_marked_content, tag_prose = False, Counter()
+    for block, leaf in compress(zip(blocks, outline.leaves), outline.is_plain):
+        has_marked_content |= bool(outline.roles[block.element])
+        if block.element in outline.in_core:
+            tag_prose[leaf.tag] += _prose(block)
     usual_tag = max(tag_prose.keys() - HEADINGS, key=lambda x: (tag_prose[x], x), default="p")
 
     rows, in_appendix = [], False
-    for number, (block, leaf) in enumerate(zip(blocks, outline.leaves)):
-        text, roles = block.text, outline.roles[block.element]
-        in_core = block.element in outline.in_core
-        is_short, is_usual = len(text) < _LENGTH_STEPS[-1], in_core and leaf.tag == usual_tag
-        if leaf.tag in HEADINGS and is_short and block.element > outline.core:
+    for number, ((text, link_share, element), leaf) in enumerate(zip(blocks, outline.leaves)):
+        roles, is_plain = outline.roles[element], outline.is_plain[number]
+        in_story, is_short = element in outline.in_story, len(text) < _LENGTH_STEPS[-1]
+        is_usual = is_plain and in_story and leaf.tag == usual_tag
+        if leaf.tag in HEADINGS and is_short and element > outline.core:
             in_appendix |= bool(_APPENDIX_TITLE.fullmatch(text)) and not roles & _BIT["sidebar"]
         rows.append(
-            [
-                roles,
-                outline.nearest_roles[block.element],
-                _LEAF_KIND.get(leaf.tag, len(_LEAF_KINDS)),
-                bisect(_LENGTH_STEPS, len(text)),
-                bisect(_LINK_STEPS, block.link_share),
-                text[-1] in ".!?…。\"”",
-                is_short and not is_usual and bool(_NOTICE_WORDS.search(text)),
-                outline.is_plain[number],
-                outline.is_plain[number] and bool(roles & _BIT["article"]),
-                bool(marked_roles & ~roles & _BIT["article"]),
-                bool(marked_roles) and not roles & _MAIN,
-                in_core,
-                is_usual,
-                outline.containers[number] == outline.core,
-                block.element in outline.in_story,
-                number in outline.headline,
-                any(number < headline for headline in outline.headline),
-                in_appendix,
-            ]
+            _Traits(
+                roles=roles,
+                nearest_roles=outline.nearest_roles[element],
+                leaf_kind=_LEAF_KIND.get(leaf.tag, len(_LEAF_KINDS)),
+                length_class=bisect(_LENGTH_STEPS, len(text)),
+                link_class=bisect(_LINK_STEPS, link_share),
+                ends_sentence=text[-1] in '.!?…。"”',
+                has_notice_word=is_short and not is_usual and bool(_NOTICE_WORDS.search(text)),
+                is_plain=is_plain,
+                outside_marked_content=has_marked_content and not roles & _MAIN,
+                plain_in_article=is_plain and element in outline.in_article,
+                outside_article=bool(outline.in_article) and element not in outline.in_article,
+                in_core=element in outline.in_core,
+                child_of_core=outline.containers[number] == outline.core,
+                has_usual_tag=is_usual,
+                in_story=in_story,
+                plain_in_story=is_plain and in_story,
+                outside_titled_story=bool(outline.headline) and not in_story,
+                is_headline=number in outline.headline,
+                before_headline=any(number < headline for headline in outline.headline),
+                in_appendix=in_appendix,
+            )
         )
     containers = outline.containers
     return rows, [one == other for one, other in zip(containers, [-1, *containers])]
@@ -192,16 +253,18 @@ def _describe(page: Page) -> tuple[list[list[int]], list[bool]]:
 def block_chains(pages: Sequence[Page]) -> Chains:
     """One chain per page, with one row of zeros and ones per leaf block."""
     described = [_describe(page) for page in pages]
-    rows = np.array([row for rows, _ in described for row in rows], np.int64).reshape(-1, 18)
+    traits = np.array([row for rows, _ in described for row in rows], np.int64)
+    columns = np.hsplit(traits.reshape(-1, len(_Traits._fields)), len(_Traits._fields))
+    roles, nearest_roles, leaf_kind, length_class, link_class, *flags = columns
     role_bits = np.array(list(_BIT.values()))
-    columns = (
-        rows[:, 0, None] & role_bits > 0,
-        rows[:, 1, None] & role_bits > 0,
-        rows[:, 2, None] == np.arange(len(_LEAF_KINDS) + 1),
-        rows[:, 3, None] == np.arange(len(_LENGTH_STEPS) + 1),
-        rows[:, 4, None] == np.arange(len(_LINK_STEPS) + 1),
-        rows[:, 5:],
+    features = (
+        roles & role_bits > 0,
+        nearest_roles & role_bits > 0,
+        leaf_kind == np.arange(len(_LEAF_KINDS) + 1),
+        length_class == np.arange(len(_LENGTH_STEPS) + 1),
+        link_class == np.arange(len(_LINK_STEPS) + 1),
+        *flags,
     )
     joints = np.array([joint for _, joints in described for joint in joints], np.int64)
     bounds = bounds_of(np.array([len(page.blocks) for page in pages], np.int64))
-    return Chains(np.hstack(columns, dtype=float), joints, bounds)
+    return Chains(np.hstack(features, dtype=float), joints, bounds)

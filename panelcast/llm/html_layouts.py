@@ -11,6 +11,9 @@ from panelcast.llm.html_features import ROLES
 
 _FILLER = "a about all and city for from had in light more of over report that the to was".split()
 _NOTICES = ("We use cookies.", "Subscribe to our newsletter.", "Advertisement", "Sponsored")
+# How often a site marks its parts by tag, by name, or not at all.
+_STYLE_WEIGHTS = ((8, 2, 0), (0, 1, 0), (3, 3, 1), (1, 0, 1), (0, 1, 1), (0, 0, 1))
+_MEANINGLESS = "box-"
 _APPENDIX_TITLES = ("Comments", "3 Comments", "Leave a reply", "Responses")
 
 
@@ -19,7 +22,7 @@ class _Composer:
 
     def __init__(self, seed: int):
         self._random = Random(seed)
-        self._style_weights = self._pick((8, 2, 0), (0, 1, 0), (3, 3, 1), (4, 0, 2), (0, 0, 1))
+        self._style_weights = self._pick(*_STYLE_WEIGHTS)
         self._paragraph_tag = self._pick("p", "p", "p", "p", "p", "div")
         self.article: list[str] = []
 
@@ -44,7 +47,9 @@ class _Composer:
         if style == "semantic" and tags:
             tag = self._pick(*tags)
             return f"<{tag}>{inner}</{tag}>"
-        name = "x1" if style == "plain" else self._pick(*names or ROLES["content"][1].split())
+        name = self._pick(*names or ROLES["content"][1].split())
+        if style == "plain":
+            name = f"{_MEANINGLESS}{self._random.randrange(1000)}"
         return f'<div class="{name}">{inner}</div>'
 
     def _loose(self, text: str) -> str:
@@ -84,7 +89,7 @@ class _Composer:
         text = self._pick(self._pick(*_NOTICES), self._words(3, 25) + ".", self._link(9))
         text += self._sometimes(0.4, self._link)
         part = self._part(role, "{}")
-        return part.format(text if "x1" in part else self._loose(text))
+        return part.format(text if _MEANINGLESS in part else self._loose(text))
 
     def _comment(self) -> str:
         tag = self._pick("article", "div", "div", "li")
@@ -143,7 +148,7 @@ class _Composer:
         body += self._sometimes(0.15, self._rich_block)
         body = self._pick(body, body, self._part("content", body))
         frame = self._part("article", "{}")
-        if "x1" not in frame:
+        if _MEANINGLESS not in frame:
             title = self._pick(title, title, f"<header>{title}</header>")
         closing = self._pick(self._insert, self._footer, self._menu, self._comments)
         return frame.format(title + body + self._sometimes(0.3, closing))

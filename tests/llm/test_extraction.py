@@ -53,6 +53,9 @@ LAYOUTS = [
     <footer>{short}</footer>""",
     """<div role=navigation>{links}</div><div role=main>{title}<div>{lines}</div></div>
     <p hidden>x</p>""",
+    """<div class=a><h1>Site</h1>{links}</div><div class=b><div class=c>{title}{body}</div>
+    <div class=d><h3>About us</h3><p>{long}</p>{links}</div></div>""",
+    """<article>{title}{body}</article><div><article><h2><a href=/>Next</a></h2><p>{short}""",
     "{title}{body}",
 ]
 

@@ -104,7 +104,7 @@ _FINDERS = (
     _finder("masked_email", r"\b[\w.]{1,40} ?[\[(]at[\])] ?\w+(?:(?:\.| ?[\[(]dot[\])] ?)\w+)+"),
     _finder("ipv6", r"\b(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}\b"),
     _finder("account", r"\b[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b"),
-    _finder("account", r"\b\d(?:[ -]?\d){12,14}\b"),
+    _finder("account", r"\b(?:\d{16,19}|\d(?:[ -]?\d){12,14})\b"),
     _finder("national_id", r"\b\d{3}-\d\d-\d{4}\b"),
     _finder("local_phone", r"(?:\(\d{2,4}\) ?|\b\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}\b"),
     _finder("birth_date", r"\b(?:\d{4}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{4})\b"),

@@ -11,7 +11,6 @@ rows and not its pairs.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +110,18 @@ def _brackets(blocks: DataFrame, percent_points: Sequence[int]) -> DataFrame:
     return totals.agg(F.sum("low").alias("n_pairs"), quantiles("low"), quantiles("high"))
 
 
+def _refined(blocks: DataFrame, matrices: _Matrices) -> DataFrame:
+    """Divide the blocks that reach into a bracket, and merge those that lie between two."""
+    low, high = F.col("low"), F.col("high")
+    gap = F.size(F.filter("highs", lambda end: end < low))
+    reaches = gap < F.size(F.filter("lows", lambda start: start <= high))
+    totals = F.min(low).alias("low"), F.max(high).alias("high"), F.sum("n_pairs").alias("n_pairs")
+    merged = blocks.where(~reaches).groupBy(*GROUP, gap.alias("gap")).agg(*totals).drop("gap")
+    final = merged.union(blocks.where(reaches & (low == high)).select(*merged.columns))
+    parts = matrices.divided(blocks.where(reaches & (low < high)))
+    return parts.unionByName(final, allowMissingColumns=True)
+
+
 def residual_quantiles(
     forecasts: DataFrame, sales: DataFrame, percent_points: Sequence[int] = (5, 50, 95)
 ) -> DataFrame:
@@ -126,18 +137,14 @@ def residual_quantiles(
     if matrices:
         blocks = blocks.unionByName(matrices.whole(), allowMissingColumns=True)
 
-    low, high, lows, highs = map(F.col, ("low", "high", "lows", "highs"))
-    reaches = ((low <= highs[n]) & (high >= lows[n]) for n in range(len(percent_points)))
-    is_in_doubt = (low < high) & reduce(or_, reaches)
-    settled = []
+    lows, highs, settled = F.col("lows"), F.col("highs"), []
     while True:
         brackets = checkpoint(_brackets(blocks, percent_points))
         settled.append(brackets.where(lows == highs))
         if brackets.where(lows != highs).isEmpty():
             break
         left = stage(lookup(blocks, brackets.where(lows != highs).drop("n_pairs"), GROUP, "inner"))
-        blocks = matrices.divided(left.where(is_in_doubt))
-        blocks = stage(blocks.union(left.where(~is_in_doubt).select(*blocks.columns)))
+        blocks = stage(_refined(left, matrices))
     return (
         reduce(DataFrame.union, settled)
         .select(*GROUP, "n_pairs", F.posexplode(lows).alias("index", "residual_quantile"))

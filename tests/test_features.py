@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import InvalidSettingError, UnseenLabelError
 from panelcast.functions.dates import calendar_parts
-from panelcast.operators import audits, features, joins, planning
+from panelcast.operators import features, joins, planning
 from panelcast.operators.encoding import Encoding, encode_reports
 from panelcast.operators.holidays import HolidayCalendar
 from panelcast.operators.matrix import MatrixLayout
+from panelcast.operators.outliers import sales_outliers
 from panelcast.operators.screening import unusable_sales, usable_sales
 from panelcast.plans import scoring
 from panelcast.schemas import FEATURES
@@ -108,9 +109,14 @@ def test_every_sale_is_either_usable_or_explained(spark):
 
 def test_an_outsized_amount_cannot_hide_behind_its_own_variance(spark):
     amounts = {1: [*[10.0, 12.0] * 4, 1e9], 2: [0.1] * 9, 3: [1.0, 1e9]}
-    rows = [(1, dept, DAY, amount, False) for dept in amounts for amount in amounts[dept]]
-    outliers = audits.sales_outliers(table(spark, "sales_history", rows))
-    assert_same_rows(outliers, [(1, 1, DAY, 1e9, False, 8, 1e9 - 11)])
+    rows = [(1, dept, friday(n), x, False) for dept in amounts for n, x in enumerate(amounts[dept])]
+    assert_same_rows(
+        sales_outliers(table(spark, "sales_history", rows)),
+        [
+            (1, 1, friday(8), 1e9, False, "series_and_holiday", 9, 1e9 - 12),
+            (1, 3, friday(1), 1e9, False, "chain", 20, 1e9 - 1),
+        ],
+    )
 
 
 def test_covariate_join_on_flags_nulls_and_repeats(spark):

@@ -49,17 +49,17 @@ _FINDING_SCHEMA = (
 class RepeatSearch:
     """The shortest repeat that counts, and the sizes into which the work is divided.
 
-    Shards hold ``shard_bytes`` of excerpts on average, and no excerpt is much longer. An owner with
-    more than ``owner_bytes`` is split. A task needs about 200 bytes of memory per byte of a shard.
-    Neither size changes what is removed.
+    No excerpt is much longer than ``excerpt_bytes``. Shards hold ``shard_bytes`` of them on
+    average, and an owner with more than that is split, so none stands out. A task needs about 200
+    bytes of memory per byte of a shard. Neither size changes what is removed.
     """
 
     min_bytes: int = 50
-    shard_bytes: int = 128 * 1024
-    owner_bytes: int = 768 * 1024
+    excerpt_bytes: int = 128 * 1024
+    shard_bytes: int = 384 * 1024
 
     def __post_init__(self):
-        if min(self.min_bytes, self.shard_bytes, self.owner_bytes) < 1:
+        if min(self.min_bytes, self.excerpt_bytes, self.shard_bytes) < 1:
             raise InvalidSettingError("all sizes of a repeat search must be at least 1")
 
 
@@ -97,8 +97,8 @@ def _stretches(search: RepeatSearch, data: np.ndarray, bounds: np.ndarray) -> _S
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = anchors[1:] != anchors[:-1]
     is_cut[bounds] = is_cut[window_ends] = True
-    for row in np.flatnonzero(np.diff(bounds) > search.shard_bytes):
-        is_cut[bounds[row] : bounds[row + 1] : search.shard_bytes] = True
+    for row in np.flatnonzero(np.diff(bounds) > search.excerpt_bytes):
+        is_cut[bounds[row] : bounds[row + 1] : search.excerpt_bytes] = True
     cuts = np.flatnonzero(is_cut)
     rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
     fits = cuts[:-1] < window_ends[rows]
@@ -118,7 +118,7 @@ def _excerpts(search: RepeatSearch, texts: pa.Table, census: Census) -> Iterator
     data, bounds = arrays.flat_values(texts["text"])
     found = _stretches(search, data, bounds)
     holders, owners = census.look_up(found.anchors)
-    section = (found.starts - bounds[found.rows]) // search.shard_bytes
+    section = (found.starts - bounds[found.rows]) // search.excerpt_bytes
     runs = arrays.run_bounds(found.rows, section, holders > 1, owners)
     is_shared = holders[runs[:-1]] > 1
     firsts, lasts = runs[:-1][is_shared], runs[1:][is_shared] - 1
@@ -137,7 +137,7 @@ def _in_shards(excerpts: DataFrame, search: RepeatSearch) -> DataFrame:
     """Add each excerpt's ``shard``, and ``is_split`` where its owner fills more than one."""
     size = F.sum(F.octet_length("content"))
     n_shards = (excerpts.agg(size).first()[0] or 0) // search.shard_bytes + 1
-    parts = excerpts.groupBy("owner").agg(F.ceil(size / search.owner_bytes).alias("n_parts"))
+    parts = excerpts.groupBy("owner").agg(F.ceil(size / search.shard_bytes).alias("n_parts"))
     part = F.coalesce(F.pmod(F.xxhash64("doc_id", "start", "content"), "n_parts"), F.lit(0))
     return lookup(excerpts, parts.where("n_parts > 1"), ["owner"]).select(
         *("text_no", "doc_id", "start", "content"),

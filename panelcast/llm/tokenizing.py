@@ -10,7 +10,6 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache, lru_cache, partial
 from itertools import batched, filterfalse, product
-from pathlib import Path
 from typing import Self
 
 import numpy as np
@@ -19,6 +18,7 @@ from tokenizers import Tokenizer
 
 from panelcast.errors import InvalidSettingError
 from panelcast.llm.arrays import binary_column, flat_values
+from panelcast.llm.tokenizer_files import read_definition
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -145,8 +145,8 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Self:
-        """Read a JSON file of the ``tokenizers`` library. Truncation and padding are turned off."""
-        definition = Path(path).read_text(encoding="utf-8")
+        """Read a ``.json``, ``.model`` or ``.tiktoken`` file, without truncation or padding."""
+        definition = read_definition(path)
         tokenizer = _parse(definition)
         size = max(tokenizer.get_vocab().values()) + 1
         return cls(definition, size, _can_cut_after_words(tokenizer))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.documents import let
 from panelcast.llm.licence_texts import known_texts
+from panelcast.llm.long_licences import DIGESTS
 from panelcast.llm.scratch import keep
 from panelcast.llm.tasks import with_fields
 from panelcast.operators.joins import SizedLookup
@@ -65,6 +66,11 @@ _COPYRIGHT_LINE = (
 )
 _CLAUSE_NUMBER = _LINE_START + r"\(?(?:\d{1,2}[.)]|[a-z]\)|[ivx]{2,4}[.)])\h"
 _PUNCTUATION = r"[^\p{L}\p{N}\n]{2,}+|[^\p{L}\p{N}\n ]"
+# The endorsement clause of the BSD licences has a blank for the holder's name.
+_EQUIVALENTS = {
+    **EQUIVALENT_SPELLINGS,
+    "neither the name of (?:[^ ]++ ){1,12}?nor": "neither the name of the copyright holder nor",
+}
 
 
 def _plain_lines(text: Column) -> Column:
@@ -83,8 +89,8 @@ def _digest(plain: Column) -> Column:
         return F.regexp_replace(text, f" {change[0]}(?= )", f" {change[1]}")
 
     def canonical(padded: Column) -> Column:
-        respelled = reduce(respell, EQUIVALENT_SPELLINGS.items(), padded)
-        has_variant = padded.rlike(f" (?:{'|'.join(EQUIVALENT_SPELLINGS)}) ")
+        respelled = reduce(respell, _EQUIVALENTS.items(), padded)
+        has_variant = padded.rlike(f" (?:{'|'.join(_EQUIVALENTS)}) ")
         return F.trim(F.when(has_variant, respelled).otherwise(padded))
 
     return F.sha2(let(F.concat(F.lit(" "), plain, F.lit(" ")), canonical), 256)
@@ -95,16 +101,23 @@ def canonical_digest(text: Column) -> Column:
     return _digest(F.array_join(_plain_lines(text), " "))
 
 
-def known_licences(spark: SparkSession) -> DataFrame:
-    """The built-in catalogue, as (licence, text)."""
-    records = ({"licence": licence, "text": text} for licence, text in known_texts())
-    return small_table(spark, records, "licence STRING, text STRING")
+def catalogue_of(known: DataFrame) -> DataFrame:
+    """(licence, digest) for the (licence, text) rows that have an identifier and words."""
+    worded = known.where(F.isnotnull("licence") & (F.size(_plain_lines(F.col("text"))) > 0))
+    return worded.select("licence", canonical_digest(F.col("text")).alias("digest"))
 
 
-def _digest_table(known: DataFrame) -> SizedLookup:
-    worded = known.where(F.isnotnull("licence") & (F.size(_plain_lines(F.col("text"))) > 0))
-    by_digest = worded.groupBy(canonical_digest(F.col("text")).alias("digest"))
-    table = keep(by_digest.agg(F.min("licence").alias("licence")))
+def built_in_catalogue(spark: SparkSession) -> DataFrame:
+    """(licence, digest) for the built-in short licences, headers, notices and long licences."""
+    texts = ({"licence": licence, "text": text} for licence, text in known_texts())
+    digests = ({"licence": licence, "digest": digest} for licence, digest in DIGESTS)
+    return catalogue_of(small_table(spark, texts, "licence STRING, text STRING")).union(
+        small_table(spark, digests, "licence STRING, digest STRING")
+    )
+
+
+def _digest_table(catalogue: DataFrame) -> SizedLookup:
+    table = keep(catalogue.groupBy("digest").agg(F.min("licence").alias("licence")))
     return SizedLookup(table, "digest", table.count())
 
 
@@ -115,12 +128,12 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     that one and those that single lines state. ``known`` (licence, text) replaces the built-in
     catalogue; it is counted, and broadcast only if it is small. Only digests are shuffled.
 
-    A null text counts as empty and matches nothing, and very long texts are read whole. Rows equal
-    in id, which may be null, and in canonical text are reported once. If two known licences share a
-    text, the smaller identifier wins; known rows without words or identifier are passed over. Other
-    columns are ignored, and an empty table gives an empty result.
+    A null text counts as empty and matches nothing, and very long texts are read whole. Each
+    repeated row is reported, and a null id stays null. If two known licences share a text, the
+    smaller identifier wins; known rows without words or identifier are passed over. Other columns
+    are ignored, and an empty table gives an empty result.
     """
-    digests = _digest_table(known_licences(docs.sparkSession) if known is None else known)
+    catalogue = built_in_catalogue(docs.sparkSession) if known is None else catalogue_of(known)
 
     def digests_of(lines: Column) -> Column:
         return F.struct(
@@ -132,15 +145,21 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     units = with_fields(docs.select("doc_id", "text"), let(lines, digests_of)).select(
         "doc_id",
         "text_digest",
-        F.explode(F.array_append("line_digests", F.col("text_digest"))).alias("digest"),
+        F.explode(F.array_union("line_digests", F.array("text_digest"))).alias("digest"),
+        # Copies of a row are gathered per input partition, so no task gets them all.
+        F.spark_partition_id().alias("origin"),
     )
     is_whole = F.col("digest") == F.col("text_digest")
     return (
-        digests.attach(units, "licence")
+        _digest_table(catalogue)
+        .attach(units, "licence")
         .where(is_whole | F.isnotnull("licence"))
-        .groupBy("doc_id", "text_digest")
+        .groupBy("doc_id", "text_digest", "origin")
         .agg(
             F.min(F.when(is_whole, F.col("licence"))).alias("text_licence"),
             F.array_sort(F.collect_set("licence")).alias("licences"),
+            F.count_if(is_whole).alias("n_copies"),
         )
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+        .drop("origin", "n_copies", "copy")
     )

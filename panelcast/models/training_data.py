@@ -8,6 +8,7 @@ from math import ceil, isqrt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.concurrency import spread
 from panelcast.operators.encoding import Encoding
 from panelcast.operators.features import build_features
 from panelcast.operators.matrix import MatrixLayout
@@ -20,6 +21,8 @@ FEWEST_ROWS_PER_PARTITION = 12_500
 MOST_ROWS_PER_PARTITION = 2_000_000
 # Copies of one row are dealt out to the partitions in lots of this many.
 COPIES_PER_LOT = 4096
+# A partition is crowded if it would get this many times its share of the rows.
+CROWDING = 1.25
 # Every running fit caches its own copy of the examples, at about 300 bytes each.
 CACHED_ROWS_PER_CORE = 2_500_000
 
@@ -36,6 +39,35 @@ def partition_count(n_rows: int) -> int:
     return max(1, growing, ceil(n_rows / MOST_ROWS_PER_PARTITION))
 
 
+def in_lots(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Add ``lot`` and ``n_copies``, so that hashing row and lot fills all partitions evenly.
+
+    Only a row with very many copies can crowd a partition. One scan finds the crowded partitions,
+    and only their rows are shuffled to be counted and cut into lots. Any other row is its own lot.
+    """
+    n_partitions = partition_count(n_rows)
+    single = {"lot": F.lit(0).cast("bigint"), "n_copies": F.lit(1).cast("bigint")}
+    if n_partitions == 1:
+        return rows.withColumns(single)
+
+    partition = F.pmod(F.hash(*rows.columns, single["lot"]), F.lit(n_partitions))
+    sizes = rows.groupBy(partition).count()
+    too_large = sizes.where(F.col("count") > CROWDING * n_rows / n_partitions)
+    crowded = [number for number, _ in too_large.collect()]
+    if not crowded:
+        return rows.withColumns(single)
+
+    copies, lot_size = F.col("count"), F.lit(COPIES_PER_LOT)
+    lots = (
+        rows.where(partition.isin(crowded))
+        .groupBy(*rows.columns)
+        .count()
+        .withColumn("lot", F.explode(F.sequence(F.lit(0), copies - 1, lot_size)))
+        .select(*rows.columns, "lot", F.least(copies - F.col("lot"), lot_size).alias("n_copies"))
+    )
+    return rows.where(~partition.isin(crowded)).withColumns(single).unionByName(lots)
+
+
 def stage_examples(rows: DataFrame, covariates: DataFrame, encoding: Encoding) -> DataFrame:
     """Store the rows that ``encoding`` was fitted on, copies included, with their features.
 
@@ -43,16 +75,12 @@ def stage_examples(rows: DataFrame, covariates: DataFrame, encoding: Encoding) -
     rows' content alone, and a checkpoint, unlike a Parquet scan, hands them back unchanged. The
     same rows and seed therefore give the same model on any cluster, however the input was stored.
     """
-    copies, lot = F.col("count"), F.col("lot")
-    each_lot = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_LOT)))
-    lots = rows.groupBy(*rows.columns).count().withColumn("lot", each_lot)
-    each_copy = F.explode(F.sequence(F.lit(1), F.least(copies - lot, F.lit(COPIES_PER_LOT))))
     return checkpoint(
-        build_features(lots, covariates, encoding)
-        .repartition(partition_count(encoding.n_rows), *rows.columns, lot)
+        build_features(spread(in_lots(rows, encoding.n_rows)), covariates, encoding)
+        .repartition(partition_count(encoding.n_rows), *rows.columns, "lot")
         .sortWithinPartitions(*rows.columns)
-        .withColumn("copy", each_copy)
-        .drop("count", "lot", "copy")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+        .drop("lot", "n_copies", "copy")
     )
 
 

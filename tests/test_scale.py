@@ -110,6 +110,16 @@ def test_copies_of_one_sale_are_trained_on_by_several_tasks(spark, monkeypatch):
     assert (len(sizes), sum(sizes)) == (4, 1600) and max(sizes) < 550
 
 
+@pytest.mark.parametrize("n_copies", [2, 800])
+def test_only_the_rows_of_a_crowded_partition_are_counted(spark, monkeypatch, n_copies):
+    monkeypatch.setattr(training_data, "FEWEST_ROWS_PER_PARTITION", 100)
+    monkeypatch.setattr(training_data, "COPIES_PER_LOT", 7)
+    values = [(n,) for n in range(1600)] + [(-1,)] * n_copies
+    lots = training_data.in_lots(spark.createDataFrame(values, "value BIGINT"), len(values))
+    assert ("Exchange" in final_plan(lots)) == (n_copies == 800)
+    assert_same_rows([(lot.value,) for lot in lots.collect() for _ in range(lot.n_copies)], values)
+
+
 def test_copies_of_one_row_are_numbered_by_several_tasks(spark, as_if_large):
     copies = spark.range(0, 4000, numPartitions=16).select(F.lit(7).alias("value"))
     sizes = ordering.with_ranges(copies, ["value"]).groupBy("range_no").count()

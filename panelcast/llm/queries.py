@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.collocations import Mining, top_collocations
 from panelcast.llm.decontamination import find_contamination
 from panelcast.llm.documents import read_corpus_table
 from panelcast.llm.extraction import extract_main_text
 from panelcast.llm.jaccard import Similarity, similarity_groups
+from panelcast.llm.language import LanguageIdentifier, identify_languages
+from panelcast.llm.lexical_search import Ranking, rank_documents
 from panelcast.llm.licences import scan_licences
 from panelcast.llm.packing import pack_pieces
 from panelcast.llm.pii import find_personal_data
@@ -131,3 +134,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known licences that each document is, or states in one of its lines."""
     return scan_licences(_documents(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network from which a quarter of them were held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    docs = _documents(spark, data_dir).withColumn("held_out", held_out)
+    identifier = LanguageIdentifier.fit(docs.where("NOT held_out"))
+    return identify_languages(docs, identifier).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def collocations_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words that occur 100 times."""
+    return top_collocations(_documents(spark, data_dir), 2000, Mining(min_count=100, max_words=5))
+
+
+def benchmark_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item by BM25."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return rank_documents(_documents(spark, data_dir), benchmark, Ranking(top=50))

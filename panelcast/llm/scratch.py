@@ -15,8 +15,13 @@ from panelcast.sources.workspace import new_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# Rows hold whole texts, so small row groups keep the readers' and writers' buffers small.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": str(16 * 1024**2)}
+# Rows hold whole texts or blocks, so small row groups keep the readers' and writers' buffers small.
+# By default a writer would not look at a row group's size before it has a hundred rows.
+PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.block.size": str(16 * 1024**2),
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 @contextmanager
@@ -49,16 +54,23 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._folder = new_folder(spark, "scratch")
-        self._n_tables = 0
+        self._tables: list[DataFrame] = []
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        system, location = files.resolve(self._spark, self._folder)
+        self._remove(self._folder)
+
+    def _remove(self, folder: str) -> None:
+        system, location = files.resolve(self._spark, folder)
         system.delete(location, True)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and cut their lineage."""
-        self._n_tables += 1
-        return write_and_reread(rows, f"{self._folder}/{self._n_tables}")
+        self._tables.append(write_and_reread(rows, f"{self._folder}/{len(self._tables)}"))
+        return self._tables[-1]
+
+    def release(self, table: DataFrame) -> None:
+        """Free the space of a table from :meth:`store` that nothing will read again."""
+        self._remove(f"{self._folder}/{self._tables.index(table)}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.llm.arrays import slices
+from panelcast.llm.arrays import SLICE_BYTES, slices
 from panelcast.sources import files
 from panelcast.sources.workspace import new_folder
 
@@ -100,12 +100,13 @@ def map_slices(
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
     schema: str,
     by: str,
+    size: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Pass each partition to ``function`` in slices that hold a bounded amount of column ``by``."""
+    """Pass each partition to ``function`` in slices with about ``size`` bytes of column ``by``."""
     build = _batch_builder(rows.sparkSession, schema)
 
     def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[part] for batch in batches for part in slices(batch[by]))
+        parts = (batch[part] for batch in batches for part in slices(batch[by], size))
         return map(build, function(parts))
 
     return rows.mapInArrow(in_slices, schema)

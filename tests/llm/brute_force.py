@@ -1,7 +1,8 @@
 """What each corpus job must return, computed in the plainest way."""
 
+import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
 from itertools import combinations, groupby
@@ -157,3 +158,61 @@ def pattern_summary(text: str) -> tuple:
     counts = Counter(kind for kind, _, _ in spans)
     listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
     return *(counts[kind] for kind in ("email", "ip", "card", "phone")), _digest(listed)
+
+
+def collocations(docs, top=2000, min_count=100, max_words=5, percent=100) -> list[tuple]:
+    """``docs`` are pairs of language and text."""
+    counts = defaultdict(Counter)
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", _lower(text or "")):
+            words = tuple(re.findall(r"[^\x20\x09]+", piece))
+            counts["und" if lang is None else lang].update(
+                words[at : at + size]
+                for size in range(1, max_words + 1)
+                for at in range(len(words) - size + 1)
+            )
+    rows = []
+    for lang, f in counts.items():
+        n = sum(a for words, a in f.items() if len(words) == 1)
+        candidates = {words for words, a in f.items() if len(words) > 1 and a >= min_count}
+        subsumed = {
+            longer[low:high]
+            for longer in candidates
+            for low, high in combinations(range(len(longer) + 1), 2)
+            if high - low < len(longer) and 100 * f[longer] >= percent * f[longer[low:high]]
+        }
+        scored = []
+        for words in candidates - subsumed:
+            a, cuts = f[words], [(f[words[:k]], f[words[k:]]) for k in range(1, len(words))]
+            left, right = min(cuts, key=lambda cut: 1000 * a * n // math.prod(cut))
+            scored.append((" ".join(words), a, left, right, n, 1000 * a * n // (left * right)))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        rows += [(lang, rank, *row) for rank, row in enumerate(scored[:top], start=1)]
+    return rows
+
+
+def ranked_documents(docs: Documents, items: Documents, top=50, k1=20, b=50) -> list[tuple]:
+    def split(text: str | None) -> list[str]:
+        return re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", _lower(text or ""))
+
+    bags = [(doc_id, bag) for doc_id, text in docs if (bag := Counter(split(text)))]
+    holders = Counter(term for _, bag in bags for term in bag)
+    n_terms = sum(bag.total() for _, bag in bags)
+    asked = defaultdict(set)
+    for item_id, text in items:
+        asked[item_id].update(split(text))
+
+    def score(bag: Counter, terms: set[str]) -> int:
+        m = 100 - b + b * bag.total() * len(bags) // n_terms
+        return sum(
+            math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + k1 * m))
+            for term in terms & bag.keys()
+        )
+
+    rows = []
+    for item_id, terms in asked.items():
+        scored = [(doc_id, total) for doc_id, bag in bags if (total := score(bag, terms))]
+        scored.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
+        rows += [(item_id, rank, *hit) for rank, hit in enumerate(scored[:top], start=1)]
+    return rows

@@ -111,5 +111,6 @@ def with_clashes(rows: DataFrame) -> DataFrame:
     names = """
         block clean_text component digest hit_spans ids item_ids kept licence masked_text n_bytes
         N_Tokens n_words others over_limit pii_spans queue range_no spans start text_no _origin a.b
+        count head lang_pred lang_spans rank score term
     """
     return rows.select("*", *(F.lit("extra").alias(name) for name in names.split()))

@@ -82,9 +82,12 @@ class ByteGru(NamedTuple):
 
     def _label(self, steps: Iterable[_Step]) -> np.ndarray:
         scores = np.stack([self.readout @ step.after.mT for step in steps])
-        logits = scores[:, 0] + scores[::-1, 1] + self.bias
-        weights = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return weights / weights.sum(axis=1, keepdims=True)
+        logits = scores[:, 0] + scores[::-1, 1]
+        logits += self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        weights = np.exp(logits, out=logits)
+        weights /= weights.sum(axis=1, keepdims=True)
+        return weights
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The labels' probabilities by position, label and window; zero beyond a window's bytes."""

@@ -41,12 +41,12 @@ class Training:
 
     At most ``max_windows`` distinct windows of ``window_bytes`` are drawn, by a hash of the text,
     from all parts of the labelled documents, with an equal allowance for every language. Each
-    direction has ``n_units``; give it more for dozens of languages.
+    direction has ``n_units``; the default suits a handful of languages, and dozens need more.
     """
 
     max_windows: int = 16_000
     window_bytes: int = 128
-    n_units: int = 12
+    n_units: int = 8
     n_updates: int = 300
     batch_size: int = 48
     seed: int = 0

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.schemas import REQUEST_COLUMNS
-from panelcast.sources import files
-from panelcast.sources.outputs import draft_folder, put_in_place, replacing
+from panelcast.sources.outputs import current_folder, current_folders, replacing, replacing_together
 
 _CSV_SCHEMA = "Store BIGINT, Dept BIGINT, Date DATE, IsHoliday BOOLEAN, Prediction DOUBLE"
 _COLUMNS = (*REQUEST_COLUMNS, "prediction")
@@ -22,8 +21,8 @@ def _csv_layout(predictions: DataFrame, *folder_columns: str) -> DataFrame:
     )
 
 
-def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    return spark.read.csv(folder, schema, header=True, enforceSchema=False, mode="FAILFAST")
+def _read(spark: SparkSession, folders: list[str]) -> DataFrame:
+    return spark.read.csv(folders, _CSV_SCHEMA, header=True, enforceSchema=False, mode="FAILFAST")
 
 
 def write_predictions(predictions: DataFrame, job_folder: str) -> None:
@@ -33,20 +32,21 @@ def write_predictions(predictions: DataFrame, job_folder: str) -> None:
 
 
 def read_predictions(spark: SparkSession, job_folder: str) -> DataFrame:
-    """Read what :func:`write_predictions` wrote, with declared types."""
-    return _read(spark, f"{job_folder}/predictions", _CSV_SCHEMA).toDF(*_COLUMNS)
+    """Read what :func:`write_predictions` last completed, with declared types."""
+    return _read(spark, [current_folder(spark, job_folder, "predictions")]).toDF(*_COLUMNS)
 
 
 def write_runs(predictions: DataFrame, folder: str) -> None:
-    """Write one ``issued_on=<date>`` folder per run given; other runs' folders are left alone."""
-    spark = predictions.sparkSession
-    draft = draft_folder(folder)
-    _csv_layout(predictions, "issued_on").write.partitionBy("issued_on").csv(draft, header=True)
-    for run in files.list_names(spark, draft):
-        put_in_place(spark, f"{draft}/{run}", folder, run)
+    """Write one ``issued_on=<date>`` folder per run given; other runs' folders are left alone.
+
+    For :func:`read_runs`, the given runs change all at once or not at all.
+    """
+    with replacing_together(predictions.sparkSession, folder, "runs") as draft:
+        _csv_layout(predictions, "issued_on").write.partitionBy("issued_on").csv(draft, header=True)
 
 
 def read_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Read what :func:`write_runs` wrote, taking ``issued_on`` from the folder names."""
-    rows = _read(spark, folder, f"{_CSV_SCHEMA}, issued_on DATE").toDF(*_COLUMNS, "issued_on")
-    return rows.select("issued_on", *_COLUMNS)
+    rows = _read(spark, list(current_folders(spark, folder, "runs").values()))
+    run = F.substring_index(F.substring_index("_metadata.file_path", "issued_on=", -1), "/", 1)
+    return rows.select(run.try_cast("date"), "*").toDF("issued_on", *_COLUMNS)

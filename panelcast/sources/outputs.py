@@ -1,7 +1,9 @@
 """Output folders that a rerun replaces as a whole.
 
-New output is written beside the old and renamed into place when it is complete. Nothing is
-deleted: the earlier output is kept under ``_replaced``, which Spark's readers skip.
+New output is written beside the old. When it is complete, one small record makes it the current
+one, and only then is it renamed into place. Readers that follow the record therefore find whole
+output wherever a run has stopped. Nothing is deleted: the earlier output is kept under
+``_replaced``, which Spark's readers skip.
 """
 
 from collections.abc import Iterator
@@ -11,6 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources import files
+from panelcast.sources.stored_table import newest_record, publish_record
 
 
 def draft_folder(parent: str) -> str:
@@ -26,12 +29,54 @@ def put_in_place(spark: SparkSession, draft: str, parent: str, name: str) -> Non
     files.move(spark, draft, target)
 
 
+def _pointer(parent: str, label: str) -> str:
+    return f"{parent}/_pointers/{label}"
+
+
+def _unmoved(spark: SparkSession, parent: str, record: dict) -> dict[str, str]:
+    """By name, the folders that a record has made current but that are not in place yet."""
+    if not record:
+        return {}
+    draft = f"{parent}/{record['draft']}"
+    return {name: f"{draft}/{name}" for name in files.list_names(spark, draft)}
+
+
+def _move_in(spark: SparkSession, parent: str, record: dict) -> None:
+    for name, folder in _unmoved(spark, parent, record).items():
+        put_in_place(spark, folder, parent, name)
+
+
+@contextmanager
+def replacing_together(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Yield a path whose subfolders all at once replace their namesakes under ``parent``.
+
+    ``label`` names this kind of output, for :func:`current_folders`. Renames that a stopped run
+    left undone are finished first.
+    """
+    draft, pointer = draft_folder(parent), _pointer(parent, label)
+    yield draft
+    last, record = newest_record(spark, pointer), {"draft": draft.removeprefix(f"{parent}/")}
+    _move_in(spark, parent, last)
+    publish_record(spark, pointer, record, follows=last)
+    _move_in(spark, parent, record)
+
+
 @contextmanager
 def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a path to write to; it becomes ``parent/name`` if the block ends without an error."""
-    draft = draft_folder(parent)
-    yield draft
-    put_in_place(spark, draft, parent, name)
+    with replacing_together(spark, parent, name) as draft:
+        yield f"{draft}/{name}"
+
+
+def current_folders(spark: SparkSession, parent: str, label: str) -> dict[str, str]:
+    """By name, where each output under ``parent`` can be read now."""
+    in_place = {name: f"{parent}/{name}" for name in files.list_names(spark, parent)}
+    return in_place | _unmoved(spark, parent, newest_record(spark, _pointer(parent, label)))
+
+
+def current_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Where the output that :func:`replacing` last completed can be read now."""
+    return current_folders(spark, parent, name).get(name, f"{parent}/{name}")
 
 
 def write_table(rows: DataFrame, parent: str, name: str) -> DataFrame:

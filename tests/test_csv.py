@@ -1,6 +1,8 @@
 """Reading deliveries and writing predictions."""
 
+from contextlib import contextmanager
 from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,7 @@ from panelcast.errors import InvalidDateError
 from panelcast.operators.deliveries import date_spellings
 from panelcast.operators.pairing import with_ensemble
 from panelcast.queries.deliveries_sql import CSV_LOAD_INPUTS_SQL
-from panelcast.sources import csv_inputs, csv_outputs, landing
+from panelcast.sources import csv_inputs, csv_outputs, files, landing
 from panelcast.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, session_settings
 from tests.samples import NAN, friday, table
@@ -107,3 +109,41 @@ def test_writing_a_run_again_replaces_only_that_run(spark, tmp_path):
     csv_outputs.write_runs(run(spark, second, 6.0), folder)
     stored = csv_outputs.read_runs(spark, folder).select("issued_on", "prediction")
     assert_same_rows(stored, [(first, 5.0), (second, 8.0)])
+
+
+@contextmanager
+def stopping_after(n_renames: int):
+    """The block is interrupted when it tries one rename more."""
+    move, done = files.move, count()
+
+    def failing(*arguments):
+        if next(done) == n_renames:
+            raise InterruptedError
+        move(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", failing)
+        yield
+
+
+def test_a_stop_at_any_rename_leaves_whole_predictions(spark, tmp_path):
+    folder = str(tmp_path)
+    for n_renames in range(3):
+        csv_outputs.write_predictions(run(spark, friday(0), 0.0), folder)
+        with stopping_after(n_renames):
+            csv_outputs.write_predictions(run(spark, friday(0), 2.0), folder)
+        stored = csv_outputs.read_predictions(spark, folder).select("prediction")
+        assert_same_rows(stored, [(6.0 if n_renames else 5.0,)])
+
+
+def test_a_stop_at_any_rename_leaves_all_old_or_all_new_runs(spark, tmp_path):
+    def write(output: float) -> None:
+        both = run(spark, friday(0), output).union(run(spark, friday(1), output))
+        csv_outputs.write_runs(both, str(tmp_path))
+
+    for n_renames in range(5):
+        write(0.0)
+        with stopping_after(n_renames):
+            write(2.0)
+        stored = csv_outputs.read_runs(spark, str(tmp_path)).select("issued_on", "prediction")
+        assert_same_rows(stored, [(friday(n), 6.0 if n_renames else 5.0) for n in (0, 1)])

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from panelcast.concurrency import run_together, spread
 from panelcast.functions.dates import calendar_parts
+from panelcast.functions.names import named
 from panelcast.operators.encoding import Encoding, require_seen_ids, unseen_reason
 from panelcast.operators.holidays import HolidayCalendar
 from panelcast.operators.joins import (
     covariates_during,
     join_covariate_means,
     join_covariates,
-    join_stores,
+    join_every_match,
 )
 from panelcast.operators.screening import is_complete, usable_sales, with_dates
 from panelcast.schemas import FEATURES
@@ -128,9 +129,15 @@ def merge_sources(
     """Join raw rows to every matching covariate row and to their store, without any cleaning.
 
     Type codes and the size divisor come from the rows themselves. So does ``dept_code``, unless
-    the rows already have one or have no department at all. Dates may be text.
+    the rows already have one or have no department at all. Dates may be text. Every column of all
+    three tables is kept; a name in use gets the suffix ``_covariates`` or ``_stores``.
     """
     rows, covariates = with_dates(rows, date_format), with_dates(covariates, date_format)
-    own = Encoding.fit(rows.drop("dept_id") if "dept_code" in rows.columns else rows, stores)
-    merged = own.encode(join_stores(join_covariates(rows, covariates), stores)).drop("store_code")
-    return merged.select(*sorted(merged.columns, key=lambda name: name == "dept_code"))
+
+    def join_both() -> DataFrame:
+        return join_every_match(join_covariates(rows, covariates), stores, ["store_id"], "_stores")
+
+    uncoded = rows.drop("dept_id") if "dept_code" in rows.columns else rows
+    own, joined = run_together(rows.sparkSession, lambda: Encoding.fit(uncoded, stores), join_both)
+    merged = own.encode(joined).drop("store_code")
+    return merged.select(*map(named, sorted(merged.columns, key=lambda name: name == "dept_code")))

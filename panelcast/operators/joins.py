@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import date_of
+from panelcast.functions.names import free_names
 from panelcast.functions.numeric import finite_or_null
 from panelcast.schemas import COVARIATE_KEY, COVARIATES
 
 # With a few fixed-width columns per row, this many rows hash into less than 100 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
+# A key that a joined table holds more often than this is hot.
+HOT_KEY_ROWS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,15 +59,26 @@ def covariates_during(rows: DataFrame, covariates: DataFrame) -> DataFrame:
     return covariates.where(in_range | date.isNull() if any_undated else in_range)
 
 
-def join_covariates(rows: DataFrame, covariates: DataFrame) -> DataFrame:
-    """Attach every covariate row of the same store, week and holiday flag; repeats multiply.
+def join_every_match(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], suffix: str
+) -> DataFrame:
+    """Left-join all columns of a table that may repeat keys. A name in use gets the ``suffix``.
 
     Adaptive execution cannot split a hot key on the right of a left join. It can in an inner join,
-    so the rows without a match are added to one.
+    so if counting finds such a key, the rows without a match are added to one.
     """
-    matched = lookup(rows, covariates.select(*COVARIATE_KEY, *COVARIATES), COVARIATE_KEY, "inner")
-    unmatched = lookup(rows, covariates.select(*COVARIATE_KEY).distinct(), COVARIATE_KEY, "anti")
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    others = [name for name in table.columns if name not in keys]
+    renamed = dict(zip(others, free_names(others, rows.columns, suffix)))
+    table = table.toDF(*(renamed.get(name, name) for name in table.columns))
+    if table.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS).isEmpty():
+        return lookup(rows, table, keys)
+    unmatched = lookup(rows, table.select(*keys).distinct(), keys, "anti")
+    return lookup(rows, table, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
+
+
+def join_covariates(rows: DataFrame, covariates: DataFrame) -> DataFrame:
+    """Attach every covariate row of the same store, week and holiday flag; repeats multiply."""
+    return join_every_match(rows, covariates, COVARIATE_KEY, "_covariates")
 
 
 def covariate_means(covariates: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.concurrency import map_together
 from panelcast.operators import deliveries
+from panelcast.operators.inferred_merge import merge_inferred
 from panelcast.operators.pairing import with_ensemble
-from panelcast.sources import csv_inputs, csv_outputs, landing
+from panelcast.sources import csv_inferred, csv_inputs, csv_outputs, landing
+from panelcast.sources.outputs import write_table
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import folder_for, new_folder
 
@@ -16,6 +19,26 @@ def csv_load_inputs(spark: SparkSession, data_dir: str, job_folder: str | None =
     return csv_inputs.load_inputs(spark, delivery, folder).accepted()
 
 
+def csv_load_inferred(
+    spark: SparkSession, data_dir: str, job_folder: str | None = None
+) -> DataFrame:
+    """Load the delivered files with all their columns, typed by inference; report every column.
+
+    History and requests are also stored under ``merged``, joined to covariates and stores.
+    """
+    delivery, folder = new_folder(spark, "delivery"), folder_for(spark, "csv-load", job_folder)
+    landing.lay_out_files(read_table(spark, data_dir, "csv_files"), delivery)
+    inputs = csv_inferred.load_inferred(spark, delivery, folder)
+    covariates, stores = inputs.table("features"), inputs.table("stores")
+
+    def store_merged(kind: str) -> None:
+        merged = merge_inferred(inputs.table(kind), covariates, stores)
+        write_table(merged, f"{folder}/merged", kind)
+
+    map_together(spark, store_merged, ("train", "test"))
+    return inputs.columns()
+
+
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: how many lines load, which headers it lacks, whether it is a copy."""
     return deliveries.audit_files(read_table(spark, data_dir, "csv_files"))

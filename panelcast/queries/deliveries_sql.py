@@ -62,6 +62,47 @@ SELECT file_id, file_kind, store_id, dept_id, week_date, is_holiday, weekly_sale
 FROM parsed WHERE accepted
 """
 
+_FITTING_TYPE = """
+CASE WHEN sum(n_values) OVER {0} = 0 THEN 'empty'
+     WHEN bool_and(n_bigints = n_values) OVER {0} THEN 'bigint'
+     WHEN bool_and(n_doubles = n_values) OVER {0} THEN 'double'
+     WHEN bool_and(n_booleans = n_values) OVER {0} THEN 'boolean' ELSE 'string' END"""
+
+CSV_LOAD_INFERRED_SQL = f"""
+WITH {PARSED_LINES}, listed AS (
+    SELECT file_id, unnest(header) AS column_name, unnest(range(1, len(header) + 1)) AS column_no
+    FROM headers
+), accepted AS (
+    SELECT file_id, fields FROM split JOIN headers USING (file_id)
+    WHERE line_no > 0 AND len(fields) <= len(header)
+), cells AS (
+    SELECT listed.*, fields IS NOT NULL AS is_line,
+           CASE WHEN fields[column_no] NOT IN {_MISSING} THEN fields[column_no] END AS cell
+    FROM listed LEFT JOIN accepted USING (file_id)
+), measured AS (
+    SELECT file_id, column_no, column_name, count(cell) AS n_values,
+           count(*) FILTER (is_line AND cell IS NULL) AS n_nulls,
+           count(whole) AS n_bigints, count(amount) AS n_doubles, count(flag) AS n_booleans,
+           sum(whole) AS whole_total, sum(amount) AS amount_total,
+           count(*) FILTER (flag) AS n_true, sum(length(cell)) AS n_chars
+    FROM (SELECT *, {_READERS["bigint"].format("cell")} AS whole,
+                 {_READERS["double"].format("cell")} AS amount,
+                 {_READERS["boolean"].format("cell")} AS flag FROM cells)
+    GROUP BY ALL
+), typed AS (
+    SELECT measured.*, file_kind, {_FITTING_TYPE.format("own")} AS file_type,
+           {_FITTING_TYPE.format("namesakes")} AS table_type
+    FROM measured JOIN csv_files USING (file_id)
+    WINDOW own AS (PARTITION BY file_id, column_no),
+           namesakes AS (PARTITION BY file_kind, column_name)
+)
+SELECT file_id, file_kind, column_no::INT AS column_no, column_name, file_type, table_type,
+       n_values, n_nulls,
+       CASE file_type WHEN 'bigint' THEN whole_total::DOUBLE WHEN 'double' THEN amount_total
+            WHEN 'boolean' THEN n_true WHEN 'string' THEN n_chars::DOUBLE END AS control_total
+FROM typed
+"""
+
 CSV_FILE_AUDIT_SQL = f"""
 WITH {PARSED_LINES}, counts AS (
     SELECT file_id, count(accepted) AS n_lines, count(*) FILTER (accepted) AS n_accepted,

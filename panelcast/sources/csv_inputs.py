@@ -6,6 +6,7 @@ is shared among tasks. *Data lines* carry their own ``line`` and their file's ``
 """
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,35 +83,50 @@ def _layout(header: Column) -> Column:
     return F.struct(F.size(header).alias("width"), places.alias("places"))
 
 
+@dataclass(frozen=True)
+class HeadedFiles:
+    """The non-empty lines of some files, and per file the ``header`` names in the first of them."""
+
+    lines: DataFrame
+    headers: DataFrame
+    n_files: int
+
+    @classmethod
+    def of(cls, raw_lines: DataFrame) -> Self:
+        """Find the headers. Each file also gets a ``file_no``, and id and kind from its name."""
+        place = F.struct("block_start", F.monotonically_increasing_id().alias("serial"))
+        lines = raw_lines.where(F.col("line") != "").withColumn("place", place)
+        file_id, kind = (_name_part(F.col("file_path"), group) for group in (1, 2))
+        headers = checkpoint(
+            lines.groupBy("file_path")
+            .agg(F.min(F.struct("place", "line")).alias("first"))
+            .select(
+                "file_path",
+                F.monotonically_increasing_id().alias("file_no"),
+                file_id.try_cast("bigint").alias("file_id"),
+                F.coalesce(F.try_url_decode(kind), kind).alias("file_kind"),
+                F.col("first.place").alias("header_place"),
+                csv_fields.header_names(F.col("first.line")).alias("header"),
+            )
+        )
+        return cls(lines, headers, headers.count())
+
+    def data_lines(self, **of_header: Column) -> DataFrame:
+        """The lines after the headers, with their file and with short columns made from its row."""
+        headers = self.headers.withColumns(of_header).drop("header")
+        if self.n_files <= BROADCAST_FILE_LIMIT:
+            headers = F.broadcast(headers)
+        # A null-safe filter keeps this a left join, in which only the headers can be broadcast.
+        return (
+            lookup(self.lines, headers, ["file_path"])
+            .where(~F.col("place").eqNullSafe(F.col("header_place")))
+            .select("file_id", "file_kind", "file_path", *of_header, "line")
+        )
+
+
 def data_lines_of_files(raw_lines: DataFrame) -> DataFrame:
     """Take each file's first non-empty line as its header and attach it to the lines after it."""
-    placed = raw_lines.where(F.col("line") != "").select(
-        "file_path",
-        "line",
-        F.struct("block_start", F.monotonically_increasing_id().alias("serial")).alias("place"),
-    )
-    path = F.col("file_path")
-    headers = checkpoint(
-        placed.groupBy("file_path")
-        .agg(F.min(F.struct("place", "line")).alias("first"))
-        .select(
-            "file_path",
-            _name_part(path, 1).try_cast("bigint").alias("file_id"),
-            F.try_url_decode(_name_part(path, 2)).alias("file_kind"),
-            F.col("first.place").alias("header_place"),
-            csv_fields.header_names(F.col("first.line")).alias("header"),
-        )
-        .withColumn("layout", _layout(F.col("header")))
-        .drop("header")
-    )
-    if headers.count() <= BROADCAST_FILE_LIMIT:
-        headers = F.broadcast(headers)
-    # A null-safe filter keeps this a left join, in which only the headers can be broadcast.
-    return (
-        lookup(placed, headers, ["file_path"])
-        .where(~F.col("place").eqNullSafe(F.col("header_place")))
-        .select("file_id", "file_kind", "file_path", "layout", "line")
-    )
+    return HeadedFiles.of(raw_lines).data_lines(layout=_layout(F.col("header")))
 
 
 def split_texts(deliveries: DataFrame) -> DataFrame:
@@ -141,6 +157,12 @@ def with_fields(lines: DataFrame) -> DataFrame:
     return lines.withColumn("fields", csv_fields.split_line(F.col("line")))
 
 
+def malformation(width: Column) -> Column:
+    """Why a line's ``fields`` do not fit a header of ``width`` names; null if they do."""
+    broken = F.when(F.isnull("fields"), "broken_quoting")
+    return broken.when(F.size("fields") > width, "too_many_fields")
+
+
 def text_under(name: str) -> Column:
     """The text of the field under the first header called ``name``; null if there is none."""
     return F.get("fields", F.col("layout.places")[list(CSV_COLUMNS).index(name)])
@@ -148,9 +170,7 @@ def text_under(name: str) -> Column:
 
 def parse_lines(lines: DataFrame, date_format: str | None = None) -> DataFrame:
     """Add the typed columns to data lines, and a ``reason`` to those that must be rejected."""
-    texts, values = {}, {}
-    reason = F.when(F.isnull("fields"), "broken_quoting")
-    reason = reason.when(F.size("fields") > F.col("layout.width"), "too_many_fields")
+    texts, values, reason = {}, {}, malformation(F.col("layout.width"))
     for name, (column, sql_type) in CSV_COLUMNS.items():
         texts[f"{column}_text"] = text_under(name)
         text = F.col(f"{column}_text")

@@ -1,4 +1,4 @@
-"""Row numbers and running totals that never put a large table or group into one task.
+"""Row numbers, running totals and medians that never put a large table or group into one task.
 
 Rows are cut into sorted ranges of similar size. Each range is worked on alone, and only its
 subtotal travels to the ranges after it.
@@ -17,15 +17,18 @@ from panelcast.sources.workspace import stage
 SINGLE_SORT_ROW_LIMIT = 250_000
 
 
-def in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+def in_ranges(
+    rows: DataFrame, order_by: Sequence[Column | str], n_ranges: int | None = None
+) -> DataFrame:
     """Sort the rows into ranges numbered by ``range_no``; the caller must store the result.
 
     Equal rows are told apart by the partition they came from. That splits a large group of copies
     over several ranges and, unlike a random salt, comes out the same when a task is retried.
+    Without ``n_ranges``, Spark chooses their number.
     """
     return (
         rows.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order_by, "_origin")
+        .repartitionByRange(*([n_ranges] if n_ranges else []), *order_by, "_origin")
         .sortWithinPartitions(*order_by)
         .select(*rows.columns, F.spark_partition_id().alias("range_no"))
     )
@@ -89,3 +92,15 @@ def running_totals(
     """Add ``<amount>_so_far``, up to and including the row, and ``<amount>_total`` per group."""
     ranged = with_ranges(rows, [*group_by, order_by])
     return totals_over_ranges(ranged, group_by, order_by, amounts).drop("range_no")
+
+
+def lower_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
+    """Per group its ``n_rows``, its exact lower ``median`` and the ``n_at_median`` rows on it."""
+    counted = rows.groupBy(*group_by, value).agg(F.count("*").alias("n"))
+    here, so_far, total = F.col("n"), F.col("n_so_far"), F.col("n_total")
+    return (
+        running_totals(counted, group_by, value, ["n"])
+        .where((2 * (so_far - here) < total) & (total <= 2 * so_far))
+        .select(*group_by, total, value, here)
+        .toDF(*group_by, "n_rows", "median", "n_at_median")
+    )

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.joins import lookup
+from panelcast.operators.ordering import lower_medians
 from panelcast.operators.screening import usable_sales
 from panelcast.schemas import SALES_COLUMNS, SERIES_KEY
 from panelcast.sources.workspace import stage
@@ -24,47 +25,54 @@ NORMAL_SCALE = 1.4826
 LEAST_DEVIATION = 0.01
 
 
-def _median(value: Column) -> Column:
-    """From a mergeable sketch: exact in groups of thousands, and within 0.002% in rank beyond."""
-    return F.percentile_approx(value, 0.5, 50_000)
+def _yardsticks(figures: DataFrame, basis: str, fewest_peers: int) -> DataFrame:
+    """For the groups with enough rows their ``centre``, and their ``scatter`` if they show one."""
+    keys, n_rows, n_at_median = BASES[basis], F.col("n_rows"), F.col("n_at_median")
+    centres = lower_medians(figures, keys, "weekly_sales")
+    centres = stage(centres if basis == "chain" else centres.where(n_rows >= fewest_peers))
 
-
-def _yardsticks(figures: DataFrame, keys: Sequence[str], fewest_peers: int) -> DataFrame:
-    amount, median = F.col("weekly_sales"), F.col("median")
-    centres = stage(
-        figures.groupBy(*keys)
-        .agg(F.count("*").alias("n_peers"), _median(amount).alias("median"))
-        .where(F.col("n_peers") >= fewest_peers)
-    )
-    scatter = NORMAL_SCALE * _median(F.abs(amount - median))
+    distance = F.abs(F.col("weekly_sales") - F.col("median"))
+    is_flat, enough_differ = 2 * n_at_median >= n_rows, n_rows - n_at_median >= fewest_peers
+    is_telling = ~is_flat | (enough_differ & (distance > 0))
+    telling = lookup(figures, centres, keys, "inner").where(is_telling)
+    typical = lower_medians(telling.select(*keys, distance.alias("distance")), keys, "distance")
+    centre = F.struct(F.lit(basis).alias("basis"), n_rows.alias("n_peers"), "median")
     return stage(
-        lookup(figures, centres, keys, "inner")
-        .groupBy(*centres.columns)
-        .agg(F.greatest(scatter, LEAST_DEVIATION * F.abs(median)).alias("deviation"))
+        lookup(
+            centres.select(*keys, centre.alias("centre")),
+            typical.select(*keys, (NORMAL_SCALE * F.col("median")).alias("scatter")),
+            keys,
+        )
     )
 
 
 def sales_outliers(sales: DataFrame, deviations: float = 6.0, fewest_peers: int = 9) -> DataFrame:
-    """The usable sales that lie more than ``deviations`` from the median of their peers.
+    """The usable sales that lie more than ``deviations`` from the exact median of their peers.
 
     Every usable sale is judged. Its peers are the distinct rows, its own included, of the first of
     the ``BASES`` that has ``fewest_peers`` of them; ``basis`` names it. Neither copies nor other
     outliers can hide an amount, since they do not move a median. ``excess`` is the amount less
     that.
+
+    A deviation comes from the peers' median distance. Where half of them are equal, as in a slow
+    seller's weeks without a sale, only the others' distances count. If those are fewer than
+    ``fewest_peers``, the deviation, but not the median, is that of the next group that has one.
     """
     usable = usable_sales(sales)
     figures = stage(usable.select(*SALES_COLUMNS).distinct().withColumn("chain", F.lit(0)))
-    excess = F.col("weekly_sales") - F.col("median")
-    waiting, found = figures, []
+    excess = F.col("weekly_sales") - F.col("own.median")
+    deviation = F.greatest("scatter", LEAST_DEVIATION * F.abs("own.median"))
+    waiting, found = figures.withColumn("own", F.lit(None)), []
     for basis, keys in BASES.items():
         groups = waiting.select(*keys).distinct()
         peers = lookup(figures, groups, keys, "semi") if found else figures
-        yardsticks = _yardsticks(peers, keys, 1 if basis == "chain" else fewest_peers)
-        is_far = F.abs(excess) > deviations * F.col("deviation")
-        notable = stage(lookup(waiting, yardsticks, keys).where(is_far | F.isnull("median")))
-        described = F.lit(basis).alias("basis"), "n_peers", excess.alias("excess")
-        found.append(notable.where(is_far).select(*SALES_COLUMNS, *described))
-        waiting = notable.where(F.isnull("median")).select(*figures.columns)
+        judged = lookup(waiting, _yardsticks(peers, basis, fewest_peers), keys)
+        judged = judged.withColumn("own", F.coalesce("own", "centre"))
+        waits = F.lit(basis != "chain") & F.isnull("scatter") & ~excess.eqNullSafe(0)
+        notable = stage(judged.where(waits | (F.abs(excess) > deviations * deviation)))
+        described = "own.basis", "own.n_peers", excess.alias("excess")
+        found.append(notable.where(~waits).select(*SALES_COLUMNS, *described))
+        waiting = notable.where(waits).select(*figures.columns, "own")
         if waiting.isEmpty():
             break
     return lookup(usable, reduce(DataFrame.union, found), SALES_COLUMNS, "inner")

@@ -115,13 +115,18 @@ WITH {USABLE}, memberships AS (
     FROM memberships JOIN (
         SELECT peers, count(*) AS n_peers, quantile_disc(weekly_sales, 0.5) AS middle
         FROM memberships GROUP BY peers) USING (peers)
-), judged AS (
+), scattered AS (
     SELECT * FROM centred JOIN (
-        SELECT peers, 1.4826 * quantile_disc(abs(excess), 0.5) AS deviation
+        SELECT peers, 1.4826 * coalesce(
+            nullif(quantile_disc(abs(excess), 0.5), 0),
+            CASE WHEN count(*) FILTER (excess <> 0) >= 9
+                 THEN quantile_disc(abs(excess), 0.5) FILTER (excess <> 0) END) AS scatter
         FROM centred GROUP BY peers) USING (peers)
     WHERE n_peers >= 9 OR basis = 'chain'
-    QUALIFY width = min(width) OVER (
-        PARTITION BY store_id, dept_id, week_date, weekly_sales, is_holiday)
+), judged AS (
+    SELECT *, coalesce(arg_min(scatter, width) OVER own, 0) AS deviation FROM scattered
+    WINDOW own AS (PARTITION BY store_id, dept_id, week_date, weekly_sales, is_holiday)
+    QUALIFY width = min(width) OVER own
 )
 SELECT usable.*, basis, n_peers, excess
 FROM usable JOIN judged USING (store_id, dept_id, week_date, weekly_sales, is_holiday)

@@ -146,6 +146,13 @@ def test_running_totals_carry_over_ranges_within_their_group(spark, as_if_large)
     )
 
 
+def test_the_median_of_a_group_that_spans_many_ranges_is_exact(spark, as_if_large):
+    value = F.when(F.col("id") < 300_000, F.col("id") * 7 % 300_000).otherwise(F.col("id") % 2)
+    rows = spark.range(300_004).select((F.col("id") < 300_000).alias("group"), value.alias("value"))
+    medians = ordering.lower_medians(rows, ["group"], "value")
+    assert_same_rows(medians, [(True, 300_000, 149_999, 1), (False, 4, 0, 2)])
+
+
 def test_accuracy_reads_only_the_forecast_weeks_of_the_history(spark, chain_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(accuracy.accuracy_by_horizon(spark, chain_dir))

@@ -7,6 +7,7 @@ from panelcast.concurrency import run_together
 from panelcast.operators import features, holidays, planning
 from panelcast.operators.encoding import Encoding, encode_reports
 from panelcast.operators.joins import covariates_during
+from panelcast.operators.lags import Lags, lag_features
 from panelcast.operators.matrix import MatrixLayout
 from panelcast.operators.screening import unusable_sales, usable_sales
 from panelcast.plans import scoring
@@ -135,3 +136,8 @@ def horizon_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests for the next 26 Fridays for every series that sold in the last eight weeks."""
     tables = read_tables(spark, data_dir, "sales_history", "store_covariates")
     return planning.horizon_requests(*tables)
+
+
+def sales_lag_features(spark: SparkSession, data_dir: str, lags: Lags = Lags()) -> DataFrame:
+    """Every usable sale and request with what its series was known to sell 26 weeks earlier."""
+    return lag_features(*read_tables(spark, data_dir, "sales_history", "forecast_requests"), lags)

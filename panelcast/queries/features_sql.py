@@ -129,3 +129,25 @@ SELECT *, week_date IN (
        row_number() OVER (PARTITION BY store_id, dept_id ORDER BY week_date)::INT AS weeks_ahead
 FROM days WHERE isodow(week_date) = 5
 """
+
+SALES_LAG_FEATURES_SQL = f"""
+WITH {USABLE}, asking AS (
+    SELECT 'train' AS row_role, store_id, dept_id, week_date, is_holiday, weekly_sales FROM usable
+    UNION ALL
+    SELECT 'score', store_id, dept_id, week_date, is_holiday, NULL FROM forecast_requests
+    WHERE COLUMNS(*) IS NOT NULL
+), known AS (
+    SELECT a.*, u.week_date AS sold_on, u.weekly_sales AS amount, a.week_date - sold_on AS age,
+           sold_on = max(sold_on) OVER (PARTITION BY a.store_id, a.dept_id, a.week_date) AS is_last
+    FROM (SELECT DISTINCT store_id, dept_id, week_date FROM asking) a
+    JOIN usable u USING (store_id, dept_id) WHERE a.week_date - u.week_date >= 182
+), lags AS (
+    SELECT store_id, dept_id, week_date, count(*) AS n_known, avg(amount) AS known_mean,
+           max(sold_on) AS last_known_date, avg(amount) FILTER (is_last) AS last_known_sales,
+           avg(amount) FILTER (age <= 272) AS recent_mean,
+           avg(amount) FILTER (age = 364) AS last_year_sales
+    FROM known GROUP BY ALL
+)
+SELECT * REPLACE (coalesce(n_known, 0) AS n_known)
+FROM asking LEFT JOIN lags USING (store_id, dept_id, week_date)
+"""

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from panelcast.queries import forecasting, streams, training, tuning
+from panelcast.queries.features_sql import HORIZON_REQUESTS_SQL
 from panelcast.queries.shared_sql import BATCH, USABLE
 from panelcast.queries.tuning_sql import EXPANDING_FOLDS_SQL
 from panelcast.queries.upkeep_sql import REFRESH_TRAINING_FEATURES_SQL
@@ -183,3 +184,26 @@ def test_store_totals_are_forecast_without_departments(spark, planted_dir):
     ]
     assert len({(row.store_id, row.week_date) for row in rows}) == len(rows) == 6 * 26
     assert rmse(np.subtract([row.prediction for row in rows], truth)) < 0.3 * np.std(truth)
+
+
+def test_reconciled_departments_add_up_to_their_store(spark, chain_dir, history):
+    rows = forecasting.reconcile_forecasts(spark, chain_dir).toPandas()
+    asked = run_sql(HORIZON_REQUESTS_SQL, chain_dir).select(REQUEST_COLUMNS)
+    assert_same_rows(rows[list(REQUEST_COLUMNS)], asked)
+    sums = rows.groupby(["store_id", "week_date"])[["dept_forecast", "prediction"]].transform("sum")
+    assert np.allclose(rows.store_total, (sums.dept_forecast + rows.store_forecast) / 2)
+    assert np.allclose(rows.store_total, sums.prediction)
+
+    shops = rows[rows.store_id != history.store_id.mode()[0]]
+    weekly_totals = history.groupby(["store_id", "week_date"], as_index=False).weekly_sales.sum()
+    levels = (history, SERIES, "prediction"), (weekly_totals, "store_id", "store_forecast")
+    for sales, keys, name in levels:
+        beside = shops.merge(sales.groupby(keys, as_index=False).weekly_sales.mean())
+        assert beside[name].rank().corr(beside.weekly_sales.rank()) > 0.5
+
+
+def test_the_cycle_at_full_size_follows_the_series(spark, chain_dir, history):
+    rows = forecasting.weekly_forecast_cycle(spark, chain_dir).toPandas()
+    beside = rows.merge(history.groupby(SERIES, as_index=False).weekly_sales.mean())
+    assert set(rows.n_trees) == {200} and set(rows.weeks_ahead) == set(range(1, 27))
+    assert beside.prediction.corr(beside.weekly_sales) > 0.7

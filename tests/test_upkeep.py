@@ -185,3 +185,14 @@ def test_faulty_rows_name_all_their_failed_checks(spark):
             ("sales_history", 3.0, ["null_key", "unlisted_store"]),
         ],
     )
+
+
+def test_a_changed_history_is_used_and_keeps_the_earlier_reports(spark, tmp_path):
+    def merged(amounts: dict[int, float], reports: list[tuple]):
+        sales = [(1, dept, friday(0), amount, False) for dept, amount in amounts.items()]
+        tables = table(spark, "sales_history", sales), table(spark, "sales_reports", reports)
+        return merge_reports(*tables, str(tmp_path)).select("dept_id", "weekly_sales", "row_state")
+
+    merged({1: 1.0, 2: 2.0}, [(n, 1, n, friday(0), 50.0, False, instant(1)) for n in (2, 3)])
+    expected = [(1, 9.0, "kept"), (2, 50.0, "inserted"), (3, 50.0, "updated")]
+    assert_same_rows(merged({1: 9.0, 3: 3.0}, []), expected)

@@ -1,8 +1,9 @@
 """Squared-error boosted trees of both families, trained by MLlib on the whole cluster."""
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from panelcast.functions import metrics
 from panelcast.models.parameters import TreeParameters
 from panelcast.models.training_data import TrainingSet
 from panelcast.operators.matrix import MatrixLayout
+from panelcast.sources import files
 
 DEFAULT_SEED = 42
 # Enough bins for every week of the year and every common department to have its own.
@@ -26,10 +28,14 @@ def _blank_example(training: TrainingSet) -> DataFrame:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model. It writes its predictions to ``pred_<family>``."""
+    """A fitted model. It writes its predictions to ``pred_<family>``.
+
+    ``leaf_sizes``, where counted, are the training rows in each leaf, tree by tree from the left.
+    """
 
     parameters: TreeParameters
     model: GBTRegressionModel
+    leaf_sizes: list[int] | None = None
 
     @classmethod
     def fit(
@@ -53,6 +59,16 @@ class BoostedTrees:
         vectors = training.vectors() if training.n_rows else _blank_example(training)
         return cls(parameters, regressor.fit(vectors))
 
+    def with_leaf_sizes(self, training: TrainingSet) -> "BoostedTrees":
+        """Count where all training rows end up, if the trees have seen only samples of them."""
+        if self.parameters.subsample == 1 or not training.n_rows:
+            return self
+        placed = self.model.transform(training.vectors(), {self.model.leafCol: "leaves"})
+        leaves = placed.select(F.posexplode(vector_to_array(F.col("leaves"))).alias("tree", "leaf"))
+        sizes = leaves.groupBy("tree", "leaf").count().toArrow()
+        in_order = sizes.sort_by([("tree", "ascending"), ("leaf", "ascending")])
+        return replace(self, leaf_sizes=in_order["count"].to_pylist())
+
     @property
     def column(self) -> str:
         """The name of the prediction column."""
@@ -90,10 +106,15 @@ class BoostedTrees:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the trees into the folder, under the family's name."""
-        self.model.write().session(spark).save(f"{folder}/{self.parameters.model_family}")
+        path = f"{folder}/{self.parameters.model_family}"
+        self.model.write().session(spark).save(path)
+        if self.leaf_sizes:
+            files.write_record(spark, f"{path}-leaves.json", {"leaf_sizes": self.leaf_sizes})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, parameters: TreeParameters) -> "BoostedTrees":
         """Read the trees that were fitted with ``parameters`` and saved in the folder."""
-        reader = GBTRegressionModel.read().session(spark)
-        return cls(parameters, reader.load(f"{folder}/{parameters.model_family}"))
+        path = f"{folder}/{parameters.model_family}"
+        is_counted = files.exists(spark, f"{path}-leaves.json")
+        counted = files.read_record(spark, f"{path}-leaves.json") if is_counted else {}
+        return cls(parameters, GBTRegressionModel.read().session(spark).load(path), **counted)

@@ -13,6 +13,7 @@ from panelcast import CycleSettings, Forecaster, Range, SearchSpace, TreeParamet
 from panelcast.errors import InvalidDateError, InvalidSettingError
 from panelcast.models import training_data
 from panelcast.models.boosting import BoostedTrees
+from panelcast.models.explanation import explain
 from panelcast.operators.trials import best_trials
 from panelcast.plans.backtest import backtest
 from panelcast.plans.cycle import published_cycle
@@ -250,3 +251,14 @@ def test_the_cycle_publishes_whole_forecasts_with_their_models(
     assert_same_rows(published.read(), rescored)
     second = summary(cycle(boom))
     assert_same_rows(second, [(friday(123 + n), n, friday(123), 2976, 4, 24) for n in (1, 2)])
+
+
+def test_a_subsampled_model_is_explained_from_all_training_rows(spark, planted_dir, tmp_path):
+    sales, covariates, stores = read_tables(spark, planted_dir, *TRAINING_TABLES)
+    fitted = Forecaster.train(sales, covariates, stores, [replace(TWO_TREES, subsample=0.3)])
+    saved = fitted.save(spark, str(tmp_path))
+    rows = explain(saved, sales.select(*REQUEST_COLUMNS), covariates).toPandas()
+    amounts = pd.DataFrame(list(rows.contributions))
+    assert list(rows.base_value.unique()) == pytest.approx([rows.prediction.mean()], rel=1e-9)
+    assert list(rows.base_value + amounts.sum(axis=1)) == pytest.approx(list(rows.prediction))
+    assert amounts.mean().abs().max() < 1e-6

@@ -1,22 +1,26 @@
-"""Deficit round-robin over token queues (after Shreedhar and Varghese, SIGCOMM 1995).
-
-One round fills one window. Each queue in turn adds its share of the room that is left to its
-deficit, sends as many whole tokens as the deficit covers, and carries the fraction to the next
-round. The last queue's share is all that is left, so every window comes out full.
-
-A queue has thus sent the whole part of all its credit so far, and its deficit is the remainder.
-Both follow from the number of tokens placed, so a task can take up the rounds at any window with
-exactly the deficits that one sequential pass would have carried there.
+"""Nested deficit round-robin over token queues (after Shreedhar and Varghese, SIGCOMM 1995).
+
+One round fills one window. The queues are the leaves of a balanced binary tree, and every node
+serves its two children in turn. The first adds its share of the node's room to its deficit, takes
+as many whole tokens as the deficit covers, and carries the fraction to the next round. The second
+takes the rest, so every window comes out full.
+
+A child has thus had the whole part of all its credit so far, and its deficit is the remainder. Both
+follow from the number of tokens placed. A task can therefore take up the rounds at any window, with
+exactly the deficits that one sequential pass would have carried there, and for one queue it needs
+only the sizes along that queue's route through the tree. Each level rounds by less than a token, so
+a queue's running total is off its share by fewer tokens than the tree has levels.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 
-from panelcast.llm.arrays import bounds_of
+from panelcast.llm.arrays import bounds_of, expand, rows_of, run_bounds
 
 
 def _scaled(amounts: np.ndarray, numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
@@ -30,73 +34,116 @@ def _scaled(amounts: np.ndarray, numerator: np.ndarray, denominator: np.ndarray)
     return estimate + (amounts * numerator - estimate * denominator) // denominator
 
 
+class Seats(NamedTuple):
+    """Where some queues sit in the tree.
+
+    The upper tree has a leaf for each weighted queue and a last one for the pool of all others;
+    ``leaves`` numbers these. The pool is a tree of its own, in which a queue has its rank among the
+    leaves and a row of ``routes``: the tokens below each node from the pool's root down to it. A
+    weighted queue has rank 0 and a route of ones.
+    """
+
+    leaves: np.ndarray
+    ranks: np.ndarray
+    routes: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Self:
+        """The seats in the given rows."""
+        return Seats(*(part[rows] for part in self))
+
+
 class Turns(NamedTuple):
-    """Turns of one queue: the window, the offset there, and the queue position sent first."""
+    """Parts of the stretches in ``rows``: ``lengths`` tokens from ``positions`` in their queues."""
 
+    rows: np.ndarray
+    positions: np.ndarray
+    lengths: np.ndarray
     windows: np.ndarray
     offsets: np.ndarray
-    positions: np.ndarray
+
+
+def _descent(sizes: Sequence[np.ndarray], numbers: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """On the way down to some leaves: a node's size, its child's, and 1 if that is the second."""
+    for height, (whole, own) in zip(reversed(range(len(sizes) - 1)), pairwise(sizes)):
+        yield whole, own, numbers >> height & 1
 
 
 @dataclass(frozen=True)
 class RoundRobin:
-    """The rounds that empty all queues.
+    """The rounds that empty queues of ``sizes`` tokens, of which the last is the pool.
 
-    ``quotas[phase, queue]`` are the tokens that a queue sends in a phase, and so its share. A phase
-    ends when a queue runs dry; the others then divide its share in proportion.
+    The others have positive ``weights``. A phase ends when one of them runs dry; the rest then
+    divide its share in proportion. The pool is sent in the last phase, in proportion to its sizes.
     """
 
     window: int
-    quotas: np.ndarray
-
-    @classmethod
-    def plan(cls, sizes: Sequence[int], weights: Sequence[float], window: int) -> Self:
-        """Plan for queues of ``sizes`` tokens. Those of weight 0 wait until the rest are empty."""
-        waiting, quotas = list(sizes), []
-        while any(waiting):
-            shares = [Fraction(weight) if size else 0 for size, weight in zip(waiting, weights)]
-            shares = shares if any(shares) else waiting
-            span = min(Fraction(size) / share for size, share in zip(waiting, shares) if share)
-            quotas.append([int(span * share) for share in shares])
-            waiting = [size - sent for size, sent in zip(waiting, quotas[-1])]
-        return cls(window, np.array(quotas, np.int64).reshape(len(quotas), len(sizes)))
-
-    @property
-    def _rivals(self) -> np.ndarray:
-        """Each quota plus those of the queues that come later in the round."""
-        return np.cumsum(self.quotas[:, ::-1], axis=1)[:, ::-1]
-
-    def _sent_before(self, windows: np.ndarray, queue: int) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens sent before each window by a queue, and by the queues ahead of it together."""
-        phase_starts, rivals = bounds_of(self.quotas.sum(axis=1)), self._rivals
+    sizes: Sequence[int]
+    weights: Sequence[float]
+
+    @cached_property
+    def _sent(self) -> np.ndarray:
+        """At the start of each phase and at the end, the tokens sent by the leaves before each."""
+        weighted = np.array(self.sizes[:-1], np.int64)
+        dry_at = weighted / self.weights
+        times = np.unique(np.append(dry_at, 0))[:, None]
+        due = np.minimum(times * self.weights, weighted).astype(np.int64)
+        sent = np.pad(np.where(times >= dry_at, weighted, due), ((0, 0), (1, 1)))
+        return np.vstack((sent, [0, *self.sizes])).cumsum(axis=1)
+
+    @cached_property
+    def quota_bounds(self) -> np.ndarray:
+        """In each phase, the tokens sent by the leaves before each."""
+        return np.diff(self._sent, axis=0)
+
+    def _levels(self, seats: Seats, phases: np.ndarray) -> list[tuple[np.ndarray, ...]]:
+        def below(height: int) -> np.ndarray:
+            low = seats.leaves >> height << height
+            high = np.minimum(low + (1 << height), len(self.sizes))
+            return self.quota_bounds[phases, high] - self.quota_bounds[phases, low]
+
+        upper = [below(height) for height in range(len(self.weights).bit_length(), -1, -1)]
+        return [*_descent(upper, seats.leaves), *_descent(seats.routes.T, seats.ranks)]
+
+    def _sent_before(self, seats: Seats, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens sent before its window by each queue, and by the queues ahead of it together."""
+        phase_starts = self._sent[:, -1]
         placed = np.minimum(windows * self.window, phase_starts[-1])
-        phase = np.searchsorted(phase_starts[:-1], placed, "right") - 1
-        room = placed - phase_starts[phase]
-        ahead = bounds_of(self.quotas[:, :queue].sum(axis=1))[phase]
-        for earlier in range(queue):
-            sent = _scaled(room, self.quotas[phase, earlier], rivals[phase, earlier])
-            room, ahead = room - sent, ahead + sent
-        own = _scaled(room, self.quotas[phase, queue], rivals[phase, queue])
-        return bounds_of(self.quotas[:, queue])[phase] + own, ahead
-
-    def _windows_of(self, positions: np.ndarray, queue: int) -> np.ndarray:
-        """The window in which each position of a queue is sent: the inverse of the above."""
-        own_starts, rivals = bounds_of(self.quotas[:, queue]), self._rivals
-        phase = np.searchsorted(own_starts, positions, "right") - 1
-        needed = positions - own_starts[phase] + 1
-        room = -_scaled(-needed, rivals[phase, queue], self.quotas[phase, queue])
-        for earlier in reversed(range(queue)):
-            room = _scaled(room - 1, rivals[phase, earlier], rivals[phase, earlier + 1]) + 1
-        return (bounds_of(self.quotas.sum(axis=1))[phase] + room - 1) // self.window
-
-    def turns(self, queue: int, low: int, high: int) -> Turns:
-        """The turns in which a queue sends its positions from ``low`` to before ``high``."""
-        first, last = self._windows_of(np.array([low, high - 1]), queue)
-        if last - first < high - low:
-            windows = np.arange(first, last + 1)
-        else:
-            windows = np.unique(self._windows_of(np.arange(low, high), queue))
-        positions, ahead = self._sent_before(windows, queue)
-        next_positions, next_ahead = self._sent_before(windows + 1, queue)
-        sends = next_positions > positions
-        return Turns(windows[sends], (next_ahead - ahead)[sends], positions[sends])
+        phases = np.searchsorted(phase_starts[:-1], placed, "right") - 1
+        room, ahead = placed - phase_starts[phases], self._sent[phases, seats.leaves]
+        earlier = self._sent[phases, seats.leaves + 1] - ahead
+        for whole, own, is_second in self._levels(seats, phases):
+            first = _scaled(room, np.where(is_second, whole - own, own), whole)
+            room, ahead = np.where(is_second, room - first, first), ahead + is_second * first
+        return earlier + room, ahead
+
+    def _windows_of(self, seats: Seats, positions: np.ndarray) -> np.ndarray:
+        """The window in which each queue sends the given position: the inverse of the above."""
+        phases, needed = np.empty_like(positions), np.empty_like(positions)
+        for leaf in np.unique(seats.leaves):
+            rows, starts = seats.leaves == leaf, self._sent[:, leaf + 1] - self._sent[:, leaf]
+            phases[rows] = np.searchsorted(starts, positions[rows], "right") - 1
+            needed[rows] = positions[rows] - starts[phases[rows]] + 1
+        for whole, own, is_second in reversed(self._levels(seats, phases)):
+            room = _scaled(np.where(is_second, needed - 1, -needed), whole, own)
+            needed = np.where(is_second, room + 1, -room)
+        return (self._sent[phases, -1] + needed - 1) // self.window
+
+    def turns(self, seats: Seats, lows: np.ndarray, highs: np.ndarray) -> Turns:
+        """Cut stretches of the seats' queues, from ``lows`` to before ``highs``, at their turns."""
+        firsts = self._windows_of(seats, lows)
+        n_windows = self._windows_of(seats, highs - 1) - firsts + 1
+        n_steps = np.minimum(n_windows, highs - lows)
+        rows, steps = rows_of(bounds_of(n_steps)), expand(np.zeros_like(lows), n_steps)
+        windows = firsts[rows] + steps
+        # A queue that sits out most rounds is followed token by token instead.
+        rare = np.flatnonzero((n_windows > n_steps)[rows])
+        windows[rare] = self._windows_of(seats.take(rows[rare]), lows[rows[rare]] + steps[rare])
+        distinct = run_bounds(rows, windows)[:-1]
+        rows, windows = rows[distinct], windows[distinct]
+
+        (before, ahead), (after, next_ahead) = (
+            self._sent_before(seats.take(rows), windows + step) for step in (0, 1)
+        )
+        starts, ends = np.maximum(before, lows[rows]), np.minimum(after, highs[rows])
+        parts = rows, starts, ends - starts, windows, next_ahead - ahead + starts - before
+        return Turns(*(part[ends > starts] for part in parts))

@@ -1,33 +1,40 @@
 """Packing documents into full training windows that each hold the target mixture of sources.
 
-Every source is a queue of tokens, and deficit round-robin deals the queues out to the windows.
-Queues are stored in sorted ranges, so a large source spreads over many tasks. Only the ranges'
-token totals are gathered; from those, each task knows where its documents stand in their queue and
-which deficits have been carried that far.
+Every source is a queue of tokens, and nested deficit round-robin deals the queues out to the
+windows. Queues are stored in sorted ranges, so a large source spreads over many tasks. A table with
+one row per source and range tells each task where its documents stand in their queue and where that
+sits in the rounds. The table stays distributed, so there may be any number of sources.
 """
 
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.errors import InvalidSettingError
-from panelcast.llm.arrays import binary_column, expand, flat_values, list_column, run_bounds
-from panelcast.llm.mixture import RoundRobin
-from panelcast.llm.scratch import keep
-from panelcast.llm.tasks import Columns, map_groups, map_slices
+from panelcast.llm.arrays import (
+    binary_column,
+    bounds_of,
+    expand,
+    flat_values,
+    list_column,
+    run_bounds,
+)
+from panelcast.llm.mixture import RoundRobin, Seats
+from panelcast.llm.scratch import Scratch, keep
+from panelcast.llm.tasks import Columns, map_groups, map_slices, n_parts
 from panelcast.llm.tokenizing import Vocabulary
-from panelcast.operators.ordering import in_ranges
+from panelcast.operators.joins import SizedLookup, lookup
+from panelcast.operators.ordering import in_ranges, with_positions
+from panelcast.sources.tables import small_table
 
 _QUEUED_SCHEMA = (
-    "doc_id BIGINT, source STRING, queue INT, range_no INT, range_offset BIGINT, "
-    "doc_tokens BIGINT, ids BINARY"
+    "doc_id BIGINT, source STRING, range_no INT, range_offset BIGINT, doc_tokens BIGINT, ids BINARY"
 )
 PIECE_SCHEMA = (
     "doc_id BIGINT, source STRING, start BIGINT, length BIGINT, doc_tokens BIGINT, "
@@ -38,6 +45,10 @@ SEQUENCE_SCHEMA = (
     "sources ARRAY<STRING>, starts ARRAY<BIGINT>, lengths ARRAY<BIGINT>"
 )
 
+# One task encodes a sorted range of at most about this much text.
+RANGE_BYTES = 128 * 1024**2
+# Ids are cut in slices of this size, since among tiny sources each can be a piece of its own.
+CUT_BYTES = 256 * 1024
 # Sequences are put together in bundles of about this many tokens.
 BUNDLE_TOKENS = 256 * 1024
 
@@ -47,38 +58,25 @@ class Mixture:
     """What every window should hold.
 
     ``weights`` are target token shares by source. When a source runs dry the others take over its
-    share, and sources without a weight are packed last, so nothing is left out. Without weights,
-    the targets are the corpus's own shares: the one mixture that holds up to the last window. The
-    ``max_queues`` sources with the most documents then have a queue each and the others share one.
-    ``seed`` shuffles the documents within a queue.
+    share. Sources without a weight are packed last, so nothing is left out. Their targets are their
+    own shares of the tokens: without any weights, that is the one mixture which holds up to the
+    last window. ``seed`` shuffles the documents within a queue.
+
+    Among n sources without a weight, each one's running total stays within ``ceil(log2(n))`` tokens
+    of its target. A source with a small share is therefore cut into short pieces.
     """
 
     window: int = 2048
     weights: Mapping[str, float] | None = None
-    max_queues: int = 256
     seed: int = 0
 
     def __post_init__(self):
-        if self.window < 1 or self.max_queues < 1:
-            raise InvalidSettingError("window and max_queues must be at least 1")
+        if self.window < 1:
+            raise InvalidSettingError("window must be at least 1")
         if not all(0 <= weight < math.inf for weight in (self.weights or {}).values()):
             raise InvalidSettingError("weights must be finite and not negative")
 
 
-def _queued_sources(docs: DataFrame, mixture: Mixture) -> list[str]:
-    """The sources of queue 1, 2 and so on. Queue 0 is for all others."""
-    if mixture.weights is not None:
-        return sorted(mixture.weights)
-    counts = docs.where(F.isnotnull("source")).groupBy("source").count()
-    largest = counts.orderBy(F.desc("count"), "source").limit(mixture.max_queues)
-    return sorted(row["source"] for row in largest.collect())
-
-
-def _queue_number(sources: list[str]) -> Column:
-    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    return F.coalesce(place, F.lit(0)).cast("int")
-
-
 def _encode_range(
     vocabulary: Vocabulary, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
@@ -86,7 +84,7 @@ def _encode_range(
     for batch in batches:
         ids, bounds = vocabulary.encode(batch["text"], end_id)
         yield {
-            **{name: batch[name] for name in ("doc_id", "source", "queue", "range_no")},
+            **{name: batch[name] for name in ("doc_id", "source", "range_no")},
             "range_offset": encoded + bounds[:-1],
             "doc_tokens": np.diff(bounds),
             "ids": binary_column(ids, bounds),
@@ -94,45 +92,56 @@ def _encode_range(
         encoded += len(ids)
 
 
-def _measure_queues(queued: DataFrame, n_queues: int) -> tuple[list[int], dict[tuple, int]]:
-    """Each queue's tokens, and per queue and range what turns an offset into a queue position."""
-    parts = queued.groupBy("queue", "range_no").agg(F.min("range_offset"), F.sum("doc_tokens"))
-    sizes, shifts = [0] * n_queues, {}
-    for queue, range_no, first_offset, n_tokens in sorted(parts.collect()):
-        shifts[queue, range_no] = sizes[queue] - first_offset
-        sizes[queue] += n_tokens
-    return sizes, shifts
-
-
-def _cut_run(rounds: RoundRobin, id_type: np.dtype, run: pa.RecordBatch, low: int) -> Columns:
-    """Cut consecutive documents of one queue, which start at position ``low``, at its turns."""
-    ids, bounds = flat_values(run["ids"], id_type)
-    turns = rounds.turns(run["queue"][0].as_py(), low, low + len(ids))
-    turn_starts = turns.positions - low
-    cuts = np.union1d(bounds, turn_starts[1:])
-    doc = np.searchsorted(bounds, cuts[:-1], "right") - 1
-    turn = np.searchsorted(turn_starts, cuts[:-1], "right") - 1
-    return {
-        **{name: run[name].take(doc) for name in ("doc_id", "source", "doc_tokens")},
-        "start": cuts[:-1] - bounds[doc],
-        "length": np.diff(cuts),
-        "sequence_id": turns.windows[turn],
-        "offset": turns.offsets[turn] + cuts[:-1] - turn_starts[turn],
-        "ids": binary_column(ids.astype("<u4"), cuts),
-    }
+def _parts(queued: DataFrame, weighted: list[str]) -> DataFrame:
+    """Per source and range: ``n_tokens``, ``leaf``, and the ``shift`` from offset to position."""
+    records = ({"source": source, "leaf": leaf} for leaf, source in enumerate(weighted))
+    leaves = small_table(queued.sparkSession, records, "source STRING, leaf BIGINT")
+    parts = queued.groupBy("source", "range_no").agg(
+        F.sum("doc_tokens").alias("n_tokens"), F.min("range_offset").alias("first_offset")
+    )
+    through = F.sum("n_tokens").over(Window.partitionBy("source").orderBy("range_no"))
+    shifted = parts.withColumn("shift", through - F.col("n_tokens") - F.col("first_offset"))
+    numbered = SizedLookup(leaves, "source", len(weighted)).attach(shifted, "leaf")
+    return numbered.fillna(len(weighted), "leaf")
+
+
+def _with_pool_seats(parts: DataFrame, pool: int, scratch: Scratch) -> DataFrame:
+    """Add ``rank`` and ``route``, from the token totals of all nodes in the tree of the pool."""
+    total = F.sum("n_tokens").alias("n_tokens")
+    sources = parts.where(F.col("leaf") == pool).groupBy("source").agg(total)
+    n_sources = sources.count()
+    depth = max(n_sources - 1, 0).bit_length()
+    ancestors = (
+        scratch.store(with_positions(sources, ["source"], "rank", n_sources))
+        .withColumn("height", F.explode(F.lit(list(range(depth + 1)))))
+        .withColumn("node", F.expr("shiftright(rank, height)"))
+    )
+    nodes = ancestors.groupBy("height", "node").agg(total)
+    seats = (
+        lookup(ancestors.drop("n_tokens"), nodes, ["height", "node"])
+        .groupBy("source", "rank")
+        .agg(F.sort_array(F.collect_list("n_tokens"), asc=False).alias("route"))
+    )
+    route = F.coalesce("route", F.lit([1] * (depth + 1)))
+    return lookup(parts, seats, ["source"]).withColumn("route", route).fillna(0, "rank")
 
 
 def _cut_pieces(
-    rounds: RoundRobin, shifts: dict, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
+    rounds: RoundRobin, id_type: np.dtype, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     for batch in batches:
-        queue, range_no, offset, size = (
-            batch[name].to_numpy() for name in ("queue", "range_no", "range_offset", "doc_tokens")
-        )
-        skipped = offset + size - np.cumsum(size)
-        for first, end in pairwise(run_bounds(queue, range_no, skipped).tolist()):
-            position = int(offset[first]) + shifts[queue[first], range_no[first]]
-            yield _cut_run(rounds, id_type, batch[first:end], position)
+        ids, bounds = flat_values(batch["ids"], id_type)
+        leaves, ranks, lows = (batch[name].to_numpy() for name in ("leaf", "rank", "position"))
+        routes = batch["route"].flatten().to_numpy().reshape(len(batch), -1)
+        turns = rounds.turns(Seats(leaves, ranks, routes), lows, lows + np.diff(bounds))
+        yield {
+            **{name: batch[name].take(turns.rows) for name in ("doc_id", "source", "doc_tokens")},
+            "start": turns.positions - lows[turns.rows],
+            "length": turns.lengths,
+            "sequence_id": turns.windows,
+            "offset": turns.offsets,
+            "ids": binary_column(ids.astype("<u4"), bounds_of(turns.lengths)),
+        }
 
 
 def pack_pieces(
@@ -145,25 +154,31 @@ def pack_pieces(
     full. The result does not depend on how the input is partitioned.
 
     A null or empty text is the end id alone, and a very long one runs through many sequences. A
-    null source goes to the shared queue and a null id stays null. Every repeated row is packed;
+    null source has a queue like any other and a null id stays null. Every repeated row is packed;
     rows with the same id are ordered by a hash of their texts. Other columns are ignored, and an
     empty table gives no pieces.
     """
     vocabulary = Vocabulary.load(tokenizer_file)
     vocabulary.require_id(end_id)
-    sources = _queued_sources(docs, mixture)
-    ranges = in_ranges(
-        docs.select("doc_id", "source", "text", _queue_number(sources).alias("queue")),
-        ["queue", F.xxhash64(F.lit(mixture.seed), "doc_id", "text", "source"), "doc_id"],
-    )
+    order = ["source", F.xxhash64(F.lit(mixture.seed), "doc_id", "text", "source"), "doc_id"]
+    ranges = in_ranges(docs.select("doc_id", "source", "text"), order, n_parts(docs, RANGE_BYTES))
     encode = partial(_encode_range, vocabulary, end_id)
     queued = keep(map_slices(ranges, encode, _QUEUED_SCHEMA, by="text"))
 
-    sizes, shifts = _measure_queues(queued, len(sources) + 1)
-    weights = sizes if mixture.weights is None else [0, *map(mixture.weights.get, sources)]
-    rounds = RoundRobin.plan(sizes, weights, mixture.window)
-    cut = partial(_cut_pieces, rounds, shifts, vocabulary.id_type)
-    return map_slices(queued, cut, PIECE_SCHEMA, by="ids")
+    weights = {name: weight for name, weight in sorted((mixture.weights or {}).items()) if weight}
+    with Scratch(docs.sparkSession) as scratch:
+        parts = scratch.store(_parts(queued, list(weights)))
+        seats = keep(_with_pool_seats(parts, len(weights), scratch))
+    totals = dict(seats.groupBy("leaf").sum("n_tokens").collect())
+    sizes = [totals.get(leaf, 0) for leaf in range(len(weights) + 1)]
+    rounds = RoundRobin(mixture.window, sizes, list(weights.values()))
+
+    seated = lookup(queued, seats, ["source", "range_no"]).select(
+        *("doc_id", "source", "doc_tokens", "ids", "leaf", "rank", "route"),
+        (F.col("range_offset") + F.col("shift")).alias("position"),
+    )
+    cut = partial(_cut_pieces, rounds, vocabulary.id_type)
+    return map_slices(seated, cut, PIECE_SCHEMA, "ids", CUT_BYTES)
 
 
 def _assemble_bundle(window: int, pad_id: int, pieces: pa.Table) -> Iterator[Columns]:

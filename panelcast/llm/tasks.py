@@ -61,6 +61,13 @@ def _batch_builder(spark: SparkSession, schema: str) -> Callable[[Columns], pa.R
     )
 
 
+def n_parts(docs: DataFrame, part_bytes: int) -> int:
+    """As many as the session has shuffle partitions, or more if each would get too much text."""
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_bytes // part_bytes + 1, n_partitions)
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
     return F.col(f"`{name.replace('`', '``')}`")

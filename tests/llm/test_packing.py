@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
+from itertools import batched
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from panelcast.errors import InvalidSettingError
 from panelcast.llm import queries
-from panelcast.llm.mixture import RoundRobin
+from panelcast.llm.mixture import RoundRobin, Seats
 from panelcast.llm.packing import Mixture, assemble_sequences, pack_pieces
 from panelcast.llm.queries import TRAINING_TOKENIZER
 from panelcast.llm.tokenizing import tokenizer_path
@@ -20,51 +21,72 @@ from tests.llm.brute_force import token_ids
 from tests.llm.corpus import documents, prose, texts_in, with_clashes
 
 
-def run_rounds(rounds: RoundRobin) -> list[Counter]:
-    """The tokens of each queue in each window, by carrying deficit counters from round to round."""
-    windows, free = [Counter()], rounds.window
-    for quotas in rounds.quotas.tolist():
-        deficits, left = [Fraction(0)] * len(quotas), sum(quotas)
-        while left:
-            if not free:
-                windows, free = [*windows, Counter()], rounds.window
-            room = min(free, left)
-            free, left = free - room, left - room
-            for queue, quota in enumerate(quotas):
-                deficits[queue] += Fraction(room * quota, sum(quotas[queue:]) or 1)
-                sent, deficits[queue] = divmod(deficits[queue], 1)
-                windows[-1][queue] += sent
-                room -= sent
-    return windows
+def serve(room: int, sizes: dict[str, int], deficits: Counter, node: str = "") -> list[str]:
+    """The queue of each token that a node sends. Queues are named by their path of 0s and 1s."""
+    if node in sizes or not room:
+        return [node] * room
+    first, both = (sum(sizes[x] for x in sizes if x.startswith(y)) for y in (node + "0", node))
+    sent, deficits[node] = divmod(deficits[node] + Fraction(room * first, both), 1)
+    children = (sent, node + "0"), (room - sent, node + "1")
+    return [queue for share, child in children for queue in serve(share, sizes, deficits, child)]
+
+
+def paths(n_leaves: int) -> list[str]:
+    return [bin(leaf + (1 << (n_leaves - 1).bit_length()))[3:] for leaf in range(n_leaves)]
+
+
+def run_rounds(rounds: RoundRobin, pooled: list[int]) -> list[int]:
+    """The queue of every token in the stream, by carrying deficit counters from round to round."""
+    *names, pool = paths(len(rounds.sizes))
+    names += [pool + path for path in paths(len(pooled))]
+    stream = []
+    for *quotas, pool_quota in np.diff(rounds.quota_bounds).tolist():
+        sizes = dict(zip(names, quotas + [size * bool(pool_quota) for size in pooled]))
+        deficits, end = Counter(), len(stream) + sum(sizes.values())
+        while room := min(rounds.window - len(stream) % rounds.window, end - len(stream)):
+            stream += serve(room, sizes, deficits)
+    return [queue for x in batched(stream, rounds.window) for queue in sorted(map(names.index, x))]
+
+
+def seats_of(n_weighted: int, pooled: list[int]) -> Seats:
+    names = paths(len(pooled))
+    levels = range(len(names[0]) + 1)
+    routes = [[1 for _ in levels]] * n_weighted + [
+        [sum(size for x, size in zip(names, pooled) if x[:n] == name[:n]) for n in levels]
+        for name in names
+    ]
+    numbers = np.arange(len(routes))
+    return Seats(numbers.clip(max=n_weighted), (numbers - n_weighted).clip(0), np.array(routes))
 
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(
-    queues=st.lists(st.tuples(st.integers(0, 90), st.sampled_from([0, 0.1, 1, 7])), max_size=5),
+    weighted=st.lists(st.tuples(st.integers(0, 90), st.sampled_from([0.1, 1, 7])), max_size=5),
+    pooled=st.lists(st.integers(0, 90), min_size=1, max_size=6),
     window=st.integers(1, 16),
 )
-def test_a_task_can_take_up_the_rounds_anywhere(queues, window):
-    rounds = RoundRobin.plan([size for size, _ in queues], [weight for _, weight in queues], window)
-    windows = run_rounds(rounds)
-    for queue, (size, _) in enumerate(queues):
-        places = [
-            (number, sum(sent[earlier] for earlier in range(queue)) + step)
-            for number, sent in enumerate(windows)
-            for step in range(sent[queue])
-        ]
+def test_a_task_can_take_up_the_rounds_anywhere(weighted, pooled, window):
+    sizes, weights = [size for size, _ in weighted], [weight for _, weight in weighted]
+    rounds = RoundRobin(window, [*sizes, sum(pooled)], weights)
+    stream, seats = run_rounds(rounds, pooled), seats_of(len(weights), pooled)
+    for queue, size in enumerate(sizes + pooled):
+        places = [divmod(at, window) for at, sender in enumerate(stream) if sender == queue]
         assert len(places) == size
-        for low in range(0, size, 13):
-            turns = rounds.turns(queue, low, size)
-            turn = np.searchsorted(turns.positions, range(low, size), "right") - 1
-            offsets = turns.offsets[turn] + np.arange(low, size) - turns.positions[turn]
-            assert list(zip(turns.windows[turn], offsets)) == places[low:]
+        lows = np.arange(0, size, 13)
+        turns = rounds.turns(seats.take([queue] * len(lows)), lows, (lows + 13).clip(max=size))
+        found = [
+            (row, position + step, (number, offset + step))
+            for row, position, length, number, offset in zip(*turns)
+            for step in range(length)
+        ]
+        assert found == [(at // 13, at, place) for at, place in enumerate(places)]
 
 
 def test_deficits_stay_exact_after_trillions_of_tokens():
-    sizes = [10**13 + 7, 3 * 10**13 + 1]
-    turns = RoundRobin.plan(sizes, sizes, 2048).turns(0, 10**13 - 5000, 10**13)
+    sizes, stretch = [10**13 + 7, 3 * 10**13 + 1], np.array([[10**13 - 5000], [10**13]])
+    turns = RoundRobin(2048, [sum(sizes)], []).turns(seats_of(0, sizes).take([0]), *stretch)
     exact = [window * 2048 * sizes[0] // sum(sizes) for window in turns.windows.tolist()]
-    assert turns.positions.tolist() == exact
+    assert (turns.positions - turns.offsets).tolist() == exact
 
 
 def test_pieces_hold_every_id_once_and_fill_every_sequence(spark, corpus_dir):
@@ -107,12 +129,38 @@ def test_every_window_holds_the_target_shares_until_a_source_runs_dry(pack):
     assert shares[-2] == {"c": 100}
 
 
+def drift(shares: list[Counter], targets: dict) -> float:
+    """The most tokens by which any source's running total is off its share after any window."""
+    sent = np.cumsum([[share[source] for source in targets] for share in shares], axis=0)
+    due = np.outer(sent.sum(axis=1), list(targets.values())) / sum(targets.values())
+    return np.abs(sent - due).max()
+
+
 def test_without_weights_every_window_mirrors_the_corpus(pack):
-    shares = shares_by_sequence(pack(Mixture(128, max_queues=1)))
+    shares = shares_by_sequence(pack(Mixture(128), lambda docs: docs.where("source != 'c'")))
     total = sum(shares, Counter())
     assert all(abs(share["a"] - 128 * total["a"] / total.total()) < 1 for share in shares[:-1])
 
 
+def test_each_of_a_thousand_sources_keeps_its_share(spark):
+    sources = ["books", "papers", None, *(f"site{n}" for n in range(1100))]
+    texts = [prose(1, 12_000), prose(2, 4000), *(prose(n, 1 + n % 9) for n in range(1101))]
+    docs = documents(spark, texts, sources)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        shares = shares_by_sequence(pack_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), 1))
+    total = sum(shares, Counter())
+    assert total.keys() == set(sources) and len(shares) > 30
+    assert drift(shares, total) < 11
+    assert {share.total() for share in shares[:-1]} == {2048}
+
+
+def test_each_of_a_thousand_weights_holds_until_a_source_runs_dry(spark):
+    weights = {f"site{n}": 1 + n % 4 for n in range(1000)}
+    docs = documents(spark, [prose(n, 20) for n in range(1000)], list(weights))
+    pieces = pack_pieces(docs, tokenizer_path(TRAINING_TOKENIZER), 1, Mixture(weights=weights))
+    assert drift(shares_by_sequence(pieces.where("sequence_id < 15")), weights) < 11
+
+
 def test_packing_ignores_how_the_work_is_divided(spark, pack):
     expected = pack(Mixture(64)).toArrow()
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

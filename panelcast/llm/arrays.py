@@ -93,8 +93,10 @@ def group_bounds(bounds: np.ndarray, size: int) -> np.ndarray:
 
 
 def slices(column: pa.Array | pa.ChunkedArray, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Row ranges that hold about ``size`` bytes of a column, or one longer value."""
-    for low, high in pairwise(group_bounds(flat_values(column)[1], size).tolist()):
+    """Row ranges that hold about ``size`` bytes or list items of a column, or one longer value."""
+    is_list = pa.types.is_list(column.type)
+    bounds = column.offsets.to_numpy() if is_list else flat_values(column)[1]
+    for low, high in pairwise(group_bounds(bounds, size).tolist()):
         yield slice(low, high)
 
 

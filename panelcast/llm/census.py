@@ -32,7 +32,8 @@ BLOCK_BYTES = 8 * 1024**2
 _TALLY_SCHEMA = "block BIGINT, fragment BIGINT, keys BINARY, counts BINARY, owners BINARY"
 _LARGEST = np.iinfo(np.uint32).max
 
-# From texts to the distinct 64-bit fingerprints of each, end to end, and their bounds.
+# From texts to the distinct 64-bit fingerprints of each holder, end to end, and for each the 32-bit
+# tag of its holder. A holder is a text or a part of one.
 Fingerprinter = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -75,9 +76,9 @@ def _ask(
     for block, runs in groupby(_block_runs(batches), lambda run: run["block"][0].as_py()):
         slots, tags = [], []
         for run in runs:
-            fingerprints, bounds = fingerprinter(run["text"])
+            fingerprints, holders = fingerprinter(run["text"])
             slots.append(_slots(fingerprints, n_fragments))
-            tags.append(np.repeat(run["tag"].to_numpy().view(np.uint32), np.diff(bounds)))
+            tags.append(holders)
         slots, tags = np.concatenate(slots), np.concatenate(tags)
         order = np.argsort(slots)
         equal = run_bounds(slots[order])
@@ -130,7 +131,7 @@ class Census:
         return cls(n_fragments, pd.Index(slots), counts, owners)
 
     def look_up(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many distinct texts have each fingerprint, and the smallest tag among those."""
+        """How many holders each fingerprint has, and the smallest tag among those."""
         places = self.slots.get_indexer(_slots(fingerprints, self.n_fragments))
         return self.counts[places], self.owners[places]
 
@@ -141,20 +142,18 @@ def with_census(
     function: Callable[[pa.Table, Census], Iterable[Columns]],
     schema: str,
     scratch: Scratch,
-    tag: Column | None = None,
 ) -> DataFrame:
     """Count the fingerprints of stored :func:`distinct_texts`, then pass both to ``function``.
 
-    It gets slices of (text_no, doc_id, text). ``tag`` is a 32-bit label of a text, for callers that
-    need all holders of a fingerprint to agree on one of them.
+    It gets slices of (text_no, doc_id, text).
     """
     n_texts, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum("n_bytes"), F.lit(0))).first()
     n_blocks = n_bytes // BLOCK_BYTES + 1
     n_fragments = max(n_blocks, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     block = F.expr(f"text_no div {n_texts // n_blocks + 1}").alias("block")
 
-    tagged = texts.select(block, (F.lit(0) if tag is None else tag).alias("tag"), "text")
-    tallies = map_slices(tagged, partial(_ask, fingerprinter, n_fragments), _TALLY_SCHEMA, "text")
+    ask = partial(_ask, fingerprinter, n_fragments)
+    tallies = map_slices(texts.select(block, "text"), ask, _TALLY_SCHEMA, "text")
     answers = scratch.store(map_groups(tallies, "fragment", _answer, _TALLY_SCHEMA))
 
     def informed(rows: pa.Table, received: pa.Table) -> Iterator[Columns]:

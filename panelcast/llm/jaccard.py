@@ -8,12 +8,14 @@ Only pairs that pass three exact filters are counted. With each set ranked from
 its commonest, the two must share one in their prefixes, and enough must remain after it (Xiao et
 al., WWW 2008). And their parity bitmaps must not differ by more than the threshold allows (Sandes
 et al., 2017). A passage that many texts share ranks last, so it makes no candidates.
+
+A text that consists of nothing but common passages, as templated pages do, has no rare n-gram. Such
+texts find each other by signatures of whole fragments instead, which is just as exact.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +29,8 @@ from panelcast.llm.census import Census, distinct_texts, text_digest, with_censu
 from panelcast.llm.components import connected_components, relabel
 from panelcast.llm.documents import like_input
 from panelcast.llm.scratch import Scratch, keep
-from panelcast.llm.tasks import Columns
+from panelcast.llm.signatures import covering_signatures
+from panelcast.llm.tasks import Columns, map_slices
 from panelcast.llm.words import WHITE_SPACE, WORD, Words, window_hashes
 from panelcast.operators.joins import lookup
 from panelcast.sources.tables import small_table
@@ -35,11 +38,15 @@ from panelcast.sources.tables import small_table
 BITMAP_WORDS = 8
 # Each wave compares a bucket's outsiders with this many times more of its members than the last.
 WAVE_GROWTH = 64
+# A large bucket is compared in tiles of this many texts a side, which go to different tasks.
+TILE_SIDE = 1024
 
 _PROFILE_SCHEMA = (
     "text_no BIGINT, n_shingles BIGINT, n_unique BIGINT, prefix ARRAY<BIGINT>, "
     "bitmap ARRAY<BIGINT>, segments ARRAY<ARRAY<BIGINT>>"
 )
+_FILTERED_BY = ("text_no", "n_shingles", "n_unique", "bitmap")
+_POSTING = (*_FILTERED_BY, "bucket", "rest", "is_settled")
 
 
 @dataclass(frozen=True)
@@ -101,18 +108,32 @@ def _profile(similarity: Similarity, rows: pa.Table, census: Census) -> Iterator
 
 
 def _profiles(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    def untagged(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        hashes, _ = similarity.shingle_sets(column)
+        return hashes, np.zeros(len(hashes), np.uint32)
+
     describe = partial(_profile, similarity)
-    return scratch.store(
-        with_census(texts, similarity.shingle_sets, describe, _PROFILE_SCHEMA, scratch)
-    )
+    return scratch.store(with_census(texts, untagged, describe, _PROFILE_SCHEMA, scratch))
 
 
 def _postings(profiles: DataFrame) -> DataFrame:
     """One row per text and prefix shingle; ``rest`` counts the text's shingles from there on."""
-    described = ["text_no", "n_shingles", "n_unique", "bitmap"]
     rest = F.col("n_shingles") - F.col("n_unique") - F.col("place")
-    listed = profiles.select(*described, F.posexplode("prefix").alias("place", "shingle"))
-    return listed.select(*described, "shingle", rest.alias("rest"))
+    listed = profiles.select(*_FILTERED_BY, F.posexplode("prefix").alias("place", "bucket"))
+    return listed.withColumns({"rest": rest, "is_settled": F.lit(False)}).select(*_POSTING)
+
+
+def _meetings(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Join postings by bucket, in tiles. Both tell a bucket's sizes, ``n_one`` and ``n_other``."""
+
+    def tiled(postings: DataFrame, side: str, opposite: str) -> DataFrame:
+        n_own, n_opposite = (F.ceil(F.col(f"n_{x}") / TILE_SIDE) for x in (side, opposite))
+        placed = postings.withColumn(f"{side}_tile", F.pmod(F.hash("text_no"), n_own))
+        across = F.explode(F.sequence(F.lit(0), n_opposite - 1))
+        return placed.withColumn(f"{opposite}_tile", across).alias(side)
+
+    tile = ["bucket", "one_tile", "other_tile"]
+    return tiled(one, "one", "other").join(tiled(other, "other", "one"), tile)
 
 
 def _candidates(one: DataFrame, other: DataFrame, wanted: Column, similarity: Similarity):
@@ -127,8 +148,7 @@ def _candidates(one: DataFrame, other: DataFrame, wanted: Column, similarity: Si
     sizes = total("n_shingles")
     most_overlap = F.least("one.rest", "other.rest", F.shiftright(sizes - differing, 1))
     return (
-        one.alias("one")
-        .join(other.alias("other"), "shingle")
+        _meetings(one, other)
         .where(wanted & similarity.is_met_by(most_overlap, sizes))
         .select(
             F.least("one.text_no", "other.text_no").alias("left"),
@@ -157,55 +177,131 @@ def _links(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -
 
 
 def _open_buckets(postings: DataFrame, n_compared: int, similarity: Similarity) -> DataFrame:
-    """The postings of shingles that several components hold, in more than ``n_compared`` texts.
+    """The postings of the buckets that have over ``n_compared`` members and may hide a link.
 
-    ``centre`` is the most typical member of the bucket's largest component. ``is_outsider`` marks
-    the members of other components that could still link to some member.
+    No link is missing within a bucket's largest component, nor among its settled texts. The larger
+    of these two groups need not look for partners. ``is_outsider`` marks the other members, at most
+    ``n_one``, that could still link to some member. ``centre`` is the most typical member of the
+    largest component.
     """
-    parts = postings.groupBy("shingle", "component").agg(
-        F.count("*").alias("n_members"),
+    parts = postings.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"),
+        F.count_if("is_settled").alias("n_settled"),
         F.min("n_shingles").alias("smallest"),
         F.min(F.struct("n_unique", "text_no")).alias("typical"),
     )
-    largest = F.min(F.struct(-F.col("n_members"), "typical", "component"))
-    buckets = parts.groupBy("shingle").agg(
-        F.count("*").alias("n_components"),
-        F.sum("n_members").alias("n_members"),
+    largest, n_settled = F.min(F.struct(-F.col("size"), "typical", "component")), F.sum("n_settled")
+    buckets = parts.groupBy("bucket").agg(
+        F.sum("size").alias("n_members"),
+        (F.sum("size") - F.greatest(F.max("size"), n_settled)).alias("n_one"),
         F.min("smallest").alias("smallest"),
-        largest["component"].alias("largest"),
+        F.when(F.max("size") >= n_settled, largest["component"]).alias("resting"),
         largest["typical"]["text_no"].alias("centre"),
     )
-    buckets = buckets.where((F.col("n_components") > 1) & (F.col("n_members") > n_compared))
+    buckets = buckets.where((F.col("n_one") > 0) & (F.col("n_members") > n_compared))
     in_reach = similarity.is_met_by(F.col("rest"), F.col("n_shingles") + F.col("smallest"))
-    is_outsider = (F.col("component") != F.col("largest")) & in_reach
-    return lookup(postings, buckets, ["shingle"], "inner").withColumn("is_outsider", is_outsider)
+    rests = F.coalesce(F.col("component") == F.col("resting"), "is_settled")
+    members = lookup(postings, buckets, ["bucket"], "inner")
+    return members.withColumn("is_outsider", ~rests & in_reach)
 
 
-def _components(profiles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The components of all links, found without listing the pairs inside any component.
+class _Linker:
+    """Finds the components of all links without listing the pairs inside any component.
 
-    In each bucket of texts that share a prefix shingle, the outsiders are compared first with the
-    centre and then, in waves, with more and more members. Most near copies link at once and cease
-    to be outsiders. A bucket's last wave takes in all its members, and of any two that are still
-    apart one is an outsider, so no link is lost.
+    In each bucket, the outsiders are compared first with the centre and then, in waves, with more
+    and more members. Most near copies link at once and cease to be outsiders. A bucket's last wave
+    takes in all its members, and of any two that may still link one is an outsider, so no link is
+    lost. ``labels`` holds the components so far.
     """
-    labels = small_table(profiles.sparkSession, [], "node BIGINT, component BIGINT")
-    turn = F.pmod(F.xxhash64("text_no"), F.lit(2**32)) / 2**32 * F.col("n_members")
-    apart = F.col("one.component") != F.col("other.component")
-    is_centre = F.col("text_no") == F.col("centre")
-    found = []
-    for wave in count():
+
+    def __init__(self, profiles: DataFrame, similarity: Similarity, scratch: Scratch):
+        self._profiles, self._similarity, self._scratch = profiles, similarity, scratch
+        self._links: list[DataFrame] = []
+        self.labels = small_table(profiles.sparkSession, [], "node BIGINT, component BIGINT")
+
+    def members(self, postings: DataFrame, wave: int) -> DataFrame:
+        """Those of the buckets that are still open before a wave."""
         done = WAVE_GROWTH ** (wave - 1) if wave > 1 else 0
-        postings = relabel(_postings(profiles), "text_no", labels, "component")
-        members = scratch.store(_open_buckets(postings, done, similarity))
-        outsiders = members.where("is_outsider")
+        labelled = relabel(postings.select(*_POSTING), "text_no", self.labels, "component")
+        return self._scratch.store(_open_buckets(labelled, done, self._similarity))
+
+    def compare(self, members: DataFrame, wave: int) -> bool:
+        """Run one wave, unless there is no outsider. Returns whether it ran."""
+        sized = members.withColumn("n_other", F.least("n_members", F.lit(WAVE_GROWTH**wave)))
+        outsiders = sized.where("is_outsider")
         if outsiders.isEmpty():
-            return labels
-        is_due = turn < WAVE_GROWTH**wave if wave else is_centre
-        pairs = scratch.store(_candidates(outsiders, members.where(is_due), apart, similarity))
+            return False
+        turn = F.pmod(F.xxhash64("text_no"), F.lit(2**32)) / 2**32 * F.col("n_members")
+        # A broadcast would put all tiles of a bucket into the task that reads its other side.
+        in_turn = sized.where(turn < F.col("n_other")).hint("merge")
+        due = in_turn if wave else sized.where("text_no = centre")
+        apart = F.col("one.component") != F.col("other.component")
+        pairs = self._scratch.store(_candidates(outsiders, due, apart, self._similarity))
         if not pairs.isEmpty():
-            found.append(scratch.store(_links(pairs, profiles, similarity).select("left", "right")))
-            labels = connected_components(reduce(DataFrame.union, found), scratch)
+            links = _links(pairs, self._profiles, self._similarity).select("left", "right")
+            self._links.append(self._scratch.store(links))
+            self.labels = connected_components(reduce(DataFrame.union, self._links), self._scratch)
+        return True
+
+    def finish(self, members: DataFrame, wave: int) -> None:
+        """Run the waves from the given one on, until no outsider is left."""
+        while self.compare(members, wave):
+            wave += 1
+            members = self.members(members, wave)
+
+
+def _sign(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for batch in batches:
+        signed = [
+            covering_signatures(shared.values.to_numpy().view(np.uint64), size.as_py(), percent)
+            for shared, size in zip(batch["shared"], batch["n_shingles"])
+        ]
+        yield {
+            "text_no": np.repeat(batch["text_no"].to_numpy(), list(map(len, signed))),
+            "bucket": np.concatenate(signed).view(np.int64),
+        }
+
+
+def _by_signature(
+    crowded: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The crowded texts that would meet fewer others by signature, and their postings for that."""
+    sets = crowded.select("text_no", "n_shingles", F.flatten("segments").alias("shared"))
+    sign, schema = partial(_sign, similarity.percent), "text_no BIGINT, bucket BIGINT"
+    signed = scratch.store(map_slices(sets, sign, schema, "shared"))
+    buckets = signed.groupBy("bucket").count().where("count > 1")
+    shared = scratch.store(lookup(signed, buckets, ["bucket"], "inner"))
+    costs = shared.groupBy("text_no").agg(F.sum("count").alias("cost"))
+    chosen = lookup(crowded, costs, ["text_no"]).where("coalesce(cost, 0) < n_meetings")
+    chosen = scratch.store(chosen.select(*_FILTERED_BY))
+    whole = {"rest": F.col("n_shingles") - F.col("n_unique"), "is_settled": F.lit(False)}
+    return chosen, lookup(shared, chosen, ["text_no"], "inner").withColumns(whole)
+
+
+def _components(profiles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
+    """The components of all links.
+
+    A text is crowded if, after the first wave, it would still meet more members than it has
+    shingles. The links among such texts are found by signature where that is cheaper. They are then
+    settled, and by prefix they only have to meet the other texts.
+    """
+    linker = _Linker(profiles, similarity, scratch)
+    members = linker.members(_postings(profiles), wave=0)
+    if not linker.compare(members, wave=0):
+        return linker.labels
+
+    members = linker.members(members, wave=1)
+    outsiders = members.where("is_outsider").groupBy("text_no", "n_shingles")
+    costs = outsiders.agg(F.sum("n_members").alias("n_meetings")).where("n_meetings > n_shingles")
+    costs = scratch.store(costs.drop("n_shingles"))
+    if not costs.isEmpty():
+        chosen, postings = _by_signature(profiles.join(costs, "text_no"), similarity, scratch)
+        linker.finish(linker.members(postings, wave=0), wave=0)
+        settled = chosen.select("text_no", F.lit(True).alias("is_settled"))
+        marked = lookup(members.drop("is_settled"), settled, ["text_no"])
+        members = linker.members(marked.fillna(False, "is_settled"), wave=1)
+    linker.finish(members, wave=1)
+    return linker.labels
 
 
 def _grouped_texts(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -274,7 +370,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Sim
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.store(distinct_texts(docs))
         profiles = _profiles(texts, similarity, scratch)
-        postings = _postings(profiles)
+        sizes = (F.count("*").alias(name) for name in ("n_one", "n_other"))
+        buckets = _postings(profiles).groupBy("bucket").agg(*sizes).where("n_one > 1")
+        postings = scratch.store(lookup(_postings(profiles), buckets, ["bucket"], "inner"))
         in_order = F.col("one.text_no") < F.col("other.text_no")
         pairs = scratch.store(_candidates(postings, postings, in_order, similarity))
         jaccard = F.col("overlap") / (F.col("both_sizes") - F.col("overlap"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.collocations import Mining, top_collocations
 from panelcast.llm.decontamination import find_contamination
 from panelcast.llm.documents import read_corpus_table
+from panelcast.llm.excerpts import RepeatSearch
 from panelcast.llm.extraction import extract_main_text
 from panelcast.llm.jaccard import Similarity, similarity_groups
 from panelcast.llm.language import LanguageIdentifier, identify_languages
@@ -15,10 +16,12 @@ from panelcast.llm.packing import pack_pieces
 from panelcast.llm.pii import find_personal_data
 from panelcast.llm.pii_patterns import BASE_KINDS
 from panelcast.llm.quality import LINE_RULES, judge_quality
-from panelcast.llm.repeats import RepeatSearch, remove_repeats
+from panelcast.llm.repeat_groups import repeat_groups
+from panelcast.llm.repeats import remove_repeats
 from panelcast.llm.token_counts import count_tokens
 from panelcast.llm.token_files import write_token_files
 from panelcast.llm.tokenizing import tokenizer_path
+from panelcast.operators.joins import lookup
 from panelcast.sources.workspace import folder_for
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -80,6 +83,20 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's places in the maximal repeats of 50 bytes or more that texts share.
+
+    An exact copy lists none: its places are those of its ``first_doc_id``.
+    """
+    occurrences, members = repeat_groups(_documents(spark, data_dir), RepeatSearch(min_bytes=50))
+    places = F.sort_array(F.collect_list(F.struct("start", "length", "repeat_id")))
+    by_text = occurrences.groupBy("text_no").agg(places.alias("repeats"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first_doc_id"))
+    listed = lookup(members.where(is_first), by_text, ["text_no"])
+    everyone = listed.unionByName(members.where(~is_first), allowMissingColumns=True)
+    return everyone.withColumn("repeats", F.coalesce("repeats", F.array())).drop("text_no")
+
+
 def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten-word windows of the benchmark, and whose."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")

@@ -1,236 +1,99 @@
-"""Finding and removing byte strings that several documents share, with suffix arrays.
+"""Removing byte strings that an earlier document has, with suffix arrays.
 
-One suffix array over a corpus would be many times its size, so the search is divided without loss:
+The shared parts of the texts are dealt into shards, as :mod:`excerpts` describes. In each, a stack
+scan over an enhanced suffix array gives the maximal repeats with all their occurrences.
 
-1. Every window of the minimum length has an anchor: the smallest hash among its substrings of a
-   fixed, shorter length. Equal windows have equal anchors, so a window whose anchor no other text
-   has is not repeated.
-2. All holders of a shared anchor agree on one owner among them. Consecutive windows with the same
-   owner form an excerpt, and all occurrences of a window lie in the excerpts of one owner.
-3. Owners are dealt into shards of bounded size. In each, a stack scan over an enhanced suffix array
-   gives the maximal repeats with all their occurrences.
-4. An owner with too many excerpts is split over several shards. The windows that come first in
-   their own shard are then compared across the shards.
+A crowded owner, such as that of a very common passage, is split over several shards, and its first
+excerpt goes to all of them. What no earlier document has within such a shard is still open and goes
+to another pass of suffix arrays. An owner that is crowded even then is refined first.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_hexdigest
 
-from panelcast.errors import InvalidSettingError
 from panelcast.llm import arrays
-from panelcast.llm.census import Census, distinct_texts, text_digest, with_census
+from panelcast.llm.census import distinct_texts, text_digest
 from panelcast.llm.documents import SPANS, bytes_outside
+from panelcast.llm.excerpts import (
+    EXCERPT_SCHEMA,
+    RepeatSearch,
+    Shard,
+    count_shards,
+    crowded_owners,
+    refined,
+    shared_excerpts,
+)
 from panelcast.llm.scratch import Scratch, keep
-from panelcast.llm.suffix_array import RepeatTree
 from panelcast.llm.tasks import Columns, map_groups
-from panelcast.llm.words import ODD_MULTIPLIER
 from panelcast.operators.joins import lookup
 
-ANCHOR_BYTES = 32
-# Occurrences and windows leave a shard in batches of about this many.
-OUTPUT_ROWS = 100_000
-
-_EXCERPT_SCHEMA = "owner BIGINT, text_no BIGINT, doc_id BIGINT, start BIGINT, content BINARY"
-_FINDING_SCHEMA = (
-    "text_no BIGINT, doc_id BIGINT, start BIGINT, length BIGINT, repeat_id STRING, is_open BOOLEAN"
-)
-
-
-@dataclass(frozen=True)
-class RepeatSearch:
-    """The shortest repeat that counts, and the sizes into which the work is divided.
-
-    No excerpt is much longer than ``excerpt_bytes``. Shards hold ``shard_bytes`` of them on
-    average, and an owner with more than that is split, so none stands out. A task needs about 200
-    bytes of memory per byte of a shard. Neither size changes what is removed.
-    """
-
-    min_bytes: int = 50
-    excerpt_bytes: int = 128 * 1024
-    shard_bytes: int = 384 * 1024
-
-    def __post_init__(self):
-        if min(self.min_bytes, self.excerpt_bytes, self.shard_bytes) < 1:
-            raise InvalidSettingError("all sizes of a repeat search must be at least 1")
-
+# Either a copied span, which has a length, or an open excerpt, which has content.
+_FINDING_SCHEMA = f"{EXCERPT_SCHEMA}, length BIGINT"
 
-def _anchors(data: np.ndarray, window: int) -> np.ndarray:
-    """For the window that starts at each byte, the smallest hash of a substring inside it."""
-    size = min(ANCHOR_BYTES, max(2 * window // 3, 1))
-    words = arrays.unaligned_words(np.pad(data, (0, window))) << np.uint64(8 * max(8 - size, 0))
-    for _ in range(2):
-        words ^= words >> 32
-        words *= np.uint64(ODD_MULTIPLIER)
-    n_hashes = len(data) + window - size
-    hashes = words[:n_hashes].copy()
-    for offset in range(8, size, 8):
-        hashes *= np.uint64(ODD_MULTIPLIER)
-        hashes += words[min(offset, size - 8) :][:n_hashes]
-    covered = 1
-    while step := min(covered, window - size + 1 - covered):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
-        covered += step
-    return hashes
 
-
-class _Stretches(NamedTuple):
-    """Runs of windows with one anchor: their row, and where the first and the next one start."""
-
-    rows: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
-    anchors: np.ndarray
-
-
-def _stretches(search: RepeatSearch, data: np.ndarray, bounds: np.ndarray) -> _Stretches:
-    anchors = _anchors(data, search.min_bytes)
-    window_ends = np.maximum(bounds[1:] - search.min_bytes + 1, bounds[:-1])
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = anchors[1:] != anchors[:-1]
-    is_cut[bounds] = is_cut[window_ends] = True
-    for row in np.flatnonzero(np.diff(bounds) > search.excerpt_bytes):
-        is_cut[bounds[row] : bounds[row + 1] : search.excerpt_bytes] = True
-    cuts = np.flatnonzero(is_cut)
-    rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
-    fits = cuts[:-1] < window_ends[rows]
-    starts = cuts[:-1][fits]
-    # Minima are small numbers; multiplying spreads them evenly again.
-    spread = anchors[starts] * np.uint64(ODD_MULTIPLIER)
-    return _Stretches(rows[fits], starts, cuts[1:][fits], spread)
-
-
-def _anchor_sets(search: RepeatSearch, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    found = _stretches(search, *arrays.flat_values(texts))
-    bounds = np.searchsorted(found.rows, np.arange(len(texts) + 1))
-    return arrays.distinct_per_row(found.anchors, bounds)
-
-
-def _excerpts(search: RepeatSearch, texts: pa.Table, census: Census) -> Iterator[Columns]:
-    data, bounds = arrays.flat_values(texts["text"])
-    found = _stretches(search, data, bounds)
-    holders, owners = census.look_up(found.anchors)
-    section = (found.starts - bounds[found.rows]) // search.excerpt_bytes
-    runs = arrays.run_bounds(found.rows, section, holders > 1, owners)
-    is_shared = holders[runs[:-1]] > 1
-    firsts, lasts = runs[:-1][is_shared], runs[1:][is_shared] - 1
-    rows, starts = found.rows[firsts], found.starts[firsts]
-    sizes = found.ends[lasts] - starts + search.min_bytes - 1
-    content = data[arrays.expand(starts, sizes)]
-    yield {
-        "owner": owners[firsts],
-        **{name: texts[name].take(rows) for name in ("text_no", "doc_id")},
-        "start": starts - bounds[rows],
-        "content": arrays.binary_column(content, arrays.bounds_of(sizes)),
-    }
+def _with_crowding(excerpts: DataFrame, search: RepeatSearch) -> DataFrame:
+    """Add :func:`crowded_owners`' columns. A crowded owner within one document is left out."""
+    described = lookup(excerpts, crowded_owners(excerpts, search), ["owner"])
+    return described.where("n_parts IS NULL OR first.doc_id < last_doc_id")
 
 
 def _in_shards(excerpts: DataFrame, search: RepeatSearch) -> DataFrame:
-    """Add each excerpt's ``shard``, and ``is_split`` where its owner fills more than one."""
-    size = F.sum(F.octet_length("content"))
-    n_shards = (excerpts.agg(size).first()[0] or 0) // search.shard_bytes + 1
-    parts = excerpts.groupBy("owner").agg(F.ceil(size / search.shard_bytes).alias("n_parts"))
-    part = F.coalesce(F.pmod(F.xxhash64("doc_id", "start", "content"), "n_parts"), F.lit(0))
-    return lookup(excerpts, parts.where("n_parts > 1"), ["owner"]).select(
-        *("text_no", "doc_id", "start", "content"),
-        F.pmod(F.hash("owner") + part, F.lit(n_shards)).alias("shard"),
-        F.isnotnull("n_parts").alias("is_split"),
+    """Add each excerpt's ``shard``, and ``stays_open`` where it may not meet all its equals."""
+    place = F.struct("doc_id", "text_no", "start")
+    own_part = F.coalesce(F.pmod(F.xxhash64(place), "n_parts"), F.lit(0))
+    every_part = F.sequence(F.lit(0), F.col("n_parts") - 1)
+    parts = F.when(place == F.col("first"), every_part).otherwise(F.array(own_part))
+    shard = F.pmod(F.hash("owner") + F.col("part"), F.lit(count_shards(excerpts, search)))
+    stays_open = F.isnotnull("n_parts") & (F.col("part") == own_part)
+    return (
+        _with_crowding(excerpts, search)
+        .withColumn("part", F.explode(parts))
+        .select(*excerpts.columns, shard.alias("shard"), stays_open.alias("stays_open"))
     )
 
 
-class _Shard:
-    """Excerpts end to end, each closed by a symbol of its own, and the tree of their repeats."""
-
-    def __init__(self, excerpts: pa.Table, min_bytes: int):
-        data, bounds = arrays.flat_values(excerpts["content"])
-        symbols = np.insert(data.astype(np.int32), bounds[1:], 256 + np.arange(len(excerpts)))
-        self._excerpts, self._min_bytes = excerpts, min_bytes
-        self._bounds = bounds + np.arange(len(bounds))
-        self._content = symbols.astype(np.uint8).tobytes()
-        self._tree = RepeatTree.of(symbols, min_bytes)
-        doc_ids = excerpts["doc_id"].to_numpy()[self._rows(self._tree.positions)]
-        self._copied = self._tree.shared_with_smaller(doc_ids)
-
-    def _rows(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._bounds, positions, "right") - 1
-
-    def _names(self, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-        spans = zip(starts.tolist(), (starts + lengths).tolist())
-        return pa.array([xxh3_128_hexdigest(self._content[a:b]) for a, b in spans], pa.string())
-
-    def _findings(self, starts: np.ndarray, lengths: np.ndarray, names: pa.Array, is_open=False):
-        rows = self._rows(starts)
-        return {
-            **{name: self._excerpts[name].take(rows) for name in ("text_no", "doc_id")},
-            "start": self._excerpts["start"].to_numpy()[rows] + starts - self._bounds[rows],
-            "length": lengths,
-            "repeat_id": names,
-            "is_open": np.full(len(rows), is_open),
-        }
-
-    def copies(self) -> Iterator[Columns]:
-        """What the maximal repeats cover outside the first document that has each."""
-        starts = self._tree.positions[self._copied > 0]
-        starts, ends = arrays.merge_ranges(starts, starts + self._copied[self._copied > 0])
-        yield self._findings(starts, ends - starts, pa.nulls(len(starts)))
-
-    def occurrences(self) -> Iterator[Columns]:
-        """Every occurrence of every maximal repeat."""
-        tree, maximal = self._tree, np.flatnonzero(self._tree.is_maximal)
-        sizes = tree.highs - tree.lows
-        batches = arrays.group_bounds(arrays.bounds_of(sizes[maximal]), OUTPUT_ROWS)
-        for low, high in pairwise(batches):
-            lows, lengths, counts = (x[maximal[low:high]] for x in (tree.lows, tree.lengths, sizes))
-            each = np.repeat(np.arange(high - low), counts)
-            names = self._names(tree.positions[lows], lengths).take(each)
-            yield self._findings(tree.positions[arrays.expand(lows, counts)], lengths[each], names)
-
-    def open_windows(self) -> Iterator[Columns]:
-        """The windows of split owners that no earlier document has in this shard."""
-        split = np.flatnonzero(self._excerpts["is_split"].to_numpy())
-        starts = arrays.expand(self._bounds[split], np.diff(self._bounds)[split] - self._min_bytes)
-        reach = np.zeros(self._bounds[-1], np.int64)
-        reach[self._tree.positions] = self._tree.positions + self._copied
-        starts = starts[np.maximum.accumulate(reach)[starts] < starts + self._min_bytes]
-        for low in range(0, len(starts), OUTPUT_ROWS):
-            some = starts[low : low + OUTPUT_ROWS]
-            lengths = np.full(len(some), self._min_bytes)
-            yield self._findings(some, lengths, self._names(some, lengths), is_open=True)
-
-
-def _search(
-    texts: DataFrame,
-    search: RepeatSearch,
-    report: Callable[[_Shard], Iterator[Columns]],
-    scratch: Scratch,
-) -> tuple[DataFrame, DataFrame]:
-    """What the shards ``report``, and the windows that several share, with ``first_doc_id``."""
-
-    def findings(excerpts: pa.Table) -> Iterator[Columns]:
-        shard = _Shard(excerpts, search.min_bytes)
-        yield from report(shard)
-        yield from shard.open_windows()
-
-    anchors, cut = partial(_anchor_sets, search), partial(_excerpts, search)
-    excerpts = with_census(texts, anchors, cut, _EXCERPT_SCHEMA, scratch, tag=F.hash("digest"))
-    shards = _in_shards(scratch.store(excerpts), search)
-    found = scratch.store(map_groups(shards, "shard", findings, _FINDING_SCHEMA))
-
-    windows = found.where("is_open")
-    holders = windows.groupBy("repeat_id").agg(
-        F.min("doc_id").alias("first_doc_id"),
-        (F.min("text_no") < F.max("text_no")).alias("is_shared"),
-    )
-    across = lookup(windows, holders.where("is_shared"), ["repeat_id"], "inner")
-    return found.where("NOT is_open"), across
+def _search_shard(min_bytes: int, excerpts: pa.Table) -> Iterator[Columns]:
+    """What the maximal repeats cover outside the first document of each, and what stays open."""
+    shard, names = Shard(excerpts, min_bytes), ("owner", "text_no", "doc_id")
+    positions = shard.tree.positions
+    copied = shard.tree.shared_with_smaller(shard.origins(positions, "doc_id")["doc_id"])
+    positions, copied = positions[copied > 0], copied[copied > 0]
+    starts, ends = arrays.merge_ranges(positions, positions + copied)
+    yield {**shard.origins(starts, *names), "length": ends - starts, "content": pa.nulls(len(ends))}
+
+    reach = np.zeros(len(shard.symbols), np.int64)
+    reach[positions] = positions + copied
+    rows = np.flatnonzero(excerpts["stays_open"].to_numpy())
+    windows = arrays.expand(shard.bounds[rows], np.diff(shard.bounds)[rows] - min_bytes)
+    windows = windows[np.maximum.accumulate(reach)[windows] < windows + min_bytes]
+    starts, ends = arrays.merge_ranges(windows, windows + 1)
+    sizes = ends - starts + min_bytes - 1
+    data = shard.symbols[arrays.expand(starts, sizes)].astype(np.uint8)
+    content = arrays.binary_column(data, arrays.bounds_of(sizes))
+    yield {**shard.origins(starts, *names), "length": pa.nulls(len(ends)), "content": content}
+
+
+def _copied_spans(texts: DataFrame, search: RepeatSearch, scratch: Scratch) -> Iterator[DataFrame]:
+    """From each pass, the (text_no, start, length) of strings that an earlier document has."""
+    scan = partial(_search_shard, search.min_bytes)
+    excerpts = shared_excerpts(texts, search, scratch)
+    for fineness in count(1):
+        found = map_groups(_in_shards(excerpts, search), "shard", scan, _FINDING_SCHEMA)
+        found = scratch.store(found)
+        yield found.where(F.isnotnull("length")).select("text_no", "start", "length")
+        still_open = found.where(F.isnotnull("content")).drop("length")
+        if still_open.isEmpty():
+            return
+        described = _with_crowding(still_open, search)
+        calm = described.where(F.isnull("n_parts")).select(*still_open.columns)
+        crowded = described.where(F.isnotnull("n_parts"))
+        excerpts = scratch.store(calm.union(refined(crowded, search, fineness)))
 
 
 def _union_of_spans(starts: Column, ends: Column) -> Column:
@@ -253,8 +116,7 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     """
     with Scratch(docs.sparkSession) as scratch:
         texts = scratch.store(distinct_texts(docs.where(F.isnotnull("doc_id"))))
-        within, across = _search(texts, search, _Shard.copies, scratch)
-        copies = within.union(across.where("doc_id > first_doc_id").select(*within.columns))
+        copies = reduce(DataFrame.union, _copied_spans(texts, search, scratch))
         edges = copies.groupBy("text_no").agg(
             F.sort_array(F.collect_list("start")).alias("starts"),
             F.sort_array(F.collect_list(F.col("start") + F.col("length"))).alias("ends"),
@@ -276,19 +138,3 @@ def remove_repeats(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
         .withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
         .select("doc_id", "n_bytes", "removed_spans", "kept_bytes", "kept_text")
     )
-
-
-def repeat_groups(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
-    """The occurrences (repeat_id, length, doc_id, start) of maximal repeats in shared text.
-
-    ``repeat_id`` is a hash of the repeated bytes. Of exact copies of a text, the first stands for
-    all. A repeat is given as several overlapping ones where its owner changes, and groups in
-    different shards of a split owner are tied together by repeats of the minimum length. Text that
-    repeats itself periodically has quadratically many occurrences. Odd rows are treated as by
-    :func:`remove_repeats`.
-    """
-    columns = ["repeat_id", "length", "doc_id", "start"]
-    with Scratch(docs.sparkSession) as scratch:
-        texts = scratch.store(distinct_texts(docs.where(F.isnotnull("doc_id"))))
-        within, across = _search(texts, search, _Shard.occurrences, scratch)
-        return keep(within.select(*columns).union(across.select(*columns)).distinct())

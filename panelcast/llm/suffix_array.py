@@ -81,6 +81,7 @@ class RepeatTree:
 
     Repeat ``r`` is ``lengths[r]`` long and occurs at ``positions[lows[r]:highs[r]]``. ``longest``
     names the longest repeat at each of the positions. Number 0 is the root and has length 0.
+    ``window_counts`` tells for every symbol how often the minimum length from there on occurs.
     """
 
     positions: np.ndarray
@@ -90,6 +91,7 @@ class RepeatTree:
     highs: np.ndarray
     parents: np.ndarray
     is_maximal: np.ndarray
+    window_counts: np.ndarray
 
     @classmethod
     def of(cls, symbols: np.ndarray, min_length: int) -> Self:
@@ -99,6 +101,8 @@ class RepeatTree:
         before = symbols[order - 1]
         differs = np.append(False, before[1:] != before[:-1]) & (common > 0)
         subtree = np.cumsum(common == 0)
+        window_counts = np.empty_like(order)
+        window_counts[order] = np.bincount(subtree)[subtree]
         is_diverse = np.bincount(subtree, differs)[subtree] > 0
         order, common, differs = order[is_diverse], common[is_diverse], differs[is_diverse]
 
@@ -110,7 +114,16 @@ class RepeatTree:
         longest = np.where(common[:-1] >= common[1:], between[:-1], between[1:])
         changes = bounds_of(np.append(differs, False))
         is_maximal = changes[highs] > changes[lows + 1]
-        return cls(order, longest, lengths, lows, highs, parents, is_maximal)
+        return cls(order, longest, lengths, lows, highs, parents, is_maximal, window_counts)
+
+    def distinctive(self, min_length: int) -> np.ndarray:
+        """The maximal repeats with a window of the minimum length that occurs nowhere else."""
+        repeats = np.flatnonzero(self.is_maximal)
+        repeats = repeats[np.argsort(self.positions[self.lows[repeats]])]
+        starts = self.positions[self.lows[repeats]]
+        edges = np.stack((starts, starts + self.lengths[repeats] - min_length + 1), axis=1)
+        rarest = np.minimum.reduceat(self.window_counts, edges.ravel())[::2]
+        return repeats[rarest == (self.highs - self.lows)[repeats]]
 
     def shared_with_smaller(self, labels: np.ndarray) -> np.ndarray:
         """At each position, the length of the longest maximal repeat that a smaller label has too.

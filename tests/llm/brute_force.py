@@ -5,10 +5,13 @@ import re
 from collections import Counter, defaultdict
 from functools import cache
 from hashlib import sha256
-from itertools import combinations, groupby
+from itertools import combinations, count, groupby
 
 from tokenizers import Tokenizer
 
+from panelcast.llm import licence_words, quality
+from panelcast.llm.licence_texts import known_texts
+from panelcast.llm.long_licences import DIGESTS
 from panelcast.llm.tokenizing import tokenizer_path
 
 Documents = list[tuple[int | None, str]]
@@ -42,6 +45,26 @@ def word_statistics(text: str) -> tuple:
     )
 
 
+def _line_passes(line: str) -> bool:
+    words, lowered = words_of(line), _lower(line)
+    n_separators, n_clutter = (
+        len(re.findall(x, line, re.ASCII)) for x in (quality.MENU_SEPARATOR, quality.CLUTTER)
+    )
+    is_menu = n_separators > 1 and (len(words) - n_separators) / (n_separators + 1) <= 4
+    is_control = re.sub(r"\A\W+|\W+\Z", "", lowered, flags=re.ASCII) in quality.CONTROLS
+    is_notice = any(re.search(rf"\b{phrase}\b", lowered) for phrase in quality.NOTICES)
+    last_marks = {word.rstrip("\"'”’»)]")[-1:] for word in words}
+    has_sentence = last_marks & set(".!?:…।؟") or set(line) & set("。！？")
+    is_cluttered = n_clutter > max(1, len(words) / 4)
+    fails = is_menu or is_cluttered or len(words) <= 30 and (is_control or is_notice)
+    return not words or bool(has_sentence) and not fails
+
+
+def quality_verdict(text: str) -> tuple[bool, int]:
+    n_lost = len(text) - len("\n".join(filter(_line_passes, text.split("\n"))))
+    return not word_statistics(text)[-1] and 10 * n_lost <= 3 * len(text), n_lost
+
+
 @cache
 def token_ids(text: str, tokenizer_name: str) -> list[int]:
     return _tokenizer(tokenizer_name).encode(text, add_special_tokens=False).ids
@@ -103,6 +126,28 @@ def repeated_bytes(docs: Documents, size: int = 50) -> list[tuple]:
     return rows
 
 
+def repeat_groups(texts: list[str], size: int = 50) -> list[tuple]:
+    """Every shared window, grown while all its occurrences agree, as its length and places."""
+    contents, places = [text.encode() for text in texts], defaultdict(list)
+    for n, data in enumerate(contents):
+        for at in range(len(data) - size + 1):
+            places[data[at : at + size]].append((n, at))
+
+    def agree(starts: list[tuple], step: int) -> bool:
+        inside = all(0 <= at + step < len(contents[n]) for n, at in starts)
+        return inside and len({contents[n][at + step] for n, at in starts}) == 1
+
+    groups, grown_to = [], Counter()
+    for starts in places.values():
+        alignment = tuple((n, at - starts[0][1]) for n, at in starts)
+        if starts[0][0] != starts[-1][0] and starts[0][1] >= grown_to[alignment]:
+            low = next(step for step in count(0, -1) if not agree(starts, step - 1))
+            high = next(step for step in count(size) if not agree(starts, step))
+            grown_to[alignment] = starts[0][1] + high
+            groups.append((high - low, [(n, at + low) for n, at in starts]))
+    return sorted(groups)
+
+
 def benchmark_hits(docs: Documents, items: Documents) -> list[tuple]:
     def split(text: str | None) -> tuple[str, ...]:
         return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", _lower(text or "")))
@@ -216,3 +261,72 @@ def ranked_documents(docs: Documents, items: Documents, top=50, k1=20, b=50) ->
         scored.sort(key=lambda hit: (-hit[1], hit[0] is None, hit[0] or 0))
         rows += [(item_id, rank, *hit) for rank, hit in enumerate(scored[:top], start=1)]
     return rows
+
+
+def _without_statements(text: str) -> str:
+    """Walk through the words, each with the gap before it, and skip every copyright statement."""
+    parts = re.split(r"([^\W_]+)", text)
+    gaps, words = parts[::2], [*parts[1::2], ""]
+
+    def says(at: int, phrases) -> bool:
+        return any(words[at : at + len(x.split())] == x.split() for x in phrases)
+
+    def is_sign(at: int) -> bool:
+        return words[at] == "copyright" and not says(at + 1, licence_words.PROSE_AFTER_COPYRIGHT)
+
+    def runs_on(at: int) -> bool:
+        last = words[at - 1]
+        is_short = last in licence_words.ABBREVIATIONS or len(last) == 1 and last.isalpha()
+        gap = gaps[at].removeprefix(".") if is_short else gaps[at]
+        return bool(words[at]) and not re.search(r"[.!?]\s", gap, re.ASCII)
+
+    kept, at = [], 0
+    while at < len(words):
+        is_circled = words[at] == "c" and gaps[at][-1] + gaps[at + 1][0] == "()"
+        if not (is_sign(at) or is_circled and re.match("[0-9]{4}", words[at + 1])):
+            kept.append(gaps[at] + words[at])
+            at += 1
+            continue
+        kept.append(gaps[at] + ". ")
+        at += 1
+        while runs_on(at) and re.fullmatch("c|[0-9]+", words[at]):
+            at += 1
+        end = at
+        while runs_on(end) and not is_sign(end) and not says(end, licence_words.OPENINGS):
+            end += 1
+        at = end if end - at <= 24 else at
+        at += 3 * bool(says(at, ["all rights reserved"]) and words[at + 3])
+    return "".join(kept)
+
+
+def canonical_text(text: str) -> str:
+    spelled = f". {text.lower()} ".replace("&", " and ").replace("©", " copyright (c) ")
+    words, in_clause = [], []
+    for token in words_of(_without_statements(spelled)):
+        is_number = re.fullmatch(r"\(?([0-9]{1,2}[.)]|[a-z]\)|[ivx]{2,4}[.)])", token)
+        if is_number and in_clause in ([], ["and"], ["or"]):
+            in_clause = ["its number"]
+        else:
+            words += re.findall(r"[^\W_]+", token)
+            in_clause = re.findall(r"[^\W_]+", re.split("[.:;]", " ".join([*in_clause, token]))[-1])
+            del in_clause[2:]
+    plain = f" {' '.join(words)} "
+    for variant, chosen in licence_words.EQUIVALENT_SPELLINGS.items():
+        while f" {variant} " in plain:
+            plain = plain.replace(f" {variant} ", f" {chosen} ")
+    for before, after in licence_words.HOLDER_BLANKS:
+        plain = re.sub(rf"(?<= {before})( \S+){{1,12}}?(?= {after} )", " the holder", plain)
+    return plain.strip()
+
+
+@cache
+def _licence_of_digest() -> dict[str, str]:
+    short = {_digest(canonical_text(text)): licence for licence, text in known_texts()}
+    return short | {digest: licence for licence, digest in DIGESTS}
+
+
+def licence_scan(text: str) -> tuple:
+    digest, known = _digest(canonical_text(text)), _licence_of_digest()
+    units = [text] if digest in known else re.split("[\r\n]", text)
+    stated = {known.get(_digest(canonical_text(unit))) for unit in units}
+    return digest, known.get(digest), sorted(stated - {None})

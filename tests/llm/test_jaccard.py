@@ -2,13 +2,17 @@
 
 from random import Random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from panelcast.errors import InvalidSettingError
 from panelcast.llm import census, jaccard, queries
 from panelcast.llm.components import connected_components
 from panelcast.llm.jaccard import Similarity, drop_near_duplicates, similar_pairs, similarity_groups
 from panelcast.llm.scratch import Scratch
+from panelcast.llm.signatures import covering_signatures
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, prose, texts_in, with_clashes
@@ -28,6 +32,7 @@ def test_groups_equal_those_of_all_pairs(spark, corpus_dir):
 
 def test_no_link_is_lost_in_crowded_buckets_or_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "WAVE_GROWTH", 12)
+    monkeypatch.setattr(jaccard, "TILE_SIDE", 10)
     monkeypatch.setattr(census, "BLOCK_BYTES", 2000)
     texts = borderline_texts()
     expected = brute_force.similarity_groups(list(enumerate(texts)), 1, 85)
@@ -65,6 +70,51 @@ def test_large_groups_and_common_passages_make_few_pairs(spark, monkeypatch):
     assert sum(n_pairs) < 10_000
 
 
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.integers(1, 120), st.integers(30, 100), st.floats(0, 1), st.integers(0, 2**32))
+def test_sets_on_the_threshold_share_a_signature(n_common, percent, lopsidedness, seed):
+    random, n_differing = np.random.default_rng(seed), n_common * (100 - percent) // percent
+    hashes = random.integers(2**64, size=n_common + n_differing, dtype=np.uint64)
+    common, *extras = np.split(hashes, [n_common, n_common + int(lopsidedness * n_differing)])
+    known = (np.append(common, extra[random.integers(3) :]) for extra in extras)
+    sizes = (n_common + len(extra) for extra in extras)
+    assert len(np.intersect1d(*map(covering_signatures, known, sizes, [percent] * 2)))
+
+
+def templated_texts(n_texts: int) -> list[str]:
+    """Eight of forty passages each. Every fiftieth text also has two near copies."""
+    random, passages = Random(n_texts), [prose(seed, 16) for seed in range(40)]
+    texts = [" ".join(random.sample(passages, 8)) for _ in range(n_texts)]
+    shortened = [text.rsplit(" ", 12)[0] for text in texts[::50]]
+    return texts + shortened + [edited(text, n, 2) for n, text in enumerate(shortened)]
+
+
+def all_pairs_components(texts: list[str]) -> list[tuple]:
+    """Components at 85% on four words, with all overlaps from one product of matrices."""
+    numbers, sets = {}, [brute_force.shingles(text, 4) for text in texts]
+    holds = np.zeros((len(sets), len(set().union(*sets))), np.float32)
+    for row, own in zip(holds, sets):
+        row[[numbers.setdefault(shingle, len(numbers)) for shingle in own]] = 1
+    sizes = holds.sum(axis=1)
+    links = np.argwhere(185 * (holds @ holds.T) >= 85 * np.add.outer(sizes, sizes)).tolist()
+    return [(n, min(reach)) for n, reach in brute_force.components(range(len(sets)), links).items()]
+
+
+def test_templated_texts_meet_linearly_often_and_lose_no_link(spark, monkeypatch):
+    n_joined, meetings = [], jaccard._meetings
+
+    def counting(*sides):
+        n_joined[-1] += (joined := meetings(*sides)).count()
+        return joined
+
+    monkeypatch.setattr(jaccard, "_meetings", counting)
+    for texts in map(templated_texts, (2000, 6000)):
+        n_joined.append(0)
+        groups = similarity_groups(documents(spark, texts), Similarity(4, 85))
+        assert_same_rows(groups.drop("n_shingles"), all_pairs_components(texts))
+    assert n_joined[1] < 3 * n_joined[0]
+
+
 def test_one_row_of_each_group_stays_as_it_was(spark):
     base = prose(1, 200)
     chain = [edited(edited(base, 1, 4), 2, 4), edited(base, 1, 4), base]

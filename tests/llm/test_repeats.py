@@ -11,7 +11,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelcast.llm import census, queries
-from panelcast.llm.repeats import RepeatSearch, remove_repeats, repeat_groups
+from panelcast.llm.excerpts import RepeatSearch
+from panelcast.llm.repeat_groups import repeat_groups
+from panelcast.llm.repeats import remove_repeats
+from panelcast.llm.scratch import Scratch
 from panelcast.llm.suffix_array import RepeatTree, enhanced_suffix_array
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -54,14 +57,17 @@ def test_removed_bytes_equal_a_plain_search(spark, corpus_dir):
     assert_same_rows(queries.repeated_bytes(spark, corpus_dir), expected)
 
 
-@pytest.mark.parametrize("search", [RepeatSearch(50, 300, 500), RepeatSearch(9, 200, 100)])
-def test_splitting_owners_and_texts_changes_nothing(spark, monkeypatch, search):
-    monkeypatch.setattr(census, "BLOCK_BYTES", 5000)
+def tangled_texts() -> list[str]:
+    """A common passage, near copies and nearly periodic strings."""
     random = Random(1)
     texts = [f"{prose(n, 5)} {prose(99, 12)} {prose(n + 40, 5)}" for n in range(30)]
     texts += [edited(prose(100, 120), seed, 3) for seed in range(20)]
     texts += ["".join(random.choices("ab", (9, 1), k=random.randrange(400))) for _ in range(20)]
     random.shuffle(texts)
+    return texts
+
+
+def assert_removal_is_exact(spark, texts: list[str], search: RepeatSearch) -> None:
     kept = remove_repeats(with_clashes(documents(spark, texts)), search)
     n_removed = F.col("n_bytes") - F.length("kept_bytes")
     summary = kept.select(
@@ -70,6 +76,42 @@ def test_splitting_owners_and_texts_changes_nothing(spark, monkeypatch, search):
     assert_same_rows(summary, brute_force.repeated_bytes(list(enumerate(texts)), search.min_bytes))
 
 
+@pytest.fixture
+def stored_rows(monkeypatch) -> list[int]:
+    """The row counts of all intermediate tables."""
+    counts, store = [], Scratch.store
+
+    def counting(scratch, rows):
+        counts.append((stored := store(scratch, rows)).count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    return counts
+
+
+@pytest.mark.parametrize("search", [RepeatSearch(50, 300, 500), RepeatSearch(9, 200, 100)])
+def test_splitting_owners_and_texts_changes_nothing(spark, monkeypatch, search):
+    monkeypatch.setattr(census, "BLOCK_BYTES", 5000)
+    assert_removal_is_exact(spark, tangled_texts(), search)
+
+
+def test_two_editions_of_a_book_take_a_row_per_excerpt_and_are_one_repeat(spark, stored_rows):
+    book = prose(1, 140_000)
+    editions = [f"First: {book}", f"Second! {book}"]
+    assert_removal_is_exact(spark, editions, RepeatSearch())
+    occurrences, _ = repeat_groups(documents(spark, editions))
+    size = len(book.encode()) + 1
+    assert_same_rows(occurrences.select("start", "length"), [(6, size), (7, size)])
+    assert size > 2**20 and max(stored_rows) < 200
+
+
+def test_a_passage_in_very_many_documents_takes_a_few_rows_for_each(spark, stored_rows):
+    passage = prose(1, 10)
+    texts = [f"{n} {passage} {7 * n}" for n in range(100_000)]
+    assert_removal_is_exact(spark, texts, RepeatSearch())
+    assert max(stored_rows) < 400_000
+
+
 def test_a_cut_through_a_character_leaves_readable_text(spark):
     shared = "x" * 49
     later = remove_repeats(documents(spark, [f"{shared}é", f"-{shared}è-"])).where("doc_id = 1")
@@ -79,8 +121,41 @@ def test_a_cut_through_a_character_leaves_readable_text(spark):
 def test_a_group_lists_all_occurrences_and_not_just_neighbours(spark):
     passage = prose(1, 20)
     texts = [f"1{passage}2", f"333{passage}4{passage}5", prose(2, 30), f"66{passage}"]
-    groups = repeat_groups(documents(spark, texts))
+    occurrences, members = repeat_groups(documents(spark, texts))
+    groups = occurrences.join(members, "text_no")
     assert groups.select("repeat_id").distinct().count() == 1
     size = len(passage.encode())
     expected = [(size, 0, 1), (size, 1, 3), (size, 1, size + 4), (size, 3, 2)]
-    assert_same_rows(groups.drop("repeat_id"), expected)
+    assert_same_rows(groups.select("length", "doc_id", "start"), expected)
+
+
+def as_groups(places) -> list[tuple]:
+    """Rows of (repeat_id, length, text, start), gathered by repeat."""
+    groups = defaultdict(list)
+    for repeat_id, length, *place in places:
+        groups[repeat_id, length].append(tuple(place))
+    return sorted((length, sorted(members)) for (_, length), members in groups.items())
+
+
+def test_groups_are_stitched_across_excerpts_and_refined_owners(spark):
+    texts = sorted(set(tangled_texts()))
+    docs = with_clashes(documents(spark, texts))
+    occurrences, members = repeat_groups(docs, RepeatSearch(24, 100, 400))
+    places = occurrences.join(members, "text_no").select("repeat_id", "length", "doc_id", "start")
+    assert as_groups(places.collect()) == brute_force.repeat_groups(texts, 24)
+
+
+def test_groups_and_members_equal_a_plain_search(spark, corpus_dir):
+    docs, rows = texts_in(corpus_dir), queries.shared_passages(spark, corpus_dir).collect()
+    firsts = {
+        text: min((n for n, other in docs if other == text and n is not None), default=None)
+        for _, text in docs
+    }
+    assert_same_rows([row[:2] for row in rows], [(n, firsts[text]) for n, text in docs])
+    ids = list(firsts.values())
+    expected = [
+        (length, sorted((ids[n], start) for n, start in places))
+        for length, places in brute_force.repeat_groups(list(firsts))
+    ]
+    found = {(x.repeat_id, x.length, row.doc_id, x.start) for row in rows for x in row.repeats}
+    assert as_groups(found) == sorted(expected)

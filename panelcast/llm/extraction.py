@@ -22,7 +22,7 @@ from panelcast.llm.html_layouts import labelled_pages
 from panelcast.llm.tasks import Columns, annotate
 
 BLOCK_SEPARATOR = "\n\n"
-DEFAULT_TRAINING_PAGES = 800
+DEFAULT_TRAINING_PAGES = 1_000
 
 
 def _block_labels(page: Page, main_text: str) -> np.ndarray:
@@ -78,7 +78,8 @@ def extract_main_text(pages: DataFrame, model: ChainCrf | None = None) -> DataFr
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by a blank line. Null or empty HTML gives an empty text, and very long or deeply nested
     pages are read whole. Where two labellings tie, blocks are left out. Each repeated row is
-    extracted, other columns may hold anything, and an empty table gives an empty result.
+    extracted, other columns are kept unless a result has their name, and an empty table gives an
+    empty result.
     """
     extract = partial(main_texts, model or default_extractor())
     return annotate(pages, extract, "text STRING, n_chars BIGINT", "html")

@@ -3,247 +3,154 @@
 import re
 from bisect import bisect
 from collections import Counter
-from collections.abc import Sequence
-from functools import lru_cache
-from itertools import compress, count
-from operator import attrgetter
+from collections.abc import Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 
 from panelcast.llm.arrays import bounds_of
 from panelcast.llm.crf import Chains
-from panelcast.llm.html_blocks import HEADINGS, Block, Element, Page
-
-# The parts that an element can play: the tags, and the words in class, id or role, that show each.
-ROLES = {
-    "article": ("article main", ""),
-    "content": ("", "article body content entry main post prose story text"),
-    "header": ("header", "banner branding hdr head header logo masthead topbar"),
-    "menu": ("menu nav", "breadcrumb breadcrumbs links menu nav navbar navigation pagination"),
-    "footer": ("footer", "bottom colophon contentinfo copyright foot footer ftr legal"),
-    "sidebar": ("aside", "aside complementary popular recommended related side sidebar widget"),
-    "notice": ("dialog", "alert consent cookie cookies dialog gdpr modal notice overlay popup"),
-    "advert": ("", "ad ads adsbygoogle adv advert advertisement adverts promo sponsor sponsored"),
-    "form": ("form", "form login newsletter search signup subscribe"),
-    "comments": ("", "comment comments discussion disqus replies reply respond responses thread"),
-    "extras": ("address", "author byline meta share sharing social tags toolbar"),
-    "hidden": ("", "hidden"),
-}
-_BIT = {role: 1 << place for place, role in enumerate(ROLES)}
-_TAG_ROLES = {tag: _BIT[role] for role, (tags, _) in ROLES.items() for tag in tags.split()}
-_WORD_ROLES = {word: _BIT[role] for role, (_, words) in ROLES.items() for word in words.split()}
-_MAIN = _BIT["article"] | _BIT["content"]
-_FURNITURE = sum(_BIT.values()) - _MAIN
-
-_NAMES = re.compile(r"""\b(?:class|id|itemprop|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-# Names such as "has-sidebar" or "tag-social" describe the page, not the element.
-_MODIFIER = re.compile(r"(?<![\w-])(?:category|has|no|tag|(?:\w+-)?with)-[\w-]*")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*$)|display:\s*none|aria-hidden=["']?true""", re.I)
+from panelcast.llm.html_blocks import HEADINGS, Page
+from panelcast.llm.html_outline import TEXT_TAGS, Outline, prose
+from panelcast.llm.html_roles import BIT, MAIN
 
 _NOTICE_WORDS = re.compile(
     r"©|\b(?:advertisement|cookies?|copyright|log in|newsletter|privacy|rights reserved|share"
     r"|sign (?:in|up)|sponsored|subscribe)\b",
     re.I,
 )
-_APPENDIX_TITLE = re.compile(
-    r"(?:\d+ )?(?:(?:reader )?comments?|discussion|leave a \w+|more from .*|read next"
-    r"|related(?: \w+)?|replies|responses|you may also like)(?: \(\d+\))?:?",
-    re.I,
-)
+_ADVERT_LABEL = re.compile(r"\W*(?:advertisement|sponsored|\w+ continues below[\w ]*)\W*", re.I)
 
 _LEAF_KINDS = "p|h1|h2 h3 h4 h5 h6|li dd dt|td th|blockquote pre|caption figcaption".split("|")
 _LEAF_KIND = {tag: kind for kind, tags in enumerate(_LEAF_KINDS) for tag in tags.split()}
 _LENGTH_STEPS = (20, 60, 180)
 _LINK_STEPS = (0.001, 0.3, 0.7)
+_N_DOUBTS = 9
 
 # How a block follows the one before it: in another container, or in the same.
 N_JOINTS = 2
 
 
-@lru_cache(maxsize=4096)
-def _own_roles(tag: str, attributes: str) -> int:
-    """The roles that an element claims. In "post-footer" or "main-menu", the furniture counts."""
-    roles = _TAG_ROLES.get(tag, 0) | _BIT["hidden"] * bool(_HIDDEN.search(attributes))
-    names = _MODIFIER.sub("", " ".join(_NAMES.findall(attributes)))
-    for word in _NAME_WORD.findall(names):
-        roles |= _WORD_ROLES.get(word.lower(), 0)
-    return roles & _FURNITURE or roles
-
-
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-class _Outline:
-    """The roles above each element, and where the article seems to be.
-
-    The core is the element with the most prose. The story widens it to its look-alike siblings and
-    to the headline. The article is the nearest ``article`` or ``main`` element around the core.
-    """
-
-    def __init__(self, page: Page):
-        self._elements, self._blocks = elements, blocks = page.elements, page.blocks
-        self.leaves = [elements[elements[block.element].block] for block in blocks]
-        self.containers = [elements[leaf.parent].block for leaf in self.leaves]
-        self.roles, self.nearest_roles = self._inherit_roles()
-        self.is_plain = [not self.roles[block.element] & _FURNITURE for block in blocks]
-        titles = self._find_titles()
-        self.core = self._find_core(titles)
-        self.in_core = self._descendants(self.core)
-        body = self._widened(self.core)
-        self.headline = self._find_headline(titles, self._descendants(body))
-        around_headline = self._ancestors(*(blocks[n].element for n in self.headline))
-        story = max(around_headline & self._ancestors(body), default=body)
-        self.in_story = self._descendants(story or body)
-        around = (n for n in self._ancestors(self.core) if elements[n].tag in ("article", "main"))
-        self.in_article = self._descendants(article) if (article := max(around, default=0)) else ()
-
-    def _ancestors(self, *numbers: int) -> set[int]:
-        found = set()
-        for number in numbers:
-            while number not in found:
-                found.add(number)
-                number = self._elements[number].parent
-        return found
-
-    def _descendants(self, top: int) -> set[int]:
-        found = {top}
-        for element in self._elements[top + 1 :]:
-            if element.parent not in found:
-                break
-            found.add(element.number)
-        return found
-
-    def _inherit_roles(self) -> tuple[list[int], list[int]]:
-        """An element with a title and most of the prose wraps the page, whatever it claims."""
-        elements, prose = self._elements, [0.0] * len(self._elements)
-        for block in self._blocks:
-            prose[block.element] += _prose(block)
-        for element in elements[:0:-1]:
-            prose[element.parent] += prose[element.number]
-        titled = self._ancestors(*(x.number for x in elements if x.tag in ("h1", "main")))
-        roles, nearest = [0], [0]
-        for element in elements[1:]:
-            own = _own_roles(element.tag, element.attributes)
-            if element.number in titled and 2 * prose[element.number] > prose[0]:
-                own &= _MAIN | _BIT["header"]
-            roles.append(own | roles[element.parent])
-            nearest.append(own or nearest[element.parent])
-        return roles, nearest
-
-    def _find_titles(self) -> list[int]:
-        """The ``h1`` and ``h2`` blocks that are not in the site's furniture."""
-
-        def is_title(block: Block, leaf: Element) -> bool:
-            roles = self.roles[block.element]
-            is_own = not roles & _FURNITURE & ~_BIT["header"] if roles & _MAIN else not roles
-            return leaf.tag in ("h1", "h2") and is_own and (roles & _MAIN or block.link_share < 1)
-
-        return list(compress(count(), map(is_title, self._blocks, self.leaves)))
-
-    def _find_core(self, titles: list[int]) -> int:
-        """Blocks count for their container, half for the next, and more so beside an ``h1``."""
-        scores = Counter()
-        for block, container, is_plain in zip(self._blocks, self.containers, self.is_plain):
-            if is_plain:
-                score = _prose(block) * (3 if self.roles[block.element] & _MAIN else 1)
-                scores[container] += score
-                scores[self._elements[container].parent] += score / 2
-        beside_title = {self.containers[n] for n in titles if self.leaves[n].tag == "h1"}
-        for number in scores:
-            if number in beside_title or self._elements[number].parent in beside_title:
-                scores[number] *= 5
-        return max(scores, key=scores.get, default=0)
-
-    def _widened(self, number: int) -> int:
-        """An element's parent if it is one of several sections of the same kind, else itself."""
-        own, kind = self._elements[number], attrgetter("parent", "tag", "attributes")
-        for other in (self._elements[n] for n in compress(self.containers, self.is_plain)):
-            if kind(other) == kind(own) and other is not own and own.tag in ("div", "section"):
-                return own.parent
-        return number
-
-    def _find_headline(self, titles: list[int], body: set[int]) -> list[int]:
-        """The body's first ``h1``, or else the title that leads into it with no menu between."""
-        inside = [n for n, block in enumerate(self._blocks) if block.element in body]
-        if not inside:
-            return []
-        first, last = inside[0], inside[-1]
-        if own := [n for n in titles if first <= n <= last and self.leaves[n].tag == "h1"]:
-            return own[:1]
-        return [
-            title
-            for title in [n for n in titles if n <= first][-1:]
-            if all(block.link_share < 0.9 for block in self._blocks[title + 1 : first])
-        ]
-
-
 class _Traits(NamedTuple):
-    """A block as the model sees it: two sets of roles, three classes, and then flags."""
+    """A block as the model sees it: two sets of roles, five classes, and then flags."""
 
     roles: int
     nearest_roles: int
     leaf_kind: int
     length_class: int
     link_class: int
+    hint_class: int
+    appendix_class: int
     ends_sentence: bool
     has_notice_word: bool
+    is_advert_label: bool
+    is_title_detail: bool
     is_plain: bool
     outside_marked_content: bool
     plain_in_article: bool
+    written_in_article: bool
     outside_article: bool
     in_core: bool
     child_of_core: bool
     has_usual_tag: bool
     in_story: bool
     plain_in_story: bool
+    in_flow: bool
     outside_titled_story: bool
+    outside_h1_story: bool
+    in_boxed_appendix: bool
     is_headline: bool
     before_headline: bool
-    in_appendix: bool
+    is_first: bool
+    is_last: bool
+
+
+def _doubt(*circumstances: bool) -> int:
+    """A class for each combination of three circumstances. Class 0 is for blocks without doubt."""
+    return 1 + sum(holds << place for place, holds in enumerate(circumstances))
+
+
+def _doubts(page: Page, outline: Outline) -> Iterator[tuple[int, int]]:
+    """For each block, the classes of the hint above it and of the appendix around it.
+
+    A hint counts unless it also covers the core. It is told apart by whether it names a part of a
+    text. An appendix is told apart by whether the story goes on after it.
+    """
+    hints = [outline.hints[block.element] for block in page.blocks]
+    hints = [0 if hint in outline.above_core else hint for hint in hints]
+    in_story = [block.element in outline.in_story for block in page.blocks]
+    undoubted = (
+        number
+        for number, (block, leaf) in enumerate(zip(page.blocks, outline.leaves))
+        if in_story[number] and outline.is_plain[number] and number not in outline.appendices
+        if leaf.tag in HEADINGS and outline.boxes[block.element] in outline.above_core
+    )
+    last_heading = max(undoubted, default=0)
+    for number, hint in enumerate(hints):
+        hint_class = appendix_class = 0
+        if hint and outline.is_plain[number]:
+            is_topic = outline.claims[hint].echoes_heading or page.elements[hint].tag != "div"
+            hint_class = _doubt(is_topic, outline.reads_on(hint), in_story[number])
+        if (appendix := outline.appendices.get(number)) and outline.is_plain[number]:
+            goes_on = in_story[number] and number < last_heading
+            appendix_class = _doubt(appendix.is_open, appendix.reads_on, goes_on)
+        yield hint_class, appendix_class
 
 
 def _describe(page: Page) -> tuple[list[_Traits], list[bool]]:
     """Each block's traits, and whether it shares its container with the block before."""
-    outline, blocks = _Outline(page), page.blocks
+    outline, blocks = Outline(page), page.blocks
     has_marked_content, tag_prose = False, Counter()
     for block, leaf in compress(zip(blocks, outline.leaves), outline.is_plain):
         has_marked_content |= bool(outline.roles[block.element])
         if block.element in outline.in_core:
-            tag_prose[leaf.tag] += _prose(block)
+            tag_prose[leaf.tag] += prose(block)
     usual_tag = max(tag_prose.keys() - HEADINGS, key=lambda x: (tag_prose[x], x), default="p")
+    has_h1 = any(outline.leaves[number].tag == "h1" for number in outline.headline)
 
-    rows, in_appendix = [], False
-    for number, ((text, link_share, element), leaf) in enumerate(zip(blocks, outline.leaves)):
+    rows = []
+    for number, (hint_class, appendix_class) in enumerate(_doubts(page, outline)):
+        (text, link_share, element), tag = blocks[number], outline.leaves[number].tag
         roles, is_plain = outline.roles[element], outline.is_plain[number]
         in_story, is_short = element in outline.in_story, len(text) < _LENGTH_STEPS[-1]
-        is_usual = is_plain and in_story and leaf.tag == usual_tag
-        if leaf.tag in HEADINGS and is_short and element > outline.core:
-            in_appendix |= bool(_APPENDIX_TITLE.fullmatch(text)) and not roles & _BIT["sidebar"]
+        is_usual = is_plain and in_story and tag == usual_tag
+        is_written = is_plain and tag in TEXT_TAGS and (in_story or element in outline.in_article)
+        in_flow = is_written and outline.boxes[element] in outline.above_core
+        ends_sentence = text[-1] in '.!?…。"”'
+        is_lead = tag in HEADINGS or ends_sentence or len(text) >= _LENGTH_STEPS[1]
+        may_be_notice = is_short and not (is_usual or in_flow)
         rows.append(
             _Traits(
                 roles=roles,
                 nearest_roles=outline.nearest_roles[element],
-                leaf_kind=_LEAF_KIND.get(leaf.tag, len(_LEAF_KINDS)),
+                leaf_kind=_LEAF_KIND.get(tag, len(_LEAF_KINDS)),
                 length_class=bisect(_LENGTH_STEPS, len(text)),
                 link_class=bisect(_LINK_STEPS, link_share),
-                ends_sentence=text[-1] in '.!?…。"”',
-                has_notice_word=is_short and not is_usual and bool(_NOTICE_WORDS.search(text)),
+                hint_class=hint_class,
+                appendix_class=appendix_class,
+                ends_sentence=ends_sentence,
+                has_notice_word=may_be_notice and bool(_NOTICE_WORDS.search(text)),
+                is_advert_label=tag in ("div", "p") and bool(_ADVERT_LABEL.fullmatch(text)),
+                is_title_detail=bool(roles & BIT["title"]) and not is_lead,
                 is_plain=is_plain,
-                outside_marked_content=has_marked_content and not roles & _MAIN,
+                outside_marked_content=has_marked_content and not roles & MAIN,
                 plain_in_article=is_plain and element in outline.in_article,
+                written_in_article=is_written and element in outline.in_article,
                 outside_article=bool(outline.in_article) and element not in outline.in_article,
                 in_core=element in outline.in_core,
                 child_of_core=outline.containers[number] == outline.core,
                 has_usual_tag=is_usual,
                 in_story=in_story,
                 plain_in_story=is_plain and in_story,
+                in_flow=in_flow,
                 outside_titled_story=bool(outline.headline) and not in_story,
+                outside_h1_story=has_h1 and not in_story,
+                in_boxed_appendix=bool(appendix_class) and not outline.appendices[number].reads_on,
                 is_headline=number in outline.headline,
                 before_headline=any(number < headline for headline in outline.headline),
-                in_appendix=in_appendix,
+                is_first=number == 0,
+                is_last=number == len(blocks) - 1,
             )
         )
     containers = outline.containers
@@ -255,14 +162,16 @@ def block_chains(pages: Sequence[Page]) -> Chains:
     described = [_describe(page) for page in pages]
     traits = np.array([row for rows, _ in described for row in rows], np.int64)
     columns = np.hsplit(traits.reshape(-1, len(_Traits._fields)), len(_Traits._fields))
-    roles, nearest_roles, leaf_kind, length_class, link_class, *flags = columns
-    role_bits = np.array(list(_BIT.values()))
+    roles, nearest_roles, leaf_kind, length_class, link_class, hint, appendix, *flags = columns
+    role_bits = np.array(list(BIT.values()))
     features = (
         roles & role_bits > 0,
         nearest_roles & role_bits > 0,
         leaf_kind == np.arange(len(_LEAF_KINDS) + 1),
         length_class == np.arange(len(_LENGTH_STEPS) + 1),
         link_class == np.arange(len(_LINK_STEPS) + 1),
+        hint == np.arange(1, _N_DOUBTS),
+        appendix == np.arange(1, _N_DOUBTS),
         *flags,
     )
     joints = np.array([joint for _, joints in described for joint in joints], np.int64)

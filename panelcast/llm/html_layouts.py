@@ -2,19 +2,28 @@
 
 The words are filler, since the model does not read them. What varies is the markup: a part of a
 page is a semantic element, a ``div`` with a telling name, or a ``div`` that tells nothing.
+
+Articles also have parts that only sound like furniture, such as a section "Related work" or one
+named "side-effects". Without them the model would learn those words as hard rules.
 """
 
 from collections.abc import Iterator
 from random import Random
 
-from panelcast.llm.html_features import ROLES
+from panelcast.llm.html_roles import ROLES
 
 _FILLER = "a about all and city for from had in light more of over report that the to was".split()
 _NOTICES = ("We use cookies.", "Subscribe to our newsletter.", "Advertisement", "Sponsored")
-# How often a site marks its parts by tag, by name, or not at all.
-_STYLE_WEIGHTS = ((8, 2, 0), (0, 1, 0), (3, 3, 1), (1, 0, 1), (0, 1, 1), (0, 0, 1))
+# How often a site marks its parts by tag, by name, or not at all. Sites without any marks are the
+# hardest, so they come twice.
+_STYLE_WEIGHTS = ((8, 2, 0), (0, 1, 0), (3, 3, 1), (1, 0, 1), (0, 1, 1), (0, 0, 1), (0, 0, 1))
 _MEANINGLESS = "box-"
-_APPENDIX_TITLES = ("Comments", "3 Comments", "Leave a reply", "Responses")
+_APPENDIX_TITLES = ("Comments", "3 Comments", "Leave a reply", "Responses", "Discussion")
+_TEASER_TITLES = ("Related posts", "Related topics", "Read next")
+# Headings and short lines of articles that sound like furniture.
+_MISLEADING_HEADINGS = ("Discussion", "Related work", "Responses", "Cookies", "Copyright", "Search")
+_MISLEADING_LINES = ("cookies", "share the", "privacy", "sign up for", "copyright in")
+_EVERYDAY_NAMES = [word for signs in ROLES.values() for word in signs.everyday.split()]
 
 
 class _Composer:
@@ -24,6 +33,7 @@ class _Composer:
         self._random = Random(seed)
         self._style_weights = self._pick(*_STYLE_WEIGHTS)
         self._paragraph_tag = self._pick("p", "p", "p", "p", "p", "div")
+        self._has_table_layout = self._random.random() < 0.2
         self.article: list[str] = []
 
     def _pick(self, *options):
@@ -42,15 +52,23 @@ class _Composer:
         return self._words(*self._pick((1, 4), (4, 15), (15, 50), (40, 140))) + self._pick(*"....s")
 
     def _part(self, role: str, inner: str) -> str:
-        tags, names = (text.split() for text in ROLES[role])
+        tags, *words = (text.split() for text in ROLES[role])
         style = self._random.choices(("semantic", "named", "plain"), self._style_weights)[0]
+        is_main = role in ("article", "content")
+        topic = self._sometimes(0.15 * is_main, self._misleading_name)
         if style == "semantic" and tags:
             tag = self._pick(*tags)
-            return f"<{tag}>{inner}</{tag}>"
-        name = self._pick(*names or ROLES["content"][1].split())
+            return f'<{tag} class="{topic}">{inner}</{tag}>'
+        name = self._pick(*sum(words, []) or ROLES["content"].jargon.split())
+        name = self._pick(name, name, name, f"{name}-wrapper", f"vendor-{name}")
         if style == "plain":
             name = f"{_MEANINGLESS}{self._random.randrange(1000)}"
-        return f'<div class="{name}">{inner}</div>'
+            if self._has_table_layout:
+                return f'<table><tr><td class="{name}">{inner}</td></tr></table>'
+        return f'<div class="{name} {topic}">{inner}</div>'
+
+    def _misleading_name(self) -> str:
+        return f"{self._pick(*_EVERYDAY_NAMES)}-{self._pick('city', 'light', 'report')}"
 
     def _loose(self, text: str) -> str:
         return self._pick(text, text, f"<p>{text}</p>", f"<div>{text}</div>")
@@ -66,7 +84,8 @@ class _Composer:
         return self._part("menu", self._links())
 
     def _header(self) -> str:
-        name = self._pick(f"<h1>{self._link()}</h1>", self._loose(self._words(1, 8)))
+        site = self._pick(self._link(), self._link(), self._words(1, 3))
+        name = self._pick(f"<h1>{site}</h1>", self._loose(self._words(1, 8)))
         return self._part("header", name + self._sometimes(0.5, self._menu))
 
     def _footer(self) -> str:
@@ -83,6 +102,11 @@ class _Composer:
         inner = self._pick(self._links(9), teasers, self._loose(self._prose()))
         return self._part("sidebar", title + inner)
 
+    def _teasers(self) -> str:
+        inner = self._pick(self._links(9), self._several(1, 3, self._teaser))
+        titled = f"<h3>{self._pick(*_TEASER_TITLES)}</h3>{inner}"
+        return self._pick(self._part("sidebar", titled), f"<section>{titled}</section>")
+
     def _insert(self) -> str:
         """An advert, a notice or another small thing that may interrupt the article."""
         role = self._pick("advert", "advert", "notice", "form", "extras", "sidebar", "hidden")
@@ -99,8 +123,13 @@ class _Composer:
         return f"<{tag}><div>{author}</div>{text}</{tag}>"
 
     def _comments(self) -> str:
-        title = self._sometimes(0.6, lambda: f"<h3>{self._pick(*_APPENDIX_TITLES)}</h3>")
-        return self._part("comments", title + self._several(1, 6, self._comment))
+        title, tag = self._pick(*_APPENDIX_TITLES), self._pick("h2", "h3")
+        heading, items = f"<{tag}>{title}</{tag}>", self._several(1, 6, self._comment)
+        if "Comments" in title and self._random.random() < 0.4:
+            items = self._several(1, 4, lambda: f"<p>{self._prose()}</p>")
+            return self._pick(heading + items, f"<section>{heading}{items}</section>")
+        boxed = self._part("comments", self._sometimes(0.6, lambda: heading) + items)
+        return self._pick(boxed, boxed, f'<section id="{title}">{heading}{items}</section>')
 
     def _kept(self, tag: str, text: str, link: str = "") -> str:
         self.article.append(f"{link} {text}".strip())
@@ -119,19 +148,47 @@ class _Composer:
             ("{}", "blockquote", 1, 40),
             ("<blockquote>{}</blockquote>", "p", 2, 40),
             ("<ul>{}</ul>", "li", 5, 20),
+            ("<ol>{}</ol>", "li", 5, 4),
             ("<table><tr>{}</tr></table>", "td", 4, 8),
             ("<figure><img>{}</figure>", "figcaption", 1, 12),
         )
-        return outer.format(
-            self._several(1, most, lambda: self._kept(inner, self._words(1, words)))
-        )
+
+        def line() -> str:
+            opening = self._sometimes(0.15, lambda: self._pick(*_MISLEADING_LINES) + " ")
+            return self._kept(inner, opening + self._words(1, words))
+
+        written = outer.format(self._several(1, most, line))
+        return self._pick(*[written] * 5, f"<div>{written}</div>")
+
+    def _references(self) -> str:
+        return f"<ul>{self._several(1, 4, lambda: self._kept('li', '', self._words(2, 12)))}</ul>"
 
     def _passage(self) -> str:
         extras = self._sometimes(0.25, self._rich_block) + self._sometimes(0.12, self._insert)
-        return extras + self._paragraph()
-
-    def _section(self) -> str:
-        return f"<section>{self._several(1, 4, self._passage)}</section>"
+        extras += self._sometimes(0.02, lambda: "<p>Advertisement</p>")
+        return extras + self._paragraph() + self._sometimes(0.03, self._references)
+
+    def _heading(self) -> str:
+        misleading = self._pick(*_MISLEADING_HEADINGS), self._misleading_name().replace("-", " ")
+        return self._pick(*misleading, self._words(1, 6), self._words(1, 6))
+
+    def _section(self, frame: str, heading: str) -> str:
+        """A part of the article. Its frame may take a name from its heading."""
+        is_headed = frame == "{1}" or heading == "Comments" or self._random.random() < 0.8
+        opening = self._kept("h2", heading) if is_headed else ""
+        name = heading.replace(" ", "-") if is_headed else self._misleading_name()
+        return frame.format(name, opening + self._several(1, 4, self._passage))
+
+    def _body(self) -> str:
+        if self._random.random() < 0.55:
+            return self._several(1, self._pick(2, 6, 12), self._passage)
+        named = '<section id="{0}">{1}</section>', '<div id="{0}">{1}</div>'
+        frame = self._pick("{1}", "{1}", "<section>{1}</section>", named[0], *named)
+        headings = [self._heading() for _ in range(self._random.randint(2, 4))]
+        if frame != named[1] and self._random.random() < 0.2:
+            headings[:2] = "Comments", self._words(1, 6)
+        opening = self._several(0, 2, self._passage)
+        return opening + "".join(self._section(frame, heading) for heading in headings)
 
     def _headline(self) -> str:
         return self._kept(self._pick(*["h1"] * 6, "h2"), self._words(1, 12))
@@ -139,31 +196,38 @@ class _Composer:
     def _byline(self) -> str:
         return self._part("extras", self._words(1, 4) + self._link())
 
+    def _title_box(self, title: str) -> str:
+        lead = self._sometimes(0.4, lambda: self._kept("p", self._words(6, 30) + "."))
+        date = self._sometimes(0.5, lambda: self._loose(self._words(2, 6)))
+        return self._pick("<header>{}</header>", '<div class="post-header">{}</div>').format(
+            title + lead + date
+        )
+
     def _story(self) -> str:
         title = self._sometimes(0.9, self._headline) + self._sometimes(0.3, self._byline)
-        if self._random.random() < 0.2:
-            body = self._several(2, 4, self._section)
-        else:
-            body = self._several(1, self._pick(2, 6, 12), self._passage)
-        body += self._sometimes(0.15, self._rich_block)
+        frame = self._part("article", "{1}")
+        layout, chance = frame.replace("{1}", "{0}{1}"), self._random.random()
+        if frame.startswith(("<article", "<main")) and chance < 0.4:
+            title = self._title_box(title)
+        elif _MEANINGLESS not in frame and chance > 0.85:
+            layout = "{0}" + frame
+        body = self._body() + self._sometimes(0.15, self._rich_block)
         body = self._pick(body, body, self._part("content", body))
-        frame = self._part("article", "{}")
-        if _MEANINGLESS not in frame:
-            title = self._pick(title, title, f"<header>{title}</header>")
-        closing = self._pick(self._insert, self._footer, self._menu, self._comments)
-        return frame.format(title + body + self._sometimes(0.3, closing))
+        closing = self._pick(self._insert, self._footer, self._menu, self._comments, self._teasers)
+        return layout.format(title, body + self._sometimes(0.4, closing))
 
     def page(self) -> str:
         """The whole page."""
         top = [self._sometimes(0.6, make) for make in (self._header, self._menu, self._insert)]
         main = self._sometimes(0.2, self._menu) + self._story()
-        main += self._sometimes(0.2, self._insert) + self._sometimes(0.4, self._comments)
+        main += self._sometimes(0.2, self._insert) + self._sometimes(0.15, self._teasers)
+        main += self._sometimes(0.4, self._comments)
         main = self._pick(main, main, self._part("article", main))
         columns = [main, self._sometimes(0.6, self._sidebar)]
         self._random.shuffle(columns)
         frame = self._pick("{}", "<div>{}</div>", self._part("content", "{}"))
         middle = frame.format("".join(columns))
-        bottom = self._sometimes(0.9, self._footer) + self._sometimes(0.3, self._insert)
+        bottom = self._sometimes(0.6, self._footer) + self._sometimes(0.3, self._insert)
         return f"<html><body>{''.join(top)}{middle}{bottom}</body></html>"
 
 

@@ -21,6 +21,7 @@ from panelcast.llm.html_blocks import Page
 from panelcast.llm.html_layouts import labelled_pages
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import prose, read_rows, with_clashes
+from tests.llm.pages import MISLEADING, SITES, page_and_text
 
 ARTICLE = ["A plain title", prose(1, 60), "Yes.", prose(2, 30)]
 PARTS = {
@@ -99,6 +100,18 @@ def test_hand_written_layouts_give_their_article(layout):
     assert extracted(layout.format(**PARTS)) == ["\n\n".join(ARTICLE)]
 
 
+@pytest.mark.parametrize("name", MISLEADING)
+def test_an_article_keeps_the_parts_that_sound_like_furniture(name):
+    html, text = page_and_text(MISLEADING[name])
+    assert extracted(html) == [text]
+
+
+def test_most_hand_written_sites_give_exactly_their_article():
+    pages, texts = zip(*map(page_and_text, SITES.values()))
+    wrong = [name for name, found, text in zip(SITES, extracted(*pages), texts) if found != text]
+    assert len(SITES) > 30 and len(wrong) <= 4, wrong
+
+
 def test_the_default_model_is_accurate_on_held_out_pages():
     pages, texts = zip(*labelled_pages(range(10_000, 10_300)))
     found, wanted = (

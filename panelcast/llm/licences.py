@@ -3,13 +3,17 @@
 Texts that differ only in ways that the SPDX matching guidelines call immaterial get one canonical
 form. Its SHA-256 is hash-joined to the digests of known licence texts, which the same expressions
 have produced. Each line of a document is looked up likewise, which finds one-line notices in prose.
+
+No rule tells a line break from a space, so wrapping a text anew never changes its digest.
 """
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm import licence_words as words
 from panelcast.llm.documents import let
 from panelcast.llm.licence_texts import known_texts
 from panelcast.llm.long_licences import DIGESTS
@@ -18,92 +22,78 @@ from panelcast.llm.tasks import with_fields
 from panelcast.operators.joins import SizedLookup
 from panelcast.sources.tables import small_table
 
-# Spellings that the SPDX matching guidelines treat as equal, each with the form chosen here.
-EQUIVALENT_SPELLINGS = {
-    "acknowledgement": "acknowledgment",
-    "analogue": "analog",
-    "analyse": "analyze",
-    "artefact": "artifact",
-    "authorisation": "authorization",
-    "authorised": "authorized",
-    "cancelled": "canceled",
-    "catalogue": "catalog",
-    "centre": "center",
-    "copyright owner": "copyright holder",
-    "copyright owners": "copyright holders",
-    "favour": "favor",
-    "fulfil": "fulfill",
-    "https": "http",
-    "judgement": "judgment",
-    "labelling": "labeling",
-    "labour": "labor",
-    "licence": "license",
-    "licenced": "licensed",
-    "licences": "licenses",
-    "merchantibility": "merchantability",
-    "non commercial": "noncommercial",
-    "non infringement": "noninfringement",
-    "offence": "offense",
-    "organisation": "organization",
-    "per cent": "percent",
-    "practise": "practice",
-    "programme": "program",
-    "recognise": "recognize",
-    "sub license": "sublicense",
-    "sublicence": "sublicense",
-    "utilisation": "utilization",
-    "whilst": "while",
-    "wilful": "willful",
-}
+# A longer run of words after the years is a sentence, not a holder's name and address.
+MOST_HOLDER_WORDS = 24
+
+_LETTER, _OTHER = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
+
 
-# What may open a line before its words: indentation, comment marks and bullets.
-_LINE_START = r"(?m)^[^\p{L}\p{N}\n©(]*+"
-# "Copyright" opens a notice only with a sign, a year or a placeholder after it. A wrapped line of a
-# licence may also begin with that word, and "(c)" may number a clause.
-_COPYRIGHT_LINE = (
-    _LINE_START + r"(?:copyright[:\h]*+(?:©|\(c\)|\d{4}|[<\[{])|©|\(c\)\h*+\d{4}).*+"
-    r"(?:\n[^\p{L}\p{N}]*+all rights reserved)?"
+def _any_of(phrases: Iterable[str]) -> str:
+    return f"(?:{'|'.join(phrases).replace(' ', f'{_OTHER}++')})(?!{_LETTER})"
+
+
+# A copyright statement is a sign, years and a holder. The holder ends with its sentence, at the
+# next sign, or where a licence opens. Reserving all rights belongs to it, unless that is all there
+# is to read.
+_SIGN = (
+    f"(?:copyright(?<!{_LETTER}copyright)"
+    f"(?!{_LETTER}|{_OTHER}++{_any_of(words.PROSE_AFTER_COPYRIGHT)})"
+    rf"|\(c\)(?={_OTHER}*+\d{{4}}))"
+)
+_ABBREVIATING_STOP = rf"(?<={_OTHER}(?:\p{{L}}|{'|'.join(words.ABBREVIATIONS)}))\."
+_GAP = rf"(?:{_ABBREVIATING_STOP})?+(?:(?![.!?]\s){_OTHER})*+"
+_HOLDER_WORD = f"{_GAP}(?!{_any_of(words.OPENINGS)}|{_SIGN}){_LETTER}++"
+_STATEMENT = (
+    rf"{_SIGN}(?:{_GAP}(?:c|\d++)(?!{_LETTER}))*+"
+    f"(?:(?:{_HOLDER_WORD}){{1,{MOST_HOLDER_WORDS}}}+(?!{_HOLDER_WORD}))?"
+    f"(?:{_OTHER}*+{_any_of(['all rights reserved'])}(?={_OTHER}++{_LETTER}))?"
 )
-_CLAUSE_NUMBER = _LINE_START + r"\(?(?:\d{1,2}[.)]|[a-z]\)|[ivx]{2,4}[.)])\h"
-_PUNCTUATION = r"[^\p{L}\p{N}\n]{2,}+|[^\p{L}\p{N}\n ]"
-# The endorsement clause of the BSD licences has a blank for the holder's name.
+# A clause number stands after the end of a sentence or clause, or after an "and" or "or" there.
+_DECORATION = r"[^\p{L}\p{N}.:;]++"
+_CLAUSE_NUMBER = (
+    rf"[.:;]{_DECORATION}((?:(?:and|or){_DECORATION})?)"
+    r"(?<=\s|\s\()(?:\d{1,2}[.)]|[a-z]\)|[ivx]{2,4}[.)])(?=\s)"
+)
+_PUNCTUATION = rf"{_OTHER}{{2,}}+|[^\p{{L}}\p{{N}} ]"
 _EQUIVALENTS = {
-    **EQUIVALENT_SPELLINGS,
-    "neither the name of (?:[^ ]++ ){1,12}?nor": "neither the name of the copyright holder nor",
+    **words.EQUIVALENT_SPELLINGS,
+    **{
+        f"{before} (?:[^ ]++ ){{1,12}}?{after}": f"{before} the holder {after}"
+        for before, after in words.HOLDER_BLANKS
+    },
 }
 
 
-def _plain_lines(text: Column) -> Column:
-    """Lower-case words parted by single spaces, line by line, without notices or clause numbers."""
-    lowered = F.replace(F.lower(text), F.lit("&"), F.lit(" and "))
-    unified = F.replace(lowered, F.lit("\r"), F.lit("\n"))
-    bare = F.regexp_replace(unified, f"{_COPYRIGHT_LINE}|{_CLAUSE_NUMBER}", "")
-    lines = F.split(F.regexp_replace(bare, _PUNCTUATION, " "), "\n")
-    return F.array_remove(F.transform(lines, lambda line: F.trim(line)), "")
-
+def _without_statements(lowered: Column) -> Column:
+    has_sign = lowered.contains("copyright") | lowered.contains("(c)")
+    return F.when(has_sign, F.regexp_replace(lowered, _STATEMENT, ". ")).otherwise(lowered)
 
-def _digest(plain: Column) -> Column:
-    """The SHA-256 of plain words, once every spelling has its chosen form."""
 
+def _respelled(padded: Column) -> Column:
     def respell(text: Column, change: tuple[str, str]) -> Column:
         return F.regexp_replace(text, f" {change[0]}(?= )", f" {change[1]}")
 
-    def canonical(padded: Column) -> Column:
-        respelled = reduce(respell, _EQUIVALENTS.items(), padded)
-        has_variant = padded.rlike(f" (?:{'|'.join(_EQUIVALENTS)}) ")
-        return F.trim(F.when(has_variant, respelled).otherwise(padded))
+    has_variant = padded.rlike(f" (?:{'|'.join(_EQUIVALENTS)}) ")
+    return F.when(has_variant, reduce(respell, _EQUIVALENTS.items(), padded)).otherwise(padded)
+
 
-    return F.sha2(let(F.concat(F.lit(" "), plain, F.lit(" ")), canonical), 256)
+def canonical_text(text: Column) -> Column:
+    """Lower-case words in one spelling, without copyright statements, holders or clause numbers."""
+    lowered = F.concat(F.lit(". "), F.lower(text), F.lit(" "))
+    for symbol, spelled in (("&", " and "), ("©", " copyright (c) ")):
+        lowered = F.replace(lowered, F.lit(symbol), F.lit(spelled))
+    bare = F.regexp_replace(let(lowered, _without_statements), _CLAUSE_NUMBER, ". $1")
+    return F.trim(let(F.regexp_replace(bare, _PUNCTUATION, " "), _respelled))
 
 
 def canonical_digest(text: Column) -> Column:
     """The hexadecimal SHA-256 of a whole text in canonical form."""
-    return _digest(F.array_join(_plain_lines(text), " "))
+    return F.sha2(canonical_text(text), 256)
 
 
 def catalogue_of(known: DataFrame) -> DataFrame:
     """(licence, digest) for the (licence, text) rows that have an identifier and words."""
-    worded = known.where(F.isnotnull("licence") & (F.size(_plain_lines(F.col("text"))) > 0))
+    worded = known.where(F.isnotnull("licence") & (canonical_text(F.col("text")) != ""))
     return worded.select("licence", canonical_digest(F.col("text")).alias("digest"))
 
 
@@ -124,9 +114,10 @@ def _digest_table(catalogue: DataFrame) -> SizedLookup:
 def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``text_digest``, ``text_licence`` and ``licences``.
 
-    ``text_licence`` is the licence that the entire text is, or null. ``licences`` lists, in order,
-    that one and those that single lines state. ``known`` (licence, text) replaces the built-in
-    catalogue; it is counted, and broadcast only if it is small. Only digests are shuffled.
+    ``text_licence`` is the licence that the entire text is, or null. ``licences`` lists that one,
+    or else in order those that single lines state. ``known`` (licence, text) replaces the built-in
+    catalogue; it is counted, and broadcast only if it is small. Only digests are shuffled. Above a
+    licence that has none of the usual ``OPENINGS``, a copyright statement must end in a full stop.
 
     A null text counts as empty and matches nothing, and very long texts are read whole. Each
     repeated row is reported, and a null id stays null. If two known licences share a text, the
@@ -135,14 +126,13 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     catalogue = built_in_catalogue(docs.sparkSession) if known is None else catalogue_of(known)
 
-    def digests_of(lines: Column) -> Column:
-        return F.struct(
-            _digest(F.array_join(lines, " ")).alias("text_digest"),
-            F.transform(F.array_distinct(lines), lambda line: _digest(line)).alias("line_digests"),
-        )
-
-    lines = _plain_lines(F.coalesce("text", F.lit("")))
-    units = with_fields(docs.select("doc_id", "text"), let(lines, digests_of)).select(
+    text = F.coalesce("text", F.lit(""))
+    lines = F.array_distinct(F.split(F.replace(text, F.lit("\r"), F.lit("\n")), "\n"))
+    digests = F.struct(
+        canonical_digest(text).alias("text_digest"),
+        F.transform(lines, canonical_digest).alias("line_digests"),
+    )
+    units = with_fields(docs.select("doc_id", "text"), digests).select(
         "doc_id",
         "text_digest",
         F.explode(F.array_union("line_digests", F.array("text_digest"))).alias("digest"),
@@ -150,14 +140,16 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         F.spark_partition_id().alias("origin"),
     )
     is_whole = F.col("digest") == F.col("text_digest")
+    whole = F.min(F.when(is_whole, F.col("licence")))
+    stated = F.array_sort(F.collect_set("licence"))
     return (
         _digest_table(catalogue)
         .attach(units, "licence")
         .where(is_whole | F.isnotnull("licence"))
         .groupBy("doc_id", "text_digest", "origin")
         .agg(
-            F.min(F.when(is_whole, F.col("licence"))).alias("text_licence"),
-            F.array_sort(F.collect_set("licence")).alias("licences"),
+            whole.alias("text_licence"),
+            F.when(whole.isNull(), stated).otherwise(F.array(whole)).alias("licences"),
             F.count_if(is_whole).alias("n_copies"),
         )
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))

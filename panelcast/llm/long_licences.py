@@ -7,29 +7,29 @@ whenever the canonical form changes.
 # SPDX identifier and digest. A licence with an appendix has three: of its whole text, of the text
 # through the line "END OF TERMS AND CONDITIONS", and of the text before that line.
 DIGESTS = (
-    ("Apache-2.0", "f213b407df637bc294997de205aecfc82e06a5e4ef6d75893ec348ca26dd13c2"),
-    ("Apache-2.0", "24ba171ebbbd6eca7b8e3ff38b568cbcf55acee49ca31ff39168122f6ddc98fe"),
-    ("Apache-2.0", "d4660dd61c430428a5a8a94b10068fbbbf015ab69577e38e518d54f2a6b291c6"),
+    ("Apache-2.0", "f1539681e8008dc994e65718e7fe3ec744e61d4e45bc1e2478ad01302e383d78"),
+    ("Apache-2.0", "be74762cca614717746ad1d0797e54b0e5e3f745e0b4c20aebebd8344249bfea"),
+    ("Apache-2.0", "777dc49cc7acd0cca5b3baa60bd7ae9581e152ad9e6b80babec14efe9a774787"),
     ("Artistic-1.0-Perl", "4834e699353522cfb463bd8b374752ecf02156bb3f5dfb53d0edb502a112a651"),
     ("CC0-1.0", "95a783399755d99fdbe5f364c1d2948c6905f7cb58965987280e737e18aa0d9b"),
-    ("GFDL-1.2-only", "c015dc0a33d4b0c9904c69fb6954d48550fa3a94f315fa7f95f494ff6b782e11"),
-    ("GFDL-1.3-only", "5bbcc2e4821491c735cc7e3fc53bb96ac511afd3e66939b7eb31de75ccb4ef78"),
-    ("GPL-1.0-only", "ac910954c3184907f3947de0193b0169b8c69656ff2de7f3330438f6ba4fb746"),
-    ("GPL-1.0-only", "0460830f1601ab5f615dd93818221b48820590af661686bdf540c70fe3d696a4"),
-    ("GPL-1.0-only", "e865a0dda2da3969652b87fd53fdbacbc9c971447325f465df48971826e5f97c"),
-    ("GPL-2.0-only", "2e8e378a3d24393c0f3fd1439ffbe84e750886c09715e622426a6a0e54fa1bee"),
-    ("GPL-2.0-only", "80edaf5771a2ca5e7df6a5c023beb15391e60cf1bbae81a82600bb184fecef39"),
-    ("GPL-2.0-only", "724499132592c4e4c95c8d0a0a79e0045822f797839536a7338312694e3341bc"),
-    ("GPL-3.0-only", "3695e90f7fe4b461853cec533de5675ab2b6b1fcafcb504d6c64ded76f675d64"),
-    ("GPL-3.0-only", "8c24ccf35998bd73317aa0801f6e6cbd865514baf55f246a48a8e890d1abc3d1"),
-    ("GPL-3.0-only", "a7d16b580457c566303df373fd362c5bfbfbc013734bed4e4cf732a569a5598e"),
-    ("LGPL-2.0-only", "4a1b1cb15d45262f049457ae26945909d0e5af93e2e3fb5de82c9f72ac6bebe2"),
-    ("LGPL-2.0-only", "2894b2cb46a2c83844eec54a57337498c55bc0779fe2dbdd14bc94a567a3c32e"),
-    ("LGPL-2.0-only", "9445838f80c534db1f71155f4c93f1464bf680d2a091792f3f2146f5cefef806"),
-    ("LGPL-2.1-only", "f2755dc4b609b314faab32d30ca6d0466b60adc931cece2ea4f0b61f483bfc98"),
-    ("LGPL-2.1-only", "303c35384a2d8ff561e8480f4d8bc87bd79ea2d92d62ba0b24d22e2c1f88f1e3"),
-    ("LGPL-2.1-only", "70a277553f5f0e974016dfc6aed9adda07c554792c5f1f3d75acb63053de3f89"),
-    ("LGPL-3.0-only", "cb8c0f424bdd5c42a0b18285893829d988e9fb9a00d0cd604a59ebe8da7eeb45"),
-    ("MPL-1.1", "359d8e23fce3481f0ebc05ffac20e2ef99dc2d2f7983a4931cf9ac7ade8fa10a"),
-    ("MPL-2.0", "8dce888cb942d93cebeb8e0fea8afac43e084f54254ac4d9b99cfde68a62468b"),
+    ("GFDL-1.2-only", "0da1ff2fe60c4dbe1c78da8ac7528de2968863717ef021b7536ce07582f19775"),
+    ("GFDL-1.3-only", "72375cb738600ac6c69d1de764156bec954ac9c9aa9a7462070b11470fb122b1"),
+    ("GPL-1.0-only", "afe585c7d6fcf53a6f4cabe214ded309b723b2812303be8f7f16ae6107355a84"),
+    ("GPL-1.0-only", "df06396155fca13031cbc6a58cd80972b267830483fbe042c334c0a9dfe3d993"),
+    ("GPL-1.0-only", "b7e15677a5699b87b2158b0db59e0a5f795191952522ac5323c2e4d13e8fa628"),
+    ("GPL-2.0-only", "3353129acb48823833aed6631db135bef970574d189cb30d2c08ed99fbdec282"),
+    ("GPL-2.0-only", "f11a90d279934353c2ec3e81f2d260542682c92580d114712899b9b565c50754"),
+    ("GPL-2.0-only", "289b37f62aa108359caaf3e5976103a90ad30ae539d912fd4dc8ae45c93f1a71"),
+    ("GPL-3.0-only", "ad13d51cafee75147417933935b7beef5665dbfc340b76be60c90125c580e16f"),
+    ("GPL-3.0-only", "1ee6b9221cc9d8853a6b00e1f31d56a1fe859965f0e57ac183957d90fae661f7"),
+    ("GPL-3.0-only", "0b71b2824037d1e09e76fc7fb0bc444683b0a2e07f966980897805977f9c80fa"),
+    ("LGPL-2.0-only", "44b6bca47b6cabcf0dfffd87e3336bb3e243c2b31fae16dd01c76e8ee66b43b2"),
+    ("LGPL-2.0-only", "48871e864c87d18f1a4e009f374f35edba6d5e8937359509f9f6cae8cbe741c0"),
+    ("LGPL-2.0-only", "b111a3709d0f6033f05bd7cfc68c9572b6aff42559e5f40dfe900ba49541944c"),
+    ("LGPL-2.1-only", "502766a77fb4c66a357e561581eb3cca29ac3c3c99751d660d948f9d88a9baee"),
+    ("LGPL-2.1-only", "1c69b799b4db7da6bfbbdbce119525f209ea0db67c79d59404fe938e6eb468c1"),
+    ("LGPL-2.1-only", "464955671535ab3a21cf03da053a01c59d1756136c554191262a3a091093e69e"),
+    ("LGPL-3.0-only", "b8b008b2c618624815be51895bbca0c40ae0529d66951b18db868e0eaba1d42d"),
+    ("MPL-1.1", "fe08a80d1037a0bdf36353d5fcbcd00ed2a2233e57cf7424dc04b7057f3e4f9f"),
+    ("MPL-2.0", "b89ecc3b2fbaffaaff236ea933d705a72837d1fe94c59c6d448626af1156f37d"),
 )

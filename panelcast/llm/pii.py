@@ -5,6 +5,9 @@ always reported. Looser patterns propose further spans, such as names, addresses
 gazetteer and context labelers vote on all of them. Expectation-maximisation over the votes of the
 whole corpus estimates how reliable each labeler is, and the labels that result train the span
 classifier that decides on the proposals.
+
+The classifier also learns the words, endings and neighbours of the names that the labelers know. By
+those it finds names that are in no gazetteer and have no cue.
 """
 
 from collections import Counter
@@ -17,30 +20,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.llm import pii_labelers as labelers
 from panelcast.llm import weak_supervision as weak
 from panelcast.llm.documents import like_input
-from panelcast.llm.pii_labelers import LABELERS, N_TRAITS, Mention, traits, votes
+from panelcast.llm.pii_labelers import LABELERS, UNKNOWN_NAME, mentions, traits, votes, wording
 from panelcast.llm.pii_patterns import BASE_KINDS, Span, find_spans
 from panelcast.llm.scratch import Scratch
 from panelcast.llm.tasks import Columns, annotate, map_slices
 
-_EVIDENCE_SCHEMA = "votes ARRAY<INT>, traits ARRAY<INT>, n_spans BIGINT"
+# The log odds of a name whose wording has never been seen.
+UNSEEN_WORDING = -1.5
+
+_EVIDENCE_SCHEMA = "votes ARRAY<INT>, traits ARRAY<INT>, wording ARRAY<INT>, n_spans BIGINT"
 _RESULT_SCHEMA = (
     "pii_spans ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, masked_text STRING"
 )
 
 
 def _count_evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    tally = Counter()
     for batch in batches:
-        for _, text, spans in find_spans(batch["text"]):
-            mentions = (Mention.of(text, span) for span in spans)
-            tally.update((votes(mention), traits(mention)) for mention in mentions)
-    yield {
-        "votes": [evidence[0] for evidence in tally],
-        "traits": [evidence[1] for evidence in tally],
-        "n_spans": list(tally.values()),
-    }
+        found = (x for _, text, spans in find_spans(batch["text"]) for x in mentions(text, spans))
+        tally = Counter((votes(mention), traits(mention), wording(mention)) for mention in found)
+        names = enumerate(("votes", "traits", "wording"))
+        yield {name: [x[n] for x in tally] for n, name in names} | {"n_spans": [*tally.values()]}
 
 
 def _matrix(rows: list, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -50,6 +52,24 @@ def _matrix(rows: list, width: int) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.array([count for _, count in rows], float)
 
 
+def _examples(evidence: DataFrame, described_by: str, width: int, max_examples: int):
+    """Distinct rows of votes and ``width`` more features, chosen by hash, and their weights."""
+    features = F.concat("votes", described_by).alias("features")
+    distinct = evidence.groupBy(features).agg(F.sum("n_spans"))
+    chosen = distinct.orderBy(F.xxhash64("features")).limit(max_examples).toArrow()
+    vectors, counts = _matrix([*zip(*chosen.to_pydict().values())], len(LABELERS) + width)
+    return vectors, np.log2(1 + counts)
+
+
+def _fit_wordings(evidence: DataFrame, reliabilities: np.ndarray, max_examples: int) -> np.ndarray:
+    """Learn from the names that the labelers can judge, by their wording alone."""
+    judged = evidence.where(F.size("wording") > 0).where(F.col("votes") != F.lit([*UNKNOWN_NAME]))
+    examples, weights = _examples(judged, "wording", labelers.WORDING_WIDTH, max_examples)
+    voted, features = np.hsplit(examples.astype(int), [len(LABELERS)])
+    targets = weak.posteriors(voted, reliabilities)
+    return weak.fit_hashed_logistic(features, targets, weights, labelers.N_WORDINGS, UNSEEN_WORDING)
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     """The text with a tag such as [EMAIL] for each span. Overlapping spans get one tag."""
     parts, done = [], 0
@@ -62,10 +82,14 @@ def _masked(text: str, spans: list[Span]) -> str:
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """Each labeler's estimated reliability, and a logistic model over a span's votes and traits."""
+    """Each labeler's estimated reliability, and a logistic model over a span's votes and traits.
+
+    A name of which no labeler knows anything is scored by ``wording_coefficients`` instead.
+    """
 
     reliabilities: dict[str, float]
     coefficients: np.ndarray
+    wording_coefficients: np.ndarray
     threshold: float
 
     @classmethod
@@ -73,36 +97,37 @@ class SpanClassifier:
         """Learn from the spans of all documents, in one scan that shuffles only counts.
 
         Reliabilities use every vote; the distinct patterns of votes are bounded by the number of
-        labelers. The classifier uses up to ``max_examples`` distinct descriptions of spans, chosen
-        by hash. A proposal is accepted when its probability reaches ``threshold``.
+        labelers. Each part of the classifier uses up to ``max_examples`` distinct descriptions of
+        spans, chosen by hash. A proposal is accepted when its probability reaches ``threshold``.
         """
+        prior, total = np.array(list(LABELERS.values())), F.sum("n_spans").alias("n_spans")
         with Scratch(docs.sparkSession) as scratch:
             counted = map_slices(docs.select("text"), _count_evidence, _EVIDENCE_SCHEMA, "text")
-            total = F.sum("n_spans").alias("n_spans")
-            evidence = scratch.store(counted.groupBy("votes", "traits").agg(total))
+            evidence = scratch.store(counted.groupBy("votes", "traits", "wording").agg(total))
             patterns = evidence.groupBy("votes").agg(total).collect()
-            described = evidence.select(F.concat("votes", "traits").alias("features"), "n_spans")
-            examples = described.orderBy(F.xxhash64("features")).limit(max_examples).collect()
+            reliabilities = weak.estimate_reliabilities(*_matrix(patterns, len(prior)), prior)
+            features, weights = _examples(evidence, "traits", labelers.N_TRAITS, max_examples)
+            by_wording = _fit_wordings(evidence, reliabilities, max_examples)
 
-        prior = np.array(list(LABELERS.values()))
-        reliabilities = weak.estimate_reliabilities(*_matrix(patterns, len(prior)), prior)
-        features, counts = _matrix(examples, len(prior) + N_TRAITS)
         targets = weak.posteriors(features[:, : len(prior)], reliabilities)
-        centre = np.append(weak.log_odds(prior), np.zeros(N_TRAITS))
-        coefficients = weak.fit_logistic(features, targets, np.log2(1 + counts), centre)
+        centre = np.append(weak.log_odds(prior), np.zeros(labelers.N_TRAITS))
+        coefficients = weak.fit_logistic(features, targets, weights, centre)
         names = (labeler.__name__ for labeler in LABELERS)
-        return cls(dict(zip(names, reliabilities.tolist())), coefficients, threshold)
+        return cls(dict(zip(names, reliabilities.tolist())), coefficients, by_wording, threshold)
 
-    def _accepts(self, mention: Mention) -> bool:
-        logit = self.coefficients @ (votes(mention) + traits(mention))
+    def _accepts(self, mention: labelers.Mention) -> bool:
+        if (voted := votes(mention)) == UNKNOWN_NAME:
+            logit = UNSEEN_WORDING + self.wording_coefficients[list(wording(mention))].sum()
+        else:
+            logit = self.coefficients @ (voted + traits(mention))
         return weak.sigmoid(logit) >= self.threshold
 
     def _chosen(self, text: str, spans: list[Span]) -> Iterator[Span]:
         """The base spans, and the accepted proposals that overlap nothing chosen before them."""
         taken = np.zeros(len(text), bool)
-        for span in spans:
+        for span, mention in zip(spans, mentions(text, spans)):
             place = taken[span.start : span.end]
-            if span.kind in BASE_KINDS or not place.any() and self._accepts(Mention.of(text, span)):
+            if span.kind in BASE_KINDS or not place.any() and self._accepts(mention):
                 place[:] = True
                 yield span
 
@@ -120,7 +145,8 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier | None = None
 
     Without a classifier, one is fitted on the documents themselves. A null or empty text has no
     spans and stays as it is, and very long texts are searched whole. Each repeated row is searched
-    and votes. Other columns may hold anything, and an empty table gives an empty result.
+    and votes. Other columns are kept unless a result has their name, and an empty table gives an
+    empty result.
     """
     found = annotate(docs, classifier or SpanClassifier.fit(docs), _RESULT_SCHEMA, "text")
     return found.withColumn("masked_text", F.coalesce("masked_text", "text"))

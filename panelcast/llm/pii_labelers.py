@@ -4,27 +4,35 @@ A labeler returns 1 for yes, -1 for no and 0 to abstain. None needs to be right
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Container, Iterator
 from typing import NamedTuple, Self
+from zlib import crc32
 
 from panelcast.llm import pii_words
 from panelcast.llm.pii_patterns import BASE_KINDS, KINDS, Span, digits_of, passes_luhn
 
 CONTEXT_CHARS = 40
 CONTEXT_WORDS = 3
+# The words and word endings in and around a name are hashed into this many features.
+N_WORDINGS = 2**16
 
 _WORD = re.compile(r"[^\W\d_]+")
+_TOKEN = re.compile(r"\w+|\S")
 _STRICT_FORMATS = {
     "masked_email": re.compile(r".*\W[a-z]{2,6}"),
     "ipv6": re.compile(r"[23fF]\w{3}:.*"),
     "local_phone": re.compile(r"\(\d{3}\) ?\d{3}-\d{4}|\d{3}([.-])\d{3}\1\d{4}"),
     "secret": re.compile(r"A[KS]IA[A-Z2-7]{16}|gh[op]_[A-Za-z\d]{36}|AIza[\w-]{35}"),
 }
+_NAME_MARK = re.compile(r" [A-Z]\. | (?:bin|van) |\b(?:Ma?c|O['’])[A-Z]")
 _PLACEHOLDER = re.compile(r"(\w)(?:\W*\1)+|[$<{].*|\*+|.*(?:changeme|example|xxxx|your).*", re.I)
 
 
 class Mention(NamedTuple):
-    """A span's text with what surrounds it. ``words`` and ``lead`` are in lower case."""
+    """A span's text with what surrounds it. ``words``, ``lead`` and ``beside`` are in lower case.
+
+    ``beside`` is the word or the mark right before it, and that right after it.
+    """
 
     kind: str
     text: str
@@ -32,14 +40,18 @@ class Mention(NamedTuple):
     before: str
     lead: list[str]
     after: str
+    beside: tuple[str, str]
+    has_everyday_word: bool
 
     @classmethod
-    def of(cls, text: str, span: Span) -> Self:
-        """Cut a span and its context out of a text."""
-        own, after = text[span.start : span.end], text[span.end : span.end + 1]
+    def of(cls, text: str, span: Span, written: Container[str] = ()) -> Self:
+        """Cut a span and its context out of a text, whose words as ``written`` may be given."""
+        own, after = text[span.start : span.end], text[span.end : span.end + CONTEXT_CHARS]
         before = text[max(span.start - CONTEXT_CHARS, 0) : span.start]
-        lead = _WORD.findall(before.lower())[-CONTEXT_WORDS:]
-        return cls(span.kind, own, _WORD.findall(own.lower()), before, lead, after)
+        words, lead = _WORD.findall(own.lower()), _WORD.findall(before.lower())[-CONTEXT_WORDS:]
+        beside = _TOKEN.findall(f".{before.lower()}")[-1], _TOKEN.search(f"{after.lower()}.")[0]
+        is_everyday = any(x in written and x not in pii_words.PARTICLES for x in words if x[1:])
+        return cls(span.kind, own, words, before, lead, after[:1], beside, is_everyday)
 
     @property
     def is_announced(self) -> bool:
@@ -47,6 +59,12 @@ class Mention(NamedTuple):
         return not pii_words.CUES[self.kind].isdisjoint(self.lead)
 
 
+def mentions(text: str, spans: list[Span]) -> Iterator[Mention]:
+    """The mention of each span of a text."""
+    written = set(text.split()) if any(span.kind == "person" for span in spans) else ()
+    return (Mention.of(text, span, written) for span in spans)
+
+
 def strict_format(mention: Mention) -> int:
     """Regex: the span has exactly the usual form of its kind."""
     pattern = _STRICT_FORMATS.get(mention.kind)
@@ -80,6 +98,14 @@ def randomness(mention: Mention) -> int:
     return int(len(set(mention.text)) >= 7) if is_mixed else -1
 
 
+def name_form(mention: Mention) -> int:
+    """Regex: a name has an initial, or a prefix or an ending that family names have."""
+    if mention.kind != "person":
+        return 0
+    has_ending = len(mention.words[-1]) > 5 and mention.words[-1].endswith(pii_words.FAMILY_ENDINGS)
+    return int(has_ending or bool(_NAME_MARK.search(mention.text)))
+
+
 def given_name(mention: Mention) -> int:
     """Gazetteer: a name begins with a known given name."""
     return int(mention.kind == "person" and mention.words[0] in pii_words.GIVEN_NAMES)
@@ -119,9 +145,25 @@ def counter_cue(mention: Mention) -> int:
     return -(not pii_words.COUNTER_CUES.isdisjoint(mention.lead[-2:]))
 
 
+def everyday_word(mention: Mention) -> int:
+    """Context: a word of a name is also written in lower case, or ends like an everyday word."""
+    has_ending = any(word.endswith(pii_words.ORDINARY_ENDINGS) for word in mention.words)
+    return -(mention.kind == "person" and (mention.has_everyday_word or has_ending))
+
+
+def acts_as_person(mention: Mention) -> int:
+    """Context: a name is spoken of as people are, or as places and things are."""
+    if mention.kind != "person":
+        return 0
+    before, after = mention.beside
+    is_person = before in pii_words.BEFORE_PERSON or after in pii_words.AFTER_PERSON
+    return is_person - (before in pii_words.BEFORE_THING)
+
+
 def unannounced_name(mention: Mention) -> int:
-    """Context: most capitalised phrases that nothing introduces are not people."""
-    return -(mention.kind == "person" and not mention.is_announced)
+    """Context: most capitalised phrases for which nothing speaks are not people."""
+    witnesses = cue, given_name, family_name, name_form, acts_as_person
+    return -(mention.kind == "person" and all(witness(mention) < 1 for witness in witnesses))
 
 
 def unannounced_date(mention: Mention) -> int:
@@ -140,6 +182,7 @@ LABELERS: dict[Callable[[Mention], int], float] = {
     check_digits: 0.9,
     placeholder: 0.95,
     randomness: 0.7,
+    name_form: 0.8,
     given_name: 0.85,
     family_name: 0.85,
     impersonal_word: 0.9,
@@ -147,6 +190,8 @@ LABELERS: dict[Callable[[Mention], int], float] = {
     key_prefix: 0.9,
     cue: 0.9,
     counter_cue: 0.9,
+    everyday_word: 0.85,
+    acts_as_person: 0.85,
     unannounced_name: 0.8,
     unannounced_date: 0.9,
     unannounced_value: 0.85,
@@ -158,6 +203,24 @@ def votes(mention: Mention) -> tuple[int, ...]:
     return tuple(labeler(mention) for labeler in LABELERS)
 
 
+# The votes on a name of which no labeler knows anything.
+UNKNOWN_NAME = tuple(-(labeler is unannounced_name) for labeler in LABELERS)
+
+
+def wording(mention: Mention) -> tuple[int, ...]:
+    """For a name, the features of its first and last word, their endings, and its neighbours.
+
+    A word of the gazetteers gives feature 0, which stands for none. It would explain its label so
+    well that nothing were learned about the rest.
+    """
+    if mention.kind != "person":
+        return ()
+    first = "" if given_name(mention) else mention.words[0]
+    last = "" if family_name(mention) else mention.words[-1]
+    parts = enumerate((first, last, first[-2:], last[-3:], *mention.beside))
+    return tuple(crc32(f"{slot} {x}".encode()) % N_WORDINGS if x else 0 for slot, x in parts)
+
+
 def traits(mention: Mention) -> tuple[int, ...]:
     """Kind, shape and surroundings as zeros and ones, for the classifier to generalise from."""
     text, before = mention.text, mention.before.rstrip(" ")
@@ -179,3 +242,4 @@ def traits(mention: Mention) -> tuple[int, ...]:
 
 
 N_TRAITS = len(traits(Mention.of("", Span(KINDS[0], 0, 0))))
+WORDING_WIDTH = len(wording(Mention.of("N", Span("person", 0, 1))))

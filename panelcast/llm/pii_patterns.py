@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelcast.llm.pii_words import GIVEN_NAMES, TITLES
+from panelcast.llm.pii_words import GIVEN_NAMES, NAME_LEADERS, PARTICLES, TITLES
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -66,16 +66,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
             free_from = domain.end()
 
 
-_CAPITALISED = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
-_CAPITALISED_RUN = rf"{_CAPITALISED}(?:(?: [A-Z]\.)?[ -]{_CAPITALISED})+"
-_FULL_NAME = re.compile(rf"{_CAPITALISED}(?:(?: [A-Z]\.)?[ -]{_CAPITALISED}){{1,2}}")
+_LATIN_LETTERS = [chr(code) for code in (*range(128), *range(0xC0, 0x180))]
+_UPPER, _LOWER = ("".join(filter(test, _LATIN_LETTERS)) for test in (str.isupper, str.islower))
+_CAPITALISED = f"(?:Ma?c|[DO]['’])?[{_UPPER}][{_LOWER}]{{1,24}}"
+_NEXT_NAME = rf"(?: [A-Z]\.)?(?: (?:{'|'.join(PARTICLES)})){{0,2}}[ -]{_CAPITALISED}"
+_CAPITALISED_RUN = f"{_CAPITALISED}(?:{_NEXT_NAME})+"
+_FULL_NAME = re.compile(f"{_CAPITALISED}(?:{_NEXT_NAME}){{1,2}}")
 
 
 def _names(text: str) -> Iterator[tuple[int, int]]:
-    """In each run of capitalised words, what follows a known given name, or else its beginning."""
+    """In each run of capitalised words, what follows a known given name, or else its beginning.
+
+    Words such as "Yesterday" or "Judge" only lead up to that beginning.
+    """
     for run in re.finditer(_CAPITALISED_RUN, text):
-        words = re.finditer(_CAPITALISED, run[0])
-        for start in [word.start() for word in words if word[0].lower() in GIVEN_NAMES] or [0]:
+        words = {word.start(): word[0].lower() for word in re.finditer(_CAPITALISED, run[0])}
+        given = [start for start, word in words.items() if word in GIVEN_NAMES]
+        for start in given or [at for at, word in words.items() if word not in NAME_LEADERS][:1]:
             if name := _FULL_NAME.match(text, run.start() + start):
                 yield name.span()
 

@@ -1,27 +1,41 @@
 """The gazetteers and cue words of the personal-data labelers, in lower case."""
 
-# Frequent English, French, German and Spanish names that are not also everyday words.
+# Frequent names from many languages that are not also everyday words.
 GIVEN_NAMES = frozenset(
     """
-    alejandro alice amanda andreas andrew anthony antonio barbara carlos carmen catherine charles
-    christopher claudia daniel david dolores elizabeth emily emma francisco françois françoise
-    george hans isabel isabelle jacques james jane javier jennifer jessica john josé joseph juan
-    julia jürgen karen kevin klaus laura linda lisa lucía manuel margaret maria maría marie mary
-    matthew michael michel miguel monika nancy nathalie nicolas olivia patricia paul pedro peter
-    philippe pierre richard robert sabine sandra sarah sophie stefan steven susan thomas ursula
-    william wolfgang
+    adam ahmed aisha alejandro alex alexander ali alice amanda amir amit ana andrea andreas andrew
+    anna anne anthony antonio barbara benjamin brian carlos carmen caroline catherine charles chris
+    christopher claudia daniel david dmitri dolores edward elena elizabeth emily emma eric eva
+    fatima francesca francisco françois françoise george giovanni giuseppe hannah hans hassan helen
+    henry hiroshi ibrahim ingrid isabel isabelle ivan jacques james jane jason javier jean jennifer
+    jessica joão john jonathan jorge josé joseph juan julia jürgen karen kate kenji kevin klaus lars
+    laura linda lisa lucas lucía luis manuel marco margaret maria maría marie mary matthew mehmet
+    michael michel michelle miguel mohammed monika muhammad nancy natalia nathalie nicolas olga
+    oliver olivia omar patricia patrick paul pedro peter philippe pierre piotr priya rachel rahul
+    raj rebecca richard robert ryan sabine samuel sandra sara sarah simon sofia sophie stefan
+    stephen steven susan thomas tom ursula wei william wolfgang yuki yusuf
     """.split()
 )
 FAMILY_NAMES = frozenset(
     """
-    adams allen anderson baker becker bernard brown campbell clark davis díaz doe dubois dupont
-    durand evans fernández fischer garcia garcía gómez gonzalez gonzález harris hernandez hoffmann
-    jackson johnson jones laurent lee lefebvre leroy lewis lopez lópez martin martinez martínez
-    meyer miller mitchell moore moreau müller nelson nguyen patel pérez roberts robinson rodriguez
-    rodríguez sánchez schmidt schneider schulz scott smith taylor thompson wagner walker weber
-    williams wilson wright
+    adams ahmed ali allen anderson baker becker bernard brown campbell chen clark cohen costa davis
+    díaz doe dubois dupont durand evans fernández fischer garcia garcía gómez gonzalez gonzález
+    gupta harris hassan hernandez hoffmann huang jackson johnson jones kelly khan kim kumar laurent
+    lee lefebvre leroy lewis li liu lopez lópez martin martinez martínez meyer miller mitchell moore
+    moreau müller murphy nelson nguyen novak oliveira patel pérez roberts robinson rodriguez
+    rodríguez rossi sánchez santos sato schmidt schneider schulz scott sharma silva singh smith
+    suzuki tanaka taylor thompson tran wagner walker wang weber williams wilson wong wright wu yang
+    yilmaz zhang
     """.split()
 )
+# How family names end in many languages, and the small words inside names.
+FAMILY_ENDINGS = tuple(
+    """
+    akis awa berg czyk elli enko escu etti ev eva ez ian ić ini mann moto mura nen oglu oğlu oulos
+    ov ova ová quist sen ska ski sky son stein ström ucci vich wicz yan zadeh
+    """.split()
+)
+PARTICLES = ("al", "bin", "da", "de", "del", "den", "der", "di", "dos", "ten", "ter", "van", "von")
 TITLES = ("dr", "frau", "herr", "mme", "mr", "mrs", "ms", "prof", "sr", "sra")
 
 # Words that show a capitalised phrase to be the start of a sentence, a place or an organisation.
@@ -32,6 +46,32 @@ IMPERSONAL_WORDS = frozenset(
     river road school south square state street that the this to und university was west with
     """.split()
 )
+# How everyday nouns, adjectives and adverbs end.
+ORDINARY_ENDINGS = tuple("able ally ful ics ious ity ment ments ness ology sion tion tions".split())
+# Words that are capitalised before a name without being part of it.
+NAME_LEADERS = frozenset(
+    """
+    after although ask but call captain contact dear director hello hi however if judge later
+    meanwhile meet president professor senator thank thanks then today tomorrow when while yesterday
+    monday tuesday wednesday thursday friday saturday sunday
+    """.split()
+).union(TITLES)
+# Words that stand right before a person's name, right after one, and right before a thing's.
+BEFORE_PERSON = frozenset(
+    """
+    ask asked aunt author brother by colleague contact daughter director father friend hello hi
+    hired husband interviewed invited judge manager married met mother neighbor neighbour nurse
+    officer president professor senator sister son thank thanked thanks told uncle wife
+    """.split()
+)
+AFTER_PERSON = frozenset(
+    """
+    aged agreed answered argued asked believes complained died explained graduated laughed lives
+    married recalled replied resigned retired said says smiled spoke testified thinks told who
+    whose writes wrote
+    """.split()
+)
+BEFORE_THING = frozenset("a across an at in inside into near on our the this using via".split())
 STREET_TYPES = frozenset(
     "ave avenue blvd boulevard court drive lane place rd road square st street terrace way".split()
 )

@@ -55,3 +55,20 @@ def fit_logistic(
         errors = weights * (sigmoid(features @ coefficients) - targets)
         coefficients = coefficients - inverse @ (features.T @ errors + coefficients - centre)
     return coefficients
+
+
+def fit_hashed_logistic(
+    features: np.ndarray, targets: np.ndarray, weights: np.ndarray, size: int, bias: float
+) -> np.ndarray:
+    """The same for rows that list their features by number, out of ``size``, with a fixed bias.
+
+    Coefficients are drawn towards zero, where that of feature 0 stays. The bound on the curvature
+    is a diagonal one.
+    """
+    width, coefficients = features.shape[1], np.zeros(size)
+    curvature = np.bincount(features.ravel(), weights.repeat(width), size) * width / 4 + 1
+    for _ in range(MAX_STEPS):
+        errors = weights * (sigmoid(bias + coefficients[features].sum(axis=1)) - targets)
+        gradient = np.bincount(features.ravel(), errors.repeat(width), size) + coefficients
+        coefficients[1:] -= (gradient / curvature)[1:]
+    return coefficients

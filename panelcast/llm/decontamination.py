@@ -5,9 +5,8 @@ documents, looks them up, and compares the words of every hit, so a hash collisi
 Words are runs of letters, digits and non-ASCII characters, with A-Z in lower case.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 from typing import Self
 
@@ -20,13 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.errors import InvalidSettingError
+from panelcast.functions.names import free_names
 from panelcast.llm.arrays import expand, list_column, merge_ranges, run_bounds
+from panelcast.llm.census import text_digest
 from panelcast.llm.documents import SPANS, bytes_outside, like_input
-from panelcast.llm.scratch import keep
+from panelcast.llm.scratch import Scratch, keep
 from panelcast.llm.tasks import Columns, annotate
 from panelcast.llm.words import NON_ALPHANUMERIC, ODD_MULTIPLIER, Words, window_hashes
+from panelcast.operators.joins import lookup
 
 _HIT_SCHEMA = f"n_words BIGINT, n_hit BIGINT, hit_spans {SPANS}, item_ids ARRAY<BIGINT>"
+_HIT_LISTS = {"hit_spans": SPANS, "item_ids": "ARRAY<BIGINT>"}
 
 
 @dataclass(frozen=True)
@@ -101,14 +104,16 @@ def _index(items: pa.Table, window_words: int) -> list[_WindowSet]:
     ]
 
 
-def _broadcast_parts(benchmark: DataFrame, overlap: Overlap) -> Iterator[Broadcast]:
+def _parts(benchmark: DataFrame, overlap: Overlap) -> list[DataFrame]:
     items = benchmark.select("item_id", "text").where(F.col("text") != "").distinct()
     n_bytes = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = n_bytes // overlap.broadcast_bytes + 1
-    for part in range(n_parts):
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        index = _index(chosen.toArrow(), overlap.window_words)
-        yield benchmark.sparkSession.sparkContext.broadcast(index)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts))
+    return [items.where(part == number) for number in range(n_parts)]
+
+
+def _broadcast(part: DataFrame, overlap: Overlap) -> Broadcast:
+    return part.sparkSession.sparkContext.broadcast(_index(part.toArrow(), overlap.window_words))
 
 
 def _as_word_ranges(words: Words, spans: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,26 +146,44 @@ def _scan(index: Broadcast, texts: pa.Array, spans: pa.ListArray, items: pa.List
     }
 
 
+def _scanned(rows: DataFrame, index: Broadcast) -> DataFrame:
+    """Rows whose lists of earlier hits, null for none, have been joined by those of one part."""
+    lists = {name: F.coalesce(name, F.array().cast(kind)) for name, kind in _HIT_LISTS.items()}
+    return annotate(rows.withColumns(lists), partial(_scan, index), _HIT_SCHEMA, "text", *lists)
+
+
+def _with_hits_of(docs: DataFrame, parts: list[DataFrame], overlap: Overlap) -> DataFrame:
+    """Add the lists of hits in some parts. Only the hits are stored, under their text's digest."""
+    unmarked = docs.withColumns(dict.fromkeys(_HIT_LISTS, F.lit(None)))
+    if not parts:
+        return unmarked
+    (key,), found = free_names(["digest"], docs.columns), []
+    with Scratch(docs.sparkSession) as scratch:
+        for index in (_broadcast(part, overlap) for part in parts):
+            hits = _scanned(unmarked, index).where("n_hit > 0")
+            found.append(scratch.store(hits.select(text_digest().alias(key), *_HIT_LISTS)))
+            index.destroy()
+        gathered = (F.flatten(F.collect_set(name)).alias(name) for name in _HIT_LISTS)
+        hits = keep(reduce(DataFrame.union, found).groupBy(key).agg(*gathered))
+    return lookup(docs.drop(*_HIT_LISTS).withColumn(key, text_digest()), hits, [key]).drop(key)
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()
 ) -> DataFrame:
-    """Mark where windows of the ``benchmark`` (item_id, text) occur, without shuffling documents.
+    """Mark where windows of the ``benchmark`` (item_id, text) occur.
 
     Adds ``n_words``; ``n_hit``, the words inside any occurrence; ``hit_spans``, their UTF-8 byte
-    ranges; ``item_ids``, the distinct items hit in ascending order; and ``contaminated``.
+    ranges; ``item_ids``, the distinct items hit in ascending order; and ``contaminated``. With a
+    benchmark of one part, no document is shuffled.
 
     A null or empty text has no words, and very long ones are scanned whole. Every repeated document
     is marked, whereas a repeated item counts once. An item without words hits nothing; one without
     an id hits words but is not listed. An empty benchmark leaves all documents clean, and an empty
-    table gives an empty result.
+    table gives an empty result. Other columns are kept unless a result has their name.
     """
-    marked = docs.withColumns(
-        {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast("ARRAY<BIGINT>")}
-    )
-    for part, index in enumerate(_broadcast_parts(benchmark, overlap)):
-        so_far = keep(marked) if part else marked
-        scan = partial(_scan, index)
-        marked = annotate(so_far, scan, _HIT_SCHEMA, "text", "hit_spans", "item_ids")
+    *earlier, last = _parts(benchmark, overlap)
+    marked = _scanned(_with_hits_of(docs, earlier, overlap), _broadcast(last, overlap))
     return marked.withColumn("contaminated", F.col("n_hit") > 0)
 
 

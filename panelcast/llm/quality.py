@@ -163,8 +163,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     words. ``n_<rule>_lines`` and ``n_lost_chars`` tell what cleaning removed.
 
     A null text counts as empty and is rejected for its length. Very long texts are judged whole,
-    and a value exactly on a threshold passes. Each repeated row is judged alike, other columns may
-    hold anything, and an empty table gives an empty result.
+    and a value exactly on a threshold passes. Each repeated row is judged alike, other columns are
+    kept unless a result has their name, and an empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
     cleaning = let(F.split(text, "\n"), lambda lines: _cleaning(lines, rules))

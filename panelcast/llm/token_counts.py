@@ -69,7 +69,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, limit: int = 512) -> Data
 
     Whole texts are counted, however long, with no begin or end token. The string of a special token
     counts as that token. A null or empty text has no bytes and no tokens. Each repeated row is
-    counted, other columns may hold anything, and an empty table gives an empty result.
+    counted, other columns are kept unless a result has their name, and an empty table gives an
+    empty result.
     """
     vocabulary = Vocabulary.load(tokenizer_file)
     counter = docs.sparkSession.sparkContext.broadcast(

@@ -9,7 +9,6 @@ from collections.abc import Mapping
 from itertools import count, product
 from pathlib import Path
 
-from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from panelcast.errors import InvalidSettingError
@@ -41,6 +40,9 @@ def _from_ranks(path: str) -> Tokenizer:
 
 def _from_pieces(path: str) -> Tokenizer:
     """A BPE with byte fallback. Other kinds of model fail a trial against the original."""
+    # Only this format needs the package, so the other operators work without it.
+    from sentencepiece import SentencePieceProcessor
+
     original = SentencePieceProcessor(model_file=path)
     ids = {original.id_to_piece(number): number for number in range(len(original))}
     reserved = (original.is_byte, original.is_control, original.is_unknown)

@@ -10,9 +10,10 @@ from tests.llm.corpus import documents, prose, texts_in, with_clashes
 def test_statistics_equal_a_plain_count(spark, corpus_dir):
     verdicts = queries.quality_verdicts(spark, corpus_dir).toArrow()
     expected = [
-        (doc_id, *brute_force.word_statistics(text)) for doc_id, text in texts_in(corpus_dir)
+        (doc_id, *brute_force.word_statistics(text), *brute_force.quality_verdict(text))
+        for doc_id, text in texts_in(corpus_dir)
     ]
-    assert_same_rows(verdicts.select(range(7)), expected)
+    assert_same_rows(verdicts.select(range(9)), expected)
     assert not any(row["kept"] and row["base_failed"] for row in verdicts.to_pylist())
 
 

@@ -6,36 +6,48 @@ pass takes three steps:
 1. Group-count: the occurrences of every phrase are counted over the corpus.
 2. Semi-join: only the occurrences of the frequent phrases are kept.
 3. Merge-join: two of those that lie in one piece, at adjacent positions, make an occurrence of the
-   next length. Its phrase is the pair (head, tail) of their numbers, so nothing is hashed.
+   next length. Its phrase is the pair (head, tail) of their numbers, which cannot collide.
 
-A corpus has as many occurrences as words. The relation is therefore stored by columns, in blocks of
-whole documents, each with its own list of groups and their counts. Spark counts and joins those
-lists, in which even the commonest phrase has one row per block.
+A corpus has as many occurrences as words, too many for a row each. The relation is stored by
+columns, in blocks of whole documents. Phrases are dealt into fragments by hash, and a block sends
+each fragment one packed row with its own counts. The fragment sums them and answers with the
+frequent phrases. Even the commonest phrase thus arrives only once per block.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import zip_longest
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from panelcast.errors import InvalidSettingError
-from panelcast.llm import arrays
+from panelcast.llm.arrays import binary_column, bounds_of, flat_values, list_column, run_bounds
 from panelcast.llm.language import UNDETERMINED
 from panelcast.llm.ranking import top_per_group
 from panelcast.llm.scratch import Scratch, keep
-from panelcast.llm.tasks import Columns, map_cogroups, map_slices
-from panelcast.llm.words import Words
+from panelcast.llm.tasks import Columns, map_cogroups, map_groups, map_slices, n_parts
+from panelcast.llm.words import ODD_MULTIPLIER, Words
 from panelcast.operators.joins import lookup
 
 # The marks and line ends that close a piece. No phrase runs from one piece into the next.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 # A block holds the occurrences of about this much text.
-BLOCK_BYTES = 8 * 1024**2
+BLOCK_BYTES = 4 * 1024**2
+
+# A block's occurrences are a bitmap of their places and, for each, the block's code for its phrase.
+_BLOCK_SCHEMA = (
+    "places BINARY, codes BINARY, tallies ARRAY<STRUCT<"
+    "fragment: BIGINT, first_code: BIGINT, keys: BINARY, key_sizes: BINARY, counts: BINARY>>"
+)
+# Either a frequent phrase with its number, or the codes and numbers of a block's frequent phrases.
+_COUNTED_SCHEMA = "key BINARY, count BIGINT, numbers BINARY, block BIGINT, codes BINARY"
 
 
 @dataclass(frozen=True)
@@ -54,104 +66,151 @@ class Mining:
             raise InvalidSettingError("max_words must be at least 2, and the other settings 1")
 
 
-def _block_schema(key_type: str) -> str:
-    group = f"STRUCT<head: {key_type}, tail: {key_type}, count: INT>"
-    return f"steps BINARY, codes BINARY, groups ARRAY<{group}>"
+class _Groups(NamedTuple):
+    """A block's distinct phrases. A word's key is itself, a space and its language."""
+
+    keys: pa.Array
+    hashes: np.ndarray
+    counts: np.ndarray
 
 
-def _block(places: np.ndarray, heads: pa.DictionaryArray, tails: pa.DictionaryArray) -> Columns:
-    """Occurrences as the steps between their places and the codes of their (head, tail) groups."""
-    n_tails = len(tails.dictionary)
-    pairs = heads.indices.to_numpy().astype(np.int64) * n_tails + tails.indices.to_numpy()
-    pairs, codes, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    fields = heads.dictionary.take(pairs // n_tails), tails.dictionary.take(pairs % n_tails), counts
-    groups = pa.StructArray.from_arrays(fields, ["head", "tail", "count"])
+def _block(places: np.ndarray, codes: np.ndarray, groups: _Groups, n_fragments: int) -> Columns:
+    """One row for a block, with its groups coded anew in the order of their fragments."""
+    fragments = ((groups.hashes >> 32) * n_fragments >> 32).astype(np.min_scalar_type(n_fragments))
+    order = np.argsort(fragments, kind="stable")
+    new_codes = np.empty(len(order), np.uint32)
+    new_codes[order] = np.arange(len(order))
+    rows, (keys, key_bounds) = run_bounds(fragments[order]), flat_values(groups.keys.take(order))
+    tallies = {
+        "fragment": fragments[order[rows[:-1]]],
+        "first_code": rows[:-1],
+        "keys": binary_column(keys, key_bounds[rows]),
+        "key_sizes": binary_column(np.diff(key_bounds).astype(np.uint32), rows),
+        "counts": binary_column(groups.counts[order].astype(np.uint32), rows),
+    }
     return {
-        "steps": [np.diff(places, prepend=0).astype(np.uint32).tobytes()],
-        "codes": [codes.astype(np.uint32).tobytes()],
-        "groups": arrays.list_column(groups, [0, len(groups)]),
+        "places": [np.packbits(np.bincount(places)).tobytes()],
+        "codes": [new_codes[codes].tobytes()],
+        "tallies": list_column(pa.record_batch(tallies).to_struct_array(), [0, len(rows) - 1]),
     }
 
 
-def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The occurrences of single words, with the language as head and the word as tail.
+def _word_blocks(n_fragments: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The occurrences of single words. An empty word stands for all those of its language.
 
     A word's place is its own number plus that of its piece. Places thus follow each other exactly
     where two words stand side by side in one piece.
     """
     is_end = np.isin(np.arange(256), list(PIECE_ENDS))
+    nothing, space = pa.array([b"", b" "], pa.large_binary())
     for batch in batches:
         words = Words.split(batch["text"], PIECE_ENDS + b" \t")
-        if len(words.values):
-            piece_ends = np.flatnonzero(is_end[arrays.flat_values(batch["text"])[0]])
-            texts = arrays.rows_of(words.bounds)
-            pieces = texts + np.searchsorted(piece_ends, words.starts)
-            langs = batch["lang"].dictionary_encode().take(texts)
-            yield _block(np.arange(len(pieces)) + pieces, langs, words.values.dictionary_encode())
-
-
-def _extend_block(block: pa.Table, frequent: pa.Table) -> Iterator[Columns]:
-    """Keep the occurrences of the frequent groups, and merge-join them with their successors."""
-    places = np.cumsum(arrays.flat_values(block["steps"], np.uint32)[0], dtype=np.int64)
-    codes = arrays.flat_values(block["codes"], np.uint32)[0]
-    row_of_code = np.full(codes.max() + 1, -1, np.int32)
-    row_of_code[frequent["code"].to_numpy()] = np.arange(len(frequent))
-    rows = row_of_code[codes]
-    places, rows = places[rows >= 0], rows[rows >= 0]
-
-    # Both sides are sorted by a unique place, so a row's only possible partner is the next one.
-    joined = np.flatnonzero(places[:-1] + 1 == places[1:])
-    if len(joined):
-        numbers = frequent["phrase_no"].combine_chunks()
-        sides = (pa.DictionaryArray.from_arrays(rows[joined + side], numbers) for side in (0, 1))
-        yield _block(places[joined], *sides)
-
-
-def _numbered(rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
-    return scratch.store(rows.withColumn(name, F.monotonically_increasing_id()))
-
-
-def _groups(occurrences: DataFrame) -> DataFrame:
-    listed = occurrences.select("block", F.posexplode("groups").alias("code", "group"))
-    return listed.select("block", "code", "group.*")
-
+        if not len(words.values):
+            continue
+        texts = np.repeat(np.arange(len(batch)), words.counts)
+        piece_ends = np.flatnonzero(is_end[flat_values(batch["text"])[0]])
+        places = np.arange(len(texts)) + texts + np.searchsorted(piece_ends, words.starts)
+
+        langs = batch["lang"].cast(pa.large_binary()).dictionary_encode()
+        forms, lang_of = words.values.dictionary_encode(), langs.indices.to_numpy()[texts]
+        pairs = lang_of.astype(np.int64) << 32 | forms.indices.to_numpy()
+        pairs, codes, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        parts = forms.dictionary.take(pairs.astype(np.uint32)), langs.dictionary.take(pairs >> 32)
+        totals = pc.binary_join_element_wise(nothing, langs.dictionary, space)
+        keys = pa.concat_arrays([pc.binary_join_element_wise(*parts, space), totals])
+        hashes = np.fromiter(map(xxh3_64_intdigest, keys.to_numpy(False)), np.uint64, len(keys))
+        counts = np.append(counts, np.bincount(lang_of, minlength=len(totals)))
+        yield _block(places, codes, _Groups(keys, hashes, counts), n_fragments)
+
+
+def _count_fragment(n_fragments: int, min_count: int, tallies: pa.Table) -> Iterator[Columns]:
+    """Sum the blocks' counts by key, number the frequent phrases and tell each block its own."""
+    counts, bounds = flat_values(tallies["counts"], np.uint32)
+    key_bounds = bounds_of(flat_values(tallies["key_sizes"], np.uint32)[0])
+    keys = binary_column(flat_values(tallies["keys"])[0], key_bounds).dictionary_encode()
+    groups, totals = keys.indices.to_numpy(), np.zeros(len(keys.dictionary), np.int64)
+    np.add.at(totals, groups, counts.astype(np.int64))
+    is_frequent = totals >= min_count
+    numbers = np.cumsum(is_frequent) * n_fragments + tallies["fragment"][0].as_py()
+    yield {
+        "key": keys.dictionary.filter(is_frequent),
+        "count": totals[is_frequent],
+        "numbers": binary_column(numbers[is_frequent], np.arange(is_frequent.sum() + 1)),
+        **dict.fromkeys(("block", "codes"), pa.nulls(is_frequent.sum())),
+    }
 
-def _frequent(occurrences: DataFrame, mining: Mining, scratch: Scratch) -> DataFrame:
-    """The (head, tail) groups with enough occurrences, with their ``count`` and ``phrase_no``."""
-    totals = _groups(occurrences).groupBy("head", "tail").agg(F.sum("count").alias("count"))
-    return _numbered(totals.where(F.col("count") >= mining.min_count), "phrase_no", scratch)
+    kept = np.flatnonzero(is_frequent[groups])
+    senders = np.searchsorted(bounds, kept, "right") - 1
+    codes = tallies["first_code"].to_numpy()[senders] + kept - bounds[senders]
+    rows = run_bounds(senders)
+    yield {
+        **dict.fromkeys(("key", "count"), pa.nulls(len(rows) - 1)),
+        "numbers": binary_column(numbers[groups[kept]], rows),
+        "block": tallies["block"].take(senders[rows[:-1]]),
+        "codes": binary_column(codes.astype(np.uint32), rows),
+    }
 
 
-def _extended(occurrences: DataFrame, frequent: DataFrame, scratch: Scratch) -> DataFrame:
-    """The occurrences of the next length, which take the place of the given ones on disk."""
-    matched = lookup(_groups(occurrences), frequent.drop("count"), ["head", "tail"], "inner")
-    blocks = map_cogroups(
-        occurrences.select("block", "steps", "codes"),
-        scratch.store(matched.select("block", "code", "phrase_no")),
-        "block",
-        _extend_block,
-        _block_schema("BIGINT"),
-    )
-    longer = _numbered(blocks, "block", scratch)
-    scratch.release(occurrences)
-    return longer
+def _extend_block(n_fragments: int, block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
+    """Keep the occurrences of the frequent phrases, and merge-join them with their successors."""
+    places = np.flatnonzero(np.unpackbits(flat_values(block["places"])[0]))
+    codes, frequent_codes = (flat_values(x["codes"], np.uint32)[0] for x in (block, answers))
+    match_of_code = np.full(max(codes.max(), frequent_codes.max(initial=0)) + 1, -1)
+    match_of_code[frequent_codes] = np.arange(len(frequent_codes))
+    matches = match_of_code[codes]
+    places, matches = places[matches >= 0], matches[matches >= 0]
 
-
-def _words(occurrences: DataFrame, frequent: DataFrame) -> DataFrame:
+    # Both sides are sorted by a unique place, so a row's only possible partner is the next one.
+    joined = np.flatnonzero(places[:-1] + 1 == places[1:])
+    if len(joined):
+        pairs = matches[joined] << 32 | matches[joined + 1]
+        pairs, codes, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        numbers = flat_values(answers["numbers"], np.uint64)[0]
+        heads, tails = numbers[pairs >> 32], numbers[pairs.astype(np.uint32)]
+        keys = binary_column(np.stack((heads, tails), 1).ravel(), 2 * np.arange(len(pairs) + 1))
+        hashes = (heads * ODD_MULTIPLIER + tails) * ODD_MULTIPLIER
+        yield _block(places[joined], codes, _Groups(keys, hashes, counts), n_fragments)
+
+
+def _frequent_by_length(texts: DataFrame, mining: Mining, scratch: Scratch) -> Iterator[DataFrame]:
+    """The frequent phrases (phrase_no, key, count) of one word, of two words and so on."""
+    n_fragments = n_parts(texts, BLOCK_BYTES)
+    count = partial(_count_fragment, n_fragments, mining.min_count)
+    split, extend = partial(_word_blocks, n_fragments), partial(_extend_block, n_fragments)
+
+    def stored(blocks: DataFrame) -> DataFrame:
+        return scratch.store(blocks.withColumn("block", F.monotonically_increasing_id()))
+
+    occurrences = stored(map_slices(texts, split, _BLOCK_SCHEMA, "text", BLOCK_BYTES))
+    for length in range(1, mining.max_words + 1):
+        tallies = occurrences.select("block", F.inline("tallies"))
+        counted = scratch.store(map_groups(tallies, "fragment", count, _COUNTED_SCHEMA))
+        frequent, answers = counted.where("block IS NULL"), counted.where("block IS NOT NULL")
+        yield frequent.select(F.col("numbers").alias("phrase_no"), "key", "count")
+        if length == mining.max_words or length > 1 and frequent.isEmpty():
+            return
+        sides = occurrences.drop("tallies"), answers.drop("key", "count")
+        longer = stored(map_cogroups(*sides, "block", extend, _BLOCK_SCHEMA))
+        scratch.release(occurrences)
+        occurrences = longer
+
+
+def _words(frequent: DataFrame) -> DataFrame:
     """Frequent words, described as by :func:`_phrases`. ``n`` counts their language's words."""
-    sizes = _groups(occurrences).groupBy("head").agg(F.sum("count").alias("n"))
-    return lookup(frequent, sizes, ["head"]).select(
-        "phrase_no",
-        F.col("head").cast("string").alias("lang"),
-        "n",
-        F.array(F.col("tail").cast("string")).alias("words"),
+    parts = F.split(F.col("key").cast("string"), " ", 2)
+    words = frequent.withColumns({"word": parts[0], "lang": parts[1]})
+    sizes = words.where(F.col("word") == "").select("lang", F.col("count").alias("n"))
+    return lookup(words, sizes, ["lang"]).select(
+        *("phrase_no", "lang", "n", F.array("word").alias("words")),
         *(F.array("count").alias(name) for name in ("prefix_counts", "suffix_counts")),
     )
 
 
 def _phrases(frequent: DataFrame, shorter: DataFrame) -> DataFrame:
     """Add each phrase's words, and the counts of its prefixes and suffixes from the shortest up."""
-    for side in ("head", "tail"):
+    halves = {"head": F.substring("key", 1, 8), "tail": F.substring("key", 9, 8)}
+    frequent = frequent.withColumns(halves)
+    for side in halves:
         parts = F.struct("lang", "n", "words", "prefix_counts", "suffix_counts")
         described = shorter.select(F.col("phrase_no").alias(side), parts.alias(f"of_{side}"))
         frequent = lookup(frequent, described, [side])
@@ -206,20 +265,14 @@ def frequent_phrases(docs: DataFrame, mining: Mining = Mining()) -> DataFrame:
     and ``r``. The cut with the lowest :func:`cut_score` is given, and the first of those that tie.
 
     A null or empty text has no words, very long ones are counted whole, and a null language is
-    ``und``. Repeated rows count again. Other columns are ignored, and an empty table has no phrases.
+    ``und``. Repeated rows count again, other columns are ignored, and an empty table has no phrase.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        blocks = map_slices(texts, _word_blocks, _block_schema("BINARY"), "text", BLOCK_BYTES)
-        occurrences = _numbered(blocks, "block", scratch)
-        frequent = _frequent(occurrences, mining, scratch)
-        by_length = [scratch.store(_words(occurrences, frequent))]
-        while len(by_length) < mining.max_words:
-            occurrences = _extended(occurrences, frequent, scratch)
-            frequent = _frequent(occurrences, mining, scratch)
+        words, *longer = _frequent_by_length(texts, mining, scratch)
+        by_length = [scratch.store(_words(words))]
+        for frequent in longer:
             by_length.append(scratch.store(_phrases(frequent, by_length[-1])))
-            if frequent.isEmpty():
-                break
         with_longer = zip_longest(by_length[1:], by_length[2:])
         candidates = reduce(DataFrame.union, (_with_extension_counts(*two) for two in with_longer))
         return keep(_scored(candidates, mining))

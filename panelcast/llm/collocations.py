@@ -39,9 +39,10 @@ from panelcast.operators.joins import lookup
 # The marks and line ends that close a piece. No phrase runs from one piece into the next.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 # A block holds the occurrences of about this much text.
-BLOCK_BYTES = 4 * 1024**2
+BLOCK_BYTES = 8 * 1024**2
 
 # A block's occurrences are a bitmap of their places and, for each, the block's code for its phrase.
+# The codes' first bytes come first, then their second ones and so on, which compresses better.
 _BLOCK_SCHEMA = (
     "places BINARY, codes BINARY, tallies ARRAY<STRUCT<"
     "fragment: BIGINT, first_code: BIGINT, keys: BINARY, key_sizes: BINARY, counts: BINARY>>"
@@ -90,7 +91,7 @@ def _block(places: np.ndarray, codes: np.ndarray, groups: _Groups, n_fragments:
     }
     return {
         "places": [np.packbits(np.bincount(places)).tobytes()],
-        "codes": [new_codes[codes].tobytes()],
+        "codes": [new_codes[codes].view(np.uint8).reshape(-1, 4).T.tobytes()],
         "tallies": list_column(pa.record_batch(tallies).to_struct_array(), [0, len(rows) - 1]),
     }
 
@@ -154,7 +155,8 @@ def _count_fragment(n_fragments: int, min_count: int, tallies: pa.Table) -> Iter
 def _extend_block(n_fragments: int, block: pa.Table, answers: pa.Table) -> Iterator[Columns]:
     """Keep the occurrences of the frequent phrases, and merge-join them with their successors."""
     places = np.flatnonzero(np.unpackbits(flat_values(block["places"])[0]))
-    codes, frequent_codes = (flat_values(x["codes"], np.uint32)[0] for x in (block, answers))
+    codes = flat_values(block["codes"])[0].reshape(4, -1).T.ravel().view(np.uint32)
+    frequent_codes = flat_values(answers["codes"], np.uint32)[0]
     match_of_code = np.full(max(codes.max(), frequent_codes.max(initial=0)) + 1, -1)
     match_of_code[frequent_codes] = np.arange(len(frequent_codes))
     matches = match_of_code[codes]

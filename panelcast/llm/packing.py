@@ -45,8 +45,10 @@ SEQUENCE_SCHEMA = (
     "sources ARRAY<STRING>, starts ARRAY<BIGINT>, lengths ARRAY<BIGINT>"
 )
 
-# One task encodes a sorted range of at most about this much text.
+# One task encodes a sorted range of at most about this much text. It looks up the distinct words of
+# each slice, so large slices save look-ups.
 RANGE_BYTES = 128 * 1024**2
+ENCODING_BYTES = 8 * 1024**2
 # Ids are cut in slices of this size, since among tiny sources each can be a piece of its own.
 CUT_BYTES = 256 * 1024
 # Sequences are put together in bundles of about this many tokens.
@@ -163,7 +165,7 @@ def pack_pieces(
     order = ["source", F.xxhash64(F.lit(mixture.seed), "doc_id", "text", "source"), "doc_id"]
     ranges = in_ranges(docs.select("doc_id", "source", "text"), order, n_parts(docs, RANGE_BYTES))
     encode = partial(_encode_range, vocabulary, end_id)
-    queued = keep(map_slices(ranges, encode, _QUEUED_SCHEMA, by="text"))
+    queued = keep(map_slices(ranges, encode, _QUEUED_SCHEMA, "text", ENCODING_BYTES))
 
     weights = {name: weight for name, weight in sorted((mixture.weights or {}).items()) if weight}
     with Scratch(docs.sparkSession) as scratch:

@@ -9,7 +9,7 @@ import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cache, lru_cache, partial
-from itertools import batched, filterfalse, product
+from itertools import batched, product
 from typing import Self
 
 import numpy as np
@@ -22,7 +22,7 @@ from panelcast.llm.tokenizer_files import read_definition
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# A worker forgets its chunks when they take this much memory; each costs a fixed amount on top.
+# A worker's chunks may take this much memory; each costs a fixed amount on top of its bytes.
 MEMO_BYTES = 128 * 1024**2
 MEMO_ENTRY_BYTES = 130
 CHUNKS_PER_CALL = 256
@@ -71,22 +71,33 @@ class Chunks:
 
 
 class ChunkMemo:
-    """What a function of many chunks gave for those seen so far, in bounded memory."""
+    """What a function of many chunks gave for those seen so far, in bounded memory.
+
+    When it is full, it forgets the chunks that it met last. Common ones come early, so they stay.
+    """
 
     def __init__(self, function: Callable[[list[str]], Iterable]):
         self._function = function
         self._known = {}
         self._n_bytes = 0
 
+    def _forget_latest(self) -> None:
+        while self._n_bytes > 0.9 * MEMO_BYTES:
+            self._n_bytes -= MEMO_ENTRY_BYTES + 2 * len(self._known.popitem()[0])
+
     def look_up(self, chunks: list[bytes]) -> list:
-        """The function's value for each chunk."""
+        """The function's value, which is never None, for each of some distinct chunks."""
         if self._n_bytes > MEMO_BYTES:
-            self._known, self._n_bytes = {}, 0
-        for new in batched(filterfalse(self._known.__contains__, chunks), CHUNKS_PER_CALL):
+            self._forget_latest()
+        values = list(map(self._known.get, chunks))
+        unknown = [place for place, value in enumerate(values) if value is None]
+        for places in batched(unknown, CHUNKS_PER_CALL):
+            new = [chunks[place] for place in places]
             self._n_bytes += MEMO_ENTRY_BYTES * len(new) + 2 * sum(map(len, new))
-            texts = [chunk.decode(errors="replace") for chunk in new]
-            self._known.update(zip(new, self._function(texts), strict=True))
-        return list(map(self._known.__getitem__, chunks))
+            found = self._function([chunk.decode(errors="replace") for chunk in new])
+            for place, chunk, value in zip(places, new, found, strict=True):
+                values[place] = self._known[chunk] = value
+        return values
 
 
 @lru_cache(maxsize=2)

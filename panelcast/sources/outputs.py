@@ -64,6 +64,7 @@ def replacing_together(spark: SparkSession, parent: str, label: str) -> Iterator
 @contextmanager
 def replacing(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
     """Yield a path to write to; it becomes ``parent/name`` if the block ends without an error."""
+    parent, name = f"{parent}/{name}".rsplit("/", 1)
     with replacing_together(spark, parent, name) as draft:
         yield f"{draft}/{name}"
 
@@ -76,6 +77,7 @@ def current_folders(spark: SparkSession, parent: str, label: str) -> dict[str, s
 
 def current_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Where the output that :func:`replacing` last completed can be read now."""
+    parent, name = f"{parent}/{name}".rsplit("/", 1)
     return current_folders(spark, parent, name).get(name, f"{parent}/{name}")
 
 

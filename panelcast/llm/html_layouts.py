@@ -217,7 +217,9 @@ class _Composer:
         return layout.format(title, body + self._sometimes(0.4, closing))
 
     def page(self) -> str:
-        """The whole page."""
+        """The whole page. A few have nothing but their article, or a single paragraph."""
+        if self._random.random() < 0.08:
+            return self._pick(self._story, self._body, self._paragraph)()
         top = [self._sometimes(0.6, make) for make in (self._header, self._menu, self._insert)]
         main = self._sometimes(0.2, self._menu) + self._story()
         main += self._sometimes(0.2, self._insert) + self._sometimes(0.15, self._teasers)

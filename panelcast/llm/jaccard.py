@@ -16,6 +16,7 @@ texts find each other by signatures of whole fragments instead, which is just as
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -179,8 +180,8 @@ def _links(candidates: DataFrame, profiles: DataFrame, similarity: Similarity) -
 def _open_buckets(postings: DataFrame, n_compared: int, similarity: Similarity) -> DataFrame:
     """The postings of the buckets that have over ``n_compared`` members and may hide a link.
 
-    No link is missing within a bucket's largest component, nor among its settled texts. The larger
-    of these two groups need not look for partners. ``is_outsider`` marks the other members, at most
+    A bucket need find no link within its largest component, nor among its settled texts. The larger
+    of these two groups does not look for partners. ``is_outsider`` marks the other members, at most
     ``n_one``, that could still link to some member. ``centre`` is the most typical member of the
     largest component.
     """
@@ -205,49 +206,20 @@ def _open_buckets(postings: DataFrame, n_compared: int, similarity: Similarity)
     return members.withColumn("is_outsider", ~rests & in_reach)
 
 
-class _Linker:
-    """Finds the components of all links without listing the pairs inside any component.
-
-    In each bucket, the outsiders are compared first with the centre and then, in waves, with more
-    and more members. Most near copies link at once and cease to be outsiders. A bucket's last wave
-    takes in all its members, and of any two that may still link one is an outsider, so no link is
-    lost. ``labels`` holds the components so far.
-    """
-
-    def __init__(self, profiles: DataFrame, similarity: Similarity, scratch: Scratch):
-        self._profiles, self._similarity, self._scratch = profiles, similarity, scratch
-        self._links: list[DataFrame] = []
-        self.labels = small_table(profiles.sparkSession, [], "node BIGINT, component BIGINT")
-
-    def members(self, postings: DataFrame, wave: int) -> DataFrame:
-        """Those of the buckets that are still open before a wave."""
-        done = WAVE_GROWTH ** (wave - 1) if wave > 1 else 0
-        labelled = relabel(postings.select(*_POSTING), "text_no", self.labels, "component")
-        return self._scratch.store(_open_buckets(labelled, done, self._similarity))
-
-    def compare(self, members: DataFrame, wave: int) -> bool:
-        """Run one wave, unless there is no outsider. Returns whether it ran."""
-        sized = members.withColumn("n_other", F.least("n_members", F.lit(WAVE_GROWTH**wave)))
-        outsiders = sized.where("is_outsider")
-        if outsiders.isEmpty():
-            return False
-        turn = F.pmod(F.xxhash64("text_no"), F.lit(2**32)) / 2**32 * F.col("n_members")
-        # A broadcast would put all tiles of a bucket into the task that reads its other side.
-        in_turn = sized.where(turn < F.col("n_other")).hint("merge")
-        due = in_turn if wave else sized.where("text_no = centre")
-        apart = F.col("one.component") != F.col("other.component")
-        pairs = self._scratch.store(_candidates(outsiders, due, apart, self._similarity))
-        if not pairs.isEmpty():
-            links = _links(pairs, self._profiles, self._similarity).select("left", "right")
-            self._links.append(self._scratch.store(links))
-            self.labels = connected_components(reduce(DataFrame.union, self._links), self._scratch)
-        return True
-
-    def finish(self, members: DataFrame, wave: int) -> None:
-        """Run the waves from the given one on, until no outsider is left."""
-        while self.compare(members, wave):
-            wave += 1
-            members = self.members(members, wave)
+def _wave_pairs(members: DataFrame, wave: int, similarity: Similarity) -> DataFrame | None:
+    """The candidates of the outsiders and the members whose turn has come; None if none is left."""
+    sized = members.withColumn("n_other", F.least("n_members", F.lit(WAVE_GROWTH**wave)))
+    outsiders = sized.where("is_outsider")
+    if outsiders.isEmpty():
+        return None
+    turn = F.pmod(F.xxhash64("text_no"), F.lit(2**32)) / 2**32 * F.col("n_members")
+    due = sized.where(turn < F.col("n_other") if wave else F.col("text_no") == F.col("centre"))
+    # A broadcast would put all tiles of a large bucket into the task that reads its other side.
+    is_large = F.least("n_one", "n_other") > TILE_SIDE
+    if WAVE_GROWTH**wave > TILE_SIDE and not outsiders.where(is_large).isEmpty():
+        due = due.hint("merge")
+    apart = F.col("one.component") != F.col("other.component")
+    return _candidates(outsiders, due, apart, similarity)
 
 
 def _sign(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -262,10 +234,22 @@ def _sign(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         }
 
 
-def _by_signature(
-    crowded: DataFrame, similarity: Similarity, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
-    """The crowded texts that would meet fewer others by signature, and their postings for that."""
+def _is_crowded(members: DataFrame, profiles: DataFrame) -> bool:
+    """Whether the outsiders face more meetings than the corpus has shingles."""
+    n_meetings = members.where("is_outsider").agg(F.sum("n_members")).first()[0]
+    return bool(n_meetings) and n_meetings > profiles.agg(F.sum("n_shingles")).first()[0]
+
+
+def _with_signatures(
+    members: DataFrame, profiles: DataFrame, similarity: Similarity, scratch: Scratch
+) -> DataFrame:
+    """Add postings by signature for the texts with many meetings that have fewer that way.
+
+    Those buckets find all links among these texts, which are therefore settled in their other ones.
+    """
+    outsiders = members.where("is_outsider").groupBy("text_no", "n_shingles")
+    busy = outsiders.agg(F.sum("n_members").alias("n_meetings")).where("n_meetings > n_shingles")
+    crowded = profiles.join(scratch.store(busy.drop("n_shingles")), "text_no")
     sets = crowded.select("text_no", "n_shingles", F.flatten("segments").alias("shared"))
     sign, schema = partial(_sign, similarity.percent), "text_no BIGINT, bucket BIGINT"
     signed = scratch.store(map_slices(sets, sign, schema, "shared"))
@@ -274,34 +258,43 @@ def _by_signature(
     costs = shared.groupBy("text_no").agg(F.sum("count").alias("cost"))
     chosen = lookup(crowded, costs, ["text_no"]).where("coalesce(cost, 0) < n_meetings")
     chosen = scratch.store(chosen.select(*_FILTERED_BY))
+
     whole = {"rest": F.col("n_shingles") - F.col("n_unique"), "is_settled": F.lit(False)}
-    return chosen, lookup(shared, chosen, ["text_no"], "inner").withColumns(whole)
+    by_signature = lookup(shared, chosen, ["text_no"], "inner").withColumns(whole)
+    settled = chosen.select("text_no", F.lit(True).alias("is_settled"))
+    by_prefix = lookup(members.drop("is_settled"), settled, ["text_no"]).fillna(False, "is_settled")
+    return by_prefix.select(*_POSTING).union(by_signature.select(*_POSTING))
 
 
 def _components(profiles: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The components of all links.
+    """The components of all links, found without listing the pairs inside any component.
 
-    A text is crowded if, after the first wave, it would still meet more members than it has
-    shingles. The links among such texts are found by signature where that is cheaper. They are then
-    settled, and by prefix they only have to meet the other texts.
+    In each bucket, the outsiders are compared first with the centre and then, in waves, with more
+    and more members. Most near copies link at once and cease to be outsiders. If the buckets are
+    crowded even then, buckets by signature are added. A bucket's last wave takes in all its
+    members, and of any two that may still link one is an outsider, so no link is lost.
     """
-    linker = _Linker(profiles, similarity, scratch)
-    members = linker.members(_postings(profiles), wave=0)
-    if not linker.compare(members, wave=0):
-        return linker.labels
+    labels = small_table(profiles.sparkSession, [], "node BIGINT, component BIGINT")
 
-    members = linker.members(members, wave=1)
-    outsiders = members.where("is_outsider").groupBy("text_no", "n_shingles")
-    costs = outsiders.agg(F.sum("n_members").alias("n_meetings")).where("n_meetings > n_shingles")
-    costs = scratch.store(costs.drop("n_shingles"))
-    if not costs.isEmpty():
-        chosen, postings = _by_signature(profiles.join(costs, "text_no"), similarity, scratch)
-        linker.finish(linker.members(postings, wave=0), wave=0)
-        settled = chosen.select("text_no", F.lit(True).alias("is_settled"))
-        marked = lookup(members.drop("is_settled"), settled, ["text_no"])
-        members = linker.members(marked.fillna(False, "is_settled"), wave=1)
-    linker.finish(members, wave=1)
-    return linker.labels
+    def still_open(postings: DataFrame, wave: int) -> DataFrame:
+        done = WAVE_GROWTH ** (wave - 1) if wave > 1 else 0
+        labelled = relabel(postings.select(*_POSTING), "text_no", labels, "component")
+        return scratch.store(_open_buckets(labelled, done, similarity))
+
+    def in_few_files(pairs: DataFrame) -> DataFrame:
+        """Pairs are narrow rows with unique keys, so one writer per core is enough."""
+        return scratch.store(pairs.coalesce(pairs.sparkSession.sparkContext.defaultParallelism))
+
+    members, found = _postings(profiles), []
+    for wave in count():
+        members = still_open(members, wave)
+        if wave == 1 and _is_crowded(members, profiles):
+            members = still_open(_with_signatures(members, profiles, similarity, scratch), wave)
+        if (pairs := _wave_pairs(members, wave, similarity)) is None:
+            return labels
+        if not (pairs := in_few_files(pairs)).isEmpty():
+            found.append(in_few_files(_links(pairs, profiles, similarity).select("left", "right")))
+            labels = connected_components(reduce(DataFrame.union, found), scratch)
 
 
 def _grouped_texts(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

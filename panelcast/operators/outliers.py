@@ -1,6 +1,5 @@
 """Sales amounts that lie far from their peers, by the median and the median absolute deviation."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame

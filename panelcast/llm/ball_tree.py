@@ -108,7 +108,7 @@ class BallTree:
 
     @classmethod
     def of(cls, points: SparseRows, n_dimensions: int, leaf_size: int) -> Self:
-        """Halve the points, not all of them zero, until no leaf has more than ``leaf_size`` >= 2."""
+        """Halve the points, not all zero, until no leaf has more than ``leaf_size`` >= 2."""
         order, cells, centroids, radii = np.arange(len(points.bounds) - 1), [], [], [[0.0]]
         for depth in count():
             level = _Level(points, n_dimensions, order, depth)

@@ -127,8 +127,9 @@ SITES = {
         <p><b>«When do you start?»</b><p>«At three.»<p><b>«Why?»</b><p>«@1»
         <div class="newsletter-signup"><h3>Like this?</h3><p>Get it every week.</div></article>""",
     "release notes": """<header>MENU</header><div id="content"><h1>«Version 2.1»</h1>
-        <h2>«Added»</h2><ul><li>«A sidebar for search»<li>«Share links»</ul><h2>«Fixed»</h2><ul><li>«@1»
-        <li>«A crash on log in»</ul></div><div id="footer">Built with care.</div>""",
+        <h2>«Added»</h2><ul><li>«A sidebar for search»<li>«Share links»</ul>
+        <h2>«Fixed»</h2><ul><li>«@1»<li>«A crash on log in»</ul></div>
+        <div id="footer">Built with care.</div>""",
     "hashed class names": """<div class="a1x"><div class="q9">MENU</div></div><article>
         <div class="k2"><section><div class="z7 m4"><h1 class="t0">«Small tools»</h1>
         <p class="p5">«@4»<p class="p5">«@2»</div></section></div></article>

@@ -93,15 +93,21 @@ class HeadedFiles:
 
     @classmethod
     def of(cls, raw_lines: DataFrame) -> Self:
-        """Find the headers. Each file also gets a ``file_no``, and id and kind from its name."""
+        """Find the headers. Each file also gets a ``file_no``, and id and kind from its name.
+
+        A task holds only the first line so far of each of its files, and sends on nothing else.
+        """
         place = F.struct("block_start", F.monotonically_increasing_id().alias("serial"))
         lines = raw_lines.where(F.col("line") != "").withColumn("place", place)
         file_id, kind = (_name_part(F.col("file_path"), group) for group in (1, 2))
+        # Beside a set, Spark takes a minimum of text by hashing; alone, it would sort every line.
+        n_splits = F.size(F.collect_set("block_start")).alias("n_splits")
         headers = checkpoint(
             lines.groupBy("file_path")
-            .agg(F.min(F.struct("place", "line")).alias("first"))
+            .agg(F.min(F.struct("place", "line")).alias("first"), n_splits)
             .select(
                 "file_path",
+                "n_splits",
                 F.monotonically_increasing_id().alias("file_no"),
                 file_id.try_cast("bigint").alias("file_id"),
                 F.coalesce(F.try_url_decode(kind), kind).alias("file_kind"),

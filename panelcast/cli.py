@@ -34,6 +34,7 @@ def _settings(options: argparse.Namespace) -> ForecastSettings:
         seed=options.seed,
         trials_at_once=options.trials_at_once,
         fold_order=tuple(options.fold_order),
+        rows_per_partition=options.rows_per_partition,
     )
     return ForecastSettings(search, options.strict, options.batch_statistics)
 
@@ -109,6 +110,12 @@ def _parser() -> argparse.ArgumentParser:
         default=defaults.fold_order,
         help="columns that order the rows before they are cut into folds (by time)",
     )
+    search.add_argument(
+        "--rows-per-partition",
+        type=int,
+        metavar="ROWS",
+        help="training rows per task; lower it to use more cores (grows with the history)",
+    )
     search.add_argument(
         "--batch-statistics",
         action="store_true",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.concurrency import spread
+from panelcast.errors import InvalidSettingError
 from panelcast.operators.encoding import Encoding
 from panelcast.operators.features import build_features
 from panelcast.operators.matrix import MatrixLayout
@@ -33,19 +34,26 @@ def fits_at_once(spark: SparkSession, n_rows: int, fits_each: int = 1) -> int:
     return max(1, room // max(n_rows * fits_each, 1))
 
 
-def partition_count(n_rows: int) -> int:
-    """Partitions grow in number and size alike until they are full, whatever the cluster."""
+def partition_count(n_rows: int, rows_per_partition: int | None = None) -> int:
+    """How many tasks share each pass of a fit, whatever the cluster.
+
+    Without ``rows_per_partition``, partitions grow in number and size alike until they are full.
+    """
+    if rows_per_partition is not None:
+        if rows_per_partition < 1:
+            raise InvalidSettingError("rows_per_partition must be at least 1")
+        return max(1, ceil(n_rows / rows_per_partition))
     growing = isqrt(n_rows // FEWEST_ROWS_PER_PARTITION)
     return max(1, growing, ceil(n_rows / MOST_ROWS_PER_PARTITION))
 
 
-def in_lots(rows: DataFrame, n_rows: int) -> DataFrame:
+def in_lots(rows: DataFrame, n_rows: int, rows_per_partition: int | None = None) -> DataFrame:
     """Add ``lot`` and ``n_copies``, so that hashing row and lot fills all partitions evenly.
 
     Only a row with very many copies can crowd a partition. One scan finds the crowded partitions,
     and only their rows are shuffled to be counted and cut into lots. Any other row is its own lot.
     """
-    n_partitions = partition_count(n_rows)
+    n_partitions = partition_count(n_rows, rows_per_partition)
     single = {"lot": F.lit(0).cast("bigint"), "n_copies": F.lit(1).cast("bigint")}
     if n_partitions == 1:
         return rows.withColumns(single)
@@ -68,16 +76,23 @@ def in_lots(rows: DataFrame, n_rows: int) -> DataFrame:
     return rows.where(~partition.isin(crowded)).withColumns(single).unionByName(lots)
 
 
-def stage_examples(rows: DataFrame, covariates: DataFrame, encoding: Encoding) -> DataFrame:
+def stage_examples(
+    rows: DataFrame,
+    covariates: DataFrame,
+    encoding: Encoding,
+    rows_per_partition: int | None = None,
+) -> DataFrame:
     """Store the rows that ``encoding`` was fitted on, copies included, with their features.
 
     Sampling inside a fit follows the partitions and the order within them. Both are made from the
     rows' content alone, and a checkpoint, unlike a Parquet scan, hands them back unchanged. The
-    same rows and seed therefore give the same model on any cluster, however the input was stored.
+    same rows, seed and ``rows_per_partition`` therefore give the same model on any cluster, however
+    the input was stored.
     """
+    lots = in_lots(rows, encoding.n_rows, rows_per_partition)
     return checkpoint(
-        build_features(spread(in_lots(rows, encoding.n_rows)), covariates, encoding)
-        .repartition(partition_count(encoding.n_rows), *rows.columns, "lot")
+        build_features(spread(lots), covariates, encoding)
+        .repartition(partition_count(encoding.n_rows, rows_per_partition), *rows.columns, "lot")
         .sortWithinPartitions(*rows.columns)
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
         .drop("lot", "n_copies", "copy")

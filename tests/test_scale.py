@@ -14,7 +14,7 @@ from panelcast.models.forecaster import prepare_training
 from panelcast.operators import joins, ordering
 from panelcast.queries import accuracy, features, features_sql, tuning, tuning_sql
 from panelcast.schemas import COVARIATES
-from panelcast.sources import workspace
+from panelcast.sources import csv_inputs, workspace
 from tests.comparing import assert_matches_sql, assert_same_rows, session_settings
 from tests.samples import friday, table
 
@@ -110,6 +110,24 @@ def test_copies_of_one_sale_are_trained_on_by_several_tasks(spark, monkeypatch):
     assert (len(sizes), sum(sizes)) == (4, 1600) and max(sizes) < 550
 
 
+def test_training_partitions_can_be_sized_for_a_large_cluster():
+    n_rows = 84_000_000
+    assert training_data.partition_count(n_rows) == 81
+    assert training_data.partition_count(n_rows, rows_per_partition=25_000) == 3360
+    assert training_data.partition_count(0, rows_per_partition=25_000) == 1
+    with pytest.raises(InvalidSettingError, match="rows_per_partition"):
+        training_data.partition_count(n_rows, rows_per_partition=0)
+
+
+def test_partitions_of_a_chosen_size_share_the_copies_of_one_sale(spark, monkeypatch):
+    monkeypatch.setattr(training_data, "COPIES_PER_LOT", 2)
+    sales = table(spark, "sales_history", [(1, 1, friday(0), 5.0, False)] * 1600)
+    others = table(spark, "store_covariates"), table(spark, "stores")
+    examples, _ = prepare_training(sales, *others, rows_per_partition=200)
+    sizes = [size for _, size in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (8, 1600) and max(sizes) < 300
+
+
 @pytest.mark.parametrize("n_copies", [2, 800])
 def test_only_the_rows_of_a_crowded_partition_are_counted(spark, monkeypatch, n_copies):
     monkeypatch.setattr(training_data, "FEWEST_ROWS_PER_PARTITION", 100)
@@ -165,6 +183,15 @@ def test_the_top_departments_are_cut_before_the_shuffle(spark, chain_dir):
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+def test_headers_are_found_without_sorting_the_lines(spark, tmp_path, monkeypatch):
+    (tmp_path / "stores.csv").write_text("Store\n" + "1\n" * 2000)
+    monkeypatch.setattr(csv_inputs, "checkpoint", lambda rows: rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        headers = csv_inputs.HeadedFiles.of(csv_inputs.read_raw_lines(spark, str(tmp_path))).headers
+        assert "Sort" not in final_plan(headers)
+        assert [(row.header, row.n_splits) for row in headers.collect()] == [(["Store"], 4)]
+
+
 def test_intermediate_results_go_to_the_sessions_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in workspace.stage(spark.range(3)).inputFiles())

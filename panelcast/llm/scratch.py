@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.sources import files
 from panelcast.sources.workspace import new_folder
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Rows hold whole texts or blocks, so small row groups keep the readers' and writers' buffers small.
 # By default a writer would not look at a row group's size before it has a hundred rows.
@@ -26,13 +26,19 @@ PARQUET_OPTIONS = {
 
 @contextmanager
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop the shuffle files of each action in the block as soon as it has ended."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have Spark drop the shuffle files of each action in the block as soon as it has ended.
+
+    The setting reaches all queries of the session, so a session that has chosen it, either way, is
+    left alone. That also keeps jobs that overlap from leaving it switched on.
+    """
+    if spark.conf.get(SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.unset(SHUFFLE_CLEANUP)
 
 
 def write_and_reread(rows: DataFrame, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from panelcast.llm.arrays import (
 from panelcast.llm.mixture import RoundRobin, Seats
 from panelcast.llm.scratch import Scratch, keep
 from panelcast.llm.tasks import Columns, map_groups, map_slices, n_parts
-from panelcast.llm.tokenizing import Vocabulary
+from panelcast.llm.tokenizing import ENCODING_BYTES, RANGE_BYTES, Vocabulary
 from panelcast.operators.joins import SizedLookup, lookup
 from panelcast.operators.ordering import in_ranges, with_positions
 from panelcast.sources.tables import small_table
@@ -45,10 +45,6 @@ SEQUENCE_SCHEMA = (
     "sources ARRAY<STRING>, starts ARRAY<BIGINT>, lengths ARRAY<BIGINT>"
 )
 
-# One task encodes a sorted range of at most about this much text. It looks up the distinct words of
-# each slice, so large slices save look-ups.
-RANGE_BYTES = 128 * 1024**2
-ENCODING_BYTES = 8 * 1024**2
 # Ids are cut in slices of this size, since among tiny sources each can be a piece of its own.
 CUT_BYTES = 256 * 1024
 # Sequences are put together in bundles of about this many tokens.

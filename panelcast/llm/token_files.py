@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import binary_column, bounds_of, group_bounds, list_column
 from panelcast.llm.bit_packing import pack, unpack
 from panelcast.llm.scratch import write_and_reread
-from panelcast.llm.tasks import Columns, map_slices
-from panelcast.llm.tokenizing import Vocabulary
+from panelcast.llm.tasks import Columns, map_slices, n_parts
+from panelcast.llm.tokenizing import ENCODING_BYTES, RANGE_BYTES, Vocabulary
 from panelcast.operators.ordering import in_ranges
 from panelcast.sources import files
 
@@ -127,20 +127,29 @@ class TokenFiles:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, block_tokens: int = 16_384
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    block_tokens: int = 16_384,
+    shard_bytes: int = RANGE_BYTES,
 ) -> TokenFiles:
     """Encode every text, append ``end_id`` and write the stream to the new ``folder``.
 
-    The texts are shuffled once and encoded once. A null or empty text is stored as the end id
-    alone, and a very long one makes its block longer. Every repeated row is stored. Rows without an
-    id come first, and rows with the same id are ordered by a hash of their texts. Other columns are
-    ignored. An empty table gives an empty stream.
+    The texts are shuffled once and encoded once, by one task per shard. There are enough shards for
+    each to get at most ``shard_bytes`` of text on average; their number never changes the stream.
+
+    A null or empty text is stored as the end id alone, and a very long one makes its block longer.
+    Every repeated row is stored. Rows without an id come first, and rows with the same id are
+    ordered by a hash of their texts. Other columns are ignored. An empty table gives no ids.
     """
     vocabulary = Vocabulary.load(tokenizer_file)
     vocabulary.require_id(end_id)
-    shards = in_ranges(docs.select("doc_id", "text"), ["doc_id", F.xxhash64("text")])
+    order = ["doc_id", F.xxhash64("text")]
+    shards = in_ranges(docs.select("doc_id", "text"), order, n_parts(docs, shard_bytes))
     encode = partial(_encode_shard, vocabulary, end_id, block_tokens)
-    blocks = write_and_reread(map_slices(shards, encode, BLOCK_SCHEMA, "text"), f"{folder}/blocks")
+    encoded = map_slices(shards, encode, BLOCK_SCHEMA, "text", ENCODING_BYTES)
+    blocks = write_and_reread(encoded, f"{folder}/blocks")
 
     sizes = dict(blocks.groupBy("shard").sum("n_tokens").collect())
     in_order = (sizes.get(shard, 0) for shard in range(max(sizes, default=-1) + 1))

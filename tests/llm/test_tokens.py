@@ -111,6 +111,14 @@ def test_any_window_and_any_document_can_be_read_alone(spark, tmp_path):
         written.read(len(stream), 1)
 
 
+def test_shards_grow_in_number_with_the_text_and_keep_the_stream(spark, tmp_path):
+    docs, path = documents(spark, ["ab " * n for n in range(200)]), tiny_tokenizer(tmp_path)
+    written = write_token_files(docs, str(tmp_path / "tokens"), path, end_id=5, shard_bytes=3000)
+    stream = [token for n in range(200) for token in [4, 6] * n + [5]]
+    assert len(written.shard_starts) - 1 == 20
+    assert written.read(0, written.n_tokens).tolist() == stream
+
+
 def test_ids_take_the_fewest_bits_of_their_vocabulary(spark, tmp_path):
     docs, path = documents(spark, ["abc ab " * 3]), tiny_tokenizer(tmp_path)
     written = write_token_files(docs, str(tmp_path / "tokens"), path, end_id=5)

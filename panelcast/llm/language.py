@@ -11,7 +11,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.errors import InvalidSettingError
@@ -20,6 +20,7 @@ from panelcast.llm.byte_gru import PAD, ByteGru
 from panelcast.llm.documents import let
 from panelcast.llm.tasks import Columns, annotate
 from panelcast.operators.joins import SizedLookup
+from panelcast.sources import files
 from panelcast.sources.tables import small_table
 
 UNDETERMINED = "und"
@@ -125,6 +126,20 @@ class LanguageIdentifier:
         network = ByteGru.fit(windows, labels, *sizes, training.seed)
         return cls(tuple(languages), network, training.window_bytes)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that corpora without labels can be identified in later runs."""
+        weights = [part.tolist() for part in self.network or ()]
+        record = dict(languages=self.languages, window_bytes=self.window_bytes, weights=weights)
+        files.write_record(spark, files.qualified(spark, path), record)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """The identifier that :meth:`save` wrote, with exactly its weights."""
+        record = files.read_record(spark, path)
+        weights = [np.array(part, np.float32) for part in record["weights"]]
+        network = ByteGru(*weights) if weights else None
+        return cls(tuple(record["languages"]), network, record["window_bytes"])
+
     def _read(self, windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
         """Ranges of the windows, each with its probabilities by position, language and window."""
         if self.network:

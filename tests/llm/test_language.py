@@ -161,3 +161,12 @@ def test_labels_that_cannot_be_languages_are_refused(labelled, monkeypatch):
     monkeypatch.setattr(language, "MOST_LANGUAGES", 1)
     with pytest.raises(InvalidSettingError, match="lang has more"):
         LanguageIdentifier.fit(labelled)
+
+
+def test_a_saved_identifier_gives_the_same_verdicts(spark, identifier, tmp_path):
+    docs = documents(spark, [speech("up", 500, 30), speech("down", 501, 30), None])
+    for number, fitted in enumerate((identifier, LanguageIdentifier((), None, 32))):
+        fitted.save(spark, path := str(tmp_path / f"{number}.json"))
+        loaded = LanguageIdentifier.load(spark, path)
+        before, after = (identify_languages(docs, x).collect() for x in (fitted, loaded))
+        assert before == after

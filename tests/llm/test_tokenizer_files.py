@@ -14,7 +14,6 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from panelcast.errors import InvalidSettingError
-from panelcast.llm import tokenizer_files
 from panelcast.llm.token_counts import count_tokens
 from panelcast.llm.token_files import write_token_files
 from panelcast.llm.tokenizing import Vocabulary, tokenizer_path
@@ -77,6 +76,6 @@ def test_a_model_that_normalises_text_is_refused(monkeypatch):
         def encode(self, text: str) -> list[int]:
             return super().encode(text.lower())
 
-    monkeypatch.setattr(tokenizer_files, "SentencePieceProcessor", LowerCasing)
+    monkeypatch.setattr("sentencepiece.SentencePieceProcessor", LowerCasing)
     with pytest.raises(InvalidSettingError, match="does not normalise"):
         Vocabulary.load(tokenizer_path(PIECE_MODEL))

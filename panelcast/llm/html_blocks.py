@@ -79,7 +79,10 @@ class Page:
 
     @classmethod
     def parse(cls, html: str) -> Self:
-        """Read any string as HTML. One line break is a space, and two in a row end a block."""
+        """Read any string as HTML. One line break is a space, and two in a row end a block.
+
+        A listing is one block, even if each of its lines is a ``div``.
+        """
         reader, position = _Reader(cls()), 0
         while markup := _MARKUP.search(html, position):
             if markup.start() > position:
@@ -129,7 +132,10 @@ class _Reader:
 
     def start(self, tag: str, attributes: str) -> None:
         elements = self.page.elements
-        if tag in BLOCK_TAGS:
+        is_line = tag == "div" and bool(self._depths["pre"])
+        if is_line:
+            self.add_text(" ")
+        elif tag in BLOCK_TAGS:
             self.end_block()
             ended = _IMPLIED_ENDS.get(tag, ())
             while (inner := elements[self._stack[-1].block].tag) == "p" or inner in ended:
@@ -142,7 +148,7 @@ class _Reader:
         if tag in _LONE_TAGS or attributes.endswith("/") and tag not in BLOCK_TAGS and tag != "a":
             return
         parent, number = self._stack[-1], len(elements)
-        block = number if tag in BLOCK_TAGS else parent.block
+        block = number if tag in BLOCK_TAGS and not is_line else parent.block
         in_link = parent.in_link or tag == "a" and "href" in attributes.lower()
         is_mute = parent.is_mute or tag in _MUTE_TAGS
         elements.append(Element(number, tag, attributes, parent.number, block, in_link, is_mute))
@@ -151,10 +157,13 @@ class _Reader:
 
     def end(self, tag: str) -> None:
         depths = self._depths.get(tag)
-        if tag == "p" or depths and tag in BLOCK_TAGS:
+        closed = self._stack[depths[-1]] if depths else None
+        if tag == "p" or closed and closed.block == closed.number:
             self.end_block()
-        if not depths:
+        elif closed and tag == "div":
+            self.add_text(" ")
+        if not closed:
             return
-        holds_open_block = self._stack[depths[-1]].block != self._stack[-1].block
+        holds_open_block = closed.block != self._stack[-1].block
         if tag in BLOCK_TAGS or tag in _MUTE_TAGS or tag == "a" or not holds_open_block:
             self._close_from(depths[-1])

@@ -10,10 +10,19 @@ from itertools import compress, count
 from typing import NamedTuple
 
 from panelcast.llm.html_blocks import HEADINGS, Block, Element, Page
-from panelcast.llm.html_roles import BIT, FURNITURE, MAIN, claim
+from panelcast.llm.html_roles import BIT, FURNITURE, MAIN, Claim, claim
 
 # The leaves in which authors write, as opposed to boxes with loose text.
-TEXT_TAGS = HEADINGS | set("blockquote caption dd dt figcaption li p pre summary td th".split())
+TEXT_TAGS = HEADINGS.union(
+    "blockquote caption dd dt figcaption footer li p pre summary td th".split()
+)
+# Inside these elements some roles are not the site's: a quotation's footer names its source, and a
+# comment in a listing is code.
+_EDGES = BIT["header"] | BIT["footer"]
+_LOCAL_ROLES = {
+    **dict.fromkeys(("blockquote", "figure"), _EDGES | BIT["extras"]),
+    **dict.fromkeys(("code", "pre"), FURNITURE - BIT["hidden"]),
+}
 
 # Headings of what follows an article. Those in the group "open" also head parts of articles.
 _APPENDIX_TITLE = re.compile(
@@ -60,7 +69,7 @@ class Outline:
         self.leaves = [elements[elements[block.element].block] for block in blocks]
         self.containers = [elements[leaf.parent].block for leaf in self.leaves]
         self._measure_elements()
-        self.claims = [claim(x.tag, x.attributes, self._heading_of(x)) for x in elements]
+        self.claims = list(self._find_claims())
         self._inherit()
         self.is_plain = [not self.roles[block.element] & FURNITURE for block in blocks]
         self.appendices = {n: found for found in self._find_appendices() for n in found.blocks}
@@ -121,6 +130,21 @@ class Outline:
         is_named = element.attributes and self._ends[element.number]
         return self._blocks[first].text if is_named and self.leaves[first].tag in HEADINGS else ""
 
+    def _data_tables(self) -> set[int]:
+        """The tables with header cells of their own, as opposed to those that lay out a page."""
+        nearest = [0]
+        for element in self._elements[1:]:
+            nearest.append(element.number if element.tag == "table" else nearest[element.parent])
+        return {nearest[x.number] for x in self._elements if x.tag == "th"} - {0}
+
+    def _find_claims(self) -> Iterator[Claim]:
+        """What each element claims, less the roles that mean something else where it stands."""
+        tables, local = self._data_tables(), [0] * len(self._elements)
+        for x in self._elements:
+            found, around = claim(x.tag, x.attributes, self._heading_of(x)), local[x.parent]
+            local[x.number] = around | _LOCAL_ROLES.get(x.tag, _EDGES * (x.number in tables))
+            yield Claim(found.roles & ~around, False, False) if around else found
+
     def reads_on(self, number: int) -> bool:
         """Whether most of an element's text is plain paragraphs rather than boxes or links."""
         return self._unboxed[number] > 0.6 * self._chars[number]

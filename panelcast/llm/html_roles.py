@@ -63,13 +63,22 @@ _TAG_ROLES, _JARGON_ROLES, _EVERYDAY_ROLES = (
 )
 _KNOWN_WORDS = LAYOUT_WORDS.union(_JARGON_ROLES, _EVERYDAY_ROLES)
 
-_NAMES = re.compile(r"""\b(class|id|itemprop|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
-# Names such as "has-sidebar", "tag-social" or "text-center" describe the page or a style.
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_NAMING_ATTRIBUTES = ("class", "id", "itemprop", "role")
+# Names such as "has-sidebar", "tag-social" or "text-center" describe the page or a style, and
+# "hidden-xs" or "hidden md:block" only say on which screens an element is shown.
 _MODIFIER = re.compile(
-    r"(?<![\w-])(?:border|category|has|margin|no|overflow|padding|tag|text|(?:\w+-)?with)-[\w-]*"
+    r"""(?<![\w-])
+        (?: (?:border|category|has|margin|no|overflow|padding|tag|text|(?:\w+-)?with) - [\w-]*
+          | bottom-\d\S*
+          | hidden-(?:xs|sm|md|lg|xl|mobile|phone|print|tablet)\b[\w-]*
+          | hidden(?=\s.{0,200}?\b(?:sm|md|lg|xl):(?:block|flex|grid|inline|table))
+          | (?:sm|md|lg|xl|dark|empty|print):\S+ )""",
+    re.S | re.X,
 )
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*$)|display:\s*none|aria-hidden=["']?true""", re.I)
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 
 
 class Claim(NamedTuple):
@@ -88,20 +97,38 @@ def _roles_of(words: set[str], table: dict[str, int]) -> int:
     return reduce(or_, (table.get(word, 0) for word in words), 0)
 
 
+def _values_by_name(attributes: str) -> dict[str, str]:
+    """Of an attribute that is given twice, the first value counts."""
+    found = reversed(_ATTRIBUTE.findall(attributes))
+    return {name.lower(): "".join(spellings) for name, *spellings in found}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    """A folded section, hidden "until-found", is there to be read."""
+    return (
+        values.get("hidden", "until-found") != "until-found"
+        or values.get("aria-hidden", "").lower() == "true"
+        or bool(_HIDING_STYLE.search(values.get("style", "")))
+    )
+
+
 @lru_cache(maxsize=4096)
 def claim(tag: str, attributes: str, heading: str = "") -> Claim:
     """What an element claims to be, given the heading with which it opens.
 
     In "post-footer" or "main-menu" the furniture counts, but "post-header" is the article's title.
+    The id of a subheading is a target for links, so it is taken to repeat the heading.
     """
-    roles = _TAG_ROLES.get(tag, 0) | BIT["hidden"] * bool(_HIDDEN.search(attributes))
+    values = _values_by_name(attributes)
+    roles = _TAG_ROLES.get(tag, 0) | BIT["hidden"] * _is_hidden(values)
     has_hint = echoes_heading = heads_article = False
-    for attribute, names in _NAMES.findall(attributes):
-        for words in map(_words, _MODIFIER.sub("", names).split()):
+    for attribute in _NAMING_ATTRIBUTES:
+        is_target = attribute == "id" and tag in _SUBHEADINGS
+        for words in map(_words, _MODIFIER.sub("", values.get(attribute, "")).split()):
             certain, possible = _roles_of(words, _JARGON_ROLES), _roles_of(words, _EVERYDAY_ROLES)
             possible |= certain & FURNITURE
-            is_echo = bool(possible) and words <= _words(heading)
-            if is_echo and (attribute.lower() == "id" or tag == "section"):
+            is_echo = bool(possible) and (is_target or words <= _words(heading))
+            if is_echo and (attribute == "id" or tag == "section"):
                 certain = 0
             elif all(word in _KNOWN_WORDS or len(word) < 3 for word in words):
                 certain |= possible

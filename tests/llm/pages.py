@@ -27,6 +27,23 @@ MISLEADING = {
         <p>«@2»<pre>«# like this»</pre><h2 id="strings">«Strings»</h2><p>«@3»
         <section id="comments"><h2>Comments</h2><div><p>@7</div><div><p>@8</div></section>
         </main>""",
+    "comment in a listing": """<article><h1>«Variables»</h1><p>«@2»<pre><code><div class="line">
+        <span class="token comment">«// set x»</span></div></code></pre><p>«@3»</article>""",
+    "rows of a data table": """<nav>MENU</nav><article><h1>«Ages»</h1><p>«@2»<table>
+        <tr class="header"><th>«Name»<th>«Age»<tr class="odd"><td>«Ann»<td>«4»
+        <tr class="footer"><td>«Total»<td>«4»</table><p>«@3»</article>
+        <table><tr class="footer"><td>@1</table>""",
+    "source of a quotation": """<article><h1>«Sayings»</h1><p>«@2»<blockquote><p>«@1»
+        <footer>«An old sailor»</footer></blockquote><p>«@3»<footer>Filed under sea</footer>
+        </article>""",
+    "target of a link": """<article><h1>«The island»</h1><p>«@2»<h2 id="nav">«Getting around»</h2>
+        <p>«@3»</article>""",
+    "other attributes": """<article><h1>«Notes»</h1><p data-id="ad-12">«@2»
+        <p title="class=footer display: none">«@3»<div hidden class="x"><p>@1</div>
+        <section hidden="until-found"><h2>«More»</h2><p>«@4»</section></article>""",
+    "style names": """<article><h1>«Screens»</h1><p>«@1»<p class="hidden-xs">«@2»
+        <p class="hidden md:block">«@3»<p class="bottom-0 print:hidden">«@4»<p class="hidden">@5
+        </article>""",
 }
 
 SITES = {

@@ -74,6 +74,7 @@ def extracted(*pages: str) -> list[str]:
         ("<p title='a>b' class=it's>1 < 2</span></div>!</p>", ["1 < 2!"]),
         ("a<svg><text>b</text></svg><select><option>c</select><svg/>d<script>e", ["ad"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", [*"abcdef"]),
+        ("<div><pre><div>a</div><div>b</div>c</div><div>d</div>e", ["a b c", "d", "e"]),
     ],
 )
 def test_markup_is_cut_into_leaf_blocks(html, blocks):

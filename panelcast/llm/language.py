@@ -4,6 +4,7 @@ A text is cut into consecutive windows, and the network reads each in both direc
 every byte a probability per language. Their mean over all bytes is the document's.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -26,6 +27,8 @@ from panelcast.sources.tables import small_table
 UNDETERMINED = "und"
 # More labels than there are languages are a fault of the input.
 MOST_LANGUAGES = 10_000
+# Between these numbers of languages, the default network and its training grow with their root.
+SIZED_LANGUAGES = (4, 256)
 # Windows that pass through the network together, so that their states stay in the CPU's cache.
 WINDOWS_AT_ONCE = 1024
 # Fewer pass if their probabilities would exceed this number.
@@ -42,21 +45,27 @@ class Training:
 
     At most ``max_windows`` distinct windows of ``window_bytes`` are drawn, by a hash of the text,
     from all parts of the labelled documents, with an equal allowance for every language. Each
-    direction has ``n_units``; the default suits a handful of languages, and dozens need more.
+    direction has ``n_units``. Unless they are given, these and ``n_updates`` follow the number of
+    languages: 8 and 300 for up to four, 16 and 600 for sixteen.
     """
 
     max_windows: int = 16_000
     window_bytes: int = 128
-    n_units: int = 8
-    n_updates: int = 300
+    n_units: int | None = None
+    n_updates: int | None = None
     batch_size: int = 48
     seed: int = 0
 
     def __post_init__(self):
         sizes = self.max_windows, self.window_bytes, self.n_units, self.n_updates, self.batch_size
-        if min(sizes) < 1:
+        if any(size is not None and size < 1 for size in sizes):
             raise InvalidSettingError("all sizes of the training must be at least 1")
 
+    def effort(self, n_languages: int) -> tuple[int, int]:
+        """The units and the updates with which so many languages are learned."""
+        root = np.clip(n_languages, *SIZED_LANGUAGES) ** 0.5
+        return self.n_units or math.ceil(4 * root), self.n_updates or math.ceil(150 * root)
+
 
 def _sample_windows(labelled: DataFrame, training: Training) -> pa.Table:
     """Rows of (lang, window) in a fixed order. Two scans find them without shuffling any text."""
@@ -122,7 +131,7 @@ class LanguageIdentifier:
             return cls((), None, training.window_bytes)
         languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
         windows, _ = _windows(sample["window"], training.window_bytes)
-        sizes = training.n_units, training.n_updates, training.batch_size
+        sizes = *training.effort(len(languages)), training.batch_size
         network = ByteGru.fit(windows, labels, *sizes, training.seed)
         return cls(tuple(languages), network, training.window_bytes)
 

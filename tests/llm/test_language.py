@@ -145,6 +145,22 @@ def test_the_sample_is_bounded_balanced_and_independent_of_partitions(labelled,
     assert all(map(np.array_equal, again.network, identifier.network))
 
 
+def test_the_default_network_grows_to_tell_many_languages_of_one_alphabet_apart(spark):
+    # Each made-up language has its own forty syllables, all of them from the same letters.
+    random, rows = Random(0), []
+    for lang in "abcdefghijklmnop":
+        onsets = ("".join(random.choices("bcdfghklmnprstvz", k=1 + n % 2)) for n in range(40))
+        syllables = [onset + random.choice("aeiou") for onset in onsets]
+        words = ["".join(random.choices(syllables, k=1 + n % 3)) for n in range(500)]
+        rows += [(" ".join(random.choices(words, k=40)), lang, n < 20) for n in range(200)]
+    docs = spark.createDataFrame(rows, "text STRING, lang STRING, held_out BOOLEAN")
+    fitted = LanguageIdentifier.fit(docs.where("NOT held_out"))
+    judged = identify_languages(docs.where("held_out"), fitted)
+    assert judged.where("lang_pred = lang").count() >= 0.95 * 16 * 20
+    assert [Training().effort(n) for n in (1, 4, 16)] == [(8, 300), (8, 300), (16, 600)]
+    assert Training(n_units=5, n_updates=7).effort(100) == (5, 7)
+
+
 def test_of_languages_that_tie_the_first_wins(network):
     undecided = LanguageIdentifier(tuple("abcd"), network._replace(readout=0 * network.readout), 8)
     verdicts = undecided.verdicts(pa.array(["some text"]))

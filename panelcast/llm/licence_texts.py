@@ -29,6 +29,9 @@ the distribution."""
 _BSD_ENDORSEMENT = """
 3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
+_BSD_AUTHOR_ENDORSEMENT = """
+3. The name of the author may not be used to endorse or promote products derived from this software
+without specific prior written permission."""
 _BSD_DISCLAIMER = """
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
@@ -110,6 +113,12 @@ BODIES = {
     **{f"{key}-3.0-or-later": _GNU_HEADER.format(name=name) for key, name in _GNU_NAMES.items()},
 }
 
+# Older wordings that go by the same identifier.
+OLDER_BODIES = {
+    "BSD-3-Clause": _BSD_CLAUSES + _BSD_AUTHOR_ENDORSEMENT + _BSD_DISCLAIMER,
+    "ISC": BODIES["ISC"].replace("and/or distribute", "and distribute"),
+}
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 # A notice is a subject, a verb, "under" and a name, as in "This work is licensed under CC BY 4.0".
@@ -146,13 +155,13 @@ def _names() -> Iterator[tuple[str, str]]:
 
 def known_texts() -> Iterator[tuple[str, str]]:
     """Every (licence, text) of the built-in catalogue."""
-    yield from BODIES.items()
+    bodies = [*BODIES.items(), *OLDER_BODIES.items()]
+    yield from bodies
     yield "MIT", f"The MIT License (MIT){BODIES['MIT']}"
     yield RESERVED, "All rights reserved."
     for licence, name in _names():
         yield licence, f"SPDX-License-Identifier: {licence}"
-        if licence in BODIES:
-            yield licence, name + BODIES[licence]
+        yield from ((licence, name + body) for own, body in bodies if own == licence)
         for subject in _SUBJECTS:
             for verb in _VERBS:
                 yield from ((licence, f"{subject} {verb} {link} {name}") for link in _LINKS)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.errors import InvalidSettingError, PanelcastError
 from panelcast.models.parameters import Range
 from panelcast.models.search import SearchSettings
+from panelcast.plans.delivery import load_and_merge
 from panelcast.plans.forecast import ForecastSettings, forecast, forecast_files
 from panelcast.plans.scoring import score_requests
 from panelcast.queries.catalog import ready_made_jobs
@@ -63,6 +64,12 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     score_requests(options.forecaster, *tables, options.output, options.strict)
 
 
+def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+    inputs = load_and_merge(spark, options.input, options.output, options.date_format)
+    for kind in inputs.kinds():
+        print(json.dumps({"kind": kind, "columns": dict(inputs.table(kind).dtypes)}))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = ready_made_jobs()[options.job]
     takes = inspect.signature(job).parameters
@@ -82,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     strictness = argparse.ArgumentParser(add_help=False)
     strictness.add_argument("--strict", action="store_true", help="fail on an unseen id")
 
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument("--date-format", help="Spark pattern of the dates, such as dd/MM/yyyy (ISO)")
+
     defaults = SearchSettings()
     search = argparse.ArgumentParser(add_help=False, parents=[folders, strictness])
     for flag, default, meaning in (
@@ -130,8 +140,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    csv = command("forecast", _forecast_files, [search], "tune, refit and forecast from CSV files")
-    csv.add_argument("--date-format", help="Spark pattern of the dates, such as dd/MM/yyyy (ISO)")
+    command("load", _load, [folders, dates], "type and join CSV files with any columns")
+    command("forecast", _forecast_files, [search, dates], "tune, refit and forecast from CSV files")
     command("forecast-tables", _forecast_tables, [search], "the same from Parquet tables")
     score = command("score", _score, [folders, strictness], "score requests with saved models")
     score.add_argument("--forecaster", required=True, help="folder of the saved forecaster")

@@ -7,6 +7,7 @@ bitwise or, so its type depends neither on the order of the values nor on how th
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.errors import InvalidSettingError
 from panelcast.functions.csv_fields import is_missing, is_readable, typed_value
 from panelcast.operators.joins import lookup
 from panelcast.sources.workspace import stage
@@ -28,11 +29,20 @@ def _fitting_type(bits: Column) -> Column:
     )
 
 
+def _values(lines: DataFrame) -> DataFrame:
+    """One row of (file_no, place, text) per field that has a value."""
+    fields = lines.select("file_no", F.posexplode("fields").alias("place", "text"))
+    return fields.where(~is_missing(F.col("text")))
+
+
+def _header_fields(headers: DataFrame) -> DataFrame:
+    return headers.select("*", F.posexplode("header").alias("place", "column_name")).drop("header")
+
+
 def _value_statistics(lines: DataFrame) -> DataFrame:
     """Per file and ``place`` with a value: the bits, the count, and the total under every type."""
     text = F.col("text")
-    fields = lines.select("file_no", F.posexplode("fields").alias("place", "text"))
-    values = fields.where(~is_missing(text)).withColumns({x: typed_value(text, x) for x in _BITS})
+    values = _values(lines).withColumns({x: typed_value(text, x) for x in _BITS})
     bit = F.coalesce(*(F.when(is_readable(F.col(x), x), bit) for x, bit in _BITS.items()))
     totals = {
         "bigint": F.sum(F.col("bigint").cast("decimal(38, 0)")),
@@ -55,8 +65,7 @@ def describe_columns(headers: DataFrame, lines: DataFrame) -> DataFrame:
     and ``table_type`` those under exactly this name in all files of the kind. ``control_total``
     sums numbers, counts true flags or sums the lengths of strings, as ``file_type`` has it.
     """
-    listed = headers.select("*", F.posexplode("header").alias("place", "column_name"))
-    measured = lookup(listed.drop("header"), _value_statistics(lines), ["file_no", "place"])
+    measured = lookup(_header_fields(headers), _value_statistics(lines), ["file_no", "place"])
     sizes = lines.groupBy("file_no").agg(F.count("*").alias("n_lines"))
     columns = stage(lookup(measured, sizes, ["file_no"]).fillna(0, ["n_values", "n_lines"]))
 
@@ -74,3 +83,43 @@ def describe_columns(headers: DataFrame, lines: DataFrame) -> DataFrame:
         (F.col("n_lines") - F.col("n_values")).alias("n_nulls"),
         total.alias("control_total"),
     )
+
+
+def _nature(text: Column) -> Column:
+    """Whether a value is a number, a flag or a word. Values of two natures only fit a string."""
+    is_number, is_flag = (is_readable(typed_value(text, x), x) for x in ("double", "boolean"))
+    return F.when(is_number, "number").when(is_flag, "flag").otherwise("word")
+
+
+def stray_values(headers: DataFrame, lines: DataFrame, usual_percent: int = 90) -> DataFrame:
+    """The values that turn a column of numbers or of flags into one of strings.
+
+    A column is ``expected`` to hold a "number" or a "flag" if ``usual_percent`` of the values under
+    its name, in all files of the kind, are one. Every other ``value`` is listed once per file and
+    column, with its ``n_lines``. The inputs are those of :func:`describe_columns`.
+
+    Values are first only counted. Texts are then fetched from just the columns that have a stray.
+    """
+    if not 50 < usual_percent <= 100:
+        raise InvalidSettingError(f"usual_percent must be from 51 to 100, not {usual_percent}")
+    namesakes, nature, count = ["file_kind", "column_name"], F.col("nature"), F.col("count")
+    natures = _values(lines).groupBy("file_no", "place", _nature(F.col("text")).alias("nature"))
+    counts = stage(lookup(natures.count(), _header_fields(headers), ["file_no", "place"]))
+
+    def if_usual(name: str) -> Column:
+        share = 100 * F.sum(F.when(nature == name, count))
+        return F.when(share >= usual_percent * F.sum(count), name)
+
+    expected = F.coalesce(if_usual("number"), if_usual("flag")).alias("expected")
+    judged = lookup(counts, counts.groupBy(*namesakes).agg(expected), namesakes)
+    suspects = stage(judged.where(nature != F.col("expected")))
+
+    value = F.get("fields", F.col("place"))
+    column = "file_id", "file_kind", (F.col("place") + 1).alias("column_no"), "column_name"
+    return (
+        lookup(lines.select("file_no", "fields"), suspects, ["file_no"], "inner")
+        .where(~is_missing(value) & (_nature(value) == nature))
+        .groupBy("file_no", *column, "expected", value.alias("value"))
+        .agg(F.count("*").alias("n_lines"))
+        .drop("file_no")
+    )

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.concurrency import map_together
 from panelcast.operators import deliveries
-from panelcast.operators.inferred_merge import merge_inferred
 from panelcast.operators.pairing import with_ensemble
+from panelcast.plans.delivery import load_and_merge
 from panelcast.sources import csv_inferred, csv_inputs, csv_outputs, landing
-from panelcast.sources.outputs import write_table
 from panelcast.sources.tables import read_table
 from panelcast.sources.workspace import folder_for, new_folder
 
@@ -28,15 +26,14 @@ def csv_load_inferred(
     """
     delivery, folder = new_folder(spark, "delivery"), folder_for(spark, "csv-load", job_folder)
     landing.lay_out_files(read_table(spark, data_dir, "csv_files"), delivery)
-    inputs = csv_inferred.load_inferred(spark, delivery, folder)
-    covariates, stores = inputs.table("features"), inputs.table("stores")
+    return load_and_merge(spark, delivery, folder).columns()
 
-    def store_merged(kind: str) -> None:
-        merged = merge_inferred(inputs.table(kind), covariates, stores)
-        write_table(merged, f"{folder}/merged", kind)
 
-    map_together(spark, store_merged, ("train", "test"))
-    return inputs.columns()
+def csv_stray_values(spark: SparkSession, data_dir: str, usual_percent: int = 90) -> DataFrame:
+    """Per file, the values for which inference makes strings of a column of numbers or flags."""
+    delivery = new_folder(spark, "delivery")
+    landing.lay_out_files(read_table(spark, data_dir, "csv_files"), delivery)
+    return csv_inferred.find_stray_values(spark, delivery, usual_percent)
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,8 @@ CASE WHEN sum(n_values) OVER {0} = 0 THEN 'empty'
      WHEN bool_and(n_doubles = n_values) OVER {0} THEN 'double'
      WHEN bool_and(n_booleans = n_values) OVER {0} THEN 'boolean' ELSE 'string' END"""
 
-CSV_LOAD_INFERRED_SQL = f"""
-WITH {PARSED_LINES}, listed AS (
+_CELLS = f"""
+{PARSED_LINES}, listed AS (
     SELECT file_id, unnest(header) AS column_name, unnest(range(1, len(header) + 1)) AS column_no
     FROM headers
 ), accepted AS (
@@ -79,7 +79,10 @@ WITH {PARSED_LINES}, listed AS (
     SELECT listed.*, fields IS NOT NULL AS is_line,
            CASE WHEN fields[column_no] NOT IN {_MISSING} THEN fields[column_no] END AS cell
     FROM listed LEFT JOIN accepted USING (file_id)
-), measured AS (
+)"""
+
+CSV_LOAD_INFERRED_SQL = f"""
+WITH {_CELLS}, measured AS (
     SELECT file_id, column_no, column_name, count(cell) AS n_values,
            count(*) FILTER (is_line AND cell IS NULL) AS n_nulls,
            count(whole) AS n_bigints, count(amount) AS n_doubles, count(flag) AS n_booleans,
@@ -103,6 +106,24 @@ SELECT file_id, file_kind, column_no::INT AS column_no, column_name, file_type,
 FROM typed
 """
 
+CSV_STRAY_VALUES_SQL = f"""
+WITH {_CELLS}, natures AS (
+    SELECT cells.*, file_kind,
+           CASE WHEN {_READERS["double"].format("cell")} IS NOT NULL THEN 'number'
+                WHEN {_READERS["boolean"].format("cell")} IS NOT NULL THEN 'flag'
+                ELSE 'word' END AS nature
+    FROM cells JOIN csv_files USING (file_id) WHERE cell IS NOT NULL
+), usual AS (
+    SELECT file_kind, column_name, nature AS expected FROM natures
+    GROUP BY file_kind, column_name, nature
+    QUALIFY 100 * count(*) >= 90 * sum(count(*)) OVER (PARTITION BY file_kind, column_name)
+)
+SELECT file_id, file_kind, column_no::INT AS column_no, column_name, expected, cell AS "value",
+       count(*) AS n_lines
+FROM natures JOIN usual USING (file_kind, column_name)
+WHERE expected NOT IN ('word', nature) GROUP BY ALL
+"""
+
 CSV_FILE_AUDIT_SQL = f"""
 WITH {PARSED_LINES}, counts AS (
     SELECT file_id, count(accepted) AS n_lines, count(*) FILTER (accepted) AS n_accepted,

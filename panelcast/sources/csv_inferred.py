@@ -19,7 +19,7 @@ from panelcast.errors import PanelcastError
 from panelcast.functions.csv_fields import typed_value
 from panelcast.functions.names import free_names
 from panelcast.operators.joins import SizedLookup
-from panelcast.operators.type_inference import describe_columns
+from panelcast.operators.type_inference import describe_columns, stray_values
 from panelcast.sources import csv_inputs, files
 from panelcast.sources.csv_inputs import CSV_COLUMNS, HeadedFiles
 from panelcast.sources.outputs import current_folder, replacing
@@ -158,3 +158,10 @@ def load_inferred(spark: SparkSession, input_folder: str, job_folder: str) -> In
         writers = (partial(rows.write.parquet, path) for path, rows in tables.items())
         run_together(spark, *writers, at_once=TABLES_AT_ONCE)
     return InferredInputs.at(spark, job_folder)
+
+
+def find_stray_values(spark: SparkSession, input_folder: str, usual_percent: int = 90) -> DataFrame:
+    """The :func:`stray_values` in the lines that :func:`load_inferred` would accept."""
+    delivery = HeadedFiles.of(csv_inputs.read_raw_lines(spark, input_folder))
+    accepted, _ = _split_lines(delivery)
+    return stray_values(delivery.headers, accepted, usual_percent)

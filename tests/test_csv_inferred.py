@@ -1,10 +1,12 @@
 """Loading deliveries without a schema, and joining what they hold."""
 
+import json
 from pathlib import Path
 
 import pytest
 
-from panelcast.errors import PanelcastError
+from panelcast import cli
+from panelcast.errors import InvalidSettingError, PanelcastError
 from panelcast.operators.features import merge_sources
 from panelcast.operators.inferred_merge import merge_inferred
 from panelcast.queries import deliveries
@@ -13,12 +15,16 @@ from tests.comparing import assert_same_rows, session_settings
 from tests.samples import friday, table, write_tables
 
 
-def load(spark, folder: Path, files: dict[str, str]) -> csv_inferred.InferredInputs:
+def deliver(folder: Path, files: dict[str, str]) -> str:
     delivery = folder / "delivery"
     delivery.mkdir(exist_ok=True)
     for name, text in files.items():
         (delivery / f"{name}.csv").write_bytes(text.encode())
-    return csv_inferred.load_inferred(spark, str(delivery), str(folder))
+    return str(delivery)
+
+
+def load(spark, folder: Path, files: dict[str, str]) -> csv_inferred.InferredInputs:
+    return csv_inferred.load_inferred(spark, deliver(folder, files), str(folder))
 
 
 def test_every_column_gets_the_first_type_that_fits_all_its_values(spark, tmp_path):
@@ -113,3 +119,41 @@ def test_merging_typed_tables_keeps_their_further_columns(spark):
     assert_same_rows(
         merge_sources(*noted).select("Note", "Note_covariates", "Note_stores"), [tuple(tables)]
     )
+
+
+def test_stray_values_are_judged_by_all_files_of_their_kind(spark, tmp_path):
+    # The stray values and the broken line are made up. Size has exactly 90% numbers, Code fewer.
+    files = {
+        "1-stores": "Size,Open,Code\n" + "1.5,true,7\n" * 30 + "2,FALSE,x\n" * 6,
+        "2-stores": 'Open,Size\n1,big\nNA,big\nyes,true\n,1e999\n,\n"broken,words',
+        "3-offers": "Size\nbig",
+    }
+    delivery = deliver(tmp_path, files)
+    assert_same_rows(
+        csv_inferred.find_stray_values(spark, delivery).drop("file_kind"),
+        [
+            (2, 1, "Open", "flag", "1", 1),
+            (2, 1, "Open", "flag", "yes", 1),
+            (2, 2, "Size", "number", "big", 2),
+            (2, 2, "Size", "number", "true", 1),
+            (2, 2, "Size", "number", "1e999", 1),
+        ],
+    )
+    stricter = csv_inferred.find_stray_values(spark, delivery, usual_percent=91)
+    assert_same_rows(stricter.select("value"), [("1",), ("yes",)])
+    with pytest.raises(InvalidSettingError):
+        csv_inferred.find_stray_values(spark, delivery, usual_percent=50)
+
+
+def test_the_command_line_loads_and_joins_by_its_date_format(spark, tmp_path, capsys):
+    files = {
+        "train": "Store,Date,Note\n1,5/3/2021,x",
+        "features": "Store,Date,Wind\n1,05/03/2021,9",
+    }
+    command = ["load", deliver(tmp_path, files), f"{tmp_path}/out", "--date-format", "d/M/yyyy"]
+    assert cli.main(command) == 0
+    printed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [x["kind"] for x in printed] == ["features", "train"]
+    assert printed[0]["columns"]["Wind"] == "bigint"
+    merged = spark.read.parquet(f"{tmp_path}/out/merged/train")
+    assert_same_rows(merged.select("Note", "Wind"), [("x", 9)])

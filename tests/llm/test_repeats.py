@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelcast.llm import census, queries
+from panelcast.llm import scratch as scratch_tables
 from panelcast.llm.excerpts import RepeatSearch
 from panelcast.llm.repeat_groups import repeat_groups
 from panelcast.llm.repeats import remove_repeats
@@ -159,3 +160,16 @@ def test_groups_and_members_equal_a_plain_search(spark, corpus_dir):
     ]
     found = {(x.repeat_id, x.length, row.doc_id, x.start) for row in rows for x in row.repeats}
     assert as_groups(found) == sorted(expected)
+
+
+def test_tables_that_grow_with_the_repeats_are_never_broadcast(spark, monkeypatch):
+    write, plans = scratch_tables.write_and_reread, []
+
+    def recording(rows, folder):
+        plans.extend(rows._jdf.queryExecution().executedPlan().toString().splitlines())
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch_tables, "write_and_reread", recording)
+    occurrences, _ = repeat_groups(documents(spark, [f"{n}{prose(1, 20)}{n}" for n in range(3)]))
+    assert occurrences.count() == 3
+    assert not [line for line in plans if "BroadcastHashJoin" in line and "owner" not in line]

@@ -102,8 +102,8 @@ class FeatureStore:
             lambda: table.periods_of(_outdated(others, encoding)),
             lambda: self._save(encoding),
         )
-        rewritten = merged.unionByName(table.read(outdated).drop(*FITTED_FEATURES))
-        table.replace(_recoded(rewritten, encoding), touched | outdated, encoding=saved)
+        amended = _recoded(table.read(outdated), encoding) if outdated else None
+        table.replace(_recoded(merged, encoding), touched | outdated, amended, encoding=saved)
 
     def _save(self, encoding: Encoding) -> str:
         name = f"encodings/{uuid4().hex}"

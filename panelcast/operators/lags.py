@@ -1,7 +1,7 @@
 """A series' earlier sales as features, from only what is known a whole horizon ahead.
 
-Sales are first summed per series and date. Windows then run over those sums, so the calendar bounds
-what one task sorts, however many rows a series or a single figure has.
+Windows run over a series' own rows, which are thus shuffled once. A crowded series is first summed
+per date, so the calendar bounds what one task sorts, however many rows a single figure has.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.errors import InvalidSettingError
+from panelcast.operators.crowding import by_group_size
 from panelcast.operators.joins import lookup
 from panelcast.operators.screening import is_complete, usable_sales
 from panelcast.schemas import REQUEST_COLUMNS, SALES_KEY, SERIES_KEY
@@ -37,18 +38,41 @@ class Lags:
             raise InvalidSettingError("year_days inside the horizon would use unknown sales")
 
 
-def _daily_sums(rows: DataFrame) -> DataFrame:
+def _summands() -> dict[str, Column]:
     amount = F.col("weekly_sales")
-    return rows.groupBy(*SALES_KEY).agg(
-        F.count(amount).alias("n_sales"),
-        F.sum(amount - amount % _STEP).alias("coarse"),
-        F.sum(amount % _STEP).alias("fine"),
-    )
+    return {
+        "_n_sales": amount.isNotNull().cast("bigint"),
+        "_coarse": amount - amount % _STEP,
+        "_fine": amount % _STEP,
+    }
 
 
-def _mean_over(days: WindowSpec) -> Column:
-    coarse, fine, n_sales = (F.sum(name).over(days) for name in ("coarse", "fine", "n_sales"))
-    return F.try_divide(coarse + fine, n_sales)
+def _with_windows(rows: DataFrame, lags: Lags) -> DataFrame:
+    """Add the features to rows that each stand for the sales in their :func:`_summands`."""
+    series = Window.partitionBy(*SERIES_KEY).orderBy("_day")
+    known = series.rangeBetween(Window.unboundedPreceding, -lags.horizon_days)
+    recent = series.rangeBetween(1 - lags.horizon_days - lags.recent_days, -lags.horizon_days)
+    last_year = series.rangeBetween(-lags.year_days, -lags.year_days)
+    n_sales, coarse, fine = map(F.col, _summands())
+
+    def mean_over(days: WindowSpec) -> Column:
+        total = F.sum(coarse).over(days) + F.sum(fine).over(days)
+        return F.try_divide(total, F.sum(n_sales).over(days))
+
+    features = {
+        "n_known": F.coalesce(F.sum(n_sales).over(known), F.lit(0)),
+        "known_mean": mean_over(known),
+        "last_known_date": F.max(F.when(n_sales > 0, F.col("week_date"))).over(known),
+        "last_known_sales": F.last("_day_mean", ignorenulls=True).over(known),
+        "recent_mean": mean_over(recent),
+        "last_year_sales": mean_over(last_year),
+    }
+    return (
+        rows.withColumn("_day", F.unix_date("week_date").cast("bigint"))
+        .withColumn("_day_mean", mean_over(series.rangeBetween(0, 0)))
+        .withColumns(features)
+        .drop("_day", "_day_mean", *_summands())
+    )
 
 
 def with_lag_features(rows: DataFrame, lags: Lags = Lags()) -> DataFrame:
@@ -59,23 +83,16 @@ def with_lag_features(rows: DataFrame, lags: Lags = Lags()) -> DataFrame:
     ``recent_mean`` covers the recent ones and ``last_year_sales`` those of exactly a year before.
     Without such sales the count is 0 and the others are null: gaps are never filled.
     """
-    series = Window.partitionBy(*SERIES_KEY).orderBy("day")
-    known = series.rangeBetween(Window.unboundedPreceding, -lags.horizon_days)
-    recent = series.rangeBetween(1 - lags.horizon_days - lags.recent_days, -lags.horizon_days)
-    last_year = series.rangeBetween(-lags.year_days, -lags.year_days)
-    day_mean = F.try_divide(F.col("coarse") + F.col("fine"), "n_sales")
-    selling_date = F.when(F.col("n_sales") > 0, F.col("week_date"))
-    days = _daily_sums(rows).withColumn("day", F.unix_date("week_date").cast("bigint"))
-    features = days.select(
-        *SALES_KEY,
-        F.coalesce(F.sum("n_sales").over(known), F.lit(0)).alias("n_known"),
-        _mean_over(known).alias("known_mean"),
-        F.max(selling_date).over(known).alias("last_known_date"),
-        F.last(day_mean, ignorenulls=True).over(known).alias("last_known_sales"),
-        _mean_over(recent).alias("recent_mean"),
-        _mean_over(last_year).alias("last_year_sales"),
-    )
-    return lookup(rows, features, SALES_KEY)
+
+    def row_by_row(small: DataFrame) -> DataFrame:
+        return _with_windows(small.repartition(*SERIES_KEY).withColumns(_summands()), lags)
+
+    def day_by_day(crowded: DataFrame) -> DataFrame:
+        sums = (F.sum(summand).alias(name) for name, summand in _summands().items())
+        days = crowded.groupBy(*SALES_KEY).agg(*sums)
+        return lookup(crowded, _with_windows(days, lags), SALES_KEY)
+
+    return by_group_size(rows, SERIES_KEY, row_by_row, day_by_day)
 
 
 def lag_features(sales: DataFrame, requests: DataFrame, lags: Lags = Lags()) -> DataFrame:

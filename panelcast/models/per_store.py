@@ -1,4 +1,4 @@
-"""One small regression per store, fitted from sums so that no task ever holds a store's rows.
+"""One small regression per store, fitted from sums so that no task holds a large store's rows.
 
 Within a store, the store code, type and size are constant and the department code picks a level:
 the series' mean sales. The other ten features scale that level::
@@ -14,10 +14,11 @@ from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import clamp
+from panelcast.operators.crowding import by_group_size
 from panelcast.operators.joins import lookup
 from panelcast.schemas import CALENDAR_FEATURES, COVARIATES, FEATURES
 from panelcast.sources.workspace import stage
@@ -81,13 +82,18 @@ def predict_per_store(training: DataFrame, scoring: DataFrame, penalty: float =
     department that is new to a store gets the store's mean sales.
     """
     examples = stage(training.select(*_SERIES, "weekly_sales", *VARYING_FEATURES))
-    series = stage(
-        examples.groupBy(*_SERIES).agg(
-            F.avg("weekly_sales").alias("level"),
-            *(F.avg(name).alias(f"mean_{name}") for name in VARYING_FEATURES),
-        )
-    )
-    stores = _fit_stores(lookup(examples, series, _SERIES), penalty)
+    means = {"level": F.avg("weekly_sales"), **{f"mean_{x}": F.avg(x) for x in VARYING_FEATURES}}
+    series = stage(examples.groupBy(*_SERIES).agg(*(x.alias(name) for name, x in means.items())))
+
+    def fit_small(rows: DataFrame) -> DataFrame:
+        # A store's departments repeat its features, so they compress well if they travel together.
+        own_means = {name: x.over(Window.partitionBy(*_SERIES)) for name, x in means.items()}
+        return _fit_stores(rows.repartition("store_code").withColumns(own_means), penalty)
+
+    def fit_crowded(rows: DataFrame) -> DataFrame:
+        return _fit_stores(lookup(rows, series, _SERIES), penalty)
+
+    stores = by_group_size(examples, ["store_code"], fit_small, fit_crowded)
 
     reach, slopes = F.col("reach"), F.col("slopes")
     effects = (

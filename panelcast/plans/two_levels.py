@@ -9,6 +9,7 @@ from panelcast.concurrency import run_together
 from panelcast.models.forecaster import Forecaster
 from panelcast.models.parameters import TreeParameters
 from panelcast.operators.features import store_requests, store_totals
+from panelcast.operators.joins import sharing_covariates
 from panelcast.operators.planning import horizon_requests
 from panelcast.operators.reconciliation import reconcile
 from panelcast.schemas import REQUEST_COLUMNS
@@ -33,9 +34,12 @@ def reconciled_plan(
         scored = Forecaster.train(history, covariates, stores, models).score(asked, covariates)
         return stage(scored.select(*asked.columns, F.col("prediction").alias(name)))
 
-    by_dept, by_store = run_together(
-        sales.sparkSession,
-        lambda: forecasts(sales, requests, "dept_forecast"),
-        lambda: forecasts(stage(store_totals(sales)), store_requests(requests), "store_forecast"),
-    )
+    def of_stores() -> DataFrame:
+        totals, asked = stage(store_totals(sales)), stage(store_requests(requests))
+        return forecasts(totals, asked, "store_forecast")
+
+    with sharing_covariates(covariates):
+        by_dept, by_store = run_together(
+            sales.sparkSession, lambda: forecasts(sales, requests, "dept_forecast"), of_stores
+        )
     return reconcile(by_dept, by_store, store_weight)

@@ -4,12 +4,15 @@ One stray line can make a key a string in one table and leave it a number in the
 therefore compared by what they mean rather than by how they were typed.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.csv_fields import typed_value
 from panelcast.functions.names import free_names
 from panelcast.operators.joins import join_every_match
+from panelcast.sources.workspace import checkpoint
 
 # The headers that make up the covariates' key, each with the type that it means.
 KEY_TYPES = {"Store": "bigint", "Date": "date", "IsHoliday": "boolean"}
@@ -20,11 +23,41 @@ def _meaning(table: DataFrame, header: str, date_format: str | None) -> Column:
     inferred_type = dict(table.dtypes).get(header)
     value = F.col(header) if inferred_type else F.lit(None)
     text = value.cast("string")
+    if inferred_type == KEY_TYPES[header] != "date":
+        return text
     if inferred_type == "double":
         text = F.coalesce(F.when(value % 1 == 0, value.try_cast("bigint")).cast("string"), text)
     return F.coalesce(typed_value(text, KEY_TYPES[header], date_format).cast("string"), text)
 
 
+def inferred_merger(
+    columns: Sequence[str], covariates: DataFrame, stores: DataFrame, date_format: str | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`merge_inferred` for several tables, whose names are all among ``columns``.
+
+    Covariates and stores are keyed and freed of copies once for all of them.
+    """
+    taken = [*columns, *covariates.columns, *stores.columns]
+    keys = dict(zip(KEY_TYPES, free_names((f"{header}_key" for header in KEY_TYPES), taken)))
+
+    def keyed(table: DataFrame, headers: list[str]) -> DataFrame:
+        return table.withColumns({keys[x]: _meaning(table, x, date_format) for x in headers})
+
+    def side(table: DataFrame, headers: list[str]) -> tuple[DataFrame, list[str]]:
+        distinct = keyed(table, headers).drop("file_id", *{*headers} & {*table.columns}).distinct()
+        return checkpoint(distinct), [keys[header] for header in headers]
+
+    sides = {"_covariates": side(covariates, list(keys)), "_stores": side(stores, ["Store"])}
+
+    def merge(rows: DataFrame) -> DataFrame:
+        merged = keyed(rows, list(keys))
+        for suffix, (table, own_keys) in sides.items():
+            merged = join_every_match(merged, table, own_keys, suffix)
+        return merged.drop(*keys.values())
+
+    return merge
+
+
 def merge_inferred(
     rows: DataFrame, covariates: DataFrame, stores: DataFrame, date_format: str | None = None
 ) -> DataFrame:
@@ -34,15 +67,4 @@ def merge_inferred(
     matches null. A covariate or store line that was delivered again counts once, whereas different
     lines with one key each give a row.
     """
-    taken = [*rows.columns, *covariates.columns, *stores.columns]
-    keys = dict(zip(KEY_TYPES, free_names((f"{header}_key" for header in KEY_TYPES), taken)))
-
-    def keyed(table: DataFrame, headers: list[str]) -> DataFrame:
-        return table.withColumns({keys[x]: _meaning(table, x, date_format) for x in headers})
-
-    merged = keyed(rows, list(keys))
-    joined = {"_covariates": (covariates, list(keys)), "_stores": (stores, ["Store"])}
-    for suffix, (table, headers) in joined.items():
-        distinct = keyed(table, headers).drop("file_id", *{*headers} & {*table.columns}).distinct()
-        merged = join_every_match(merged, distinct, [keys[header] for header in headers], suffix)
-    return merged.drop(*keys.values())
+    return inferred_merger(rows.columns, covariates, stores, date_format)(rows)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.errors import InvalidSettingError
 from panelcast.functions.csv_fields import is_missing, is_readable, typed_value
+from panelcast.functions.numeric import exact_sum
 from panelcast.operators.joins import lookup
 from panelcast.sources.workspace import stage
 
@@ -42,10 +43,17 @@ def _header_fields(headers: DataFrame) -> DataFrame:
 def _value_statistics(lines: DataFrame) -> DataFrame:
     """Per file and ``place`` with a value: the bits, the count, and the total under every type."""
     text = F.col("text")
-    values = _values(lines).withColumns({x: typed_value(text, x) for x in _BITS})
+    # A text is read as the next type only if it does not fit the one before.
+    number = F.coalesce(F.col("bigint").cast("double"), typed_value(text, "double"))
+    values = (
+        _values(lines)
+        .withColumns({"string": text, "bigint": typed_value(text, "bigint")})
+        .withColumn("double", number)
+        .withColumn("boolean", F.when(F.isnull("double"), typed_value(text, "boolean")))
+    )
     bit = F.coalesce(*(F.when(is_readable(F.col(x), x), bit) for x, bit in _BITS.items()))
     totals = {
-        "bigint": F.sum(F.col("bigint").cast("decimal(38, 0)")),
+        "bigint": exact_sum("bigint"),
         "double": F.sum("double"),
         "boolean": F.count_if("boolean"),
         "string": F.sum(F.length(text)),

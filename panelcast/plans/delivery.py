@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from panelcast.concurrency import map_together
-from panelcast.operators.inferred_merge import merge_inferred
+from panelcast.operators.inferred_merge import inferred_merger
 from panelcast.sources.csv_inferred import InferredInputs, load_inferred
 from panelcast.sources.outputs import write_table
 
@@ -17,10 +17,12 @@ def load_and_merge(
     """
     inputs = load_inferred(spark, input_folder, job_folder)
     covariates, stores = inputs.table("features"), inputs.table("stores")
+    tables = {kind: inputs.table(kind) for kind in ("train", "test")}
+    columns = [name for table in tables.values() for name in table.columns]
+    merge = inferred_merger(columns, covariates, stores, date_format)
 
     def store_merged(kind: str) -> None:
-        merged = merge_inferred(inputs.table(kind), covariates, stores, date_format)
-        write_table(merged, f"{job_folder}/merged", kind)
+        write_table(merge(tables[kind]), f"{job_folder}/merged", kind)
 
-    map_together(spark, store_merged, ("train", "test"))
+    map_together(spark, store_merged, tables)
     return inputs
